@@ -37,6 +37,23 @@ VIEWS = {
         JOIN {prefix}dim_state USING (state) GROUP BY ALL""",
 }
 
+# Parameterised queries for use in FROM, such as ``SELECT * FROM sp_top_states(2024, 4, 10)``.
+TABLE_FUNCTIONS = {
+    "sp_top_states(in_year INT, in_quarter INT, how_many INT)": """
+        SELECT * EXCEPT (position)
+        FROM (SELECT *, row_number() OVER (ORDER BY txn_amount DESC, state_display) position
+              FROM (SELECT state_display, CAST(sum(txn_amount) AS decimal(30,2)) txn_amount,
+                           sum(txn_count) txn_count
+                    FROM vw_state_txn_summary WHERE year = in_year AND quarter = in_quarter
+                    GROUP BY state_display))
+        WHERE position <= how_many""",
+    "sp_yoy_growth()": """
+        SELECT *, double(round(try_divide(100 * (txn_amount - prev_year), prev_year), 2)) yoy_pct
+        FROM (SELECT *, lag(txn_amount) OVER (ORDER BY year) prev_year
+              FROM (SELECT year, CAST(sum(txn_amount) AS decimal(30,2)) txn_amount
+                    FROM vw_national_quarter GROUP BY year))""",
+}
+
 ZONE_TREND = """
     SELECT zone, year, sum(volume) txn_count, CAST(sum(value) AS decimal(30,2)) txn_amount
     FROM (SELECT state, year, sum(txn_count) volume, sum(txn_amount) value
@@ -61,10 +78,12 @@ def register_tables(spark: SparkSession, source: Source) -> None:
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Expose the five views over a warehouse for this session, replacing any earlier ones."""
+    """Expose the views and table functions for this session, replacing any earlier ones."""
     for name in ("agg_transaction", "agg_insurance", "dim_state"):
         read_table(spark, source, name).createOrReplaceTempView(name)
     create_views(spark)
+    for signature, select in TABLE_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {select}")
 
 
 def run_select(

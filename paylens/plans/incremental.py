@@ -17,9 +17,9 @@ from paylens.operators.totals import stack, sum_by, sum_per_state, sums
 from paylens.plans.control_totals import control_totals
 from paylens.runtime import cached, new_work_folder, pin, run_concurrently
 from paylens.schema import FACTS, MONEY_TOTAL, PERIOD, STATE_PERIOD
-from paylens.sources.files import qualified
+from paylens.sources.files import exists, has_match, qualified
 from paylens.sources.tables import read_like, replace_years, write_by_year, years_of
-from paylens.sources.warehouse import Source, read_table, read_tables, table_path
+from paylens.sources.warehouse import Source, has_table, read_table, read_tables, table_path
 
 _SLICE = list(STATE_PERIOD)
 
@@ -29,16 +29,17 @@ def replace_slices(stored: DataFrame, slices: DataFrame, delivered: DataFrame) -
     return stored.join(slices, _SLICE, "left_anti").unionByName(delivered)
 
 
-def merge_corrections(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the ten facts to ``target`` with every delivered slice replaced.
+def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
+    """Write the warehouse to the folder ``target`` with every delivered slice replaced.
 
     The stored tables are only read, so a stopped run is simply started again, and merging the same
-    files into the result changes nothing. Returns, per table and period, the rows kept, removed and
+    files into the result changes nothing. Returns, per fact and period, the rows kept, removed and
     added, with control totals taken from the written tables.
     """
-    target = _separate_folder(spark, source, target, "merged")
+    spark = documents.sparkSession
+    _require_separate(spark, source, target)
 
-    def merge(name: str) -> DataFrame:
+    def merge_fact(name: str) -> DataFrame:
         stored, delivered = read_table(spark, source, name), pin(flatten(documents, name))
         merged = replace_slices(stored, delivered_slices(documents, name), delivered)
         write_by_year(merged, table_path(target, name))
@@ -50,8 +51,12 @@ def merge_corrections(spark: SparkSession, source: Source, target: str | None =
         ]
         return stack(tallies).withColumn("table_name", F.lit(name))
 
-    with cached(read_documents(spark, source)) as documents:
-        tallies = stack(run_concurrently(spark, merge, FACTS))
+    with cached(documents):
+        tallies = stack(run_concurrently(spark, merge_fact, FACTS))
+    if has_table(spark, source, "dim_state"):
+        states = read_table(spark, source, "dim_state")
+        states.write.parquet(table_path(target, "dim_state"), mode="overwrite")
+
     counts, totals = ["stored", "added", "merged"], ["count_total", "amount_total"]
     return (
         sum_by(tallies, ["table_name", *PERIOD], *counts, *totals)
@@ -67,15 +72,23 @@ def merge_corrections(spark: SparkSession, source: Source, target: str | None =
     )
 
 
-def append_new_slices(delivered: DataFrame, path: str) -> None:
-    """Append the rows of those slices that the table at ``path`` lacks. History never changes.
+def merge_corrections(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """``merge`` a warehouse's own delivery log into a copy of its ten facts."""
+    return merge(read_documents(spark, source), source, target or new_work_folder(spark, "merged"))
+
+
+def append_new_slices(documents: DataFrame, folder: str, name: str) -> None:
+    """Append the delivered slices that a fact in the warehouse ``folder`` lacks, in place.
 
     Each slice goes into a single file. If a run stops while committing, a slice is therefore either
     all there or absent, and the next run adds exactly what is missing.
     """
-    stored = read_like(delivered, path).select(*_SLICE).distinct()
-    new = delivered.join(stored, _SLICE, "left_anti").repartition(*_SLICE)
-    new.write.option("maxRecordsPerFile", 0).parquet(path, mode="append", partitionBy="year")
+    spark, path = documents.sparkSession, table_path(folder, name)
+    stored = read_table(spark, folder, name).select(*_SLICE).distinct()
+    new = flatten(documents, name).join(stored, _SLICE, "left_anti").repartition(*_SLICE)
+    # Readers would overlook the old files if year folders appeared in an unpartitioned table.
+    partitions = [] if has_match(spark, f"{path}/*.parquet") else ["year"]
+    new.write.option("maxRecordsPerFile", 0).parquet(path, mode="append", partitionBy=partitions)
 
 
 def append_new_periods(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -83,12 +96,13 @@ def append_new_periods(spark: SparkSession, source: Source, target: str | None =
 
     Returns, per period, the rows before, the rows appended and the resulting user totals.
     """
-    path = table_path(_separate_folder(spark, source, target, "appended"), "map_user")
-    stored = read_table(spark, source, "map_user")
-    write_by_year(stored, path)
-    append_new_slices(flatten(read_feed(spark, source, "map_user"), "map_user"), path)
+    name, target = "map_user", target or new_work_folder(spark, "appended")
+    _require_separate(spark, source, target)
+    stored = read_table(spark, source, name)
+    write_by_year(stored, table_path(target, name))
+    append_new_slices(read_feed(spark, source, name), target, name)
 
-    result, usage = read_like(stored, path), FACTS["map_user"].measures
+    result, usage = read_table(spark, target, name), FACTS[name].measures
     after = result.groupBy(*PERIOD).agg(F.expr("count(*) AS rows_after"), *sums(result, *usage))
     tallies = stack([_rows_per_period(stored, "rows_before"), after])
     return (
@@ -98,22 +112,26 @@ def append_new_periods(spark: SparkSession, source: Source, target: str | None =
     )
 
 
-def summarise_states(transactions: DataFrame, states: DataFrame, refreshed: bool) -> DataFrame:
-    """Rows of the state-by-quarter summary, marked with whether they came from delivered files."""
-    totals = sum_per_state(transactions, states, PERIOD, "txn_count", "txn_amount")
-    return totals.selectExpr(
-        *_SLICE, "state_display", "region", "txn_count", "txn_amount", f"{refreshed} AS refreshed"
-    )
+def keep_summary(documents: DataFrame, source: Source, path: str) -> DataFrame:
+    """Update, insert and delete the delivered slices of the state-by-quarter summary at ``path``.
 
+    The facts are summarised only if no complete table is there yet. After that, just the years
+    with deliveries are rewritten. Returns the table as stored, in which ``refreshed`` marks the
+    rows that came from delivered files.
+    """
+    spark = documents.sparkSession
+    transactions, states = read_tables(spark, source, "agg_transaction", "dim_state")
 
-def refresh_summary(documents: DataFrame, states: DataFrame, path: str) -> DataFrame:
-    """Update, insert and delete the delivered slices of the summary table at ``path``.
+    def summarise(facts: DataFrame, refreshed: bool) -> DataFrame:
+        return sum_per_state(facts, states, PERIOD, "txn_count", "txn_amount").selectExpr(
+            *_SLICE, "state_display", "region", "txn_count", "txn_amount", f"{refreshed} refreshed"
+        )
 
-    Only years with deliveries are rewritten, and the facts are not read again. Returns the table.
-    """
+    if not exists(spark, f"{path}/_SUCCESS"):
+        write_by_year(summarise(transactions, refreshed=False), path)
     with cached(documents):
         slices = delivered_slices(documents, "agg_transaction")
-        delivered = summarise_states(flatten(documents, "agg_transaction"), states, refreshed=True)
+        delivered = summarise(flatten(documents, "agg_transaction"), refreshed=True)
         years = years_of(slices)
         stored = read_like(delivered, path).where(F.col("year").isin(years))
         replace_years(replace_slices(stored, slices, delivered), path, years)
@@ -121,11 +139,9 @@ def refresh_summary(documents: DataFrame, states: DataFrame, path: str) -> DataF
 
 
 def rollup_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store the state-by-quarter summary of the facts, then refresh it from the delivered files."""
-    path = table_path(target or new_work_folder(spark, "summary"), "state_quarter_summary")
-    transactions, states = read_tables(spark, source, "agg_transaction", "dim_state")
-    write_by_year(summarise_states(transactions, states, refreshed=False), path)
-    return refresh_summary(read_feed(spark, source, "agg_transaction"), states, path)
+    """Store the state-by-quarter summary of the facts, then refresh it from the delivery log."""
+    path = target or new_work_folder(spark, "summary")
+    return keep_summary(read_feed(spark, source, "agg_transaction"), source, path)
 
 
 def restatement_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,10 +177,9 @@ def _rows_per_period(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*PERIOD).agg(F.expr(f"count(*) AS {name}"))
 
 
-def _separate_folder(spark: SparkSession, source: Source, target: str | None, purpose: str) -> str:
-    """``target`` or a fresh folder. Writing over the source would delete it before it is read."""
-    if target is None:
-        return new_work_folder(spark, purpose)
-    if not isinstance(source, Mapping) and qualified(spark, str(source)) == qualified(spark, target):
+def _require_separate(spark: SparkSession, source: Source, target: str) -> None:
+    """Writing over the source would delete it before it is read."""
+    if isinstance(source, Mapping):
+        return
+    if qualified(spark, str(source)) == qualified(spark, target):
         raise ValueError(f"The target must differ from the warehouse that is read: {target}")
-    return target

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the glob ``pattern``."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and with its scheme, so that two spellings of it compare equal."""
     file_system, location = locate(spark, path)
