@@ -6,7 +6,7 @@ Given the levels, each size follows in closed form, which leaves a concave probl
 per period. Newton's method solves it in a few passes, where alternating between sizes and levels
 can take thousands if the periods are only thinly linked.
 
-Spark does all work that grows with the districts. Each pass returns one period-by-period matrix.
+Spark does all work that grows with the districts. A pass returns two period-by-period matrices.
 """
 
 from __future__ import annotations
@@ -37,24 +37,14 @@ def like_for_like_index(spark: SparkSession, source: Source) -> DataFrame:
     Only cells above zero count. The index is null for a period that no chain of shared districts
     links to the earliest one.
     """
-    districts = pin(histories(district_cells(spark, source).where("txn_amount > 0")).select("history"))
-    # A district with one cell fits any level, so it is left out of the fit.
+    cells = district_cells(spark, source).where("txn_amount > 0")
+    districts = pin(histories(cells).select("history"))
     periods = pin(
-        districts.selectExpr("inline(history)", "size(history) > 1 AS links")
+        districts.select(F.inline("history"))
         .groupBy("period")
-        .agg(
-            F.expr("count(*) AS districts"),
-            F.expr(f"CAST(sum(amount) AS {MONEY_TOTAL}) AS txn_amount"),
-            F.expr("double(sum(IF(links, amount, 0))) AS linking_amount"),
-        )
-    )
-    # Districts that are present in the same periods act as one.
-    patterns = (
-        districts.where("size(history) > 1")
-        .groupBy(F.expr("history.period AS periods"))
-        .agg(F.expr("sum(aggregate(history.amount, 0D, (a, b) -> a + b)) AS total"))
+        .agg(F.expr("count(*) AS districts"), F.sum("amount").cast(MONEY_TOTAL).alias("txn_amount"))
     )
-    levels = _fit_levels(pin(patterns), periods)
+    levels = _fit_levels(districts, periods)
     index = F.create_map(*(F.lit(item) for pair in levels.items() for item in pair))
     return periods.select(
         F.expr("int(floor(period / 4)) AS year"),
@@ -65,24 +55,21 @@ def like_for_like_index(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _fit_levels(patterns: DataFrame, period_totals: DataFrame) -> dict[int, float]:
+def _fit_levels(districts: DataFrame, period_totals: DataFrame) -> dict[int, float]:
     """The level of each period that is linked to the earliest, relative to that one."""
     totals = sorted(period_totals.collect())
     if not totals:
         return {}
     periods = np.array([row.period for row in totals])
-    observed = np.array([row.linking_amount for row in totals])
     log_levels = np.log([float(row.txn_amount) / row.districts for row in totals])
 
     for _ in range(_MAX_PASSES):
-        overlap = _overlap(patterns, periods, log_levels)
-        linked = _linked_to_first(overlap > 0)
-        fitted = overlap.sum(axis=1)
+        surplus, ties = _compare_periods(districts, periods, log_levels)
+        linked = _linked_to_first(ties > 0)
         # The earliest level is held still, since only ratios of levels are determined.
         free = linked[1:]
-        between = overlap - np.diag(overlap.diagonal())
-        curvature = (np.diag(between.sum(axis=1)) - between)[np.ix_(free, free)]
-        step = np.linalg.solve(curvature, (observed - fitted)[free])
+        curvature = (np.diag(ties.sum(axis=1)) - ties)[np.ix_(free, free)]
+        step = np.linalg.solve(curvature, surplus[free])
         # Damping by the step's spread makes every pass an improvement, and fades out near the end.
         spread = np.ptp(np.append(step, 0))
         log_levels[free] += step * (np.log1p(spread) / spread if spread else 1)
@@ -93,32 +80,41 @@ def _fit_levels(patterns: DataFrame, period_totals: DataFrame) -> dict[int, floa
     return dict(zip(periods[linked].tolist(), np.exp(log_levels - log_levels[0])[linked].tolist()))
 
 
-def _overlap(patterns: DataFrame, periods: np.ndarray, log_levels: np.ndarray) -> np.ndarray:
-    """Sum ``total * share[i] * share[j]`` over all patterns, for every two periods i and j.
+def _compare_periods(
+    districts: DataFrame, periods: np.ndarray, log_levels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each period's actual minus its fitted total, and how firmly every two periods are tied.
 
-    A pattern's shares split its total over its periods in proportion to their levels. The row sums
-    are thus the fitted period totals, and the other entries say how firmly two periods are tied.
+    The fit shares a district's total among its periods in proportion to their levels. The surplus
+    is summed from what each period cedes to each other one under that sharing, because subtracting
+    two grand totals would drown a small district that is the only link between two periods.
     """
     size = len(periods)
     levels = np.exp(log_levels - log_levels.max())
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = np.zeros((size, size))
+        ceded, ties = np.zeros((2, size, size))
         for batch in batches:
             present = batch.column("periods")
             rows = np.repeat(np.arange(len(batch)), present.value_lengths().to_numpy())
             columns = np.searchsorted(periods, present.flatten().to_numpy())
-            shares = np.zeros((len(batch), size))
-            shares[rows, columns] = levels[columns]
+            amounts = np.zeros((len(batch), size))
+            amounts[rows, columns] = batch.column("amounts").flatten().to_numpy()
+            shares = (amounts > 0) * levels
             shares /= shares.sum(axis=1, keepdims=True)
-            partial += (shares.T * batch.column("total").to_numpy()) @ shares
-        yield pa.record_batch({"entry": np.arange(size * size), "value": partial.ravel()})
-
-    entries = patterns.mapInArrow(partial_sums, "entry bigint, value double")
-    overlap = np.zeros(size * size)
-    for entry, value in entries.groupBy("entry").sum("value").collect():
-        overlap[entry] = value
-    return overlap.reshape(size, size)
+            ceded += amounts.T @ shares
+            ties += (shares.T * amounts.sum(axis=1)) @ shares
+        yield pa.record_batch(
+            {"entry": np.arange(size * size), "ceded": ceded.ravel(), "ties": ties.ravel()}
+        )
+
+    entries = districts.selectExpr(
+        "history.period AS periods", "CAST(history.amount AS array<double>) AS amounts"
+    ).mapInArrow(partial_sums, "entry bigint, ceded double, ties double")
+    sums = np.array(sorted(entries.groupBy("entry").sum("ceded", "ties").collect()))
+    _, ceded, ties = sums.T.reshape(3, size, size)
+    np.fill_diagonal(ties, 0)
+    return (ceded - ceded.T).sum(axis=1), ties
 
 
 def _linked_to_first(adjacent: np.ndarray) -> np.ndarray:

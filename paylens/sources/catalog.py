@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,8 +44,7 @@ def ensure_schema(spark: SparkSession, target: Target) -> None:
     """
     folder = qualified(spark, target.folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.database}` LOCATION ?", [folder])
-    found = spark.sql(f"DESCRIBE DATABASE `{target.database}`").where("info_name = 'Location'")
-    location = found.first().info_value
+    location = unquote(spark.catalog.getDatabase(target.database).locationUri)
     if qualified(spark, location) != folder:
         raise ValueError(f"Database {target.database} lies at {location}, not at {folder}.")
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paylens.functions.arithmetic import Halves
 from paylens.schema import RAW_FILES, TABLES
 
 
@@ -50,6 +52,13 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     assert_same_rows(result, expected)
 
 
+def exactly_rounded(value: Fraction, places: int, halves: Halves = Halves.AWAY) -> float:
+    """A fraction to ``places`` decimals, worked out without floating point."""
+    scaled = abs(value) * 10**places
+    units = round(scaled) if halves is Halves.EVEN else math.floor(scaled + Fraction(1, 2))
+    return (units if value >= 0 else -units) / 10**places
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
     shape = [value is None for value in row]
