@@ -28,15 +28,12 @@ from paylens.operators.periods import (
     sum_per_filter,
 )
 from paylens.operators.ranking import largest_first, rank_all, top_n, top_n_per_group
-from paylens.operators.skew import split_hot_groups
-from paylens.operators.totals import join_null_safe, stack, sum_by, sums
+from paylens.operators.skew import HOT_GROUP_ROWS, split_hot_groups, with_group_total
+from paylens.operators.totals import stack, sum_by, sums
 from paylens.runtime import pin
 from paylens.schema import DISTRICT, MONEY_TOTAL, PERIOD, STATE_PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables
 
-# The most fact rows of one state-period whose districts are sorted as a single in-memory array.
-DISTRICTS_PER_ARRAY = 20_000
-
 
 def identified(facts: DataFrame) -> DataFrame:
     """The rows that name both a state and a district."""
@@ -49,7 +46,7 @@ def top_districts(
     """The districts of highest value with a whole-rupee ticket size, per period filter."""
     facts = read_table(spark, source, "map_transaction")
     totals = sum_per_filter(facts, period, ["district"], "txn_amount", "txn_count")
-    return top_n_per_group(totals, FILTER, limit, largest_first("txn_amount", "district")).select(
+    return top_n_per_group(totals, FILTER, limit, "txn_amount", ties=["district"]).select(
         *FILTER,
         "position",
         "district",
@@ -68,7 +65,7 @@ def top_districts_per_state(spark: SparkSession, source: Source, limit: int = 3)
 def leaders_per_state(facts: DataFrame, states: DataFrame, place: str, limit: int) -> DataFrame:
     """Each known state's ``limit`` values of the column ``place`` with the greatest value."""
     totals = sum_by(facts, ["state", place], amt="txn_amount")
-    leaders = top_n_per_group(totals, ["state"], limit, largest_first("amt", place))
+    leaders = top_n_per_group(totals, ["state"], limit, "amt", ties=[place])
     return leaders.join(states, "state").select("state", "position", "state_display", place, "amt")
 
 
@@ -147,7 +144,7 @@ def district_concentration(
 
 
 def district_leader_gap(
-    spark: SparkSession, source: Source, array_limit: int = DISTRICTS_PER_ARRAY
+    spark: SparkSession, source: Source, array_limit: int = HOT_GROUP_ROWS
 ) -> DataFrame:
     """Each state's leading district in every quarter, and its lead over the median district.
 
@@ -165,6 +162,7 @@ def district_leader_gap(
         return sum_by(rows, [*STATE_PERIOD, "district"], amount="txn_amount")
 
     ordinary, hot = split_hot_groups(facts, STATE_PERIOD, array_limit)
+    # These groups are known to be small, so one shuffle by group can serve both aggregations.
     summaries = (
         cells(ordinary.repartition(*STATE_PERIOD))
         .groupBy(*STATE_PERIOD)
@@ -224,14 +222,9 @@ def district_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def display_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """Every district row with lakh and crore labels and its share of its state's quarter.
-
-    The state totals are aggregated and joined back, since a window would bring all of a hot
-    state's rows into one task, whereas Spark can split a skewed join.
-    """
+    """Every district row with lakh and crore labels and its share of its state's quarter."""
     facts = read_table(spark, source, "map_transaction")
-    totals = sum_by(facts, STATE_PERIOD, in_state="txn_amount")
-    return join_null_safe(facts, totals, STATE_PERIOD).select(
+    return with_group_total(facts, STATE_PERIOD, "txn_amount", "in_state").select(
         *facts.columns,
         labels.crore_label("txn_amount").alias("crore_label"),
         labels.whole_crore_label("txn_amount").alias("whole_crore_label"),

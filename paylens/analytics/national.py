@@ -203,6 +203,6 @@ def quarter_seasonality(spark: SparkSession, source: Source) -> DataFrame:
 def peak_quarters(spark: SparkSession, source: Source) -> DataFrame:
     """The strongest quarter of each year, flagging the strongest of all. Ties go to the earlier."""
     periods = sum_by(read_table(spark, source, "agg_transaction"), PERIOD, amt="txn_amount")
-    peaks = top_n_per_group(periods, ["year"], 1, largest_first("amt", "quarter"))
+    peaks = top_n_per_group(periods, ["year"], 1, "amt", ties=["quarter"])
     overall_position = F.row_number().over(Window.orderBy(*largest_first("amt", "year")))
     return peaks.select(*PERIOD, "amt", (overall_position == 1).alias("is_overall_peak"))

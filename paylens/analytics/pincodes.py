@@ -23,7 +23,7 @@ def top_pincodes(
     """The pincodes of highest value across all states, for one period filter or for all."""
     facts = read_table(spark, source, "top_transaction_pincode")
     totals = sum_per_filter(facts, period, ["pincode"], "txn_amount", "txn_count")
-    leaders = top_n_per_group(totals, FILTER, limit, largest_first("txn_amount", "pincode"))
+    leaders = top_n_per_group(totals, FILTER, limit, "txn_amount", ties=["pincode"])
     return leaders.select(*FILTER, "position", "pincode", "txn_amount", "txn_count")
 
 

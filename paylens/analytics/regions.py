@@ -100,4 +100,4 @@ def region_top_category(spark: SparkSession, source: Source) -> DataFrame:
 def _leader_per_region(spark: SparkSession, source: Source, name: str) -> DataFrame:
     transactions, states = read_tables(spark, source, "agg_transaction", "dim_state")
     totals = sum_by_place(transactions, states, ["region", name], amt="txn_amount")
-    return top_n_per_group(totals, ["region"], 1, largest_first("amt", name)).drop("position")
+    return top_n_per_group(totals, ["region"], 1, "amt", ties=[name]).drop("position")

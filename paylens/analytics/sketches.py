@@ -73,16 +73,12 @@ def approx_district_quantiles(
         .withColumn("percentile", F.lit(list(percentiles)))
         .selectExpr(*PERIOD, "districts", "inline(arrays_zip(percentile, estimate))")
     )
-    # The sketch works on doubles, so a very large pick has lost paise and is looked up again.
-    # There are a few picks per period at most, and with none Spark skips this second pass.
-    pick = [*PERIOD, "estimate"]
-    inexact = F.broadcast(picks.where(f"abs(estimate) >= {_EXACT_AS_DOUBLE}"))
-    looked_up = (
-        cells.join(inexact, pick, "left_semi").groupBy(*pick).agg(F.min("amount").alias("amount"))
-    )
-    return picks.join(looked_up, pick, "left").selectExpr(
-        *PERIOD,
-        "percentile",
-        "districts",
-        f"coalesce(amount, CAST(estimate AS {MONEY_TOTAL})) AS amount",
-    )
+    amount = f"CAST(estimate AS {MONEY_TOTAL})"
+    if not picks.where(f"abs(estimate) >= {_EXACT_AS_DOUBLE}").isEmpty():
+        # The sketch works on doubles, so a very large pick has lost paise and is looked up again.
+        # The broadcast holds one row per period and percentile.
+        pick = [*PERIOD, "estimate"]
+        matches = cells.join(F.broadcast(picks), pick, "left_semi")
+        picks = picks.join(matches.groupBy(*pick).agg(F.expr("min(amount) AS exact")), pick)
+        amount = "exact"
+    return picks.selectExpr(*PERIOD, "percentile", "districts", f"{amount} AS amount")

@@ -135,7 +135,7 @@ def top_states_in_period(
     transactions, states = read_tables(spark, source, "agg_transaction", "dim_state")
     chosen = PeriodFilter(year, quarter).keep(transactions)
     totals = sum_by_place(chosen, states, [*PERIOD, "state_display"], "txn_amount", "txn_count")
-    leaders = top_n_per_group(totals, PERIOD, limit, largest_first("txn_amount", "state_display"))
+    leaders = top_n_per_group(totals, PERIOD, limit, "txn_amount", ties=["state_display"])
     return leaders.select(
         *PERIOD,
         "position",
@@ -160,7 +160,7 @@ def top_states_by_metric(
         .unpivot(names, metrics, "metric", "value")
         .where("value IS NOT NULL")
     )
-    leaders = top_n_per_group(values, ["metric"], limit, largest_first("value", *names))
+    leaders = top_n_per_group(values, ["metric"], limit, "value", ties=names)
     return leaders.select("metric", "position", *names, "value")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _SPACE = r"\p{IsWhite_Space}"
 _OUTER_SPACE = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+_PLAIN_WORDS = r"\A[A-Za-z][A-Za-z ]*+(?<! )\z"
 _UNCASED = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
 
 
@@ -23,4 +24,6 @@ def title_case(text: Column) -> Column:
 def clean_district(name: Column) -> Column:
     """A district's stored name: every lower-case `` district`` removed, trimmed, in title case."""
     bare = F.replace(name, F.lit(" district"))
-    return title_case(F.regexp_replace(bare, _OUTER_SPACE, ""))
+    cleaned = title_case(F.regexp_replace(bare, _OUTER_SPACE, ""))
+    # Most names are plain words, for which one cheap test saves three rewrites.
+    return F.when(bare.rlike(_PLAIN_WORDS), F.initcap(bare)).otherwise(cleaned)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.operators.ranking import top_n_per_group
+from paylens.operators.ranking import per_group
 from paylens.sources.file_tree import read_tree
 from paylens.sources.warehouse import Source, read_table
 
@@ -57,8 +57,9 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     Superseded versions and repeats are discarded in the task that reads them, so a file that is
     resent constantly crosses the shuffle once per task and is parsed once.
     """
-    newest_first = [F.desc("modified_at"), F.desc("delivery_id")]
-    return top_n_per_group(deliveries, ["path"], 1, newest_first).drop("position")
+    newest_first = per_group("path").orderBy(F.desc("modified_at"), F.desc("delivery_id"))
+    numbered = deliveries.withColumn("age", F.row_number().over(newest_first))
+    return numbered.where("age = 1").drop("age")
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -69,14 +70,15 @@ def parse(files: DataFrame) -> DataFrame:
     members. Only ``ok`` files have a payload, and only the others have a reason.
     """
     # Casting the values to boolean lists an object's members without copying what they hold.
-    members = "try_cast({} AS map<string, boolean>)".format
+    members = "try_variant_get(document, '{}', 'map<string, boolean>')".format
     return (
         files.selectExpr("*", "try_parse_json(try_validate_utf8(string(content))) AS document")
-        .selectExpr("*", "coalesce(try_variant_get(document, '$.data'), document) AS body")
+        .selectExpr("*", f"{members('$')} AS members")
         .selectExpr(
             "*",
-            f"""CASE WHEN {members("document")} IS NULL THEN 'corrupt'
-                     WHEN size({members("body")}) > 0 THEN 'ok'
+            f"""CASE WHEN members IS NULL THEN 'corrupt'
+                     WHEN size({members("$.data")}) > 0 THEN 'ok'
+                     WHEN size(members) > 0 AND NOT map_contains_key(members, 'data') THEN 'ok'
                      ELSE 'empty' END AS status""",
         )
         .selectExpr(
@@ -89,7 +91,8 @@ def parse(files: DataFrame) -> DataFrame:
                     WHEN NOT is_valid_utf8(string(content)) THEN 'not UTF-8'
                     WHEN document IS NULL THEN 'not JSON'
                     ELSE 'not a JSON object' END AS reason""",
-            "CASE WHEN status = 'ok' THEN body END AS payload",
+            """CASE WHEN status = 'ok'
+                    THEN coalesce(try_variant_get(document, '$.data'), document) END AS payload""",
         )
     )
 

@@ -37,7 +37,10 @@ def flatten(documents: DataFrame, table: str, *file_columns: str) -> DataFrame:
     label = [_label(feed).alias(fact.label)] if fact.label else []
     values = [F.expr(f"{_number(column)} AS {column}") for column in fact.values]
     rows = _entries(documents, feed).select(*file_columns, *STATE_PERIOD, *label, *values)
-    return rows.dropna(subset=list(fact.measures))
+    # A filter would be pushed below the projection, and every measure then read and parsed twice.
+    # Exploding a one-element array, or none, keeps the same rows and stays where it is.
+    accepted = " AND ".join(f"{measure} IS NOT NULL" for measure in fact.measures)
+    return rows.selectExpr("*", f"explode(IF({accepted}, array(0), NULL)) AS kept").drop("kept")
 
 
 def rejected(documents: DataFrame, table: str) -> DataFrame:
@@ -65,7 +68,7 @@ def rejected(documents: DataFrame, table: str) -> DataFrame:
 def delivered_slices(documents: DataFrame, table: str) -> DataFrame:
     """The state-periods of ``table`` that a usable file covers, even if it gives no rows."""
     usable = documents.where(f"section = '{FEEDS[table].section}' AND status = 'ok'")
-    return usable.select(*STATE_PERIOD)
+    return usable.select(*STATE_PERIOD).distinct()
 
 
 def read_feed(spark: SparkSession, source: Source, table: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.arithmetic import ratio
-from paylens.models.cells import district_cells
+from paylens.models.cells import district_years
 from paylens.operators.medians import middle_values
+from paylens.operators.ranking import per_group
 from paylens.runtime import pin
 from paylens.schema import DISTRICT, PERIOD
 from paylens.sources.warehouse import Source
@@ -23,17 +24,20 @@ def district_anomalies(spark: SparkSession, source: Source, threshold: float = 3
     period's exact median and median absolute deviation removes national shocks without letting
     the outliers set their own yardstick. A period without any spread flags nothing.
     """
-    year_before = Window.partitionBy(*DISTRICT, "quarter").orderBy("year")
+    preceding = F.lag(F.struct("year", "amounts")).over(per_group(*DISTRICT).orderBy("year"))
     changes = pin(
-        district_cells(spark, source)
-        .where("txn_amount > 0")
-        .withColumns(
-            {
-                "earlier_year": F.lag("year").over(year_before),
-                "last_year_amount": F.lag("txn_amount").over(year_before),
-            }
+        district_years(spark, source)
+        .withColumn("preceding", preceding)
+        .where("preceding.year + 1 = year")
+        .selectExpr("*", "posexplode(amounts) AS (index, txn_amount)")
+        .selectExpr(
+            *DISTRICT,
+            "year",
+            "index + 1 AS quarter",
+            "txn_amount",
+            "preceding.amounts[index] AS last_year_amount",
         )
-        .where("earlier_year + 1 = year")
+        .where("txn_amount > 0 AND last_year_amount > 0")
         .withColumn("growth", F.log(ratio("txn_amount", "last_year_amount")))
     )
     centred = _with_period_median(changes, "growth", "typical")

@@ -1,4 +1,7 @@
-"""The district-by-quarter panel that the time-series models share."""
+"""The district-by-quarter panel that the time-series models share.
+
+A *cell* is a district's summed ``txn_amount`` in one valid quarter.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +10,27 @@ from pyspark.sql import functions as F
 
 from paylens.analytics.districts import identified
 from paylens.operators.periods import VALID_QUARTER
-from paylens.operators.totals import sum_by
-from paylens.schema import DISTRICT, PERIOD
+from paylens.schema import DISTRICT
 from paylens.sources.warehouse import Source, read_table
 
 
-def district_cells(spark: SparkSession, source: Source) -> DataFrame:
-    """A *cell* per district and valid quarter, holding its summed ``txn_amount``."""
+def district_years(spark: SparkSession, source: Source) -> DataFrame:
+    """A row per district and year with the ``amounts`` of its four cells, null where absent.
+
+    Packing a year into one row sends a quarter as many rows through every later shuffle and sort.
+    """
     facts = identified(read_table(spark, source, "map_transaction")).where(VALID_QUARTER)
-    return sum_by(facts, [*DISTRICT, *PERIOD], "txn_amount")
+    cells = ", ".join(f"sum(txn_amount) FILTER (WHERE quarter = {n})" for n in range(1, 5))
+    return facts.groupBy(*DISTRICT, "year").agg(F.expr(f"array({cells}) AS amounts"))
 
 
-def histories(cells: DataFrame) -> DataFrame:
-    """One row per district with its ``history``: its cells in time order.
+def district_histories(spark: SparkSession, source: Source) -> DataFrame:
+    """A row per district with its ``history``: the ``period`` and ``amount`` of each cell, in order.
 
-    A cell's ``period`` counts quarters from year zero. The array has one element per quarter at
-    most, so it is bounded by the calendar however many fact rows a district has.
+    Periods count quarters from year zero. The array has one element per quarter at most, so it is
+    bounded by the calendar however many fact rows a district has.
     """
-    cell = "struct(bigint(year) * 4 + quarter - 1 AS period, txn_amount AS amount)"
-    return cells.groupBy(*DISTRICT).agg(F.expr(f"sort_array(collect_list({cell})) AS history"))
+    cells = ", ".join(f"struct(year * 4L + {n} AS period, amounts[{n}] AS amount)" for n in range(4))
+    in_order = f"flatten(sort_array(collect_list(array({cells}))))"
+    history = F.expr(f"filter({in_order}, cell -> cell.amount IS NOT NULL) AS history")
+    return district_years(spark, source).groupBy(*DISTRICT).agg(history)

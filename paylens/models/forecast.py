@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.models.cells import district_cells, histories
+from paylens.models.cells import district_histories
 from paylens.operators.medians import middle_values
 from paylens.runtime import pin
 from paylens.schema import DISTRICT
@@ -41,7 +41,7 @@ def district_value_forecast(spark: SparkSession, source: Source) -> DataFrame:
     Covers districts with at least eight earlier cells. ``actual`` and ``last_year_amount`` stand
     beside each ``forecast``, so that it can be scored against simply repeating last year.
     """
-    districts = pin(histories(district_cells(spark, source)))
+    districts = pin(district_histories(spark, source))
     year = districts.selectExpr("max(floor(array_max(history.period) / 4))").first()[0] or 0
     return _forecast_year(districts, year)
 

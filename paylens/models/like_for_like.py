@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.models.cells import district_cells, histories
+from paylens.models.cells import district_histories
 from paylens.runtime import pin
 from paylens.schema import MONEY_TOTAL
 from paylens.sources.warehouse import Source
@@ -37,8 +37,8 @@ def like_for_like_index(spark: SparkSession, source: Source) -> DataFrame:
     Only cells above zero count. The index is null for a period that no chain of shared districts
     links to the earliest one.
     """
-    cells = district_cells(spark, source).where("txn_amount > 0")
-    districts = pin(histories(cells).select("history"))
+    positive = "filter(history, cell -> cell.amount > 0) AS history"
+    districts = pin(district_histories(spark, source).selectExpr(positive))
     periods = pin(
         districts.select(F.inline("history"))
         .groupBy("period")
@@ -108,7 +108,9 @@ def _compare_periods(
             {"entry": np.arange(size * size), "ceded": ceded.ravel(), "ties": ties.ravel()}
         )
 
-    entries = districts.selectExpr(
+    # A district with fewer than two cells fits any levels and says nothing about them.
+    linking = districts.where("size(history) > 1")
+    entries = linking.selectExpr(
         "history.period AS periods", "CAST(history.amount AS array<double>) AS amounts"
     ).mapInArrow(partial_sums, "entry bigint, ceded double, ties double")
     sums = np.array(sorted(entries.groupBy("entry").sum("ceded", "ties").collect()))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.operators.skew import broadcast_if_small
+
 SKETCH_ACCURACY = 10_000
 
 
@@ -32,7 +34,7 @@ def middle_values(
     side = """CASE WHEN double(value) < bracket[0] THEN -1
                    WHEN double(value) > bracket[1] THEN 1 ELSE 0 END"""
     tallies = (
-        values.join(brackets, list(keys))
+        values.join(broadcast_if_small(brackets), list(keys))
         .withColumn("side", F.expr(side))
         .groupBy(*keys, "side", F.expr("CASE WHEN side = 0 THEN value END AS value"))
         .agg(F.expr("count(*) AS copies"))

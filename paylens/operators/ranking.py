@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paylens.operators.totals import join_null_safe
@@ -21,6 +21,15 @@ def smallest_first(by: str, *ties: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in (by, *ties)]
 
 
+def per_group(*keys: str) -> WindowSpec:
+    """A window over the groups of ``keys``.
+
+    Spark sorts by the first eight bytes of the leading key before it compares whole rows. Paths and
+    a hot state's rows agree in those, so a hash of the keys leads instead, which halves the sort.
+    """
+    return Window.partitionBy(F.expr(f"xxhash64({', '.join(keys)})"), *keys)
+
+
 def top_n(rows: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows with their ``position``. Each task passes on only its own best ``n``."""
     position = F.row_number().over(Window.orderBy(*order))
@@ -28,14 +37,16 @@ def top_n(rows: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
 
 
 def top_n_per_group(
-    rows: DataFrame, within: Sequence[str], n: int, order: Sequence[Column]
+    rows: DataFrame, within: Sequence[str], n: int, by: str, ties: Sequence[str]
 ) -> DataFrame:
-    """The first ``n`` rows of each group with their ``position``.
+    """The ``n`` rows of each group with the greatest ``by``, and their ``position``.
 
     Spark turns the literal bound into a group limit ahead of the shuffle, so a hot group sends at
     most ``n`` rows per input task.
     """
-    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    # The double orders rows just as the exact value does, and settles most comparisons far faster.
+    order = [F.desc_nulls_last(F.expr(f"double({by})")), *largest_first(by, *ties)]
+    position = F.row_number().over(per_group(*within).orderBy(*order))
     return rows.withColumn("position", position).where(f"position <= {int(n)}")
 
 
@@ -59,12 +70,13 @@ def rank_all(
     ``within`` is meant for a few large groups, such as period filters: the run summary is broadcast
     and has fewer rows than there are shuffle partitions plus groups.
     """
-    order = [*map(F.asc, within), *largest_first(by, *ties)]
+    order = [*map(F.asc, within), F.desc_nulls_last("_quick"), *largest_first(by, *ties)]
     numbered = pin(
-        rows.repartitionByRange(*order)
+        rows.selectExpr("*", f"double({by}) AS _quick")
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr(
-            "*",
+            *rows.columns,
             f"{by} AS _value",
             "spark_partition_id() AS _run",
             "monotonically_increasing_id() AS _id",

@@ -1,30 +1,62 @@
-"""Tools for keys that hold a large share of the rows."""
+"""Size-checked broadcasts, and tools for keys that hold a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from paylens.operators.totals import join_null_safe
 from paylens.runtime import pin
 
-# The most key rows that are broadcast; longer lists are joined through a shuffle.
-BROADCAST_KEYS = 500_000
+# The most rows of keys that are broadcast, some tens of megabytes. More are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+# A group with more rows than this is hot and is spread over several tasks.
+HOT_GROUP_ROWS = 20_000
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Pin a narrow table, and hint that it be broadcast if it turns out to have few enough rows.
+
+    Spark would find that out by itself, but only after it has shuffled the join's large side.
+    """
+    return _sized(keys)[0]
 
 
 def split_hot_groups(
-    rows: DataFrame, keys: Sequence[str], limit: int
+    rows: DataFrame, keys: Sequence[str], limit: int = HOT_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those of groups with at most ``limit`` rows, and all others.
 
     The second part is ``None`` when no group is that large. Keys must not be null.
     """
     keys = list(keys)
-    hot_keys = pin(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    hot_groups = hot_keys.count()
+    hot_keys, hot_groups = _sized(rows.groupBy(*keys).count().where(f"count > {limit}"))
     if hot_groups == 0:
         return rows, None
-    if hot_groups <= BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
     return rows.join(hot_keys, keys, "left_anti"), rows.join(hot_keys, keys, "left_semi")
+
+
+def with_group_total(
+    rows: DataFrame, keys: Sequence[str], measure: str, name: str, limit: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Add to every row the sum of ``measure`` over its group, as the column ``name``.
+
+    Ordinary groups are summed by a window. Hot ones get their total from an earlier aggregation,
+    which leaves their rows free to be salted across all tasks; where they land changes nothing.
+    """
+    groups = rows.groupBy(*keys).agg(F.expr("count(*) AS size"), F.expr(f"sum({measure}) AS _total"))
+    hot_totals = broadcast_if_small(groups.where(f"size > {limit}").drop("size"))
+    salt = f"IF(_total IS NULL, xxhash64({', '.join(keys)}), xxhash64({', '.join(rows.columns)}))"
+    in_window = F.sum(measure).over(Window.partitionBy(F.expr(salt), *keys))
+    return join_null_safe(rows, hot_totals, keys, "left").select(
+        *rows.columns, F.coalesce("_total", in_window).alias(name)
+    )
+
+
+def _sized(keys: DataFrame) -> tuple[DataFrame, int]:
+    counted = Observation()
+    pinned = pin(keys.observe(counted, F.expr("count(*) AS size")))
+    size = counted.get["size"]
+    return (F.broadcast(pinned) if size <= BROADCAST_ROWS else pinned), size

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from paylens.ingest.documents import read_documents
 from paylens.ingest.flatten import delivered_slices, flatten, read_feed
+from paylens.operators.skew import broadcast_if_small
 from paylens.operators.totals import stack, sum_by, sum_per_state, sums
 from paylens.plans.control_totals import control_totals
 from paylens.runtime import cached, new_work_folder, pin, run_concurrently
 from paylens.schema import FACTS, MONEY_TOTAL, PERIOD, STATE_PERIOD
 from paylens.sources.files import exists, has_match, qualified
-from paylens.sources.tables import read_like, replace_years, write_by_year, years_of
+from paylens.sources.tables import laid_out, read_like, replace_years, write_by_year, years_of
 from paylens.sources.warehouse import Source, has_table, read_table, read_tables, table_path
 
 _SLICE = list(STATE_PERIOD)
@@ -40,14 +41,16 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
     _require_separate(spark, source, target)
 
     def merge_fact(name: str) -> DataFrame:
-        stored, delivered = read_table(spark, source, name), pin(flatten(documents, name))
-        merged = replace_slices(stored, delivered_slices(documents, name), delivered)
-        write_by_year(merged, table_path(target, name))
+        stored = read_table(spark, source, name)
+        slices = broadcast_if_small(delivered_slices(documents, name))
+        delivered = laid_out(flatten(documents, name))
+        write_by_year(replace_slices(stored, slices, delivered), table_path(target, name))
+
         written = read_table(spark, target, name)
+        fates = stored.join(slices.selectExpr("*", "true AS removed"), _SLICE, "left")
         tallies = [
-            _rows_per_period(stored, "stored"),
-            _rows_per_period(delivered, "added"),
-            written.groupBy(*PERIOD).agg(F.expr("count(*) AS merged"), *control_totals(name)),
+            fates.groupBy(*PERIOD).agg(F.expr("count(*) stored"), F.expr("count(removed) removed")),
+            written.groupBy(*PERIOD).agg(F.expr("count(*) merged"), *control_totals(name)),
         ]
         return stack(tallies).withColumn("table_name", F.lit(name))
 
@@ -57,16 +60,16 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
         states = read_table(spark, source, "dim_state")
         states.write.parquet(table_path(target, "dim_state"), mode="overwrite")
 
-    counts, totals = ["stored", "added", "merged"], ["count_total", "amount_total"]
+    counts, totals = ["stored", "removed", "merged"], ["count_total", "amount_total"]
     return (
         sum_by(tallies, ["table_name", *PERIOD], *counts, *totals)
         .fillna(0, counts)
         .selectExpr(
             "table_name",
             *PERIOD,
-            "merged - added AS rows_kept",
-            "stored - (merged - added) AS rows_removed",
-            "added AS rows_added",
+            "stored - removed AS rows_kept",
+            "removed AS rows_removed",
+            "merged - (stored - removed) AS rows_added",
             *totals,
         )
     )
@@ -128,7 +131,7 @@ def keep_summary(documents: DataFrame, source: Source, path: str) -> DataFrame:
         )
 
     if not exists(spark, f"{path}/_SUCCESS"):
-        write_by_year(summarise(transactions, refreshed=False), path)
+        write_by_year(laid_out(summarise(transactions, refreshed=False)), path)
     with cached(documents):
         slices = delivered_slices(documents, "agg_transaction")
         delivered = summarise(flatten(documents, "agg_transaction"), refreshed=True)
@@ -151,16 +154,13 @@ def restatement_report(spark: SparkSession, source: Source) -> DataFrame:
     """
     name = "map_transaction"
     documents = pin(read_feed(spark, source, name))
-    # Only corrected slices leave the scan, and a hot one reaches the later steps already summed.
-    corrected = read_table(spark, source, name).join(
-        delivered_slices(documents, name), _SLICE, "left_semi"
-    )
+    slices = broadcast_if_small(delivered_slices(documents, name))
     cell = [*_SLICE, "district"]
+    corrected = read_table(spark, source, name).join(slices, _SLICE, "left_semi")
     old = pin(sum_by(corrected, cell, old_count="txn_count", old_amount="txn_amount"))
-    new = (
-        flatten(documents.join(old.select(*_SLICE).distinct(), _SLICE, "left_semi"), name)
-        .withColumnsRenamed({"txn_count": "new_count", "txn_amount": "new_amount"})
-    )
+    # Files for slices that are not stored are new figures, not corrections, and are not flattened.
+    corrections = documents.join(old.select(*_SLICE).distinct(), _SLICE, "left_semi")
+    new = flatten(corrections, name).selectExpr(*cell, "txn_count new_count", "txn_amount new_amount")
     delta = "coalesce(new_amount, 0) - coalesce(old_amount, 0)"
     measures = ("old_count", "old_amount", "new_count", "new_amount")
     return sum_by(stack([old, new]), cell, *measures).selectExpr(

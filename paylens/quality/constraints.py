@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paylens.ingest.dimensions import read_star_schema
 from paylens.operators.periods import VALID_QUARTER
-from paylens.operators.totals import stack
+from paylens.operators.skew import broadcast_if_small
+from paylens.operators.totals import stack, sum_by
 from paylens.schema import DIM_DATE, DIM_STATE, FACTS, TABLES, Table
 from paylens.sources.warehouse import Source
 
@@ -32,31 +33,45 @@ TEXT_WIDTHS = {
     "pincode": 12,
 }
 
+_ANY_KEY = sorted({column for table in TABLES.values() for column in table.key})
+_ANY_VALUE = sorted({column for table in TABLES.values() for column in table.values})
+
 
 def key_uniqueness_check(spark: SparkSession, source: Source) -> DataFrame:
     """Per table, how far its rows are from one per key. Nulls equal each other.
 
     ``surplus_rows`` counts rows beyond the first of a key. ``exact_repeats`` counts those among
     them that copy another row entirely, which points to a double load rather than split figures.
+
+    Most keys occur once, so a first pass shuffles only a hash of each, and just the rows whose hash
+    recurs are compared in full. A collision adds a candidate and cannot change a count.
     """
     tables = read_star_schema(spark, source)
-    return stack(_repeats(tables[name], table) for name, table in TABLES.items())
-
-
-def _repeats(rows: DataFrame, table: Table) -> DataFrame:
-    keys = (
-        rows.groupBy(*table.columns)
+    rows = stack(_keyed(tables[name], table) for name, table in TABLES.items())
+    recurring = rows.groupBy("key_hash").count().where("count > 1").drop("count")
+    repeats = (
+        rows.join(broadcast_if_small(recurring), "key_hash", "left_semi")
+        .groupBy("table_name", *_ANY_KEY, *_ANY_VALUE)
         .count()
-        .groupBy(*table.key)
-        .agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS versions"))
+        .groupBy("table_name", *_ANY_KEY)
+        .agg(
+            F.expr("bigint(sum(count) > 1) AS repeated_keys"),
+            F.expr("sum(count) - 1 AS surplus_rows"),
+            F.expr("sum(count - 1) AS exact_repeats"),
+        )
     )
-    return keys.selectExpr(
+    sizes = [tables[name].selectExpr(f"'{name}' table_name", "count(*) row_count") for name in TABLES]
+    counts = ("row_count", "repeated_keys", "surplus_rows", "exact_repeats")
+    checks = sum_by(stack([repeats, *sizes]), ["table_name"], *counts).fillna(0)
+    return checks.selectExpr("*", "repeated_keys = 0 AS passed")
+
+
+def _keyed(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's rows in a shape that all tables share, so that one job can check them together."""
+    return rows.selectExpr(
         f"'{table.name}' AS table_name",
-        "coalesce(sum(copies), 0) AS row_count",
-        "count_if(copies > 1) AS repeated_keys",
-        "coalesce(sum(copies - 1), 0) AS surplus_rows",
-        "coalesce(sum(copies - versions), 0) AS exact_repeats",
-        "count_if(copies > 1) = 0 AS passed",
+        f"xxhash64('{table.name}', {', '.join(table.key)}) AS key_hash",
+        "*",
     )
 
 

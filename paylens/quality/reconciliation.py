@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from paylens.analytics.districts import identified
 from paylens.operators.periods import VALID_QUARTER
-from paylens.operators.ranking import largest_first, top_n_per_group
+from paylens.operators.ranking import top_n_per_group
 from paylens.operators.totals import overall, stack, sum_by
 from paylens.quality.gate import CORE_FACTS
-from paylens.schema import MONEY_TOTAL, PERIOD, STATE_PERIOD
+from paylens.runtime import pin
+from paylens.schema import MONEY_TOTAL, STATE_PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables
 
 
@@ -18,31 +19,37 @@ def coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The loaded quarters for which a known state has no row in a core fact.
 
     ``kind`` tells a state that ``never`` reports from a gap ``before_first`` or ``after_last`` of
-    its reports, and from a ``hole`` between them.
+    its reports, and from a ``hole`` between them. A state's periods are subtracted from the table's
+    as sets, which the calendar bounds, so no row is made for a state-period that is present.
     """
-    states = read_table(spark, source, "dim_state")
-    return stack(_gaps(read_table(spark, source, name), states, name) for name in CORE_FACTS)
-
-
-def _gaps(facts: DataFrame, states: DataFrame, name: str) -> DataFrame:
-    """Subtract each state's periods from the table's. Both sets are bounded by the calendar."""
-    valid = facts.where(VALID_QUARTER)
-    periods = "collect_list(struct(year, quarter))"
-    loaded = overall(valid.select(*PERIOD).distinct(), periods)
-    reported = (
-        valid.select(*STATE_PERIOD).distinct().groupBy("state").agg(F.expr(f"{periods} AS reported"))
+    rows = stack(
+        read_table(spark, source, name)
+        .where(VALID_QUARTER)
+        .selectExpr(f"'{name}' AS table_name", "state", "year * 4L + quarter - 1 AS period")
+        for name in CORE_FACTS
+    )
+    reported = pin(
+        rows.distinct().groupBy("table_name", "state").agg(F.expr("collect_list(period) AS periods"))
+    )
+    loaded = (
+        reported.selectExpr("table_name", "explode(periods) AS period")
+        .groupBy("table_name")
+        .agg(F.expr("collect_set(period) AS loaded"))
     )
     return (
-        states.join(reported, "state", "left")
-        .withColumn("loaded", loaded)
-        .selectExpr("*", "explode(array_except(loaded, coalesce(reported, array()))) AS gap")
+        read_table(spark, source, "dim_state")
+        .withColumn("tables", overall(loaded, "collect_list(struct(table_name, loaded))"))
+        .selectExpr("state", "inline(tables)")
+        .join(reported, ["table_name", "state"], "left")
+        .selectExpr("*", "explode(array_except(loaded, coalesce(periods, array()))) AS gap")
         .selectExpr(
-            f"'{name}' AS table_name",
+            "table_name",
             "state",
-            "gap.*",
-            """CASE WHEN reported IS NULL THEN 'never'
-                    WHEN gap < array_min(reported) THEN 'before_first'
-                    WHEN gap > array_max(reported) THEN 'after_last'
+            "int(floor(gap / 4)) AS year",
+            "int(pmod(gap, 4) + 1) AS quarter",
+            """CASE WHEN periods IS NULL THEN 'never'
+                    WHEN gap < array_min(periods) THEN 'before_first'
+                    WHEN gap > array_max(periods) THEN 'after_last'
                     ELSE 'hole' END AS kind""",
         )
     )
@@ -77,12 +84,8 @@ def top_list_check(spark: SparkSession, source: Source, size: int = 10) -> DataF
         identified, read_tables(spark, source, "top_transaction_district", "map_transaction")
     )
     cell = [*STATE_PERIOD, "district"]
-    expected = top_n_per_group(
-        sum_by(full, cell, expected="txn_amount"),
-        STATE_PERIOD,
-        size,
-        largest_first("expected", "district"),
-    )
+    cells = sum_by(full, cell, expected="txn_amount")
+    expected = top_n_per_group(cells, STATE_PERIOD, size, "expected", ties=["district"])
     both = stack([published.withColumnRenamed("txn_amount", "published"), expected])
     return (
         sum_by(both, cell, "published", "expected")

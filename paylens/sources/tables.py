@@ -19,7 +19,10 @@ def laid_out(rows: DataFrame) -> DataFrame:
 
 
 def write_by_year(rows: DataFrame, path: str) -> list[int]:
-    """Replace the whole table at ``path`` and return the years written. No rows leave it empty."""
+    """Replace the whole table at ``path`` and return the years written. No rows leave it empty.
+
+    Nothing is shuffled, so rows copied from a stored table keep the layout that they had there.
+    """
     return _overwrite(rows, path, "static")
 
 
@@ -29,7 +32,7 @@ def replace_years(rows: DataFrame, path: str, years: Iterable[int] = ()) -> None
     New files are staged and swapped in when the job commits, so a failed task leaves the table as
     it was and ``rows`` may be read from the table itself. Repeating the call is harmless.
     """
-    written = _overwrite(rows, path, "dynamic")
+    written = _overwrite(laid_out(rows), path, "dynamic")
     for year in set(years) - set(written):
         rows.drop("year").limit(0).write.parquet(f"{path}/year={year}", mode="overwrite")
 
@@ -52,7 +55,7 @@ def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
 
 def _overwrite(rows: DataFrame, path: str, partitions: str) -> list[int]:
     written = Observation()
-    observed = laid_out(rows).observe(written, F.expr("collect_set(year) AS years"))
+    observed = rows.observe(written, F.expr("collect_set(year) AS years"))
     writer = observed.write.option("partitionOverwriteMode", partitions)
     writer.parquet(path, mode="overwrite", partitionBy="year")
     return list(written.get["years"])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.ingest.documents import in_sections, parse, with_path_keys
 from paylens.ingest.feeds import FEEDS
 from paylens.ingest.flatten import flatten
+from paylens.operators.ranking import per_group
 from paylens.operators.totals import stack, sums
 from paylens.runtime import cached, new_work_folder
 from paylens.schema import MONEY_TOTAL, PERIOD, STATE_PERIOD
@@ -41,16 +42,14 @@ class CurrentFact(StreamingTable):
         with cached(parse(with_path_keys(batch.dropDuplicates(["delivery_id"])))) as documents:
             headers = documents.select(*_VERSION, *STATE_PERIOD, "status", "reason")
             entries = stack([flatten(documents, self.feed.table, *_VERSION), headers])
-            years = write_by_year(entries, f"{self.folder}/journal/batch={batch_id}")
+            years = write_by_year(entries.hint("rebalance", "year"), f"{self.folder}/journal/batch={batch_id}")
 
         # The batch number tells the copies of a delivery that came twice apart.
-        newest_first = Window.partitionBy("path").orderBy(
-            F.desc("modified_at"), F.desc("delivery_id"), "batch"
-        )
+        newest_first = [F.desc("modified_at"), F.desc("delivery_id"), "batch"]
         current = (
             self._journal(batch.sparkSession)
             .where(F.col("year").isin(years))
-            .withColumn("version", F.rank().over(newest_first))
+            .withColumn("version", F.rank().over(per_group("path").orderBy(*newest_first)))
             .where("version = 1 AND status IS NULL")
         )
         replace_years(self.derive(current), self.path, years)
