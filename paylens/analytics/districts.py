@@ -27,7 +27,7 @@ from paylens.operators.periods import (
     is_latest_period,
     sum_per_filter,
 )
-from paylens.operators.ranking import largest_first, rank_all, top_n, top_n_per_group
+from paylens.operators.ranking import largest_first, ntile, rank_all, top_n, top_n_per_group
 from paylens.operators.skew import HOT_GROUP_ROWS, split_hot_groups, with_group_total
 from paylens.operators.totals import stack, sum_by, sums
 from paylens.runtime import pin
@@ -85,7 +85,7 @@ def fastest_districts(spark: SparkSession, source: Source, limit: int = 15) -> D
     facts = read_table(spark, source, "map_transaction")
     growth = rounded_growth("in_last_year", "in_first_year", places=1)
     grown = (
-        first_and_last_year(facts, ["district"], "txn_amount")
+        first_and_last_year(facts, ["district"], "txn_amount", skip_other_years=True)
         .where("in_first_year > 0")
         .select("district", growth.alias("growth_pct"))
     )
@@ -99,16 +99,11 @@ def _ranked_nationwide(spark: SparkSession, source: Source) -> DataFrame:
 
 def district_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """A watch list of every district from the largest down, with quintile and cumulative share."""
-    # The first quintiles are one row longer when the districts do not divide by five.
-    short, longer = "(group_rows div 5)", "(group_rows % 5)"
-    quintile = f"""1 + IF(position <= {longer} * ({short} + 1),
-                          (position - 1) div ({short} + 1),
-                          (position - 1 - {longer}) div nullif({short}, 0))"""
     return _ranked_nationwide(spark, source).select(
         *DISTRICT,
         "amt",
         "position",
-        F.expr(quintile).cast("int").alias("quintile"),
+        ntile(5).alias("quintile"),
         F.col("running_total").cast(MONEY_TOTAL).alias("running_value"),
         percent("running_total", "group_total").alias("cumulative_pct"),
     )
@@ -209,6 +204,7 @@ def district_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     per_year = sum_by(comparable, ["year"], "txn_amount", "peak_users").select(
         "year", ratio("txn_amount", "peak_users").alias("benchmark")
     )
+    # The broadcast holds one row per year.
     return (
         cards.join(F.broadcast(per_year), "year", "left")
         .withColumn("value_per_user", ratio("txn_amount", "peak_users"))
@@ -216,7 +212,7 @@ def district_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             *cards.columns,
             "value_per_user",
             percent("premium_amount", "txn_amount").alias("insurance_pct"),
-            ratio("value_per_user", "benchmark").alias("weight_index"),
+            F.try_divide("value_per_user", "benchmark").alias("weight_index"),
         )
     )
 

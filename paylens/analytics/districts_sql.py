@@ -116,7 +116,7 @@ cards AS (
 benchmarks AS (
     SELECT year, {ratio("sum(txn_amount)", "sum(peak_users)")} AS benchmark
     FROM payments JOIN usage USING (state, district, year) GROUP BY ALL)
-SELECT cards.*, {ratio("value_per_user", "benchmark")} AS weight_index
+SELECT cards.*, value_per_user / nullif(benchmark, 0) AS weight_index
 FROM cards LEFT JOIN benchmarks USING (year)"""
 
 

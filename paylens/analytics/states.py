@@ -223,6 +223,6 @@ def state_category_mix(spark: SparkSession, source: Source) -> DataFrame:
         "txn_amount",
         "state_pct",
         "national_pct",
-        ratio("state_pct", "national_pct").alias("mix_index"),
+        F.try_divide("state_pct", "national_pct").alias("mix_index"),
         F.col("rank").cast("int").alias("state_rank"),
     )

@@ -106,5 +106,5 @@ shares AS (
            {percent("sum(txn_amount) OVER (PARTITION BY category)", "sum(txn_amount) OVER ()")}
                AS national_pct
     FROM cells)
-SELECT shares.*, {ratio("state_pct", "national_pct")} AS mix_index, state_rank
+SELECT shares.*, state_pct / nullif(national_pct, 0) AS mix_index, state_rank
 FROM shares JOIN ranks USING (state)"""

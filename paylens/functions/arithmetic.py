@@ -1,7 +1,7 @@
 """Ratios, percentages and growth rates that give null for a zero divisor.
 
-Operands are column names or SQL expressions. The rounded forms decide the last digit from the
-exact decimal remainder, so 20.01 / 2 is a true half and not the nearest binary fraction.
+Operands are counts or money, given as column names or SQL expressions. The rounded forms decide
+the last digit from the exact remainder, so 20.01 / 2 is a true half, not a nearby binary fraction.
 """
 
 from __future__ import annotations
@@ -20,13 +20,16 @@ class Halves(Enum):
 
 
 def ratio(numerator: str, denominator: str) -> Column:
-    """``numerator / denominator`` as a double."""
-    return F.expr(f"try_divide(double({numerator}), double({denominator}))")
+    """``numerator / denominator`` as a double.
+
+    Both are taken in whole paise, so 0.30 / 3 and 0.10 / 1 give the same double and tie in a ranking.
+    """
+    return F.expr(f"try_divide(double(({numerator}) * 100BD), double(({denominator}) * 100BD))")
 
 
 def percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``."""
-    return ratio(f"100 * double({part})", whole)
+    return 100 * ratio(part, whole)
 
 
 def growth(current: str, previous: str) -> Column:
@@ -37,12 +40,12 @@ def growth(current: str, previous: str) -> Column:
 def rounded_ratio(
     numerator: str, denominator: str, places: int, halves: Halves = Halves.AWAY
 ) -> Column:
-    """``numerator / denominator`` to ``places`` decimals, for counts and money."""
+    """``numerator / denominator`` to ``places`` decimals."""
     return _rounded_quotient(numerator, denominator, 1, places, halves)
 
 
 def rounded_percent(part: str, whole: str, places: int = 2, halves: Halves = Halves.AWAY) -> Column:
-    """``part`` as a percentage of ``whole`` to ``places`` decimals, for counts and money."""
+    """``part`` as a percentage of ``whole`` to ``places`` decimals."""
     return _rounded_quotient(part, whole, 100, places, halves)
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 def ratio(numerator: str, denominator: str) -> str:
     """An unrounded quotient; null for a zero divisor."""
-    return f"(({numerator})::DOUBLE / nullif(({denominator})::DOUBLE, 0))"
+    return f"((({numerator}) * 100)::DOUBLE / nullif((({denominator}) * 100)::DOUBLE, 0))"
 
 
 def percent(part: str, whole: str) -> str:
     """An unrounded percentage; null for a zero divisor."""
-    return ratio(f"100 * ({part})::DOUBLE", whole)
+    return f"(100 * {ratio(part, whole)})"
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int, even: bool = False) -> str:

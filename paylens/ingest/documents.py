@@ -25,6 +25,7 @@ SECTIONS = (
 STATES_FOLDER = "country/india/state"
 
 _LAYOUT = rf"\A({'|'.join(SECTIONS)})/{STATES_FOLDER}/([^/]+)/([0-9]{{1,9}})/([0-9]{{1,9}})\.json\z"
+FITS_LAYOUT = f"path RLIKE r'{_LAYOUT}'"
 
 
 def in_sections(files: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
@@ -33,7 +34,7 @@ def in_sections(files: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFra
     The prefix tests reach the Parquet scan, which can then skip other sections' row groups.
     """
     prefixes = " OR ".join(f"startswith(path, '{section}/')" for section in sections)
-    return files.where(f"({prefixes}) AND path RLIKE r'{_LAYOUT}'")
+    return files.where(f"({prefixes}) AND {FITS_LAYOUT}")
 
 
 def with_path_keys(files: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def district_anomalies(spark: SparkSession, source: Source, threshold: float = 3
     )
     centred = _with_period_median(changes, "growth", "typical")
     scaled = _with_period_median(centred, "abs(growth - typical)", "spread")
-    score = ratio("growth - typical", f"{MAD_TO_SIGMA}D * spread")
+    score = F.expr(f"try_divide(growth - typical, {MAD_TO_SIGMA}D * spread)")
     return scaled.select(
         *DISTRICT, *PERIOD, "txn_amount", "last_year_amount", score.alias("score")
     ).where(F.abs("score") > threshold)

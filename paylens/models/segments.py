@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens.analytics.districts import identified
 from paylens.functions.arithmetic import ratio
-from paylens.operators.ranking import rank_all
+from paylens.operators.ranking import ntile, rank_all
 from paylens.operators.totals import stack, sum_by
 from paylens.runtime import pin
 from paylens.schema import DISTRICT
@@ -70,12 +70,12 @@ def _standardised(features: DataFrame) -> DataFrame:
 
 def _cluster(points: DataFrame, k: int) -> tuple[list[Point], list[Point]]:
     """The centres that define the final segments, and the means of those segments."""
-    equal_groups = rank_all(points, "avg_ticket", ties=DISTRICT).groupBy(
-        F.expr(f"(group_rows - position) * {k} div group_rows AS cluster")
-    )
-    centres = _means(sorted(equal_groups.agg(F.expr(_MEAN)).collect()))
+    rising = rank_all(points.withColumn("cheapness", -F.col("avg_ticket")), "cheapness", DISTRICT)
+    centres = _means(sorted(rising.groupBy(ntile(k)).agg(F.expr(_MEAN)).collect()))
+    if not centres:
+        return [], []
     earlier: list[Point] = []
-    for _ in range(_MAX_PASSES if centres else 0):
+    for _ in range(_MAX_PASSES):
         clusters = _assign(points, centres, earlier or centres)
         moved, size = (sum(row[name] for row in clusters) for name in ("moved", "size"))
         if earlier and moved <= _SETTLED * size:
@@ -86,8 +86,7 @@ def _cluster(points: DataFrame, k: int) -> tuple[list[Point], list[Point]]:
         reseed = len(means) < k and distance > 10 ** (2 - 2 * _DECIMALS)
         earlier = centres if len(means) == len(centres) and not reseed else []
         centres = [*means, tuple(outlier)] if reseed else means
-    if centres:
-        log.warning("The segments had not settled after %d passes", _MAX_PASSES)
+    log.warning("The segments had not settled after %d passes", _MAX_PASSES)
     return centres, centres
 
 

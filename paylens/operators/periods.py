@@ -71,19 +71,20 @@ def latest_period_totals(facts: DataFrame, *measures: str, **renamed: str) -> Da
     )
 
 
-def first_and_last_year(facts: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+def first_and_last_year(
+    facts: DataFrame, keys: Sequence[str], measure: str, skip_other_years: bool = False
+) -> DataFrame:
     """Per ``keys``, the sums ``in_first_year`` and ``in_last_year`` of the whole table.
 
     The two years are the same for every group, so a group without rows in one gets a null there.
+    ``skip_other_years`` prunes the years between, and with them the groups that are in neither.
     """
-    bounds = overall(facts, "named_struct('first', min(year), 'last', max(year))")
-    return (
-        facts.withColumn("years", bounds)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"sum({measure}) FILTER (WHERE year = years.first) AS in_first_year"),
-            F.expr(f"sum({measure}) FILTER (WHERE year = years.last) AS in_last_year"),
-        )
+    bounded = facts.withColumn("years", overall(facts, "struct(min(year) first, max(year) last)"))
+    if skip_other_years:
+        bounded = bounded.where("year IN (years.first, years.last)")
+    return bounded.groupBy(*keys).agg(
+        F.expr(f"sum({measure}) FILTER (WHERE year = years.first) AS in_first_year"),
+        F.expr(f"sum({measure}) FILTER (WHERE year = years.last) AS in_last_year"),
     )
 
 

@@ -97,6 +97,14 @@ def rank_all(
     )
 
 
+def ntile(buckets: int) -> Column:
+    """SQL's ``ntile`` for a result of ``rank_all``: equal runs from 1, the longer ones first."""
+    short, longer = f"(group_rows div {buckets})", f"(group_rows % {buckets})"
+    in_longer = f"(position - 1) div ({short} + 1)"
+    in_shorter = f"(position - 1 - {longer}) div nullif({short}, 0)"
+    return F.expr(f"int(1 + IF({in_longer} < {longer}, {in_longer}, {in_shorter}))")
+
+
 def _summarise_runs(numbered: DataFrame, within: Sequence[str]) -> DataFrame:
     """What each run needs to know about the rest of its group.
 

@@ -11,7 +11,7 @@ from paylens.operators.ranking import top_n_per_group
 from paylens.operators.totals import overall, stack, sum_by
 from paylens.quality.gate import CORE_FACTS
 from paylens.runtime import pin
-from paylens.schema import MONEY_TOTAL, STATE_PERIOD
+from paylens.schema import FACTS, MONEY_TOTAL, STATE_PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables
 
 
@@ -55,6 +55,39 @@ def coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unknown_states(spark: SparkSession, source: Source) -> DataFrame:
+    """The state slugs that the facts use but ``dim_state`` lacks: what to repair when the gate fails.
+
+    ``likely_state`` is the known slug with the same words, ignoring case, punctuation and ``&`` for
+    ``and``, or failing that the same words but for a last one. It is null unless exactly one fits,
+    which sets misspellings apart from states that are missing from the dimension.
+    """
+    states = read_table(spark, source, "dim_state")
+    mentions = stack(
+        read_table(spark, source, name).selectExpr("state", f"'{name}' AS table_name")
+        for name in FACTS
+    )
+    words = r"regexp_extract_all(replace(lower(state), '&', ' and '), r'([\p{L}\p{M}\p{N}]+)')"
+    unknown = (
+        mentions.where("state IS NOT NULL")
+        .groupBy("state")
+        .agg(F.expr("count(*) AS fact_rows"), F.expr("count(DISTINCT table_name) AS tables"))
+        .join(states, "state", "left_anti")
+        .selectExpr("*", f"array_join({words}, ' ') AS words")
+        .selectExpr("*", "regexp_replace(words, ' [^ ]+$', '') AS stem")
+    )
+    slugs = F.expr("struct(count(*) AS slugs, min(state) AS state)")
+    known = states.groupBy(F.expr(f"array_join({words}, ' ')")).agg(slugs)
+    return (
+        unknown.join(known.toDF("words", "same"), "words", "left")
+        .join(known.toDF("stem", "shorter"), "stem", "left")
+        .withColumn("fit", F.coalesce("same", "shorter"))
+        .selectExpr(
+            "state", "fact_rows", "tables", "IF(fit.slugs = 1, fit.state, NULL) AS likely_state"
+        )
+    )
+
+
 def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each state's reported quarterly transactions beside the sum of its districts."""
     by_state, by_district = read_tables(spark, source, "agg_transaction", "map_transaction")

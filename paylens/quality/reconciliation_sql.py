@@ -2,6 +2,7 @@
 
 from paylens.analytics.districts_sql import IDENTIFIED
 from paylens.quality.gate import CORE_FACTS
+from paylens.schema import FACTS
 
 COVERAGE_GAPS = "\nUNION ALL ".join(
     f"""(
@@ -16,6 +17,20 @@ COVERAGE_GAPS = "\nUNION ALL ".join(
     for name in CORE_FACTS
 )
 
+_WORDS = r"regexp_extract_all(lower(replace(state, '&', ' and ')), '[\pL\pM\pN]+')"
+_MENTIONS = " UNION ALL ".join(f"SELECT state, '{name}' AS source FROM {name}" for name in FACTS)
+
+UNKNOWN_STATES = f"""
+WITH known AS (SELECT state, {_WORDS} AS words FROM dim_state),
+strangers AS (
+    SELECT state, count(*) AS fact_rows, count(DISTINCT source) AS tables, {_WORDS} AS words
+    FROM ({_MENTIONS}) ANTI JOIN dim_state USING (state) WHERE state IS NOT NULL GROUP BY state)
+SELECT state, fact_rows, tables, if(len(fits) = 1, fits[1], NULL) AS likely_state
+FROM (SELECT *, coalesce(
+          (SELECT list(state) FROM known WHERE known.words = s.words),
+          (SELECT list(state) FROM known WHERE known.words = s.words[:greatest(len(s.words) - 1, 1)])
+      ) AS fits FROM strangers s)"""
+
 _LAYER = """(
     SELECT state, year, quarter, sum(txn_count)::BIGINT AS {layer}_count,
            sum(txn_amount) AS {layer}_amount

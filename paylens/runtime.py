@@ -27,6 +27,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot state's join partition even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The feed monitors remember every delivery, which is more state than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

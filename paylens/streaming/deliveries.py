@@ -23,7 +23,8 @@ def read_delivery_stream(
     spark: SparkSession, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The deliveries in the Parquet files that appear in the folder ``inbox``."""
-    reader = spark.readStream.schema(RAW_FILES.ddl)
+    # By default Spark would ignore a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(RAW_FILES.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)
@@ -78,8 +79,9 @@ def _as_inbox(spark: SparkSession, source: Source, batches: int) -> tuple[str, i
     A batch takes whole files, so a log with too few is split first. A large one is read in place.
     """
     log = read_table(spark, source, RAW_FILES.name)
-    if not isinstance(source, Mapping) and len(log.inputFiles()) >= batches:
-        return table_path(source, RAW_FILES.name), len(log.inputFiles())
+    files = 0 if isinstance(source, Mapping) else len(log.inputFiles())
+    if files >= batches:
+        return table_path(source, RAW_FILES.name), files
     inbox = new_work_folder(spark, "inbox")
     rows_per_file = math.ceil(log.count() / (batches * spark.sparkContext.defaultParallelism))
     log.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)

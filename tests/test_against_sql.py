@@ -13,6 +13,8 @@ from paylens.analytics import (
     national_sql,
     pincodes,
     pincodes_sql,
+    planning,
+    planning_sql,
     regions,
     regions_sql,
     report,
@@ -69,6 +71,7 @@ SQL = {
     constraints.foreign_key_check: constraints_sql.FOREIGN_KEY_CHECK,
     constraints.column_constraint_check: constraints_sql.COLUMN_CONSTRAINT_CHECK,
     reconciliation.coverage_gaps: reconciliation_sql.COVERAGE_GAPS,
+    reconciliation.unknown_states: reconciliation_sql.UNKNOWN_STATES,
     reconciliation.layer_reconciliation: reconciliation_sql.LAYER_RECONCILIATION,
     reconciliation.top_list_check: reconciliation_sql.TOP_LIST_CHECK,
     national.national_overview: national_sql.NATIONAL_OVERVIEW,
@@ -124,6 +127,10 @@ SQL = {
     insurance.insurance_penetration: insurance_sql.INSURANCE_PENETRATION,
     insurance.insurance_yearly_growth: insurance_sql.INSURANCE_YEARLY_GROWTH,
     insurance.insurance_top_districts: insurance_sql.INSURANCE_TOP_DISTRICTS,
+    planning.state_growth_targets: planning_sql.STATE_GROWTH_TARGETS,
+    planning.regional_headroom: planning_sql.REGIONAL_HEADROOM,
+    planning.category_mix_drift: planning_sql.CATEGORY_MIX_DRIFT,
+    planning.seasonally_adjusted_trend: planning_sql.SEASONALLY_ADJUSTED_TREND,
     anomalies.district_anomalies: anomalies_sql.DISTRICT_ANOMALIES,
     facts.stream_file_ingest: facts_sql.CURRENT_DISTRICT_FACT,
     facts.stream_national_totals: facts_sql.NATIONAL_TOTALS,

@@ -3,7 +3,16 @@
 import pytest
 from pyspark.errors import ParseException
 
-from paylens.analytics import districts, districts_sql, national, regions, report, states, views
+from paylens.analytics import (
+    districts,
+    districts_sql,
+    national,
+    planning,
+    regions,
+    report,
+    states,
+    views,
+)
 from paylens.analytics.dashboard import Dashboard
 from paylens.sources.warehouse import read_table
 from tests.builders import known_states, write_warehouse
@@ -70,6 +79,31 @@ def test_hot_state_periods_get_the_same_medians(spark, odd, array_limit):
     assert_matches_sql(gaps, districts_sql.DISTRICT_LEADER_GAP, odd)
 
 
+def test_proportional_tickets_tie_and_go_by_name(spark, tmp_path):
+    rows = [("a", 2024, 1, "c", 3, "0.30"), ("b", 2024, 1, "c", 1, "0.10")]
+    source = write_warehouse(tmp_path, dim_state=known_states("a", "b"), agg_transaction=rows)
+    assert_same_rows(states.state_avg_ticket(spark, source), [("A", 0.1, 1), ("B", 0.1, 2)])
+
+
+def test_growth_targets_follow_the_nation(spark, small):
+    assert_same_rows(
+        planning.state_growth_targets(spark, small),
+        [("b", "B", 100.0, 100.0, 4, 4.0, 0.0), ("c", "C", -100.0, 100.0, 0, 12.0, 12.0)],
+    )
+
+
+def test_a_purely_seasonal_series_is_flat_once_adjusted(spark, tmp_path):
+    season = {1: 80, 2: 90, 3: 100, 4: 130}
+    rows = [("a", year, q, "c", 1, season[q]) for year in (2022, 2023, 2024) for q in season]
+
+    trend = planning.seasonally_adjusted_trend(spark, write_warehouse(tmp_path, agg_transaction=rows))
+
+    assert_same_rows(
+        trend.select("quarter", "seasonal_factor", "adjusted_amount"),
+        [(quarter, value / 100, 100.0) for quarter, value in season.items()] * 3,
+    )
+
+
 def test_a_warehouse_may_be_a_mapping_of_dataframes(spark, small):
     recent = read_table(spark, small, "agg_transaction").where("year = 2022")
     assert as_tuples(national.peak_quarters(spark, {"agg_transaction": recent})) == [

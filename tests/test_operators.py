@@ -8,9 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.operators import skew
 from paylens.operators.medians import middle_values
 from paylens.operators.ranking import rank_all
-from paylens.operators.skew import split_hot_groups
 from paylens.operators.totals import side_by_side
 from tests.comparison import as_tuples, assert_same_rows
 
@@ -79,10 +79,22 @@ def test_middle_values_are_exact_even_with_a_coarse_sketch(spark, cluster_like):
 def test_hot_groups_are_split_off_whole(spark):
     rows = spark.range(30).selectExpr("IF(id < 20, 0, id div 5) AS key")
 
-    ordinary, hot = split_hot_groups(rows, ["key"], limit=5)
+    ordinary, hot = skew.split_hot_groups(rows, ["key"], limit=5)
 
     assert (ordinary.count(), as_tuples(hot)) == (10, [(0,)] * 20)
-    assert split_hot_groups(rows, ["key"], limit=20)[1] is None
+    assert skew.split_hot_groups(rows, ["key"], limit=20)[1] is None
+
+
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_a_hot_group_gets_its_total_in_many_tasks(spark, cluster_like, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(1_000).selectExpr("IF(id < 900, NULL, id div 10) AS key", "id", "1 AS one")
+
+    totals = skew.with_group_total(rows, ["key"], "one", "total", limit=50)
+
+    assert_same_rows(totals, [(*row, 900 if row[0] is None else 10) for row in as_tuples(rows)])
+    per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("total"))
+    assert max(size for _, size in as_tuples(per_task)) < 300
 
 
 def test_side_by_side_gives_a_row_even_if_a_side_has_none(spark):

@@ -1,5 +1,6 @@
 """Streamed tables after every batch, across restarts, and after a stop in mid-batch."""
 
+import os
 from datetime import date
 from itertools import count
 
@@ -85,6 +86,16 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(tmp_path, arrive, kin
     assert_matches_sql(arrive(kind(folder), *deliveries[90:200]), TABLES[kind], tmp_path)
 
 
+def test_an_inbox_file_with_an_old_timestamp_is_not_ignored(tmp_path, arrive):
+    table = PeriodCompleteness(str(tmp_path / "job"))
+    arrive(table, delivery(file_path("top/user", "a"), {}))
+    restored = tmp_path / "raw_files.parquet/restored.parquet"
+    pq.write_table(as_arrow(RAW_FILES, [delivery(file_path("top/user", "b"), {})]), restored)
+    os.utime(restored, (86_400, 86_400))
+
+    assert_same_rows(arrive(table).select("state"), [("a",), ("b",)])
+
+
 def test_days_are_utc_whatever_the_session_says(spark, tmp_path, arrive):
     late_evening = delivery(file_path("top/user"), {"a": 1}, hour=23.5)
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
