@@ -21,7 +21,11 @@ class Dashboard:
     """
 
     def __init__(
-        self, spark: SparkSession, source: Source, year: int | None = None, quarter: int | None = None
+        self,
+        spark: SparkSession,
+        source: Source,
+        year: int | None = None,
+        quarter: int | None = None,
     ) -> None:
         self.spark = spark
         self.source = source
@@ -50,7 +54,7 @@ class Dashboard:
         return ranking.where("is_leader").select("state", "market_share_pct")
 
     def top_states_by(self, metric: str = "txn_amount", limit: int = 15) -> DataFrame:
-        """The leaders by ``txn_amount``, ``txn_count`` or ``premium``, smallest first for a bar chart."""
+        """The leaders by ``txn_amount``, ``txn_count`` or ``premium``, smallest first."""
         leaders = states.top_states_by_metric(self.spark, self.source, limit, self.period)
         chosen = leaders.where(leaders.metric == metric).orderBy("position", ascending=False)
         return chosen.selectExpr("state_display AS state", "region", "value")

@@ -1,4 +1,4 @@
-"""Analyses for acting on the report: growth targets, headroom, mix drift and the underlying trend."""
+"""Analyses for acting on the report: growth targets, headroom, mix drift and underlying trend."""
 
 from __future__ import annotations
 
@@ -106,7 +106,8 @@ def seasonally_adjusted_trend(spark: SparkSession, source: Source) -> DataFrame:
     until every quarter has been seen with two neighbours on either side.
     """
     transactions = read_table(spark, source, "agg_transaction").where(VALID_QUARTER)
-    five, three = (f"({_BY_CALENDAR} RANGE BETWEEN {n} PRECEDING AND {n} FOLLOWING)" for n in (2, 1))
+    five = f"({_BY_CALENDAR} RANGE BETWEEN 2 PRECEDING AND 2 FOLLOWING)"
+    three = f"({_BY_CALENDAR} RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
     # Adding the two sums counts the inner three quarters twice and the outer two once.
     series = sum_by(transactions, PERIOD, "txn_amount").selectExpr(
         "*",
@@ -120,7 +121,7 @@ def seasonally_adjusted_trend(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.avg(ratio("8 * txn_amount", "eight_averages")).alias("raw"))
         .selectExpr(
             "quarter",
-            "IF(count(raw) OVER () = 4, try_divide(raw, avg(raw) OVER ()), NULL) AS seasonal_factor",
+            "IF(count(raw) OVER () = 4, try_divide(raw, avg(raw) OVER ()), NULL) seasonal_factor",
         )
     )
     adjusted_growth = f"100 * (try_divide(adjusted, {_quarters_ago('adjusted', 1)}) - 1)"

@@ -23,7 +23,8 @@ _LATEST = is_latest_period("(FROM agg_user WHERE quarter BETWEEN 1 AND 4)")
 REGIONAL_HEADROOM = f"""
 WITH figures AS (
     SELECT state, region, txn_amount, {ratio("txn_amount", "users")} AS value_per_user, users
-    FROM (SELECT state, sum(txn_amount) txn_amount FROM agg_transaction WHERE {_LATEST} GROUP BY ALL)
+    FROM (SELECT state, sum(txn_amount) AS txn_amount
+          FROM agg_transaction WHERE {_LATEST} GROUP BY ALL)
     JOIN (SELECT state, sum(registered_users) users FROM agg_user WHERE {_LATEST} GROUP BY ALL)
         USING (state)
     JOIN dim_state USING (state) WHERE users > 0)
@@ -37,7 +38,8 @@ _NUMBERED = "(SELECT *, year * 4 + quarter AS t FROM agg_transaction WHERE quart
 CATEGORY_MIX_DRIFT = f"""
 WITH shares AS (
     SELECT *, {percent("value", "sum(value) OVER (PARTITION BY t)")} AS share_pct
-    FROM (SELECT t, year, quarter, category, sum(txn_amount) AS value FROM {_NUMBERED} GROUP BY ALL))
+    FROM (SELECT t, year, quarter, category, sum(txn_amount) AS value
+          FROM {_NUMBERED} GROUP BY ALL))
 SELECT s.year, s.quarter, s.category, s.share_pct, s.share_pct - q.share_pct AS qoq_points,
        s.share_pct - y.share_pct AS yoy_points
 FROM shares s

@@ -21,8 +21,8 @@ figures AS (
            any_value('Q' || quarter || ' ' || year) FILTER (latest) AS lq_label,
            sum(txn_amount) FILTER (latest) AS lq_value,
            (sum(txn_count) FILTER (latest))::BIGINT AS lq_count,
-           sum(txn_amount) FILTER (quarter = 1) AS q1_value, count(*) FILTER (quarter = 1) AS q1_rows,
-           sum(txn_amount) FILTER (quarter = 4) AS q4_value, count(*) FILTER (quarter = 4) AS q4_rows,
+           sum(txn_amount) FILTER (quarter = 1) q1_value, count(*) FILTER (quarter = 1) q1_rows,
+           sum(txn_amount) FILTER (quarter = 4) q4_value, count(*) FILTER (quarter = 4) q4_rows,
            (SELECT list(value ORDER BY year) FROM years) AS yearly,
            (SELECT list(value ORDER BY value DESC) FROM names) AS state_values
     FROM (SELECT *, {is_latest_period("agg_transaction")} AS latest FROM agg_transaction))
@@ -30,7 +30,8 @@ SELECT total_value, total_count, {ratio("total_value", "total_count")} AS atv,
        n_years, y_first, y_last, yearly[1] AS val_first, yearly[-1] AS val_last,
        {rounded_percent("yearly[-1] - yearly[-2]", "yearly[-2]", even=True)} AS yoy_last,
        CASE WHEN n_years > 1 AND {ratio("val_last", "val_first")} >= 0
-            THEN round_even(100 * ((val_last / val_first) ** (1 / (n_years - 1)) - 1), 2) END AS cagr,
+            THEN round_even(100 * ((val_last / val_first) ** (1 / (n_years - 1)) - 1), 2)
+       END AS cagr,
        lq_label, lq_value, lq_count, {rounded_percent(*_UPLIFT, even=True)} AS q4_uplift,
        (SELECT first(state_display ORDER BY value DESC, state_display) FROM names) AS top_state,
        {_share_of_largest(1)} AS top_state_share, {_share_of_largest(5)} AS top_five_share,

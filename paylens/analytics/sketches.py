@@ -58,7 +58,7 @@ def _distinct_per_year(facts: DataFrame, entities: Mapping[str, Sequence[str]])
 def approx_district_quantiles(
     spark: SparkSession, source: Source, percentiles: Sequence[int] = (10, 50, 80, 90, 99)
 ) -> DataFrame:
-    """Approximate percentiles of district value per quarter. Each is some district's actual value."""
+    """Approximate percentiles of district value per quarter. Each is an actual district's value."""
     facts = identified(read_table(spark, source, "map_transaction"))
     cells = sum_by(facts, [*PERIOD, *DISTRICT], amount="txn_amount").selectExpr(
         *PERIOD, "amount", "double(amount) AS estimate"

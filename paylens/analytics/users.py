@@ -150,7 +150,8 @@ def signup_heavy_states(spark: SparkSession, source: Source) -> DataFrame:
                   max(upper) FILTER (WHERE measure = 'opens_per_user') AS opens)""",
     )
     return latest.where(
-        (F.col("registered_users") > middles["users"]) & (F.col("opens_per_user") < middles["opens"])
+        (F.col("registered_users") > middles["users"])
+        & (F.col("opens_per_user") < middles["opens"])
     )
 
 
@@ -167,7 +168,7 @@ def device_brand_share(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def brand_share_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Each brand's quarterly share of users, and the points gained on the same quarter a year ago."""
+    """Each brand's quarterly share of users, and the points gained on that quarter a year ago."""
     devices = read_table(spark, source, "agg_user_device")
     year_before = Window.partitionBy("brand", "quarter").orderBy("year").rangeBetween(-1, -1)
     return (

@@ -39,7 +39,8 @@ TOP_STATES_BY_USERS = top_rows(
 
 STATE_ENGAGEMENT_LEADERS = top_rows(
     f"""SELECT state_display, {ratio("app_opens", "registered_users")} AS opens_per_user
-        FROM (SELECT state_display, {_USAGE} FROM agg_user JOIN dim_state USING (state) GROUP BY ALL)
+        FROM (SELECT state_display, {_USAGE}
+              FROM agg_user JOIN dim_state USING (state) GROUP BY ALL)
         WHERE registered_users > 0""",
     "opens_per_user DESC, state_display",
     10,

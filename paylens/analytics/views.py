@@ -1,4 +1,4 @@
-"""The SQL face of the warehouse: named tables, five views, two table functions and ad-hoc SELECTs."""
+"""The warehouse in SQL: named tables, five views, two table functions and ad-hoc SELECTs."""
 
 from __future__ import annotations
 

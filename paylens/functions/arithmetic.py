@@ -22,7 +22,7 @@ class Halves(Enum):
 def ratio(numerator: str, denominator: str) -> Column:
     """``numerator / denominator`` as a double.
 
-    Both are taken in whole paise, so 0.30 / 3 and 0.10 / 1 give the same double and tie in a ranking.
+    Both are taken in whole paise, so 0.30 / 3 and 0.10 / 1 give the same double and rank as equal.
     """
     return F.expr(f"try_divide(double(({numerator}) * 100BD), double(({denominator}) * 100BD))")
 

@@ -116,7 +116,7 @@ def read_documents(
 def read_tree_documents(
     spark: SparkSession, root: str, sections: Sequence[str] = SECTIONS
 ) -> DataFrame:
-    """The parsed files of a folder tree, which holds one version of each. Sections may be absent."""
+    """The parsed files of a folder tree, which has one version of each. Sections may be absent."""
     files = read_tree(spark, root, [f"{section}/{STATES_FOLDER}" for section in sections])
     return parse(with_path_keys(in_sections(files, sections)))
 

@@ -11,11 +11,12 @@ _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 def _cleaned(name: str) -> str:
     bare = f"regexp_replace(replace({name}, ' district', ''), '^{_SPACE}+|{_SPACE}+$', '', 'g')"
     runs = f"regexp_extract_all({bare}, '[{_CASED}]+|[^{_CASED}]+')"
-    return f"array_to_string(list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:])), '')"
+    capitalised = f"list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:]))"
+    return f"array_to_string({capitalised}, '')"
 
 
 def _entries(feed: Feed) -> str:
-    """A row per entry with its ``label`` and its values as JSON; SQL null marks a missing member."""
+    """A row per entry with its ``label`` and values as JSON; SQL null marks a missing member."""
     if feed.shape == "list":
         entry = f"unnest(json_extract(payload, '{feed.entries}[*]')) AS entry"
     elif feed.shape == "object":

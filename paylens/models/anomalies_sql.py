@@ -10,7 +10,8 @@ WITH cells AS (
     GROUP BY ALL HAVING amount > 0),
 changes AS (
     SELECT state, district, year, quarter, cells.amount AS txn_amount,
-           earlier.amount AS last_year_amount, ln({ratio("cells.amount", "earlier.amount")}) AS growth
+           earlier.amount AS last_year_amount,
+           ln({ratio("cells.amount", "earlier.amount")}) AS growth
     FROM cells JOIN (SELECT * REPLACE (year + 1 AS year) FROM cells) earlier
         USING (state, district, year, quarter)),
 centred AS (SELECT *, growth - median(growth) OVER (PARTITION BY year, quarter) AS gap FROM changes)

@@ -25,12 +25,12 @@ def district_years(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def district_histories(spark: SparkSession, source: Source) -> DataFrame:
-    """A row per district with its ``history``: the ``period`` and ``amount`` of each cell, in order.
+    """A row per district with its ``history``: each cell's ``period`` and ``amount``, in order.
 
     Periods count quarters from year zero. The array has one element per quarter at most, so it is
     bounded by the calendar however many fact rows a district has.
     """
-    cells = ", ".join(f"struct(year * 4L + {n} AS period, amounts[{n}] AS amount)" for n in range(4))
+    cells = ", ".join(f"struct(year * 4L + {n} period, amounts[{n}] amount)" for n in range(4))
     in_order = f"flatten(sort_array(collect_list(array({cells}))))"
     history = F.expr(f"filter({in_order}, cell -> cell.amount IS NOT NULL) AS history")
     return district_years(spark, source).groupBy(*DISTRICT).agg(history)

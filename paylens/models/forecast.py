@@ -75,7 +75,7 @@ def _forecast_year(districts: DataFrame, year: int) -> DataFrame:
 
 
 def _national_path(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The periods with cells, and the typical district's log value in each relative to the first."""
+    """The periods with cells, and the typical district's log value in each, from 0 in the first."""
     steps = (
         training.selectExpr("periods", "logs", "posexplode(periods) AS (i, later)")
         .where("i > 0")
@@ -92,12 +92,12 @@ def _national_path(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _carry_forward(periods: np.ndarray, path: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The path at ``targets``: the last same quarter, grown at the median of recent yearly rates."""
+    """The path at ``targets``: the last same quarter, grown at the median recent yearly rate."""
     level = dict(zip(periods, path))
     yearly = [level[period] - level[period - 4] for period in periods if period - 4 in level]
     growth = np.median(yearly[-3:]) if yearly else 0.0
     anchors = [max(periods[periods % 4 == target % 4], default=periods[-1]) for target in targets]
-    return np.array([level[at] + growth * (target - at) / 4 for at, target in zip(anchors, targets)])
+    return np.array([level[anchor] for anchor in anchors]) + growth * (targets - anchors) / 4
 
 
 def _district_forecaster(

@@ -26,7 +26,8 @@ def middle_values(
     """
     values = rows.selectExpr(*keys, f"{value} AS value")
     margin = 3 / accuracy
-    sketch = f"percentile_approx(double(value), array({0.5 - margin}D, {0.5 + margin}D), {accuracy})"
+    quantiles = f"array({0.5 - margin}D, {0.5 + margin}D)"
+    sketch = f"percentile_approx(double(value), {quantiles}, {accuracy})"
     # The margin is less than the step between two positions in a small group, so that gets none.
     brackets = values.groupBy(*keys).agg(
         F.expr(f"CASE WHEN count(*) > {accuracy} THEN {sketch} END AS bracket")

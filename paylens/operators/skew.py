@@ -46,7 +46,7 @@ def with_group_total(
     Ordinary groups are summed by a window. Hot ones get their total from an earlier aggregation,
     which leaves their rows free to be salted across all tasks; where they land changes nothing.
     """
-    groups = rows.groupBy(*keys).agg(F.expr("count(*) AS size"), F.expr(f"sum({measure}) AS _total"))
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("size"), F.sum(measure).alias("_total"))
     hot_totals = broadcast_if_small(groups.where(f"size > {limit}").drop("size"))
     salt = f"IF(_total IS NULL, xxhash64({', '.join(keys)}), xxhash64({', '.join(rows.columns)}))"
     in_window = F.sum(measure).over(Window.partitionBy(F.expr(salt), *keys))

@@ -32,7 +32,9 @@ _GRAINS: dict[str, Grain] = {
 }
 
 
-def query_catalogue_run(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def query_catalogue_run(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Save each answer as Parquet under ``target/name=<question>``, replacing an earlier one.
 
     Every table is read once, into a snapshot that is summed as far as the questions allow. The
@@ -51,7 +53,8 @@ def query_catalogue_run(spark: SparkSession, source: Source, target: str | None
         tables = dict(zip(_GRAINS, copies))
         sources = {None: tables}
         for grain in {question.grain for question in CATALOGUE} - {None}:
-            sources[grain] = {**tables, "agg_transaction": snapshot(tables, "agg_transaction", grain)}
+            summary = snapshot(tables, "agg_transaction", grain)
+            sources[grain] = {**tables, "agg_transaction": summary}
 
         def save(question: Question) -> None:
             answer = question.answer(spark, sources[question.grain])

@@ -160,7 +160,7 @@ def restatement_report(spark: SparkSession, source: Source) -> DataFrame:
     old = pin(sum_by(corrected, cell, old_count="txn_count", old_amount="txn_amount"))
     # Files for slices that are not stored are new figures, not corrections, and are not flattened.
     corrections = documents.join(old.select(*_SLICE).distinct(), _SLICE, "left_semi")
-    new = flatten(corrections, name).selectExpr(*cell, "txn_count new_count", "txn_amount new_amount")
+    new = flatten(corrections, name).toDF(*cell, "new_count", "new_amount")
     delta = "coalesce(new_amount, 0) - coalesce(old_amount, 0)"
     measures = ("old_count", "old_amount", "new_count", "new_amount")
     return sum_by(stack([old, new]), cell, *measures).selectExpr(

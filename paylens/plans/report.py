@@ -64,7 +64,9 @@ def _condensed(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
 
     def read(name: str) -> DataFrame:
         rows = read_table(spark, source, name)
-        return pin(sum_by(rows, grains[name], "txn_count", "txn_amount")) if name in grains else rows
+        if name in grains:
+            return pin(sum_by(rows, grains[name], "txn_count", "txn_amount"))
+        return rows
 
     names = [*grains, "agg_insurance", "agg_user_device", "dim_state"]
     return dict(zip(names, run_concurrently(spark, read, names)))

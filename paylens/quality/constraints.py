@@ -60,7 +60,10 @@ def key_uniqueness_check(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("sum(count - 1) AS exact_repeats"),
         )
     )
-    sizes = [tables[name].selectExpr(f"'{name}' table_name", "count(*) row_count") for name in TABLES]
+    sizes = [
+        tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name in TABLES
+    ]
     counts = ("row_count", "repeated_keys", "surplus_rows", "exact_repeats")
     checks = sum_by(stack([repeats, *sizes]), ["table_name"], *counts).fillna(0)
     return checks.selectExpr("*", "repeated_keys = 0 AS passed")

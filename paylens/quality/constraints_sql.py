@@ -14,9 +14,10 @@ KEY_UNIQUENESS_CHECK = _all_of(
         f"""SELECT '{name}' AS table_name, count(*) AS row_count,
                    count(*) FILTER (nth = 2) AS repeated_keys,
                    count(*) FILTER (nth > 1) AS surplus_rows,
-                   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS exact_repeats,
+                   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) exact_repeats,
                    repeated_keys = 0 AS passed
-            FROM (SELECT row_number() OVER (PARTITION BY {", ".join(table.key)}) AS nth FROM {name})"""
+            FROM (SELECT row_number() OVER (PARTITION BY {", ".join(table.key)}) AS nth
+                  FROM {name})"""
         for name, table in TABLES.items()
     ]
 )

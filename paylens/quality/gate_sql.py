@@ -6,7 +6,7 @@ from paylens.schema import FACTS
 
 
 def gate_rules(prefix: str = "") -> str:
-    """The twenty rules, judged on ``dim_state`` and on the facts whose names start with ``prefix``."""
+    """The twenty rules, judged on ``dim_state`` and the facts whose names start with ``prefix``."""
     transactions = f"{prefix}agg_transaction"
     tables = {
         "dim_state": "dim_state",
@@ -28,13 +28,17 @@ def gate_rules(prefix: str = "") -> str:
     unknown = "(state IN (SELECT state FROM dim_state)) IS NOT TRUE"
     off_calendar = "quarter < 1 OR quarter > 4"
     faults = [
-        *(forbid(f"no_null_keys::{name}", prefix + name, keyless, "a null key") for name in CORE_FACTS),
+        *(
+            forbid(f"no_null_keys::{name}", prefix + name, keyless, "a null key")
+            for name in CORE_FACTS
+        ),
         forbid("no_negative_measures", transactions, negative, "a negative count or amount"),
         forbid("states_in_dim_state", transactions, unknown, "a null or unknown state"),
         forbid("quarter_in_range", transactions, off_calendar, "a quarter outside 1 to 4"),
     ]
     coverage = f"""
-        SELECT 'coverage', true, states * periods, states || ' states over ' || periods || ' periods'
+        SELECT 'coverage', true, states * periods,
+               states || ' states over ' || periods || ' periods'
         FROM (SELECT count(DISTINCT state) AS states, count(DISTINCT [year, quarter]) AS periods
               FROM {transactions})"""
     return "\nUNION ALL ".join([*sizes, *faults, coverage])

@@ -29,7 +29,7 @@ def coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
         for name in CORE_FACTS
     )
     reported = pin(
-        rows.distinct().groupBy("table_name", "state").agg(F.expr("collect_list(period) AS periods"))
+        rows.distinct().groupBy("table_name", "state").agg(F.expr("collect_list(period) periods"))
     )
     loaded = (
         reported.selectExpr("table_name", "explode(periods) AS period")
@@ -56,7 +56,7 @@ def coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unknown_states(spark: SparkSession, source: Source) -> DataFrame:
-    """The state slugs that the facts use but ``dim_state`` lacks: what to repair when the gate fails.
+    """The slugs that the facts use but ``dim_state`` lacks: what to repair when the gate fails.
 
     ``likely_state`` is the known slug with the same words, ignoring case, punctuation and ``&`` for
     ``and``, or failing that the same words but for a last one. It is null unless exactly one fits,

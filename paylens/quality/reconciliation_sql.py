@@ -8,8 +8,9 @@ COVERAGE_GAPS = "\nUNION ALL ".join(
     f"""(
     WITH present AS (
         SELECT DISTINCT state, [year, quarter] AS period FROM {name} WHERE quarter BETWEEN 1 AND 4),
-    spans AS (SELECT state, min(period) AS opening, max(period) AS closing FROM present GROUP BY ALL),
-    due AS (SELECT state, unnest((SELECT list(DISTINCT period) FROM present)) AS period FROM dim_state)
+    spans AS (SELECT state, min(period) opening, max(period) closing FROM present GROUP BY ALL),
+    due AS (
+        SELECT state, unnest((SELECT list(DISTINCT period) FROM present)) AS period FROM dim_state)
     SELECT '{name}' AS table_name, state, period[1] AS year, period[2] AS quarter,
            CASE WHEN opening IS NULL THEN 'never' WHEN period < opening THEN 'before_first'
                 WHEN period > closing THEN 'after_last' ELSE 'hole' END AS kind
@@ -28,7 +29,8 @@ strangers AS (
 SELECT state, fact_rows, tables, if(len(fits) = 1, fits[1], NULL) AS likely_state
 FROM (SELECT *, coalesce(
           (SELECT list(state) FROM known WHERE known.words = s.words),
-          (SELECT list(state) FROM known WHERE known.words = s.words[:greatest(len(s.words) - 1, 1)])
+          (SELECT list(state) FROM known
+           WHERE known.words = s.words[:greatest(len(s.words) - 1, 1)])
       ) AS fits FROM strangers s)"""
 
 _LAYER = """(
@@ -52,7 +54,8 @@ _CELLS = f"""(
 TOP_LIST_CHECK = f"""
 WITH expected AS (
     FROM {_CELLS.format("map_transaction")}
-    QUALIFY row_number() OVER (PARTITION BY state, year, quarter ORDER BY value DESC, district) <= 10)
+    QUALIFY row_number() OVER (PARTITION BY state, year, quarter
+                               ORDER BY value DESC, district) <= 10)
 SELECT state, year, quarter, count(published.value) AS listed,
        count(*) - count(published.value) AS missing, count(*) - count(expected.value) AS unexpected,
        count(*) FILTER (published.value != expected.value) AS value_differs,

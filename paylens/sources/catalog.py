@@ -68,7 +68,10 @@ def replace_table(rows: DataFrame, target: Target, name: str) -> None:
 
 def catalog_tables(spark: SparkSession, target: Target) -> dict[str, DataFrame]:
     """The twelve tables of a loaded warehouse, as a source for any analysis."""
-    return {name: spark.table(target.table(name)).selectExpr(*TABLES[name].columns) for name in TABLES}
+    return {
+        name: spark.table(target.table(name)).selectExpr(*table.columns)
+        for name, table in TABLES.items()
+    }
 
 
 def _has_drifted(spark: SparkSession, target: Target, table: Table) -> bool:

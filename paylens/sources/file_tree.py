@@ -31,7 +31,7 @@ def open_tree(spark: SparkSession, root: str) -> fs.SubTreeFileSystem:
 
 
 def read_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The ``path``, relative to ``root``, and ``content`` of all files in subfolders of ``folders``.
+    """The ``path`` within ``root`` and the ``content`` of all files in subfolders of ``folders``.
 
     The subfolders are spread over the cluster, and each task walks and reads its own share. A
     folder that does not exist gives no rows; a file that vanishes after listing has null content.

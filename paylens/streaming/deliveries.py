@@ -31,7 +31,7 @@ def read_delivery_stream(
 
 
 class StreamingTable(ABC):
-    """A Parquet table under ``folder`` that is brought up to date after each batch of deliveries."""
+    """A Parquet table under ``folder`` that is updated after each batch of deliveries."""
 
     ddl: str
     output_mode = "append"
@@ -49,7 +49,7 @@ class StreamingTable(ABC):
         """Bring the table up to date. A batch may be repeated after a stop and must not double."""
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Work off what has arrived and stop, or keep looking at an interval such as ``1 minute``."""
+        """Work off what has arrived and stop, or keep looking ``every`` so often (``1 minute``)."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(deliveries)

@@ -42,7 +42,8 @@ class CurrentFact(StreamingTable):
         with cached(parse(with_path_keys(batch.dropDuplicates(["delivery_id"])))) as documents:
             headers = documents.select(*_VERSION, *STATE_PERIOD, "status", "reason")
             entries = stack([flatten(documents, self.feed.table, *_VERSION), headers])
-            years = write_by_year(entries.hint("rebalance", "year"), f"{self.folder}/journal/batch={batch_id}")
+            batch_folder = f"{self.folder}/journal/batch={batch_id}"
+            years = write_by_year(entries.hint("rebalance", "year"), batch_folder)
 
         # The batch number tells the copies of a delivery that came twice apart.
         newest_first = [F.desc("modified_at"), F.desc("delivery_id"), "batch"]

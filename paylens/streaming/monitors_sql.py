@@ -6,7 +6,8 @@ from paylens.streaming.monitors import REQUIRED_SECTIONS
 DELIVERY_HEALTH = f"""
 WITH {DOCUMENTS}
 SELECT make_timestamp(epoch_us(modified_at))::DATE AS day, section, count(*) AS deliveries,
-       count(*) FILTER (status = 'ok') AS files_ok, count(*) FILTER (status = 'empty') AS files_empty,
+       count(*) FILTER (status = 'ok') AS files_ok,
+       count(*) FILTER (status = 'empty') AS files_empty,
        count(*) FILTER (status = 'corrupt') AS files_corrupt,
        count(*) FILTER (epoch_us(received_at) - epoch_us(modified_at) > 86400000000) AS files_late,
        sum(bytes)::BIGINT AS total_bytes

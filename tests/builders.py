@@ -93,13 +93,13 @@ def metric(volume: object, amount: object) -> dict:
 
 def categories(**figures: tuple) -> dict:
     """A state transaction payload from ``name=(count, amount)``."""
-    entries = [{"name": name, "paymentInstruments": [metric(*pair)]} for name, pair in figures.items()]
+    entries = [{"name": name, "paymentInstruments": [metric(*figures[name])]} for name in figures]
     return {"transactionData": entries}
 
 
 def districts(**figures: tuple) -> dict:
     """A district transaction payload from ``name=(count, amount)``."""
-    entries = [{"name": f"{name} district", "metric": [metric(*pair)]} for name, pair in figures.items()]
+    entries = [{"name": f"{name} district", "metric": [metric(*figures[name])]} for name in figures]
     return {"hoverDataList": entries}
 
 

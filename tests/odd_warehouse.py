@@ -13,7 +13,10 @@ from paylens.schema import COLUMN_TYPES, FACTS, Fact
 from tests.builders import Delivery, delivery, file_path
 
 DIM_STATE = [
-    *((f"s{n}", f"State {n}", ("North", "South", "East")[n % 3], f"Zone {n % 2}") for n in range(16)),
+    *(
+        (f"s{n}", f"State {n}", ("North", "South", "East")[n % 3], f"Zone {n % 2}")
+        for n in range(16)
+    ),
     ("twin-a", "Twin", "North", "Zone 0"),
     ("twin-b", "Twin", "North", "Zone 1"),
     ("twin-c", "Twin", "South", "Zone 0"),
@@ -49,11 +52,12 @@ _FIGURES = {
 }
 
 _MISSING = object()
-_RAW_MEASURES = [*[3, 7, 10.005] * 4, 0, 12.5, 1e16, "7", "1e2", "n/a", "", None, -1, -0.4, _MISSING]
+_ODD_MEASURES = [0, 12.5, 1e16, "7", "1e2", "n/a", "", None, -1, -0.4, _MISSING]
+_RAW_MEASURES = [3, 7, 10.005] * 4 + _ODD_MEASURES
 _RAW_NAMES = [
     "oak district",
     "OAK DISTRICT",
-    " d'avo-él k.l. 7th district\t",
+    "\xa0d'avo-él k.l. 7th district\t",
     "elm district district  north",
     "D1",
     "",
@@ -102,7 +106,9 @@ def _deliveries(random: Random) -> list[Delivery]:
         payload = _payload(section, random)
         return delivery(
             random.choice([path] * 40 + stray),
-            random.choice([payload] * 4 + [json.dumps(payload).encode(), random.choice(_BAD_CONTENTS)]),
+            random.choice(
+                [payload] * 4 + [json.dumps(payload).encode(), random.choice(_BAD_CONTENTS)]
+            ),
             hour=random.choice([0, 23.99, 24, 24, 9000]),
             delay=random.choice([0, 24, 24.01, 700]),
         )

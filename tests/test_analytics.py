@@ -96,7 +96,8 @@ def test_a_purely_seasonal_series_is_flat_once_adjusted(spark, tmp_path):
     season = {1: 80, 2: 90, 3: 100, 4: 130}
     rows = [("a", year, q, "c", 1, season[q]) for year in (2022, 2023, 2024) for q in season]
 
-    trend = planning.seasonally_adjusted_trend(spark, write_warehouse(tmp_path, agg_transaction=rows))
+    source = write_warehouse(tmp_path, agg_transaction=rows)
+    trend = planning.seasonally_adjusted_trend(spark, source)
 
     assert_same_rows(
         trend.select("quarter", "seasonal_factor", "adjusted_amount"),
@@ -211,7 +212,9 @@ def test_a_parameter_cannot_change_the_statement(spark, small):
     assert views.zone_trend(spark, small, category="x' OR '1' = '1").count() == 0
 
 
-@pytest.mark.parametrize("statement", ["DROP VIEW dim_state", "INSERT INTO dim_state TABLE dim_state"])
+@pytest.mark.parametrize(
+    "statement", ["DROP VIEW dim_state", "INSERT INTO dim_state TABLE dim_state"]
+)
 def test_only_queries_are_run(spark, small, statement):
     with pytest.raises(ParseException):
         views.run_select(spark, small, statement)

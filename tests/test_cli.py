@@ -46,7 +46,8 @@ def test_refresh_reports_only_after_a_passed_gate(spark, tmp_path, state, status
     tree = write_tree(tmp_path / "tree", clean_quarter(state))
     places = {"warehouse": tmp_path / "out", "target": tmp_path / "report"}
 
-    assert _run("refresh", tree=tree, states=states, database=unique_name("cli"), **places) == status
+    database = unique_name("cli")
+    assert _run("refresh", tree=tree, states=states, database=database, **places) == status
     assert (tmp_path / "report/report.md").exists() == (status == 0)
 
 

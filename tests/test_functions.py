@@ -17,7 +17,7 @@ from tests.comparison import as_tuples, exactly_rounded
 @pytest.mark.parametrize("halves", Halves)
 @pytest.mark.parametrize("places", [0, 1, 2, 3])
 def test_rounding_is_exact(spark, halves, places):
-    amounts = ["0", "0.01", "0.25", "1", "2.5", "20.01", "20.03", "999999999999.99", "1249999999.99"]
+    amounts = "0 0.01 0.25 1 2.5 20.01 20.03 999999999999.99 1249999999.99".split()
     numerators = [sign * Decimal(amount) for amount in amounts for sign in (1, -1)]
     pairs = list(product([*numerators, None], [1, 2, -2, 3, 8, 40, 10**10, 0, None]))
     rows = spark.createDataFrame(pairs, "a decimal(30,2), b bigint")
@@ -65,7 +65,7 @@ def test_district_names_are_cleaned(spark):
         "Ash District 1 district": "Ash District 1",
         "d'avo-él k.l. 7th district": "D'Avo-Él K.L. 7Th",
         "TORU DISTRICT": "Toru District",
-        " \tnew district  town district\n": "New  Town",
+        "\xa0\tnew district  town district\n": "New  Town",
         " district": "",
         None: None,
     }

@@ -135,7 +135,9 @@ def test_a_bad_percentage_never_drops_a_device(spark, tmp_path):
     files = [delivery(file_path("aggregated/user"), {"usersByDevice": [*devices, {}]})]
     source = write_warehouse(tmp_path, raw_files=files)
 
-    assert dict(as_tuples(flatten.flatten_devices(spark, source).select("brand", "percentage"))) == {
+    loaded = flatten.flatten_devices(spark, source)
+
+    assert dict(as_tuples(loaded.select("brand", "percentage"))) == {
         "half": Decimal("-0.0001"),
         "text": Decimal("0.25"),
         "word": None,
@@ -163,7 +165,8 @@ def test_unexpected_shapes_never_fail_a_job(spark, tmp_path):
 def test_a_folder_tree_is_audited(spark, tmp_path):
     good = categories(Others=(1, 1))
     bad = {file_path(TRANSACTIONS, reason): content for reason, content in FILES_BY_REASON.items()}
-    odd_names = {file_path(TRANSACTIONS, name): good for name in ("_a", ".a", "a & b:[1]%", "A", "a")}
+    names = ("_a", ".a", "a & b:[1]%", "A", "a")
+    odd_names = {file_path(TRANSACTIONS, name): good for name in names}
     stray = {file_path(TRANSACTIONS, year="latest"): good, "top/user/country/india/state": good}
     root = write_tree(tmp_path / "a tree #1", {**bad, **odd_names, **stray})
 

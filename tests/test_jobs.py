@@ -10,7 +10,7 @@ from paylens.plans.export import compare_copy, database_export
 from paylens.plans.report import executive_report
 from paylens.quality.gate import quality_gate
 from paylens.runtime import unique_name
-from paylens.schema import FACTS, TABLES
+from paylens.schema import TABLES
 from paylens.sources.catalog import Target, catalog_tables, ensure_schema
 from paylens.sources.jdbc import configured_database, open_database
 from paylens.sources.warehouse import read_table
@@ -56,7 +56,8 @@ def test_a_build_writes_typed_tables_and_views(spark, tmp_path, target, caplog):
 
 
 def test_a_reload_leaves_nothing_of_the_earlier_one(spark, tmp_path, target):
-    later = {path: data for path, data in clean_quarter(year=2025).items() if "top/user" not in path}
+    later = clean_quarter(year=2025)
+    del later[file_path("top/user", year=2025)]
     load.warehouse_load(spark, _delivered(tmp_path / "first", clean_quarter()), target)
 
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -188,7 +189,8 @@ def test_an_append_keeps_an_unpartitioned_table_unpartitioned(spark, tmp_path, c
     stored = read_table(spark, corrected, "agg_transaction")
     stored.write.parquet(str(tmp_path / "agg_transaction.parquet"))
 
-    incremental.append_new_slices(read_documents(spark, corrected), str(tmp_path), "agg_transaction")
+    documents = read_documents(spark, corrected)
+    incremental.append_new_slices(documents, str(tmp_path), "agg_transaction")
 
     assert_same_rows(
         read_table(spark, str(tmp_path), "agg_transaction"),

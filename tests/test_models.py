@@ -42,7 +42,8 @@ def test_coverage_estimates_are_close(spark, warehouse):
     exact = run_sql(
         f"""SELECT 'state', year, count(DISTINCT state), count(*)
             FROM map_transaction GROUP BY ROLLUP (year) UNION ALL
-            SELECT 'district', year, count(DISTINCT [state, district]) FILTER ({IDENTIFIED}), count(*)
+            SELECT 'district', year,
+                   count(DISTINCT [state, district]) FILTER ({IDENTIFIED}), count(*)
             FROM map_transaction GROUP BY ROLLUP (year) UNION ALL
             SELECT 'pincode', year, count(DISTINCT pincode), count(*)
             FROM top_transaction_pincode GROUP BY ROLLUP (year)""",
@@ -237,7 +238,8 @@ def test_a_district_s_own_premium_does_not_move_its_expectation(spark, sample):
 
     after = insurance_potential(spark, tables).where(is_it).first()
 
-    assert (after.premium, after.expected_premium) == (1000 * before.premium, before.expected_premium)
+    assert after.premium == 1000 * before.premium
+    assert after.expected_premium == before.expected_premium
 
 
 @pytest.mark.parametrize("model", [district_segments, district_value_forecast, insurance_potential])

@@ -98,5 +98,5 @@ def test_a_hot_group_gets_its_total_in_many_tasks(spark, cluster_like, monkeypat
 
 
 def test_side_by_side_gives_a_row_even_if_a_side_has_none(spark):
-    figures = side_by_side(spark.range(1).selectExpr("7 AS a"), spark.range(0).selectExpr("id AS b"))
+    figures = side_by_side(spark.range(7, 8).toDF("a"), spark.range(0).toDF("b"))
     assert as_tuples(figures) == [(7, None)]

@@ -32,7 +32,8 @@ def _failures(checks, *columns):
     ],
 )
 def test_a_clean_warehouse_passes(spark, tmp_path, check):
-    assert as_tuples(check(spark, _clean_but_for(tmp_path)).select("passed").distinct()) == [(True,)]
+    verdicts = check(spark, _clean_but_for(tmp_path)).select("passed").distinct()
+    assert as_tuples(verdicts) == [(True,)]
 
 
 @pytest.mark.parametrize(
@@ -71,7 +72,8 @@ def test_a_period_without_transactions_has_no_date(spark, tmp_path):
 
 def test_widths_count_characters_and_trailing_spaces(spark, tmp_path):
     brands = [("a", 2024, 1, brand, 1, 1) for brand in ("é" * 32, "x" * 32 + " ")]
-    checks = constraints.column_constraint_check(spark, _clean_but_for(tmp_path, agg_user_device=brands))
+    source = _clean_but_for(tmp_path, agg_user_device=brands)
+    checks = constraints.column_constraint_check(spark, source)
     assert as_tuples(_failures(checks, "column_name", "rule", "violations")) == [
         ("brand", "max_length", 1)
     ]
