@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
@@ -17,6 +18,13 @@ from paylens.schema import FACTS
 _SETTING_PREFIX = "spark.paylens.jdbc."
 _VARIABLE_PREFIX = "PAYLENS_JDBC_"
 _ROWS_PER_TRIP = "10000"
+# The embedded database is thrown away after use, so it need not sync or rotate its log eagerly.
+_EMBEDDED_SETTINGS = {
+    "derby.system.durability": "test",
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.logSwitchInterval": str(2**27),
+    "derby.storage.checkpointInterval": str(2**27),
+}
 
 
 @dataclass(frozen=True)
@@ -79,10 +87,13 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     folder = tempfile.mkdtemp(prefix="paylens-database-")
     url = f"jdbc:derby:{folder}/warehouse"
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    settings = {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{folder}/derby.log"}
+    for name, value in settings.items():
+        java.lang.System.setProperty(name, value)
     try:
-        yield Database(f"{url};create=true", connections=1)
+        yield Database(f"{url};create=true")
     finally:
         # Derby confirms a shutdown by raising an exception.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"{url};shutdown=true")
+        shutil.rmtree(folder)
