@@ -8,6 +8,7 @@ size: that start does not depend on partitioning, and the result can only improv
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -47,23 +48,27 @@ def district_segments(spark: SparkSession, source: Source, segments: int = 4) ->
         sum_by(facts, DISTRICT, *measures)
         .where(" AND ".join(f"{measure} > 0" for measure in measures))
         .select(*DISTRICT, *(ratio(*parts).alias(name) for name, parts in FEATURES.items()))
+        .selectExpr("*", *(f"ln({name}) AS log_{name}" for name in FEATURES))
     )
     points = _standardised(features)
     centres, means = _cluster(points, segments)
-    numbers = [sorted(means).index(mean) + 1 for mean in means]
-    segment = f"array({', '.join(map(str, numbers))})[{_nearest(centres)}]" if centres else "NULL"
-    return points.selectExpr(*features.columns, f"int({segment}) AS segment")
+    if not centres:
+        return points.selectExpr(*DISTRICT, *FEATURES, "int(NULL) AS segment")
+    numbers = F.lit([sorted(means).index(mean) + 1 for mean in means])
+    return _with_nearest(points, centres, "cluster").select(
+        *DISTRICT, *FEATURES, F.get(numbers, "cluster").alias("segment")
+    )
 
 
 def _standardised(features: DataFrame) -> DataFrame:
     """Add each feature's logarithm as a z-score, or 0 if the feature does not vary."""
     moments = features.selectExpr(
-        *(f"array(avg(ln({name})), stddev_pop(ln({name})))" for name in FEATURES)
+        *(f"array(avg(log_{name}), stddev_pop(log_{name}))" for name in FEATURES)
     ).first()
     scores = []
     for name, axis, pair in zip(FEATURES, _AXES, moments):
         mean, deviation = (round(moment or 0, _DECIMALS) for moment in pair)
-        score = f"(ln({name}) - {mean}D) / {deviation}D" if deviation else "0D"
+        score = f"(log_{name} - {mean}D) / {deviation}D" if deviation else "0D"
         scores.append(f"{score} AS {axis}")
     return features.selectExpr("*", *scores)
 
@@ -82,44 +87,44 @@ def _cluster(points: DataFrame, k: int) -> tuple[list[Point], list[Point]]:
             return earlier, centres
         means = _means(clusters)
         # A segment that fell empty starts again from the point that is served worst.
-        distance, outlier = max(row.farthest for row in clusters)
-        reseed = len(means) < k and distance > 10 ** (2 - 2 * _DECIMALS)
-        earlier = centres if len(means) == len(centres) and not reseed else []
-        centres = [*means, tuple(outlier)] if reseed else means
+        seeds = _worst_served(points, means) if len(means) < k else []
+        earlier = centres if len(means) == len(centres) and not seeds else []
+        centres = means + seeds
     log.warning("The segments had not settled after %d passes", _MAX_PASSES)
     return centres, centres
 
 
 def _assign(points: DataFrame, centres: list[Point], earlier: list[Point]) -> list[Row]:
     """One pass: a row per non-empty cluster, counting the points that left their earlier one."""
-    assigned = points.selectExpr(
-        *_AXES,
-        f"{_nearest(centres)} AS cluster",
-        f"{_nearest(earlier)} AS earlier_cluster",
-        f"array_min({_distances(centres)}) AS distance",
-    )
+    assigned = _with_nearest(_with_nearest(points, earlier, "was"), centres, "cluster")
     clusters = assigned.groupBy("cluster").agg(
-        F.expr(_MEAN),
-        F.expr("count(*) AS size"),
-        F.expr("count_if(cluster != earlier_cluster) AS moved"),
-        F.expr(f"max(struct(distance, array({', '.join(_AXES)}))) AS farthest"),
+        F.expr(_MEAN), F.expr("count(*) AS size"), F.expr("count_if(cluster != was) AS moved")
     )
     return sorted(clusters.collect())
 
 
+def _worst_served(points: DataFrame, centres: list[Point]) -> list[Point]:
+    """The point that lies farthest from its nearest centre, unless all lie on one."""
+    farthest = f"max(struct(array_min({_distances(centres)}), {', '.join(_AXES)}))"
+    distance, *point = points.selectExpr(farthest).first()[0]
+    return [tuple(point)] if math.sqrt(distance) > 10 ** (1 - _DECIMALS) else []
+
+
 def _means(clusters: list[Row]) -> list[Point]:
     return [tuple(round(value, _DECIMALS) for value in cluster.mean) for cluster in clusters]
 
 
+def _with_nearest(points: DataFrame, centres: list[Point], name: str) -> DataFrame:
+    """Add the index of each point's nearest centre, or of the first of them in a tie."""
+    return points.selectExpr("*", f"{_distances(centres)} AS distances").selectExpr(
+        "* EXCEPT (distances)", f"int(array_position(distances, array_min(distances)) - 1) {name}"
+    )
+
+
 def _distances(centres: list[Point]) -> str:
     """SQL for the array of a point's squared distances to ``centres``."""
     squares = (
-        " + ".join(f"({axis} - {at}D) * ({axis} - {at}D)" for axis, at in zip(_AXES, centre))
+        " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre))
         for centre in centres
     )
     return f"array({', '.join(squares)})"
-
-
-def _nearest(centres: list[Point]) -> str:
-    """SQL for the index of a point's nearest centre; the first of them in a tie."""
-    return f"int(array_position({_distances(centres)}, array_min({_distances(centres)})) - 1)"

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from paylens.operators.ranking import per_group
 from paylens.operators.totals import join_null_safe
 from paylens.runtime import pin
 
@@ -44,15 +45,15 @@ def with_group_total(
     """Add to every row the sum of ``measure`` over its group, as the column ``name``.
 
     Ordinary groups are summed by a window. Hot ones get their total from an earlier aggregation,
-    which leaves their rows free to be salted across all tasks; where they land changes nothing.
+    so their rows stay spread over the tasks that read them and are not shuffled at all.
     """
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("size"), F.sum(measure).alias("_total"))
-    hot_totals = broadcast_if_small(groups.where(f"size > {limit}").drop("size"))
-    salt = f"IF(_total IS NULL, xxhash64({', '.join(keys)}), xxhash64({', '.join(rows.columns)}))"
-    in_window = F.sum(measure).over(Window.partitionBy(F.expr(salt), *keys))
-    return join_null_safe(rows, hot_totals, keys, "left").select(
-        *rows.columns, F.coalesce("_total", in_window).alias(name)
-    )
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("size"), F.sum(measure).alias(name))
+    hot_totals, hot_groups = _sized(groups.where(f"size > {limit}").drop("size"))
+    in_window = F.sum(measure).over(per_group(*keys))
+    if hot_groups == 0:
+        return rows.withColumn(name, in_window)
+    ordinary = join_null_safe(rows, hot_totals, keys, "left_anti").withColumn(name, in_window)
+    return ordinary.unionByName(join_null_safe(rows, hot_totals, keys))
 
 
 def _sized(keys: DataFrame) -> tuple[DataFrame, int]:

@@ -7,15 +7,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+_PARTS_PER_YEAR = 32
+
 
 def laid_out(rows: DataFrame) -> DataFrame:
     """Arrange rows for a year-partitioned table.
 
-    The rebalance merges small years into one task and splits large ones, so files come out evenly
-    sized. Sorting by quarter and state lets filters on either skip row groups.
+    Each year is dealt into a few parts, since the newest holds most rows. The rebalance merges
+    small parts and splits large ones, so files come out evenly sized. Sorting by quarter and state
+    lets filters on either skip row groups.
     """
     order = [column for column in ("year", "quarter", "state") if column in rows.columns]
-    return rows.hint("rebalance", "year").sortWithinPartitions(*order)
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({', '.join(order)}), {_PARTS_PER_YEAR}) AS _part")
+    return dealt.hint("rebalance", "year", "_part").drop("_part").sortWithinPartitions(*order)
 
 
 def write_by_year(rows: DataFrame, path: str) -> list[int]:

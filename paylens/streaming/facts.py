@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.ingest.documents import in_sections, parse, with_path_keys
+from paylens.ingest.documents import current_versions, in_sections, parse, with_path_keys
 from paylens.ingest.feeds import FEEDS
 from paylens.ingest.flatten import flatten
 from paylens.operators.ranking import per_group
@@ -23,10 +23,10 @@ class CurrentFact(StreamingTable):
     """The rows of every file's current version for one fact, with their path and delivery.
 
     A batch is first written to its own folder of a journal: a header row per delivery, whatever its
-    status, and the rows that it flattens to. The years that the batch touched are then rebuilt from
-    the journal. Both steps replace their output and neither reads the table, so repeating a batch
-    repairs a stop at any point. A header without rows is what lets a corrupt or empty version
-    withdraw the figures of an older one.
+    status, and the fact rows of each path's newest one. The years that the batch touched are then
+    rebuilt from the journal. Both steps replace their output and neither reads the table, so
+    repeating a batch repairs a stop at any point. A header without rows is what lets a corrupt or
+    empty version withdraw the figures of an older one.
     """
 
     def __init__(self, folder: str, fact: str = "map_transaction") -> None:
@@ -39,11 +39,11 @@ class CurrentFact(StreamingTable):
         return in_sections(deliveries, [self.feed.section]).select(*_VERSION, "content")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse(with_path_keys(batch.dropDuplicates(["delivery_id"])))) as documents:
+        with cached(parse(with_path_keys(batch))) as documents:
             headers = documents.select(*_VERSION, *STATE_PERIOD, "status", "reason")
-            entries = stack([flatten(documents, self.feed.table, *_VERSION), headers])
-            batch_folder = f"{self.folder}/journal/batch={batch_id}"
-            years = write_by_year(entries.hint("rebalance", "year"), batch_folder)
+            rows = flatten(current_versions(documents), self.feed.table, *_VERSION)
+            entries = stack([rows, headers]).hint("rebalance")
+            years = write_by_year(entries, f"{self.folder}/journal/batch={batch_id}")
 
         # The batch number tells the copies of a delivery that came twice apart.
         newest_first = [F.desc("modified_at"), F.desc("delivery_id"), "batch"]

@@ -85,15 +85,20 @@ def test_hot_groups_are_split_off_whole(spark):
     assert skew.split_hot_groups(rows, ["key"], limit=20)[1] is None
 
 
+def _with_totals(spark):
+    rows = spark.range(0, 1_000, 1, 8).selectExpr("IF(id < 900, NULL, id div 10) key", "1 n")
+    return skew.with_group_total(rows, ["key"], "n", "total", limit=50)
+
+
 @pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
-def test_a_hot_group_gets_its_total_in_many_tasks(spark, cluster_like, monkeypatch, broadcast_rows):
+def test_hot_and_ordinary_groups_get_their_totals(spark, cluster_like, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
-    rows = spark.range(1_000).selectExpr("IF(id < 900, NULL, id div 10) AS key", "id", "1 AS one")
+    expected = [(None, 1, 900)] * 900 + [(key, 1, 10) for key in range(90, 100)] * 10
+    assert_same_rows(_with_totals(spark), expected)
 
-    totals = skew.with_group_total(rows, ["key"], "one", "total", limit=50)
 
-    assert_same_rows(totals, [(*row, 900 if row[0] is None else 10) for row in as_tuples(rows)])
-    per_task = totals.groupBy(F.spark_partition_id()).agg(F.count("total"))
+def test_a_hot_group_of_exact_copies_stays_spread_over_tasks(spark, cluster_like):
+    per_task = _with_totals(spark).groupBy(F.spark_partition_id()).agg(F.count("total"))
     assert max(size for _, size in as_tuples(per_task)) < 300
 
 
