@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paylens.functions.arithmetic import rounded_quotient
 from paylens.ingest.dimensions import calendar_dimension
 from paylens.schema import TABLES
 from paylens.sources.warehouse import Source, has_table, read_table
@@ -47,8 +48,8 @@ TABLE_FUNCTIONS = {
                     FROM vw_state_txn_summary WHERE year = in_year AND quarter = in_quarter
                     GROUP BY state_display))
         WHERE position <= how_many""",
-    "sp_yoy_growth()": """
-        SELECT *, double(round(try_divide(100 * (txn_amount - prev_year), prev_year), 2)) yoy_pct
+    "sp_yoy_growth()": f"""
+        SELECT *, {rounded_quotient("txn_amount - prev_year", "prev_year", 100, 2)} yoy_pct
         FROM (SELECT *, lag(txn_amount) OVER (ORDER BY year) prev_year
               FROM (SELECT year, CAST(sum(txn_amount) AS decimal(30,2)) txn_amount
                     FROM vw_national_quarter GROUP BY year))""",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,14 @@ from paylens.analytics.views import register_views, run_select
 from paylens.ingest.audit import audit_files, quarantine
 from paylens.ingest.dimensions import default_states
 from paylens.ingest.documents import current_documents, read_tree_documents
+from paylens.operators.periods import PeriodFilter
 from paylens.plans import incremental, load
 from paylens.plans.catalogue_run import query_catalogue_run
 from paylens.plans.export import database_export
 from paylens.plans.report import executive_report
 from paylens.quality.gate import log_verdict, quality_gate
 from paylens.runtime import build_session
-from paylens.schema import DIM_STATE, RAW_FILES
+from paylens.schema import DIM_STATE, FACTS, PERIOD, RAW_FILES
 from paylens.sources.catalog import Target
 from paylens.sources.warehouse import read_csv_table
 from paylens.streaming.deliveries import read_delivery_stream
@@ -120,9 +122,11 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """Run any analysis, check or model by name."""
-    query = pkgutil.resolve_name(f"paylens.{options.name}")
-    _deliver(query(spark, options.warehouse, **dict(options.set)), options)
+    """Run any analysis, check or model by name. Setting year or quarter picks a period filter."""
+    arguments = dict(options.set)
+    if "period" in inspect.signature(options.name).parameters and arguments.keys() & set(PERIOD):
+        arguments["period"] = PeriodFilter(*(arguments.pop(name, None) for name in PERIOD))
+    _deliver(options.name(spark, options.warehouse, **arguments), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -160,13 +164,14 @@ def _parser() -> ArgumentParser:
     add(_audit, files, target)
     add(_quarantine, files, target)
     add(_merge, files, warehouse, target)
-    add(_append, files, warehouse).add_argument("--table", default="map_user")
+    add(_append, files, warehouse).add_argument("--table", choices=FACTS, default="map_user")
     add(_summary, files, warehouse, target)
     add(_report, warehouse, target)
     add(_catalogue, warehouse, target)
     add(_export, warehouse)
     add(_sql, warehouse, query).add_argument("statement", help="a SELECT with :name markers")
-    add(_run, warehouse, query).add_argument("name", help="such as analytics.states.state_pareto")
+    run = add(_run, warehouse, query)
+    run.add_argument("name", type=_analysis, help="such as analytics.states.state_pareto")
     stream = add(_stream, target)
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder where Parquet deliveries land")
@@ -175,6 +180,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _analysis(name: str) -> Callable[..., DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"paylens.{name}")
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """Split ``name=value``. The value is read as JSON if it is valid as such, and else as text."""
     name, value = text.split("=", 1)

@@ -41,12 +41,12 @@ def rounded_ratio(
     numerator: str, denominator: str, places: int, halves: Halves = Halves.AWAY
 ) -> Column:
     """``numerator / denominator`` to ``places`` decimals."""
-    return _rounded_quotient(numerator, denominator, 1, places, halves)
+    return F.expr(rounded_quotient(numerator, denominator, 1, places, halves))
 
 
 def rounded_percent(part: str, whole: str, places: int = 2, halves: Halves = Halves.AWAY) -> Column:
     """``part`` as a percentage of ``whole`` to ``places`` decimals."""
-    return _rounded_quotient(part, whole, 100, places, halves)
+    return F.expr(rounded_quotient(part, whole, 100, places, halves))
 
 
 def rounded_growth(
@@ -73,9 +73,10 @@ def midpoint(lower: str, upper: str) -> Column:
     return F.expr(f"CAST(({lower} + {upper}) * 0.5 AS decimal(31,3))")
 
 
-def _rounded_quotient(
-    numerator: str, denominator: str, factor: int, places: int, halves: Halves
-) -> Column:
+def rounded_quotient(
+    numerator: str, denominator: str, factor: int, places: int, halves: Halves = Halves.AWAY
+) -> str:
+    """Spark SQL text for ``factor * numerator / denominator`` to ``places`` decimals."""
     dividend = f"(CAST({numerator} AS decimal(36,2)) * {factor * 10**places})"
     divisor = f"CAST({denominator} AS decimal(36,2))"
     remainder = f"try_mod({dividend}, {divisor})"
@@ -85,4 +86,4 @@ def _rounded_quotient(
     step = f"CASE WHEN {past_half} = 0 THEN {half_goes_up} ELSE greatest({past_half}, 0) END"
     direction = f"sign({dividend}) * sign({divisor})"
     # Adding zero turns a negative zero into a plain one.
-    return F.expr(f"({truncated} + {direction} * {step}) / {10**places} + 0D")
+    return f"({truncated} + {direction} * {step}) / {10**places} + 0D"

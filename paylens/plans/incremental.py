@@ -18,7 +18,7 @@ from paylens.operators.totals import stack, sum_by, sum_per_state, sums
 from paylens.plans.control_totals import control_totals
 from paylens.runtime import cached, new_work_folder, pin, run_concurrently
 from paylens.schema import FACTS, MONEY_TOTAL, PERIOD, STATE_PERIOD
-from paylens.sources.files import exists, has_match, qualified
+from paylens.sources.files import has_match, qualified, read_text, write_text
 from paylens.sources.tables import laid_out, read_like, replace_years, write_by_year, years_of
 from paylens.sources.warehouse import Source, has_table, read_table, read_tables, table_path
 
@@ -118,9 +118,9 @@ def append_new_periods(spark: SparkSession, source: Source, target: str | None =
 def keep_summary(documents: DataFrame, source: Source, path: str) -> DataFrame:
     """Update, insert and delete the delivered slices of the state-by-quarter summary at ``path``.
 
-    The facts are summarised only if no complete table is there yet. After that, just the years
-    with deliveries are rewritten. Returns the table as stored, in which ``refreshed`` marks the
-    rows that came from delivered files.
+    The facts are summarised only if there is no table yet, or if the last run stopped while it was
+    writing. Otherwise just the years with deliveries are rewritten. Returns the table as stored, in
+    which ``refreshed`` marks the rows that came from delivered files.
     """
     spark = documents.sparkSession
     transactions, states = read_tables(spark, source, "agg_transaction", "dim_state")
@@ -130,14 +130,17 @@ def keep_summary(documents: DataFrame, source: Source, path: str) -> DataFrame:
             *_SLICE, "state_display", "region", "txn_count", "txn_amount", f"{refreshed} refreshed"
         )
 
-    if not exists(spark, f"{path}/_SUCCESS"):
+    status = f"{path}/_STATUS"
+    if read_text(spark, status) != "complete":
         write_by_year(laid_out(summarise(transactions, refreshed=False)), path)
     with cached(documents):
         slices = delivered_slices(documents, "agg_transaction")
         delivered = summarise(flatten(documents, "agg_transaction"), refreshed=True)
         years = years_of(slices)
         stored = read_like(delivered, path).where(F.col("year").isin(years))
+        write_text(spark, status, "writing")
         replace_years(replace_slices(stored, slices, delivered), path, years)
+        write_text(spark, status, "complete")
     return read_like(delivered, path)
 
 

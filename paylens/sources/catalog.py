@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.runtime import shared_folder, unique_name
 from paylens.schema import COLUMN_TYPES, FACTS, TABLES, Table
-from paylens.sources.files import qualified
+from paylens.sources.files import make_folder, qualified
 from paylens.sources.tables import laid_out
 from paylens.sources.warehouse import table_path
 
@@ -51,6 +51,7 @@ def ensure_schema(spark: SparkSession, target: Target) -> None:
     for name, table in TABLES.items():
         if _has_drifted(spark, target, table):
             spark.sql(f"DROP TABLE {target.table(name)}")
+        make_folder(spark, table_path(folder, name))
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {target.table(name)} ({table.ddl})
                 USING parquet OPTIONS (partitionOverwriteMode 'static')

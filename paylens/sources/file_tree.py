@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.sources.files import qualified
+from paylens.sources.files import exists, qualified
 
 _BATCH_BYTES = 32 * 1024 * 1024
 
@@ -33,9 +33,12 @@ def open_tree(spark: SparkSession, root: str) -> fs.SubTreeFileSystem:
 def read_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """The ``path`` within ``root`` and the ``content`` of all files in subfolders of ``folders``.
 
-    The subfolders are spread over the cluster, and each task walks and reads its own share. A
-    folder that does not exist gives no rows; a file that vanishes after listing has null content.
+    The subfolders are spread over the cluster, and each task walks and reads its own share. One of
+    ``folders`` that does not exist gives no rows, and a file that vanishes after listing has null
+    content. A missing ``root`` is an error, so that a mistyped path cannot empty a warehouse.
     """
+    if not exists(spark, root):
+        raise FileNotFoundError(f"There is no folder tree at {root}.")
     tree = open_tree(spark, root)
 
     # These helpers are nested so that they travel with the task: executors need no installation.

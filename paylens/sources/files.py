@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -30,11 +32,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small UTF-8 file, or ``None`` if there is no such file."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing an earlier one."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(text, "utf-8"))
-    finally:
-        stream.close()

@@ -72,6 +72,22 @@ def test_any_analysis_runs_by_name(spark, built, tmp_path):
     assert as_tuples(spark.read.parquet(str(tmp_path / "top"))) == [("goa", 1, "Goa", "Oak", 100)]
 
 
+def test_a_period_filter_can_be_set(built, capsys):
+    assert _run("run", "analytics.regions.region_share", warehouse=built, set="year=2024") == 0
+    assert capsys.readouterr().out.count("West") == 1
+
+
+def test_an_unknown_analysis_is_a_usage_error(built):
+    with pytest.raises(SystemExit, match="2"):
+        _run("run", "analytics.states.nothing", warehouse=built)
+
+
+def test_a_mistyped_tree_does_not_empty_the_warehouse(spark, built, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        _run("load", tree=tmp_path / "mistyped", warehouse=built, database=unique_name("cli"))
+    assert read_table(spark, built, "agg_user").count() == 1
+
+
 def test_stream_works_off_an_inbox(spark, odd, tmp_path):
     read_table(spark, odd, "raw_files").write.parquet(str(tmp_path / "inbox"))
     assert _run("stream", "completeness", inbox=tmp_path / "inbox", target=tmp_path / "job") == 0

@@ -169,6 +169,21 @@ def test_the_summary_is_updated_inserted_into_and_deleted_from(spark, tmp_path,
         )
 
 
+def test_a_summary_left_half_written_is_rebuilt(spark, tmp_path, corrected, monkeypatch):
+    def stop_while_swapping_files(rows, path, years):
+        for file in Path(path, "year=2024").glob("*.parquet"):
+            file.unlink()
+        raise RuntimeError("stopped")
+
+    path = str(tmp_path / "summary")
+    complete = as_tuples(incremental.rollup_refresh(spark, corrected, path))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(incremental, "replace_years", stop_while_swapping_files)
+        incremental.rollup_refresh(spark, corrected, path)
+
+    assert_same_rows(incremental.rollup_refresh(spark, corrected, path), complete)
+
+
 def test_an_append_that_stopped_half_way_is_completed(spark, sample, tmp_path, cluster_like):
     def append():
         incremental.append_new_slices(read_documents(spark, sample), str(tmp_path), "map_user")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from paylens.analytics import districts, national, regions, states
+from paylens.analytics import districts, national, regions, states, views
 from paylens.ingest import flatten
 from paylens.operators import skew
 from paylens.operators.periods import PeriodFilter
@@ -65,6 +65,11 @@ def test_groups_are_cut_to_their_leaders_before_the_shuffle(spark, sample, plan_
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample)))
 
 
+def test_the_top_states_function_keeps_only_the_leaders_per_task(spark, sample, plan_of):
+    views.register_views(spark, sample)
+    assert "TakeOrderedAndProject" in plan_of(spark.sql("SELECT * FROM sp_top_states(2024, 4, 3)"))
+
+
 def test_a_file_is_shuffled_once_and_parsed_once_without_python(spark, sample, plan_of):
     plan = plan_of(flatten.flatten_district_transactions(spark, sample))
 
