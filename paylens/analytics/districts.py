@@ -27,6 +27,7 @@ from paylens.operators.periods import (
     is_latest_period,
     sum_per_filter,
 )
+from paylens.operators.places import identified, leaders_per_state
 from paylens.operators.ranking import largest_first, ntile, rank_all, top_n, top_n_per_group
 from paylens.operators.skew import HOT_GROUP_ROWS, split_hot_groups, with_group_total
 from paylens.operators.totals import stack, sum_by, sums
@@ -35,11 +36,6 @@ from paylens.schema import DISTRICT, MONEY_TOTAL, PERIOD, STATE_PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables
 
 
-def identified(facts: DataFrame) -> DataFrame:
-    """The rows that name both a state and a district."""
-    return facts.where("state IS NOT NULL AND district IS NOT NULL")
-
-
 def top_districts(
     spark: SparkSession, source: Source, period: PeriodFilter | None = None, limit: int = 15
 ) -> DataFrame:
@@ -62,13 +58,6 @@ def top_districts_per_state(spark: SparkSession, source: Source, limit: int = 3)
     return leaders_per_state(facts, states, "district", limit)
 
 
-def leaders_per_state(facts: DataFrame, states: DataFrame, place: str, limit: int) -> DataFrame:
-    """Each known state's ``limit`` values of the column ``place`` with the greatest value."""
-    totals = sum_by(facts, ["state", place], amt="txn_amount")
-    leaders = top_n_per_group(totals, ["state"], limit, "amt", ties=[place])
-    return leaders.join(states, "state").select("state", "position", "state_display", place, "amt")
-
-
 def district_ticket_leaders(spark: SparkSession, source: Source, limit: int = 15) -> DataFrame:
     """The districts with the highest all-time ticket size, among those with any volume."""
     facts = read_table(spark, source, "map_transaction")

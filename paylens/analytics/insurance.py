@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.analytics.states import state_leaderboard
 from paylens.functions.arithmetic import ratio, rounded_growth, rounded_percent
 from paylens.operators.periods import FILTER, PeriodFilter, previous, sum_per_filter
+from paylens.operators.places import state_leaderboard, sum_by_place, sum_per_state
 from paylens.operators.ranking import largest_first, rank_all, top_n
-from paylens.operators.totals import stack, sum_by, sum_by_place, sum_per_state
+from paylens.operators.totals import stack, sum_by
 from paylens.schema import PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables
 

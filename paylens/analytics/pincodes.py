@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.analytics.districts import leaders_per_state
 from paylens.functions.arithmetic import ratio, rounded_percent
 from paylens.operators.periods import FILTER, PeriodFilter, sum_per_filter
+from paylens.operators.places import leaders_per_state
 from paylens.operators.ranking import largest_first, top_n, top_n_per_group
 from paylens.operators.totals import side_by_side, stack, sum_by, sums
 from paylens.schema import STATE_PERIOD

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from paylens.functions.arithmetic import compound_growth, growth, percent, ratio
 from paylens.operators.periods import VALID_QUARTER, first_and_last_year, is_latest_period
+from paylens.operators.places import sum_per_state
 from paylens.operators.ranking import top_n_per_group
 from paylens.operators.skew import broadcast_if_small
-from paylens.operators.totals import overall, stack, sum_by, sum_per_state
+from paylens.operators.totals import overall, stack, sum_by
 from paylens.runtime import pin
 from paylens.schema import PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables

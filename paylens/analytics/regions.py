@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from paylens.functions.arithmetic import Halves, growth, percent, ratio, rounded_percent
 from paylens.operators.periods import FILTER, PeriodFilter, previous, sum_per_filter
+from paylens.operators.places import sum_by_place, sum_per_state
 from paylens.operators.ranking import largest_first, top_n_per_group
-from paylens.operators.totals import sum_by_place, sum_per_state, sums
+from paylens.operators.totals import sums
 from paylens.schema import PERIOD
 from paylens.sources.warehouse import Source, read_tables
 

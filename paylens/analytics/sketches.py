@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.analytics.districts import identified
+from paylens.operators.places import identified
 from paylens.operators.totals import stack, sum_by
 from paylens.runtime import pin
 from paylens.schema import DISTRICT, MONEY_TOTAL, PERIOD

@@ -25,6 +25,7 @@ from paylens.operators.periods import (
     previous,
     sum_per_filter,
 )
+from paylens.operators.places import state_leaderboard, sum_by_place, sum_per_state
 from paylens.operators.ranking import (
     largest_first,
     rank_all,
@@ -32,27 +33,12 @@ from paylens.operators.ranking import (
     top_n,
     top_n_per_group,
 )
-from paylens.operators.totals import (
-    join_null_safe,
-    overall,
-    stack,
-    sum_by,
-    sum_by_place,
-    sum_per_state,
-    sums,
-)
+from paylens.operators.totals import join_null_safe, overall, stack, sum_by, sums
 from paylens.runtime import pin
 from paylens.schema import MONEY_TOTAL, PERIOD, STATE_PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables
 
 
-def state_leaderboard(figures: DataFrame, states: DataFrame, metric: str, limit: int) -> DataFrame:
-    """The ``limit`` known states with the greatest ``metric``, given one row of figures each."""
-    order = largest_first(metric, "state_display", "state")
-    named = figures.join(states, "state").select("state", "state_display", metric)
-    return top_n(named, limit, order)
-
-
 def state_ranking(
     spark: SparkSession, source: Source, period: PeriodFilter | None = None
 ) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.analytics.states import state_leaderboard
 from paylens.functions.arithmetic import (
     Halves,
     growth,
@@ -21,8 +20,9 @@ from paylens.functions.arithmetic import (
 )
 from paylens.operators.medians import middle_values
 from paylens.operators.periods import in_latest_year, is_latest_period, previous
+from paylens.operators.places import state_leaderboard, sum_by_place, sum_per_state
 from paylens.operators.ranking import largest_first, top_n
-from paylens.operators.totals import overall, stack, sum_by, sum_by_place, sum_per_state, sums
+from paylens.operators.totals import overall, stack, sum_by, sums
 from paylens.runtime import pin
 from paylens.schema import PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylens.analytics import insurance
 from paylens.operators.periods import PeriodFilter
+from paylens.operators.places import sum_by_place
 from paylens.operators.ranking import largest_first
-from paylens.operators.totals import sum_by, sum_by_place
+from paylens.operators.totals import sum_by
 from paylens.sources.warehouse import Source, read_table, read_tables
 
 

@@ -1 +1 @@
-"""Column expressions: exact arithmetic, name cleaning and display labels."""
+"""Column expressions: exact arithmetic, number parsing, name cleaning and display labels."""

@@ -18,17 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions.names import clean_district
+from paylens.functions.numeric_text import as_number, why_not_a_number
 from paylens.ingest.documents import read_documents
 from paylens.ingest.feeds import FEEDS, Feed
 from paylens.schema import COLUMN_TYPES, STATE_PERIOD
 from paylens.sources.warehouse import Source
 
-# The exponent is bounded because a decimal cast of text such as 1e-999999999 fails the task.
-_NUMBER = r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,3})?"
-_BELOW_ZERO = r"-[0.]*+[1-9]"
-_ANY_NUMBER = rf"r'\A\s*+{_NUMBER}\s*+\z'"
-_NOT_NEGATIVE = rf"r'\A\s*+(?!{_BELOW_ZERO}){_NUMBER}\s*+\z'"
-
 
 def flatten(documents: DataFrame, table: str, *file_columns: str) -> DataFrame:
     """The rows of the fact ``table``, preceded by any ``file_columns`` of their documents."""
@@ -50,10 +45,7 @@ def rejected(documents: DataFrame, table: str) -> DataFrame:
         f"WHEN {_number(measure)} IS NULL THEN struct('{measure}' AS measure, {measure} AS text)"
         for measure in feed.fact.measures
     )
-    reason = f"""CASE WHEN fault.text IS NULL THEN 'null'
-                      WHEN fault.text NOT RLIKE {_ANY_NUMBER} THEN 'not_numeric'
-                      WHEN fault.text NOT RLIKE {_NOT_NEGATIVE} THEN 'negative'
-                      ELSE 'too_large' END"""
+    reason = why_not_a_number("fault.text")
     return (
         _entries(documents, feed)
         .withColumn("fault", F.expr(f"CASE {first_fault} END"))
@@ -95,11 +87,7 @@ def _entries(documents: DataFrame, feed: Feed) -> DataFrame:
 
 def _number(column: str) -> str:
     """SQL for the typed value of the text in ``column``; null if it is not acceptable."""
-    pattern = _ANY_NUMBER if column == "percentage" else _NOT_NEGATIVE
-    column_type = COLUMN_TYPES[column]
-    # Text such as 12.5 or 1e3 becomes a whole number only by way of a decimal.
-    number = f"try_cast({column} AS decimal(38,18))" if column_type == "bigint" else column
-    return f"IF({column} RLIKE {pattern}, try_cast({number} AS {column_type}), NULL)"
+    return as_number(column, COLUMN_TYPES[column], signed=column == "percentage")
 
 
 def _label(feed: Feed) -> Column:

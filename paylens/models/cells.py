@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.analytics.districts import identified
 from paylens.operators.periods import VALID_QUARTER
+from paylens.operators.places import identified
 from paylens.schema import DISTRICT
 from paylens.sources.warehouse import Source, read_table
 

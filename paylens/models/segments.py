@@ -13,8 +13,8 @@ import math
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.analytics.districts import identified
 from paylens.functions.arithmetic import ratio
+from paylens.operators.places import identified
 from paylens.operators.ranking import ntile, rank_all
 from paylens.operators.totals import stack, sum_by
 from paylens.runtime import pin

@@ -1,4 +1,4 @@
-"""Exact grouped sums, and the joins that put them next to the state dimension or each other."""
+"""Exact grouped sums, and ways to put results next to each other without a cross join."""
 
 from __future__ import annotations
 
@@ -31,40 +31,6 @@ def sum_by(rows: DataFrame, keys: Sequence[str], *measures: str, **renamed: str)
     return rows.groupBy(*keys).agg(*sums(rows, *measures, **renamed))
 
 
-def sum_by_place(
-    facts: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
-    *measures: str,
-    keep_unknown: bool = False,
-    **renamed: str,
-) -> DataFrame:
-    """``sum_by`` where ``keys`` may also name columns of the state dimension."""
-    fact_keys = [key for key in keys if key not in states.columns]
-    per_state = sum_per_state(
-        facts, states, fact_keys, *measures, keep_unknown=keep_unknown, **renamed
-    )
-    return sum_by(per_state, keys, *measures, *renamed)
-
-
-def sum_per_state(
-    facts: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
-    *measures: str,
-    keep_unknown: bool = False,
-    **renamed: str,
-) -> DataFrame:
-    """Sums per state and ``keys``, with the state dimension's columns beside them.
-
-    Summing first means that a hot state reaches the join as a handful of rows. The dimension grows
-    with the data, so it carries no broadcast hint: Spark decides from its measured size. States
-    missing from it are dropped, or kept with null attributes if ``keep_unknown`` is set.
-    """
-    per_state = sum_by(facts, ["state", *keys], *measures, **renamed)
-    return per_state.join(states, "state", "left" if keep_unknown else "inner")
-
-
 def overall(rows: DataFrame, aggregate: str) -> Column:
     """One SQL aggregate over all of ``rows``, as a scalar to use in another DataFrame."""
     return rows.selectExpr(aggregate).scalar()

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from paylens.ingest.documents import read_documents
 from paylens.ingest.flatten import delivered_slices, flatten, read_feed
+from paylens.operators.places import sum_per_state
 from paylens.operators.skew import broadcast_if_small
-from paylens.operators.totals import stack, sum_by, sum_per_state, sums
+from paylens.operators.totals import stack, sum_by, sums
 from paylens.plans.control_totals import control_totals
 from paylens.runtime import cached, new_work_folder, pin, run_concurrently
 from paylens.schema import FACTS, MONEY_TOTAL, PERIOD, STATE_PERIOD
@@ -107,9 +108,9 @@ def append_new_periods(spark: SparkSession, source: Source, target: str | None =
 
     result, usage = read_table(spark, target, name), FACTS[name].measures
     after = result.groupBy(*PERIOD).agg(F.expr("count(*) AS rows_after"), *sums(result, *usage))
-    tallies = stack([_rows_per_period(stored, "rows_before"), after])
+    before = stored.groupBy(*PERIOD).agg(F.expr("count(*) AS rows_before"))
     return (
-        sum_by(tallies, PERIOD, "rows_before", "rows_after", *usage)
+        sum_by(stack([before, after]), PERIOD, "rows_before", "rows_after", *usage)
         .fillna(0, "rows_before")
         .selectExpr(*PERIOD, "rows_before", "rows_after - rows_before AS rows_appended", *usage)
     )
@@ -176,10 +177,6 @@ def restatement_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _rows_per_period(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*PERIOD).agg(F.expr(f"count(*) AS {name}"))
-
-
 def _require_separate(spark: SparkSession, source: Source, target: str) -> None:
     """Writing over the source would delete it before it is read."""
     if isinstance(source, Mapping):

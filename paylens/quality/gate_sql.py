@@ -6,7 +6,7 @@ from paylens.schema import FACTS
 
 
 def gate_rules(prefix: str = "") -> str:
-    """The twenty rules, judged on ``dim_state`` and the facts whose names start with ``prefix``."""
+    """The twenty rules, applied to ``dim_state`` and facts whose names start with ``prefix``."""
     transactions = f"{prefix}agg_transaction"
     tables = {
         "dim_state": "dim_state",

@@ -78,7 +78,7 @@ def read_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFra
                     files, size = {}, 0
         yield as_batch(files)
 
-    # A fixed count, because adaptive coalescing would judge the work by the size of the names.
+    # A fixed count, because adaptive coalescing would gauge the work by the size of the names.
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )

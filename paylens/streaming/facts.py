@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,14 @@ from paylens.sources.warehouse import Source
 from paylens.streaming.deliveries import StreamingTable
 
 _VERSION = ("path", "delivery_id", "modified_at")
+_JOURNAL_DDL = (
+    "path string, delivery_id bigint, modified_at timestamp, status string, reason string, "
+    "batch bigint"
+)
 
 
-class CurrentFact(StreamingTable):
-    """The rows of every file's current version for one fact, with their path and delivery.
+class JournalledTable(StreamingTable):
+    """A table derived from the current version of every file that feeds one fact.
 
     A batch is first written to its own folder of a journal: a header row per delivery, whatever its
     status, and the fact rows of each path's newest one. The years that the batch touched are then
@@ -29,11 +35,13 @@ class CurrentFact(StreamingTable):
     empty version withdraw the figures of an older one.
     """
 
-    def __init__(self, folder: str, fact: str = "map_transaction") -> None:
+    def __init__(self, folder: str, fact: str) -> None:
         super().__init__(folder)
         self.feed = FEEDS[fact]
-        self.ddl = f"path string, delivery_id bigint, {self.feed.fact.ddl}"
-        self._journal_ddl = f"{self.ddl}, modified_at timestamp, status string, reason string"
+
+    @abstractmethod
+    def derive(self, current: DataFrame) -> DataFrame:
+        """What the table holds, given the current fact rows of some whole years."""
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         return in_sections(deliveries, [self.feed.section]).select(*_VERSION, "content")
@@ -45,7 +53,7 @@ class CurrentFact(StreamingTable):
             entries = stack([rows, headers]).hint("rebalance")
             years = write_by_year(entries, f"{self.folder}/journal/batch={batch_id}")
 
-        # The batch number tells the copies of a delivery that came twice apart.
+        # The batch number tells apart the copies of a delivery that came twice.
         newest_first = [F.desc("modified_at"), F.desc("delivery_id"), "batch"]
         current = (
             self._journal(batch.sparkSession)
@@ -55,29 +63,37 @@ class CurrentFact(StreamingTable):
         )
         replace_years(self.derive(current), self.path, years)
 
-    def derive(self, current: DataFrame) -> DataFrame:
-        """What the table holds, given the current fact rows of some whole years."""
-        return current.select("path", "delivery_id", *self.feed.fact.columns)
-
     def problem_deliveries(self, spark: SparkSession) -> DataFrame:
         """Every corrupt or empty delivery seen so far, superseded or not, with its reason."""
         problems = self._journal(spark).where("status != 'ok'")
         return problems.select(*_VERSION, "status", "reason").distinct()
 
     def _journal(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(f"{self._journal_ddl}, batch bigint")
+        reader = spark.read.schema(f"{_JOURNAL_DDL}, {self.feed.fact.ddl}")
         return reader.parquet(f"{self.folder}/journal")
 
 
-class NationalTotals(CurrentFact):
+class CurrentFact(JournalledTable):
+    """The rows of every file's current version for one fact, with their path and delivery."""
+
+    def __init__(self, folder: str, fact: str = "map_transaction") -> None:
+        super().__init__(folder, fact)
+        self.ddl = f"path string, delivery_id bigint, {self.feed.fact.ddl}"
+
+    def derive(self, current: DataFrame) -> DataFrame:
+        return current.select("path", "delivery_id", *self.feed.fact.columns)
+
+
+class NationalTotals(JournalledTable):
     """Volume, value and reporting states per quarter and category, over all current files."""
 
+    ddl = (
+        f"year int, quarter int, category string, txn_count bigint, txn_amount {MONEY_TOTAL}, "
+        "states bigint"
+    )
+
     def __init__(self, folder: str) -> None:
         super().__init__(folder, "agg_transaction")
-        self.ddl = (
-            f"year int, quarter int, category string, txn_count bigint, txn_amount {MONEY_TOTAL}, "
-            "states bigint"
-        )
 
     def derive(self, current: DataFrame) -> DataFrame:
         return current.groupBy(*PERIOD, "category").agg(

@@ -1,4 +1,4 @@
-"""Monitors of the feed itself. They judge every delivery, superseded versions included.
+"""Monitors of the feed itself. They count every delivery, superseded versions included.
 
 Both are stateful aggregations. Files are parsed where they are read, so only a status and a few
 keys cross the shuffle, and the state store holds no content.

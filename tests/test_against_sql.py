@@ -1,5 +1,8 @@
 """Every query whose result SQL can state gives the same columns and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from paylens.analytics import (
@@ -39,7 +42,7 @@ from paylens.quality import (
     reconciliation_sql,
 )
 from paylens.streaming import facts, facts_sql, monitors, monitors_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
 
 SQL = {
     load.warehouse_build: load_sql.WAREHOUSE_BUILD,
@@ -139,6 +142,25 @@ SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results_on(spark, request):
+    """Run all selected queries on a warehouse side by side, since each one leaves cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    @cache
+    def run_all(warehouse):
+        def run(query):
+            return query(spark, warehouse).toArrow()
+
+        with ThreadPoolExecutor(4) as pool:
+            return {query: pool.submit(run, query) for query in selected}
+
+    return run_all
+
+
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, warehouse, query):
-    assert_matches_sql(query(spark, warehouse), SQL[query], warehouse)
+def test_query_matches_its_sql(results_on, warehouse, query):
+    result, expected = results_on(warehouse)[query].result(), run_sql(SQL[query], warehouse)
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)

@@ -35,7 +35,7 @@ def test_a_failed_rule_fails_the_build(spark, odd, tmp_path, caplog):
     assert "quarter_in_range FAILED" in caplog.text and "18 of 20 rules passed" in caplog.text
 
 
-def test_validate_judges_without_loading(built, odd):
+def test_validate_checks_without_loading(built, odd):
     assert (_run("validate", warehouse=built), _run("validate", warehouse=odd)) == (0, 1)
 
 

@@ -11,7 +11,15 @@ from paylens.ingest.dimensions import calendar_dimension, default_states
 from paylens.ingest.documents import SECTIONS, extract_documents, read_tree_documents
 from paylens.ingest.documents_sql import EXTRACT_DOCUMENTS
 from paylens.sources.warehouse import read_csv_table
-from tests.builders import categories, delivery, file_path, metric, write_tree, write_warehouse
+from tests.builders import (
+    categories,
+    clean_quarter,
+    delivery,
+    file_path,
+    metric,
+    write_tree,
+    write_warehouse,
+)
 from tests.comparison import as_tuples, assert_same_rows, run_sql
 
 TRANSACTIONS = "aggregated/transaction"
@@ -66,6 +74,24 @@ def test_only_paths_that_fit_the_layout_count(spark, tmp_path):
     assert as_tuples(documents.select("state", "year", "quarter")) == [("A & b%20c", 999999999, 3)]
 
 
+def test_each_fact_is_read_from_its_own_place_in_the_files(spark, tmp_path):
+    expected = {
+        "agg_transaction": ("Others", 4, 100),
+        "agg_user": (5, 20),
+        "agg_user_device": ("Acme", 5, 1),
+        "agg_insurance": (1, 7),
+        "map_transaction": ("Oak", 4, 100),
+        "map_user": ("Oak", 5, 20),
+        "map_insurance": ("Oak", 1, 7),
+        "top_transaction_district": ("Oak", 4, 100),
+        "top_transaction_pincode": ("012345", 4, 100),
+        "top_user_pincode": ("012345", 5),
+    }
+    documents = read_tree_documents(spark, write_tree(tmp_path, clean_quarter()))
+    for table, row in expected.items():
+        assert as_tuples(flatten.flatten(documents, table)) == [("a", 2024, 1, *row)]
+
+
 def test_measures_are_coerced_or_rejected_with_a_reason(spark, tmp_path):
     instruments = {
         "missing": [{}],
