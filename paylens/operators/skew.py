@@ -30,13 +30,32 @@ def split_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those of groups with at most ``limit`` rows, and all others.
 
-    The second part is ``None`` when no group is that large. Keys must not be null.
+    The second part is ``None`` when no group is that large. Null keys form groups too.
     """
-    keys = list(keys)
-    hot_keys, hot_groups = _sized(rows.groupBy(*keys).count().where(f"count > {limit}"))
+    sizes = rows.groupBy(*keys).count()
+    hot_keys, hot_groups = _sized(sizes.where(f"count > {limit}").drop("count"))
     if hot_groups == 0:
         return rows, None
-    return rows.join(hot_keys, keys, "left_anti"), rows.join(hot_keys, keys, "left_semi")
+    ordinary = join_null_safe(rows, hot_keys, keys, "left_anti")
+    return ordinary, join_null_safe(rows, hot_keys, keys, "left_semi")
+
+
+def filter_by_keys(
+    rows: DataFrame, keys: DataFrame, how: str, limit: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on the columns of ``keys`` that no hot key can skew.
+
+    Few keys are broadcast. With many, ordinary rows are shuffled to meet them, and the rows of hot
+    groups stay in place and are sent just those keys that concern them.
+    """
+    on = keys.columns
+    keys, size = _sized(keys)
+    ordinary, hot = (rows, None) if size <= BROADCAST_ROWS else split_hot_groups(rows, on, limit)
+    filtered = ordinary.join(keys, on, how)
+    if hot is None:
+        return filtered
+    hot_keys = broadcast_if_small(hot.select(*on).distinct().join(keys, on, "left_semi"))
+    return filtered.unionByName(hot.join(hot_keys, on, how))
 
 
 def with_group_total(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paylens.ingest.documents import read_documents
 from paylens.ingest.flatten import delivered_slices, flatten, read_feed
 from paylens.operators.places import sum_per_state
-from paylens.operators.skew import broadcast_if_small
+from paylens.operators.skew import filter_by_keys
 from paylens.operators.totals import stack, sum_by, sums
 from paylens.plans.control_totals import control_totals
 from paylens.runtime import cached, new_work_folder, pin, run_concurrently
@@ -28,7 +28,7 @@ _SLICE = list(STATE_PERIOD)
 
 def replace_slices(stored: DataFrame, slices: DataFrame, delivered: DataFrame) -> DataFrame:
     """``stored`` without its rows in ``slices``, plus ``delivered``. Null states match no slice."""
-    return stored.join(slices, _SLICE, "left_anti").unionByName(delivered)
+    return filter_by_keys(stored, slices, "left_anti").unionByName(delivered)
 
 
 def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
@@ -43,14 +43,18 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
 
     def merge_fact(name: str) -> DataFrame:
         stored = read_table(spark, source, name)
-        slices = broadcast_if_small(delivered_slices(documents, name))
+        slices = pin(delivered_slices(documents, name))
         delivered = laid_out(flatten(documents, name))
         write_by_year(replace_slices(stored, slices, delivered), table_path(target, name))
 
         written = read_table(spark, target, name)
-        fates = stored.join(slices.selectExpr("*", "true AS removed"), _SLICE, "left")
+        fates = (
+            stored.groupBy(*_SLICE)
+            .count()
+            .join(slices.selectExpr("*", "true AS delivered"), _SLICE, "left")
+        )
         tallies = [
-            fates.groupBy(*PERIOD).agg(F.expr("count(*) stored"), F.expr("count(removed) removed")),
+            fates.selectExpr(*PERIOD, "count AS stored", "IF(delivered, count, 0) AS removed"),
             written.groupBy(*PERIOD).agg(F.expr("count(*) merged"), *control_totals(name)),
         ]
         return stack(tallies).withColumn("table_name", F.lit(name))
@@ -89,7 +93,7 @@ def append_new_slices(documents: DataFrame, folder: str, name: str) -> None:
     """
     spark, path = documents.sparkSession, table_path(folder, name)
     stored = read_table(spark, folder, name).select(*_SLICE).distinct()
-    new = flatten(documents, name).join(stored, _SLICE, "left_anti").repartition(*_SLICE)
+    new = flatten(documents.join(stored, _SLICE, "left_anti"), name).repartition(*_SLICE)
     # Readers would overlook the old files if year folders appeared in an unpartitioned table.
     partitions = [] if has_match(spark, f"{path}/*.parquet") else ["year"]
     new.write.option("maxRecordsPerFile", 0).parquet(path, mode="append", partitionBy=partitions)
@@ -158,9 +162,9 @@ def restatement_report(spark: SparkSession, source: Source) -> DataFrame:
     """
     name = "map_transaction"
     documents = pin(read_feed(spark, source, name))
-    slices = broadcast_if_small(delivered_slices(documents, name))
+    slices = delivered_slices(documents, name)
     cell = [*_SLICE, "district"]
-    corrected = read_table(spark, source, name).join(slices, _SLICE, "left_semi")
+    corrected = filter_by_keys(read_table(spark, source, name), slices, "left_semi")
     old = pin(sum_by(corrected, cell, old_count="txn_count", old_amount="txn_amount"))
     # Files for slices that are not stored are new figures, not corrections, and are not flattened.
     corrections = documents.join(old.select(*_SLICE).distinct(), _SLICE, "left_semi")

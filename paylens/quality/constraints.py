@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.ingest.dimensions import read_star_schema
 from paylens.operators.periods import VALID_QUARTER
-from paylens.operators.skew import broadcast_if_small
+from paylens.operators.skew import filter_by_keys
 from paylens.operators.totals import stack, sum_by
 from paylens.schema import DIM_DATE, DIM_STATE, FACTS, TABLES, Table
 from paylens.sources.warehouse import Source
@@ -50,7 +50,7 @@ def key_uniqueness_check(spark: SparkSession, source: Source) -> DataFrame:
     rows = stack(_keyed(tables[name], table) for name, table in TABLES.items())
     recurring = rows.groupBy("key_hash").count().where("count > 1").drop("count")
     repeats = (
-        rows.join(broadcast_if_small(recurring), "key_hash", "left_semi")
+        filter_by_keys(rows, recurring, "left_semi")
         .groupBy("table_name", *_ANY_KEY, *_ANY_VALUE)
         .count()
         .groupBy("table_name", *_ANY_KEY)

@@ -85,6 +85,20 @@ def test_hot_groups_are_split_off_whole(spark):
     assert skew.split_hot_groups(rows, ["key"], limit=20)[1] is None
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_filtering_by_many_keys_leaves_hot_groups_spread(spark, cluster_like, monkeypatch, how):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 5)
+    key = "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN NULL ELSE id END AS key"
+    rows = spark.range(0, 4_000, 1, 8).selectExpr(key, "id")
+    keys = spark.range(0, 4_000, 3).toDF("key")
+
+    filtered = skew.filter_by_keys(rows, keys, how, limit=50)
+
+    assert_same_rows(filtered, rows.join(keys, "key", how))
+    per_task = filtered.groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in as_tuples(per_task)) < 500
+
+
 def _with_totals(spark):
     rows = spark.range(0, 1_000, 1, 8).selectExpr("IF(id < 900, NULL, id div 10) key", "1 n")
     return skew.with_group_total(rows, ["key"], "n", "total", limit=50)
