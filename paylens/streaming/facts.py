@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.ingest.documents import current_versions, in_sections, parse, with_path_keys
@@ -33,11 +33,17 @@ class JournalledTable(StreamingTable):
     rebuilt from the journal. Both steps replace their output and neither reads the table, so
     repeating a batch repairs a stop at any point. A header without rows is what lets a corrupt or
     empty version withdraw the figures of an older one.
+
+    Every so many batches the current versions are gathered into a snapshot. A batch reads only the
+    last snapshot and the journal since, so its cost does not grow with the age of the stream.
     """
 
+    batches_per_snapshot = 25
+
     def __init__(self, folder: str, fact: str) -> None:
         super().__init__(folder)
         self.feed = FEEDS[fact]
+        self.journal = f"{folder}/journal"
 
     @abstractmethod
     def derive(self, current: DataFrame) -> DataFrame:
@@ -51,26 +57,39 @@ class JournalledTable(StreamingTable):
             headers = documents.select(*_VERSION, *STATE_PERIOD, "status", "reason")
             rows = flatten(current_versions(documents), self.feed.table, *_VERSION)
             entries = stack([rows, headers]).hint("rebalance")
-            years = write_by_year(entries, f"{self.folder}/journal/batch={batch_id}")
+            years = write_by_year(entries, f"{self.journal}/batch={batch_id}")
 
-        # The batch number tells apart the copies of a delivery that came twice.
-        newest_first = [F.desc("modified_at"), F.desc("delivery_id"), "batch"]
-        current = (
-            self._journal(batch.sparkSession)
-            .where(F.col("year").isin(years))
-            .withColumn("version", F.rank().over(per_group("path").orderBy(*newest_first)))
-            .where("version = 1 AND status IS NULL")
-        )
-        replace_years(self.derive(current), self.path, years)
+        spark, step = batch.sparkSession, self.batches_per_snapshot
+        snapshot = batch_id - batch_id % step
+        if batch_id == snapshot and snapshot > 0:
+            settled = self._current(spark, range(snapshot - step, snapshot))
+            write_by_year(settled, f"{self.folder}/snapshots/{snapshot}")
+        current = self._current(spark, range(snapshot, batch_id + 1), years)
+        replace_years(self.derive(current.where("status IS NULL")), self.path, years)
 
     def problem_deliveries(self, spark: SparkSession) -> DataFrame:
         """Every corrupt or empty delivery seen so far, superseded or not, with its reason."""
-        problems = self._journal(spark).where("status != 'ok'")
+        problems = self._reader(spark).parquet(self.journal).where("status != 'ok'")
         return problems.select(*_VERSION, "status", "reason").distinct()
 
-    def _journal(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(f"{_JOURNAL_DDL}, {self.feed.fact.ddl}")
-        return reader.parquet(f"{self.folder}/journal")
+    def _current(
+        self, spark: SparkSession, batches: range, years: list[int] | None = None
+    ) -> DataFrame:
+        """Each path's newest header and rows in ``batches`` and the snapshot that precedes them."""
+        folders = [f"{self.journal}/batch={batch}" for batch in batches]
+        entries = self._reader(spark).option("basePath", self.journal).parquet(*folders)
+        if batches.start > 0:
+            snapshot = self._reader(spark).parquet(f"{self.folder}/snapshots/{batches.start}")
+            entries = entries.unionByName(snapshot)
+        if years is not None:
+            entries = entries.where(F.col("year").isin(years))
+        # The batch number tells apart the copies of a delivery that came twice.
+        newest_first = [F.desc("modified_at"), F.desc("delivery_id"), "batch"]
+        ranked = entries.withColumn("age", F.rank().over(per_group("path").orderBy(*newest_first)))
+        return ranked.where("age = 1").drop("age")
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.schema(f"{_JOURNAL_DDL}, {self.feed.fact.ddl}")
 
 
 class CurrentFact(JournalledTable):

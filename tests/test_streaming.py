@@ -86,6 +86,20 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(tmp_path, arrive, kin
     assert_matches_sql(arrive(kind(folder), *deliveries[90:200]), TABLES[kind], tmp_path)
 
 
+def test_snapshots_stand_in_for_the_journal_before_them(tmp_path, arrive):
+    table, deliveries = CurrentFact(str(tmp_path / "job")), odd_tables()["raw_files"]
+    table.batches_per_snapshot = 2
+    for batch in range(3):
+        arrive(table, *deliveries[batch::5])
+    for file in tmp_path.glob("job/journal/batch=[01]/*/*.parquet"):
+        file.unlink()
+
+    arrive(table, *deliveries[3::5], *deliveries[0::10])
+    rows = arrive(table, *deliveries[4::5])
+
+    assert_matches_sql(rows, TABLES[CurrentFact], tmp_path)
+
+
 def test_an_inbox_file_with_an_old_timestamp_is_not_ignored(tmp_path, arrive):
     table = PeriodCompleteness(str(tmp_path / "job"))
     arrive(table, delivery(file_path("top/user", "a"), {}))
