@@ -77,13 +77,13 @@ def rounded_quotient(
     numerator: str, denominator: str, factor: int, places: int, halves: Halves = Halves.AWAY
 ) -> str:
     """Spark SQL text for ``factor * numerator / denominator`` to ``places`` decimals."""
-    dividend = f"(CAST({numerator} AS decimal(36,2)) * {factor * 10**places})"
-    divisor = f"CAST({denominator} AS decimal(36,2))"
-    remainder = f"try_mod({dividend}, {divisor})"
-    truncated = f"rint(try_divide(double({dividend} - {remainder}), double({divisor})))"
-    past_half = f"sign(2 * abs({remainder}) - abs({divisor}))"
-    half_goes_up = "1" if halves is Halves.AWAY else f"abs({truncated} % 2)"
-    step = f"CASE WHEN {past_half} = 0 THEN {half_goes_up} ELSE greatest({past_half}, 0) END"
-    direction = f"sign({dividend}) * sign({divisor})"
+    divisor = f"abs(CAST({denominator} AS decimal(36,2)))"
+    # Adding half the divisor and truncating sends halves up; doubling both keeps that exact.
+    shifted = f"(abs(CAST({numerator} AS decimal(36,2))) * {2 * factor * 10**places} + {divisor})"
+    unit = f"(2 * {divisor})"
+    units = f"rint(try_divide(double({shifted} - try_mod({shifted}, {unit})), double({unit})))"
+    if halves is Halves.EVEN:
+        # A half that went up to an odd number comes down again.
+        units = f"({units} - double(try_mod({shifted}, 2 * {unit}) = {unit}))"
     # Adding zero turns a negative zero into a plain one.
-    return f"({truncated} + {direction} * {step}) / {10**places} + 0D"
+    return f"sign({numerator}) * sign({denominator}) * {units} / {10**places} + 0D"

@@ -27,6 +27,9 @@ STATES_FOLDER = "country/india/state"
 _LAYOUT = rf"\A({'|'.join(SECTIONS)})/{STATES_FOLDER}/([^/]+)/([0-9]{{1,9}})/([0-9]{{1,9}})\.json\z"
 FITS_LAYOUT = f"path RLIKE r'{_LAYOUT}'"
 
+# The most that a variant can hold. Indented JSON shrinks to about a third when it is parsed.
+_VARIANT_BYTES = 128 * 1024 * 1024
+
 
 def in_sections(files: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
     """The files of ``sections`` whose path fits the layout. Stray paths are dropped.
@@ -85,11 +88,12 @@ def parse(files: DataFrame) -> DataFrame:
         .selectExpr(
             *(column for column in files.columns if column != "content"),
             "status",
-            """CASE WHEN status = 'ok' THEN NULL
+            f"""CASE WHEN status = 'ok' THEN NULL
                     WHEN status = 'empty' THEN 'no data in the document'
                     WHEN content IS NULL THEN 'listed but missing'
                     WHEN length(content) = 0 THEN 'zero bytes'
                     WHEN NOT is_valid_utf8(string(content)) THEN 'not UTF-8'
+                    WHEN document IS NULL AND length(content) > {_VARIANT_BYTES} THEN 'too large'
                     WHEN document IS NULL THEN 'not JSON'
                     ELSE 'not a JSON object' END AS reason""",
             """CASE WHEN status = 'ok'
