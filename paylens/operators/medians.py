@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators.skew import broadcast_if_small
 
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2_000
 
 
 def middle_values(

@@ -25,7 +25,7 @@ def per_group(*keys: str) -> WindowSpec:
     """A window over the groups of ``keys``.
 
     Spark sorts by the first eight bytes of the leading key before it compares whole rows. Paths and
-    a hot state's rows agree in those, so a hash of the keys leads instead, which halves the sort.
+    a hot state's rows agree in those, so a hash of the keys leads instead and speeds up the sort.
     """
     return Window.partitionBy(F.expr(f"xxhash64({', '.join(keys)})"), *keys)
 
@@ -41,8 +41,8 @@ def top_n_per_group(
 ) -> DataFrame:
     """The ``n`` rows of each group with the greatest ``by``, and their ``position``.
 
-    Spark turns the literal bound into a group limit ahead of the shuffle, so a hot group sends at
-    most ``n`` rows per input task.
+    Spark turns a bound of up to 1,000 into a group limit ahead of the shuffle, so a hot group sends
+    at most ``n`` rows per input task.
     """
     # The double orders rows just as the exact value does, and settles most comparisons far faster.
     order = [F.desc_nulls_last(F.expr(f"double({by})")), *largest_first(by, *ties)]

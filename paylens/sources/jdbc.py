@@ -57,14 +57,12 @@ def configured_database(spark: SparkSession) -> Database | None:
     """The database named by ``spark.paylens.jdbc.*`` settings or ``PAYLENS_JDBC_*`` variables.
 
     ``url`` is required, ``connections`` is optional, and all others, such as ``user`` and
-    ``password``, are passed on as JDBC options. Session settings win over the environment.
+    ``password``, are passed on as JDBC options. Session settings win over the environment, and
+    keep the case of their names, which some databases' options depend on.
     """
-    options = {
-        name.removeprefix(prefix).lower(): value
-        for prefix, given in ((_VARIABLE_PREFIX, os.environ), (_SETTING_PREFIX, spark.conf.getAll))
-        for name, value in given.items()
-        if name.startswith(prefix)
-    }
+    variables = _with_prefix(os.environ, _VARIABLE_PREFIX)
+    options = {name.lower(): value for name, value in variables.items()}
+    options.update(_with_prefix(spark.conf.getAll, _SETTING_PREFIX))
     if "url" not in options:
         return None
     url, connections = options.pop("url"), options.pop("connections", Database.connections)
@@ -97,3 +95,7 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"{url};shutdown=true")
         shutil.rmtree(folder)
+
+
+def _with_prefix(given: Mapping[str, str], prefix: str) -> dict[str, str]:
+    return {name.removeprefix(prefix): given[name] for name in given if name.startswith(prefix)}

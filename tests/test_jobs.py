@@ -227,10 +227,12 @@ def test_connection_settings_come_from_the_session_or_the_environment(spark, mon
     # These connection details are made up for the test.
     monkeypatch.setenv("PAYLENS_JDBC_URL", "jdbc:example:one")
     monkeypatch.setenv("PAYLENS_JDBC_PASSWORD", "made-up")
-    with session_settings(spark, {"spark.paylens.jdbc.url": "jdbc:example:two"}):
+    settings = {"spark.paylens.jdbc.url": "jdbc:example:two", "spark.paylens.jdbc.useSSL": "true"}
+    with session_settings(spark, settings):
         database = configured_database(spark)
 
-    assert (database.url, database.options) == ("jdbc:example:two", {"password": "made-up"})
+    assert database.url == "jdbc:example:two"
+    assert database.options == {"password": "made-up", "useSSL": "true"}
     assert "made-up" not in repr(database)
 
 
