@@ -33,6 +33,7 @@ from paylens.operators.ranking import (
     top_n,
     top_n_per_group,
 )
+from paylens.operators.skew import broadcast_if_small
 from paylens.operators.totals import join_null_safe, overall, stack, sum_by, sums
 from paylens.runtime import pin
 from paylens.schema import MONEY_TOTAL, PERIOD, STATE_PERIOD
@@ -196,7 +197,7 @@ def state_category_mix(spark: SparkSession, source: Source) -> DataFrame:
         F.expr("collect_list(struct(category, txn_amount)) AS mix"),
     )
     ranked = rank_all(per_state, "in_state", ties=["state"]).select("*", F.inline("mix"))
-    national = sum_by(ranked, ["category"], in_category="txn_amount")
+    national = broadcast_if_small(sum_by(ranked, ["category"], in_category="txn_amount"))
     shares = join_null_safe(ranked, national, ["category"]).withColumns(
         {
             "state_pct": percent("txn_amount", "in_state"),
