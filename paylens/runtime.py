@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import threading
@@ -9,10 +10,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from pathlib import Path
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.sources.files import locate
 
@@ -38,6 +41,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 8 << 20
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -60,6 +66,21 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def prepare_python_workers(spark: SparkSession) -> None:
+    """Make a session ready for tasks that run this package's Python code on long values.
+
+    Unless the session says otherwise, Arrow batches are limited by bytes as well as by rows. The
+    workers of a local session are told where the package is; a cluster gets it by ``--py-files``.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    if is_single_process(spark):
+        environment = spark.sparkContext.environment
+        known = environment.get("PYTHONPATH", "").split(os.pathsep)
+        folders = dict.fromkeys([*known, str(Path(__file__).resolve().parents[1])])
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -108,6 +129,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Pin ``rows``, and take the named SQL aggregates over them in the same pass."""
+    measured = Observation()
+    aggregates = [F.expr(sql).alias(name) for name, sql in measures.items()]
+    return pin(rows.observe(measured, *aggregates)), measured.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""
