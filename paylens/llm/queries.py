@@ -1,7 +1,8 @@
 """Each operator applied, with its production settings, to the tables of a corpus folder.
 
 The folder holds ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality,
-toxic)`` for some of them, and ``embeddings(vec_id, embedding, label)``.
+toxic)`` for some of them, and ``embeddings(vec_id, embedding, label)``. It may also hold
+``findings``: rows of ``secret_scan.find_candidates`` that were labelled in ``is_secret``.
 """
 
 from __future__ import annotations
@@ -9,9 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import bpe, packing, quality, toxicity
+from paylens.llm import (
+    bpe,
+    embeddings,
+    lines,
+    minhash,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    toxicity,
+)
 from paylens.llm.corpus import read
+from paylens.llm.search import Index
+from paylens.llm.secret_examples import starter_findings
 from paylens.llm.training import in_fold
+from paylens.sources.warehouse import has_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -21,6 +35,49 @@ END_OF_DOCUMENT = 2
 TOXICITY_FOLD = (4, 2)
 QUALITY_FOLD = (3, 1)
 
+# The documents whose id is a multiple of this are the queries of the search.
+QUERY_STRIDE = 20
+
+
+def secret_model(spark: SparkSession, folder: str) -> secret_scan.SecretModel:
+    """The secret model, trained on the folder's labelled findings or else on the starter set."""
+    if has_table(spark, folder, "findings"):
+        return secret_scan.train(read(spark, folder, "findings"))
+    return secret_scan.train(starter_findings(spark))
+
+
+def redacted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its secrets masked, and every candidate with the forest's verdict."""
+    scanned = secret_scan.scan(read(spark, folder, "documents"), secret_model(spark, folder))
+    return scanned.select("doc_id", "n_secrets", "findings", "text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for the whole text of every twentieth document."""
+    docs = _texts(spark, folder)
+    queries = docs.where(F.col("doc_id") % QUERY_STRIDE == 0).toDF("query_id", "text")
+    return Index.build(docs).search(queries)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return minhash.near_duplicates(_texts(spark, folder))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group of near copies, and whether it is the one that stays."""
+    return embeddings.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line."""
+    return lines.deduplicate_lines(_texts(spark, folder))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of fifty words or more that an earlier one has."""
+    return passages.remove_repeated_passages(_texts(spark, folder))
+
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The toxicity model, trained on the labels that are not held out."""
