@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
-# The exponent is bounded because a decimal cast of text such as 1e-999999999 fails the task.
-_NUMBER = r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,3})?"
+_NUMBER = r"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?"
 _BELOW_ZERO = r"-[0.]*+[1-9]"
 _ANY_NUMBER = rf"r'\A\s*+{_NUMBER}\s*+\z'"
 _NOT_NEGATIVE = rf"r'\A\s*+(?!{_BELOW_ZERO}){_NUMBER}\s*+\z'"
+# The usual spellings, which a cast reads exactly.
+_SHORT_WHOLE = r"r'\A[0-9]{1,18}+\z'"
+_SHORT_DECIMAL = r"r'\A[0-9]{1,18}+(\.[0-9]{1,18}+)?\z'"
+# More digits than any type holds.
+_TOO_MANY_DIGITS = 40
 
 
 def as_number(text: str, number_type: str, signed: bool = False) -> str:
     """``text`` as a ``bigint``, truncated, or as a decimal type, halves away from zero.
 
-    Null if it is not numeric, does not fit the type, or is below zero and not ``signed``.
+    Null if it is not numeric, does not fit the type, or is below zero and not ``signed``. It may
+    have any number of digits, in its exponent too.
     """
-    pattern = _ANY_NUMBER if signed else _NOT_NEGATIVE
-    # Text such as 12.5 or 1e3 becomes a whole number only by way of a decimal.
-    number = f"try_cast({text} AS decimal(38,18))" if number_type == "bigint" else text
-    return f"IF({text} RLIKE {pattern}, try_cast({number} AS {number_type}), NULL)"
+    if number_type == "bigint":
+        short, cut = _SHORT_WHOLE, _cut_after(text, 0)
+    else:
+        # One decimal beyond the type's decides the rounding.
+        places = int(number_type.rstrip(")").rpartition(",")[2]) + 1
+        short, cut = _SHORT_DECIMAL, f"{_cut_after(text, places)} || 'e-{places}'"
+    return f"""try_cast(CASE WHEN {text} RLIKE {short} THEN {text}
+                             WHEN {text} RLIKE {_ANY_NUMBER if signed else _NOT_NEGATIVE} THEN {cut}
+                        END AS {number_type})"""
 
 
 def why_not_a_number(text: str) -> str:
@@ -26,3 +36,16 @@ def why_not_a_number(text: str) -> str:
                     WHEN {text} NOT RLIKE {_ANY_NUMBER} THEN 'not_numeric'
                     WHEN {text} NOT RLIKE {_NOT_NEGATIVE} THEN 'negative'
                     ELSE 'too_large' END"""
+
+
+def _cut_after(text: str, places: int) -> str:
+    """The sign and the digits of a number up to ``places`` decimals, without point or exponent."""
+
+    def part(pattern: str) -> str:
+        return f"regexp_extract({text}, r'{pattern}', 1)"
+
+    digits = f"trim(LEADING '0' FROM replace({part('([0-9.]+)')}, '.'))"
+    exponent = f"coalesce(try_cast({part('[eE]([+-]?[0-9]+)')} AS double), 0)"
+    wanted = f"length({digits}) - length({part('[.]([0-9]*)')}) + {exponent} + {places}"
+    count = f"int(greatest(0, least({wanted}, {_TOO_MANY_DIGITS})))"
+    return f"{part('^[^0-9.]*?(-)')} || '0' || rpad({digits}, {count}, '0')"

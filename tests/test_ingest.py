@@ -105,7 +105,10 @@ def test_measures_are_coerced_or_rejected_with_a_reason(spark, tmp_path):
         "word": [metric(1, "NaN")],
         "empty": [metric("", 1)],
         "boolean": [metric(True, 1)],
-        "endless": [metric("1e-999999999", 1)],
+        "vanishing": [metric("1e-99999999999999999999", "0e99999")],
+        "just under seven": [metric("6.9999999999999999999", "+.5E-2")],
+        "long exponent": [metric("1e0002", f"0.{'0' * 1500}25e1502")],
+        "endless": [metric(1, "1e99999999999999999999")],
         "slightly negative": [metric(-0.4, 1)],
         "barely negative": [metric(1, -1e-30)],
         "huge": [metric(2**63, 1)],
@@ -125,6 +128,9 @@ def test_measures_are_coerced_or_rejected_with_a_reason(spark, tmp_path):
             ("text", 7, 100),
             ("fractions", 12, Decimal("0.13")),
             ("just under a half", 0, 0),
+            ("vanishing", 0, 0),
+            ("just under seven", 6, Decimal("0.01")),
+            ("long exponent", 100, 25),
             ("largest", 2**63 - 1, Decimal("999999999999999999.99")),
         ],
     )
@@ -135,7 +141,7 @@ def test_measures_are_coerced_or_rejected_with_a_reason(spark, tmp_path):
             ("word", "txn_amount", "not_numeric"),
             ("empty", "txn_count", "not_numeric"),
             ("boolean", "txn_count", "not_numeric"),
-            ("endless", "txn_count", "not_numeric"),
+            ("endless", "txn_amount", "too_large"),
             ("slightly negative", "txn_count", "negative"),
             ("barely negative", "txn_amount", "negative"),
             ("huge", "txn_count", "too_large"),
