@@ -11,7 +11,6 @@ Spark does all work that grows with the districts. A pass returns two period-by-
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +23,6 @@ from paylens.runtime import pin
 from paylens.schema import MONEY_TOTAL
 from paylens.sources.warehouse import Source
 
-log = logging.getLogger(__name__)
-
 # Newton's method squares the error, so after a step this small about 1e-12 of it is left.
 _LAST_STEP = 1e-6
 _MAX_PASSES = 200
@@ -76,7 +73,7 @@ def _fit_levels(districts: DataFrame, period_totals: DataFrame) -> dict[int, flo
         if spread < _LAST_STEP:
             break
     else:
-        log.warning("The levels still moved by %.1e after %d passes", spread, _MAX_PASSES)
+        raise RuntimeError(f"The levels had not settled after {_MAX_PASSES} passes.")
     return dict(zip(periods[linked].tolist(), np.exp(log_levels - log_levels[0])[linked].tolist()))
 
 

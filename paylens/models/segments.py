@@ -7,7 +7,6 @@ size: that start does not depend on partitioning, and the result can only improv
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,8 +20,6 @@ from paylens.runtime import pin
 from paylens.schema import DISTRICT
 from paylens.sources.warehouse import Source, read_tables
 
-log = logging.getLogger(__name__)
-
 Point = tuple[float, ...]
 
 FEATURES = {
@@ -90,8 +87,7 @@ def _cluster(points: DataFrame, k: int) -> tuple[list[Point], list[Point]]:
         seeds = _worst_served(points, means) if len(means) < k else []
         earlier = centres if len(means) == len(centres) and not seeds else []
         centres = means + seeds
-    log.warning("The segments had not settled after %d passes", _MAX_PASSES)
-    return centres, centres
+    raise RuntimeError(f"The segments had not settled after {_MAX_PASSES} passes.")
 
 
 def _assign(points: DataFrame, centres: list[Point], earlier: list[Point]) -> list[Row]:

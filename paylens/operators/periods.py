@@ -58,9 +58,12 @@ def in_latest_year(rows: DataFrame) -> DataFrame:
 
 
 def is_latest_period(rows: DataFrame) -> Column:
-    """Whether a row's year and quarter are the greatest found in ``rows``."""
+    """Whether a row's year and quarter are the greatest found in ``rows``.
+
+    The two are compared one by one, so that the year prunes partitions.
+    """
     latest = overall(rows.select(*PERIOD).distinct(), "max(struct(year, quarter))")
-    return F.struct(*PERIOD) == latest
+    return (F.col("year") == latest["year"]) & (F.col("quarter") == latest["quarter"])
 
 
 def latest_period_totals(facts: DataFrame, *measures: str, **renamed: str) -> DataFrame:

@@ -42,10 +42,15 @@ def top_n_per_group(
     """The ``n`` rows of each group with the greatest ``by``, and their ``position``.
 
     Spark turns a bound of up to 1,000 into a group limit ahead of the shuffle, so a hot group sends
-    at most ``n`` rows per input task.
+    at most ``n`` rows per input task. For a larger bound, parts of each group are cut first.
     """
     # The double orders rows just as the exact value does, and settles most comparisons far faster.
     order = [F.desc_nulls_last(F.expr(f"double({by})")), *largest_first(by, *ties)]
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        parts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        dealt = rows.selectExpr("*", f"pmod(xxhash64({', '.join([by, *ties])}), {parts}) AS _part")
+        in_part = F.row_number().over(per_group(*within, "_part").orderBy(*order))
+        rows = dealt.withColumn("position", in_part).where(f"position <= {int(n)}").drop("_part")
     position = F.row_number().over(per_group(*within).orderBy(*order))
     return rows.withColumn("position", position).where(f"position <= {int(n)}")
 

@@ -250,3 +250,10 @@ def test_models_do_not_depend_on_partitioning(spark, sample, request, model):
     shuffled = {name: rows.repartition(5) for name, rows in _district_tables(spark, sample).items()}
 
     assert sorted(as_tuples(model(spark, shuffled))) == usual
+
+
+@pytest.mark.parametrize("model", [district_segments, like_for_like_index])
+def test_a_fit_that_has_not_settled_is_an_error(spark, sample, monkeypatch, model):
+    monkeypatch.setattr(f"{model.__module__}._MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        model(spark, sample)

@@ -1,5 +1,6 @@
 """The distributed operators against brute-force versions."""
 
+import re
 import statistics
 from decimal import Decimal
 from itertools import accumulate
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators import skew
 from paylens.operators.medians import middle_values
-from paylens.operators.ranking import rank_all
+from paylens.operators.ranking import rank_all, top_n_per_group
 from paylens.operators.totals import side_by_side
 from tests.comparison import as_tuples, assert_same_rows
 
@@ -119,3 +120,15 @@ def test_a_hot_group_of_exact_copies_stays_spread_over_tasks(spark, cluster_like
 def test_side_by_side_gives_a_row_even_if_a_side_has_none(spark):
     figures = side_by_side(spark.range(7, 8).toDF("a"), spark.range(0).toDF("b"))
     assert as_tuples(figures) == [(7, None)]
+
+
+def test_a_long_leaderboard_is_cut_in_parts_before_a_group_meets(spark, capsys):
+    rows = spark.range(30_000).selectExpr("id % 2 AS side", "id % 997 AS value", "id")
+
+    leaders = top_n_per_group(rows, ["side"], 1001, "value", ties=["id"])
+
+    ranked = [sorted(range(side, 30_000, 2), key=lambda n: (-(n % 997), n)) for side in (0, 1)]
+    expected = [(n % 2, n % 997, n, at) for ids in ranked for at, n in enumerate(ids[:1001], 1)]
+    assert_same_rows(leaders, expected)
+    leaders.explain()
+    assert re.search(r"Exchange hashpartitioning\(.*_part#", capsys.readouterr().out)
