@@ -110,3 +110,8 @@ def test_misspelt_states_are_matched_only_when_one_fits(spark, tmp_path):
     )
     matches = reconciliation.unknown_states(spark, source).select("state", "likely_state")
     assert dict(as_tuples(matches)) == expected
+
+
+def test_a_known_state_without_a_region_is_still_known(spark, tmp_path):
+    extra = {"dim_state": [("b", "B", None, None)], "agg_transaction": [("b", 2024, 1, "x", 1, 1)]}
+    assert _failures(quality_gate(spark, _clean_but_for(tmp_path, **extra)), "rule").isEmpty()
