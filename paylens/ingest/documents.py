@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from paylens.ingest.large_files import READING, read_file
 from paylens.operators.ranking import per_group
+from paylens.runtime import prepare_python_workers, scratch_folder
 from paylens.sources.file_tree import read_tree
 from paylens.sources.warehouse import Source, read_table
 
@@ -27,8 +33,12 @@ STATES_FOLDER = "country/india/state"
 _LAYOUT = rf"\A({'|'.join(SECTIONS)})/{STATES_FOLDER}/([^/]+)/([0-9]{{1,9}})/([0-9]{{1,9}})\.json\z"
 FITS_LAYOUT = f"path RLIKE r'{_LAYOUT}'"
 
-# The most that a variant can hold. Indented JSON shrinks to about a third when it is parsed.
-_VARIANT_BYTES = 128 * 1024 * 1024
+# A file beyond this size is cut into pieces of so many entries, which several tasks flatten.
+LARGE_FILE_BYTES = 8 << 20
+PIECE_ENTRIES = 10_000
+
+# Numbers that a variant would round, because it holds them as doubles.
+_INEXACT_NUMBER = r"r'[0-9][eE][+-]?[0-9]{3}|[0-9.]{16}[eE]|[0-9.]{39}'"
 
 
 def in_sections(files: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
@@ -67,47 +77,53 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def parse(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by a ``status``, the ``reason`` for it, and the ``payload`` as a variant.
+    """Replace ``content`` by a ``status``, the ``reason`` for it, and the payload.
 
     A file is ``corrupt`` unless it is UTF-8 holding a JSON object. Its payload is the ``data``
     member if there is one and else the whole object; it is ``empty`` unless that is an object with
     members. Only ``ok`` files have a payload, and only the others have a reason.
+
+    An ordinary file is parsed in the JVM, into the variant ``payload``. One that is large, or that
+    the JVM refuses, has its entries in ``pieces`` instead. Size never decides the status.
     """
-    # Casting the values to boolean lists an object's members without copying what they hold.
-    members = "try_variant_get(document, '{}', 'map<string, boolean>')".format
-    return (
-        files.selectExpr("*", "try_parse_json(try_validate_utf8(string(content))) AS document")
-        .selectExpr("*", f"{members('$')} AS members")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN members IS NULL THEN 'corrupt'
-                     WHEN size({members("$.data")}) > 0 THEN 'ok'
-                     WHEN size(members) > 0 AND NOT map_contains_key(members, 'data') THEN 'ok'
-                     ELSE 'empty' END AS status""",
-        )
-        .selectExpr(
-            *(column for column in files.columns if column != "content"),
-            "status",
-            f"""CASE WHEN status = 'ok' THEN NULL
-                    WHEN status = 'empty' THEN 'no data in the document'
-                    WHEN content IS NULL THEN 'listed but missing'
-                    WHEN length(content) = 0 THEN 'zero bytes'
-                    WHEN NOT is_valid_utf8(string(content)) THEN 'not UTF-8'
-                    WHEN document IS NULL AND length(content) > {_VARIANT_BYTES} THEN 'too large'
-                    WHEN document IS NULL THEN 'not JSON'
-                    ELSE 'not a JSON object' END AS reason""",
-            """CASE WHEN status = 'ok'
-                    THEN coalesce(try_variant_get(document, '$.data'), document) END AS payload""",
-        )
-    )
+    kept = [column for column in files.columns if column != "content"]
+    return _parsed(files).select(*kept, "status", "reason", "payload", "reading.pieces")
+
+
+def with_status(files: DataFrame) -> DataFrame:
+    """Add the ``status`` that ``parse`` would give, without gathering any entries."""
+    return _parsed(files, section="string(NULL)").select(*files.columns, "status")
+
+
+def in_pieces(documents: DataFrame) -> DataFrame:
+    """A row for each ``piece`` of ``entries``, spread over tasks. Every file has a piece 0."""
+    cut = documents.selectExpr("* EXCEPT (pieces)", "posexplode_outer(pieces) AS (piece, entries)")
+    return cut.fillna(0, "piece").hint("rebalance", "path", "piece")
+
+
+@contextmanager
+def staged_by_section(documents: DataFrame) -> Iterator[DataFrame]:
+    """The documents, parsed once and stored for a block so that a fact reads only its section."""
+    spark = documents.sparkSession
+    with scratch_folder(spark, "documents") as folder:
+        documents.write.parquet(folder, mode="append", partitionBy="section")
+        yield spark.read.schema(documents.schema).parquet(folder)
 
 
 def current_documents(deliveries: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
-    """The parsed current version of every file. An older version never stands in for a bad one."""
+    """The parsed current version of every file, ``in_pieces``.
+
+    An older version never stands in for a bad one.
+    """
+    return in_pieces(parse(current_files(deliveries, sections)))
+
+
+def current_files(deliveries: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
+    """The current version of every file that fits the layout, with its keys and its content."""
     versions = in_sections(deliveries, sections).select(
         "path", "delivery_id", "modified_at", "content"
     )
-    return parse(with_path_keys(current_versions(versions)))
+    return with_path_keys(current_versions(versions))
 
 
 def read_documents(
@@ -122,12 +138,14 @@ def read_tree_documents(
 ) -> DataFrame:
     """The parsed files of a folder tree, which has one version of each. Sections may be absent."""
     files = read_tree(spark, root, [f"{section}/{STATES_FOLDER}" for section in sections])
-    return parse(with_path_keys(in_sections(files, sections)))
+    return in_pieces(parse(with_path_keys(in_sections(files, sections))))
 
 
 def extract_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered file's current version with its keys, its status and its payload as JSON."""
-    return read_documents(spark, source).select(
+    files = current_files(read_table(spark, source, "raw_files"))
+    as_written = "substring(string(content), reading.start + 1, reading.size)"
+    return _parsed(files, unfit=f"string(content) RLIKE {_INEXACT_NUMBER}").selectExpr(
         "path",
         "section",
         "state",
@@ -135,5 +153,54 @@ def extract_documents(spark: SparkSession, source: Source) -> DataFrame:
         "quarter",
         "delivery_id",
         "status",
-        F.to_json("payload").alias("payload"),
+        f"coalesce(to_json(payload), {as_written}) AS payload",
     )
+
+
+def _parsed(files: DataFrame, section: str = "section", unfit: str = "false") -> DataFrame:
+    """Add ``status``, ``reason``, ``payload`` and, where there is no variant, the ``reading``.
+
+    ``section`` is SQL for whose entries are wanted, and ``unfit`` for further files to be walked.
+    """
+    text = "try_validate_utf8(string(content))"
+    fits = f"length(content) <= {LARGE_FILE_BYTES} AND NOT {unfit}"
+    left_over = F.expr(f"IF(document IS NULL, {text}, NULL)")
+    # Casting the values to boolean lists an object's members without copying what they hold.
+    members = "try_variant_get(document, '{}', 'map<string, boolean>')".format
+    return (
+        files.selectExpr("*", f"IF({fits}, try_parse_json({text}), NULL) AS document")
+        .withColumn("reading", _file_reader(files.sparkSession)(left_over, F.expr(section)))
+        .selectExpr("*", f"{members('$')} AS members")
+        .selectExpr(
+            "*",
+            f"""CASE WHEN members IS NULL THEN coalesce(reading.status, 'corrupt')
+                     WHEN size({members("$.data")}) > 0 THEN 'ok'
+                     WHEN size(members) > 0 AND NOT map_contains_key(members, 'data') THEN 'ok'
+                     ELSE 'empty' END AS status""",
+        )
+        .selectExpr(
+            "*",
+            """CASE WHEN status = 'ok' THEN NULL
+                    WHEN status = 'empty' THEN 'no data in the document'
+                    WHEN content IS NULL THEN 'listed but missing'
+                    WHEN length(content) = 0 THEN 'zero bytes'
+                    WHEN document IS NULL THEN coalesce(reading.reason, 'not UTF-8')
+                    ELSE 'not a JSON object' END AS reason""",
+            """CASE WHEN status = 'ok'
+                    THEN coalesce(try_variant_get(document, '$.data'), document) END AS payload""",
+        )
+    )
+
+
+def _file_reader(spark: SparkSession) -> Callable[[Column, Column], Column]:
+    """``read_file`` as a column function, which gives null for a null text."""
+    prepare_python_workers(spark)
+    schema, piece_entries = StructType.fromDDL(READING), PIECE_ENTRIES
+
+    def read_large_files(texts: pa.Array, sections: pa.Array) -> pa.Array:
+        files = zip(texts.to_pylist(), sections.to_pylist())
+        readings = [read_file(text, of, piece_entries) if text else None for text, of in files]
+        return pa.array(readings, to_arrow_type(schema))
+
+    # The flag only keeps a later filter from having the files read a second time.
+    return F.arrow_udf(read_large_files, schema).asNondeterministic()

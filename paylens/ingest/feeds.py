@@ -28,6 +28,11 @@ class Feed:
     def fact(self) -> Fact:
         return FACTS[self.table]
 
+    @property
+    def missing_label(self) -> str | None:
+        """The label of an entry that has none: empty for a place, and else null."""
+        return "" if self.fact.label in ("district", "pincode") else None
+
 
 _FIRST_INSTRUMENT = ("$.paymentInstruments[0].count", "$.paymentInstruments[0].amount")
 _FIRST_METRIC = ("$.metric[0].count", "$.metric[0].amount")

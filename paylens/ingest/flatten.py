@@ -42,8 +42,9 @@ def rejected(documents: DataFrame, table: str) -> DataFrame:
     """The entries that ``flatten`` drops, each with its first bad measure and the reason."""
     feed = FEEDS[table]
     first_fault = " ".join(
-        f"WHEN {_number(measure)} IS NULL THEN struct('{measure}' AS measure, {measure} AS text)"
-        for measure in feed.fact.measures
+        f"""WHEN {_number(measure)} IS NULL
+            THEN struct('{measure}' AS measure, {_finite(measure, path)} AS text)"""
+        for measure, path in zip(feed.fact.measures, feed.values)
     )
     reason = why_not_a_number("fault.text")
     return (
@@ -69,20 +70,37 @@ def read_feed(spark: SparkSession, source: Source, table: str) -> DataFrame:
 
 
 def _entries(documents: DataFrame, feed: Feed) -> DataFrame:
-    """One row per ``entry``, with each value column as text: ``0`` if missing, null if null."""
+    """One row per entry, with each value column as text: ``0`` if missing, null if null.
+
+    It is an ``entry`` of a payload, or else one that is ``listed`` in a piece of a large file.
+    """
     found = f"try_variant_get(payload, '{feed.entries}', '{{}}')".format
-    unnested = {
-        "list": f"explode({found('array<variant>')}) AS entry",
-        "members": f"explode({found('map<string, variant>')}) AS (member_name, entry)",
-        "object": f"explode(IF(status = 'ok', array({found('variant')}), NULL)) AS entry",
+    # A payload passes the first step as one null, and a listed entry passes the second so.
+    container, of_piece, names = {
+        "list": (found("array<variant>"), "array(NULL)", "entry"),
+        "members": (found("map<string, variant>"), "map('', NULL)", "(member_name, entry)"),
+        "object": (f"IF(status = 'ok', array({found('variant')}), NULL)", "array(NULL)", "entry"),
     }[feed.shape]
+    listed = f"IF(entries IS NULL, array(NULL), filter(entries, e -> e.fact = '{feed.table}'))"
     texts = [
-        f"""coalesce(try_variant_get(entry, '{path}', 'string'),
-                     IF(try_variant_get(entry, '{path}') IS NULL, '0', NULL)) AS {column}"""
-        for column, path in zip(feed.fact.values, feed.values)
+        f"""IF(listed IS NULL,
+               coalesce(try_variant_get(entry, '{path}', 'string'),
+                        IF(try_variant_get(entry, '{path}') IS NULL, '0', NULL)),
+               listed.texts[{place}]) AS {column}"""
+        for place, (column, path) in enumerate(zip(feed.fact.values, feed.values))
     ]
-    in_section = documents.where(f"section = '{feed.section}'")
-    return in_section.selectExpr("*", unnested).selectExpr("*", *texts)
+    return (
+        documents.where(f"section = '{feed.section}'")
+        .selectExpr("*", f"explode({listed}) AS listed")
+        .selectExpr("*", f"explode(IF(listed IS NULL, {container}, {of_piece})) AS {names}")
+        .selectExpr("*", *texts)
+    )
+
+
+def _finite(column: str, path: str) -> str:
+    """SQL for the text in ``column``, with a number that overflowed a double spelt as one again."""
+    is_double = f"schema_of_variant(try_variant_get(entry, '{path}')) = 'DOUBLE'"
+    return f"IF({is_double}, replace({column}, 'Infinity', '1e999'), {column})"
 
 
 def _number(column: str) -> str:
@@ -95,19 +113,21 @@ def _label(feed: Feed) -> Column:
     kind = feed.fact.label
     if kind is None:
         return F.lit(None).cast("string")
+    label = F.expr(f"IF(listed IS NULL, {_label_in_payload(feed)}, listed.label)")
+    return clean_district(label) if kind == "district" else label
+
+
+def _label_in_payload(feed: Feed) -> str:
     if feed.shape == "members":
-        return clean_district(F.col("member_name"))
+        return "member_name"
     value = f"try_variant_get(entry, '{feed.label}')"
     text = f"try_variant_get(entry, '{feed.label}', 'string')"
-    text_or_empty = f"coalesce({text}, IF({value} IS NULL, '', NULL))"
-    if kind == "district":
-        return clean_district(F.expr(text_or_empty))
-    if kind == "pincode":
-        # A whole number written with an exponent parses as a double and would print as 560001.0.
-        is_whole_double = f"schema_of_variant({value}) = 'DOUBLE' AND double({value}) % 1 = 0"
-        digits = f"string(try_cast({value} AS decimal(38,0)))"
-        return F.expr(f"IF({is_whole_double}, {digits}, {text_or_empty})")
-    return F.expr(text)
+    if feed.missing_label is not None:
+        text = f"coalesce({text}, IF({value} IS NULL, '{feed.missing_label}', NULL))"
+    # A whole number written with an exponent parses as a double and would print as 560001.0.
+    is_double = f"contains({text}, '.') AND schema_of_variant({value}) = 'DOUBLE'"
+    is_whole_double = f"{is_double} AND double({value}) % 1 = 0"
+    return f"IF({is_whole_double}, string(try_cast({value} AS decimal(38,0))), {text})"
 
 
 def _flatten_deliveries(spark: SparkSession, source: Source, table: str) -> DataFrame:

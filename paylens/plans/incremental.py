@@ -6,12 +6,10 @@ its whole slice, even when it gives no rows. Corrupt and empty files change noth
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.ingest.documents import read_documents
+from paylens.ingest.documents import read_documents, staged_by_section
 from paylens.ingest.flatten import delivered_slices, flatten, read_feed
 from paylens.operators.places import sum_per_state
 from paylens.operators.skew import filter_by_keys
@@ -19,11 +17,22 @@ from paylens.operators.totals import stack, sum_by, sums
 from paylens.plans.control_totals import control_totals
 from paylens.runtime import cached, new_work_folder, pin, run_concurrently
 from paylens.schema import FACTS, MONEY_TOTAL, PERIOD, STATE_PERIOD
-from paylens.sources.files import has_match, qualified, read_text, write_text
-from paylens.sources.tables import laid_out, read_like, replace_years, write_by_year, years_of
-from paylens.sources.warehouse import Source, has_table, read_table, read_tables, table_path
+from paylens.sources.files import has_match, read_text, write_text
+from paylens.sources.staging import StagedTable
+from paylens.sources.tables import laid_out, write_and_reread, write_by_year, years_of
+from paylens.sources.warehouse import (
+    Source,
+    fingerprint,
+    has_table,
+    read_table,
+    read_tables,
+    require_separate,
+    table_path,
+)
 
 _SLICE = list(STATE_PERIOD)
+_SUMMARY_DDL = f"""state string, year int, quarter int, state_display string, region string,
+                   txn_count bigint, txn_amount {MONEY_TOTAL}, refreshed boolean"""
 
 
 def replace_slices(stored: DataFrame, slices: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -36,15 +45,15 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
 
     The stored tables are only read, so a stopped run is simply started again, and merging the same
     files into the result changes nothing. Returns, per fact and period, the rows kept, removed and
-    added, with control totals taken from the written tables.
+    added, with totals taken from the written tables, as saved in its table ``control_totals``.
     """
     spark = documents.sparkSession
-    _require_separate(spark, source, target)
+    require_separate(spark, source, target)
 
     def merge_fact(name: str) -> DataFrame:
         stored = read_table(spark, source, name)
-        slices = pin(delivered_slices(documents, name))
-        delivered = laid_out(flatten(documents, name))
+        slices = pin(delivered_slices(staged, name))
+        delivered = laid_out(flatten(staged, name))
         write_by_year(replace_slices(stored, slices, delivered), table_path(target, name))
 
         written = read_table(spark, target, name)
@@ -59,14 +68,14 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
         ]
         return stack(tallies).withColumn("table_name", F.lit(name))
 
-    with cached(documents):
+    with staged_by_section(documents) as staged:
         tallies = stack(run_concurrently(spark, merge_fact, FACTS))
     if has_table(spark, source, "dim_state"):
         states = read_table(spark, source, "dim_state")
         states.write.parquet(table_path(target, "dim_state"), mode="overwrite")
 
     counts, totals = ["stored", "removed", "merged"], ["count_total", "amount_total"]
-    return (
+    outcome = (
         sum_by(tallies, ["table_name", *PERIOD], *counts, *totals)
         .fillna(0, counts)
         .selectExpr(
@@ -78,6 +87,7 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
             *totals,
         )
     )
+    return write_and_reread(outcome, table_path(target, "control_totals"))
 
 
 def merge_corrections(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -88,15 +98,20 @@ def merge_corrections(spark: SparkSession, source: Source, target: str | None =
 def append_new_slices(documents: DataFrame, folder: str, name: str) -> None:
     """Append the delivered slices that a fact in the warehouse ``folder`` lacks, in place.
 
-    Each slice goes into a single file. If a run stops while committing, a slice is therefore either
-    all there or absent, and the next run adds exactly what is missing.
+    The new rows are staged first, so a large slice may span many files. If a run stops while it
+    moves them into the table, the next run moves the rest before it looks for what is missing.
     """
     spark, path = documents.sparkSession, table_path(folder, name)
-    stored = read_table(spark, folder, name).select(*_SLICE).distinct()
-    new = flatten(documents.join(stored, _SLICE, "left_anti"), name).repartition(*_SLICE)
+    if not has_table(spark, folder, name):
+        raise FileNotFoundError(f"There is no table to append to at {path}.")
     # Readers would overlook the old files if year folders appeared in an unpartitioned table.
     partitions = [] if has_match(spark, f"{path}/*.parquet") else ["year"]
-    new.write.option("maxRecordsPerFile", 0).parquet(path, mode="append", partitionBy=partitions)
+    table = StagedTable(spark, path, FACTS[name].ddl, partitions)
+    with cached(documents):
+        stored = table.read().select(*_SLICE).distinct()
+        lacking = delivered_slices(documents, name).join(stored, _SLICE, "left_anti")
+        new = filter_by_keys(flatten(documents, name), lacking, "left_semi")
+        table.append(laid_out(new))
 
 
 def append_new_periods(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -105,7 +120,7 @@ def append_new_periods(spark: SparkSession, source: Source, target: str | None =
     Returns, per period, the rows before, the rows appended and the resulting user totals.
     """
     name, target = "map_user", target or new_work_folder(spark, "appended")
-    _require_separate(spark, source, target)
+    require_separate(spark, source, target)
     stored = read_table(spark, source, name)
     write_by_year(stored, table_path(target, name))
     append_new_slices(read_feed(spark, source, name), target, name)
@@ -123,30 +138,32 @@ def append_new_periods(spark: SparkSession, source: Source, target: str | None =
 def keep_summary(documents: DataFrame, source: Source, path: str) -> DataFrame:
     """Update, insert and delete the delivered slices of the state-by-quarter summary at ``path``.
 
-    The facts are summarised only if there is no table yet, or if the last run stopped while it was
-    writing. Otherwise just the years with deliveries are rewritten. Returns the table as stored, in
-    which ``refreshed`` marks the rows that came from delivered files.
+    The facts are summarised only if there is no table yet, or if they or the states have changed
+    since. Otherwise just the years with deliveries are rewritten, and earlier corrections stay even
+    if a run stops. Returns the table as stored, in which ``refreshed`` marks the rows that came
+    from delivered files.
     """
-    spark = documents.sparkSession
-    transactions, states = read_tables(spark, source, "agg_transaction", "dim_state")
+    spark, inputs = documents.sparkSession, ("agg_transaction", "dim_state")
+    transactions, states = read_tables(spark, source, *inputs)
 
     def summarise(facts: DataFrame, refreshed: bool) -> DataFrame:
         return sum_per_state(facts, states, PERIOD, "txn_count", "txn_amount").selectExpr(
             *_SLICE, "state_display", "region", "txn_count", "txn_amount", f"{refreshed} refreshed"
         )
 
-    status = f"{path}/_STATUS"
-    if read_text(spark, status) != "complete":
+    basis = " ".join(fingerprint(spark, source, name) for name in inputs)
+    if read_text(spark, f"{path}/_basis") != basis:
+        write_text(spark, f"{path}/_basis", "")
         write_by_year(laid_out(summarise(transactions, refreshed=False)), path)
+        write_text(spark, f"{path}/_basis", basis)
+    table = StagedTable(spark, path, _SUMMARY_DDL, ["year"])
     with cached(documents):
         slices = delivered_slices(documents, "agg_transaction")
         delivered = summarise(flatten(documents, "agg_transaction"), refreshed=True)
-        years = years_of(slices)
-        stored = read_like(delivered, path).where(F.col("year").isin(years))
-        write_text(spark, status, "writing")
-        replace_years(replace_slices(stored, slices, delivered), path, years)
-        write_text(spark, status, "complete")
-    return read_like(delivered, path)
+        if years := years_of(slices):
+            stored = table.read().where(F.col("year").isin(years))
+            table.replace(laid_out(replace_slices(stored, slices, delivered)), zip(years))
+    return table.read()
 
 
 def rollup_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -179,11 +196,3 @@ def restatement_report(spark: SparkSession, source: Source) -> DataFrame:
                 WHEN old_count = new_count AND old_amount = new_amount THEN 'same'
                 ELSE 'changed' END AS change""",
     )
-
-
-def _require_separate(spark: SparkSession, source: Source, target: str) -> None:
-    """Writing over the source would delete it before it is read."""
-    if isinstance(source, Mapping):
-        return
-    if qualified(spark, str(source)) == qualified(spark, target):
-        raise ValueError(f"The target must differ from the warehouse that is read: {target}")

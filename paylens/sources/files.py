@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -38,6 +40,30 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_files(spark: SparkSession, origin: str, pattern: str, destination: str) -> None:
+    """Move the files that match ``pattern`` in ``origin`` to the same places in ``destination``."""
+    file_system, folder = locate(spark, origin)
+    depth = pattern.count("/") + 1
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder.toString())
+    for status in file_system.globStatus(locate(spark, f"{literal}/{pattern}")[1]) or ():
+        within = "/".join(status.getPath().toString().split("/")[-depth:])
+        place = locate(spark, f"{destination}/{within}")[1]
+        file_system.mkdirs(place.getParent())
+        if not file_system.rename(status.getPath(), place):
+            raise OSError(f"Could not move {status.getPath()} to {place}.")
+
+
+def read_locations(rows: DataFrame) -> list[str]:
+    """The qualified files and folders that ``rows`` are read from, even if they are cached."""
+    leaves, locations = rows._jdf.queryExecution().analyzed().collectLeaves(), []
+    for leaf in map(leaves.apply, range(leaves.size())):
+        relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else None
+        if relation and relation.getClass().getSimpleName() == "HadoopFsRelation":
+            roots = relation.location().rootPaths()
+            locations += [roots.apply(index).toString() for index in range(roots.size())]
+    return locations or [unquote(file) for file in rows.inputFiles()]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of one small UTF-8 file, or ``None`` if there is no such file."""
     file_system, location = locate(spark, path)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,23 +23,32 @@ def laid_out(rows: DataFrame) -> DataFrame:
     return dealt.hint("rebalance", "year", "_part").drop("_part").sortWithinPartitions(*order)
 
 
-def write_by_year(rows: DataFrame, path: str) -> list[int]:
-    """Replace the whole table at ``path`` and return the years written. No rows leave it empty.
+def write_by_year(rows: DataFrame, path: str) -> None:
+    """Replace the whole table at ``path``. No rows leave it empty.
 
     Nothing is shuffled, so rows copied from a stored table keep the layout that they had there.
     """
-    return _overwrite(rows, path, "static")
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy="year")
 
 
-def replace_years(rows: DataFrame, path: str, years: Iterable[int] = ()) -> None:
-    """Replace the years that ``rows`` cover, and empty any further ``years``; keep all others.
+def replace_partitions(
+    rows: DataFrame, path: str, keys: Sequence[str], partitions: Iterable[Sequence] = ()
+) -> None:
+    """Replace the partitions that ``rows`` cover, empty any further ``partitions``, keep the rest.
 
-    New files are staged and swapped in when the job commits, so a failed task leaves the table as
-    it was and ``rows`` may be read from the table itself. Repeating the call is harmless.
+    New files are swapped in when the job commits, so a failed task leaves the table as it was.
+    Repeating the call is harmless.
     """
-    written = _overwrite(laid_out(rows), path, "dynamic")
-    for year in set(years) - set(written):
-        rows.drop("year").limit(0).write.parquet(f"{path}/year={year}", mode="overwrite")
+    written = Observation()
+    as_json = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    observed = rows.observe(written, F.collect_set(as_json).alias("partitions"))
+    writer = observed.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(keys))
+    filled = {tuple(json.loads(values).values()) for values in written.get["partitions"]}
+    for values in set(map(tuple, partitions)) - filled:
+        folder = "/".join(f"{key}={value}" for key, value in zip(keys, values))
+        rows.drop(*keys).limit(0).write.parquet(f"{path}/{folder}", mode="overwrite")
 
 
 def years_of(rows: DataFrame) -> list[int]:
@@ -55,11 +65,3 @@ def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned table at ``path`` and return it as stored."""
     rows.write.parquet(path, mode="overwrite")
     return read_like(rows, path)
-
-
-def _overwrite(rows: DataFrame, path: str, partitions: str) -> list[int]:
-    written = Observation()
-    observed = rows.observe(written, F.expr("collect_set(year) AS years"))
-    writer = observed.write.option("partitionOverwriteMode", partitions)
-    writer.parquet(path, mode="overwrite", partitionBy="year")
-    return list(written.get["years"])

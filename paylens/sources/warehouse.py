@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.schema import RAW_FILES, TABLES
-from paylens.sources.files import exists
+from paylens.sources.files import exists, qualified, read_locations
 
 Source = str | os.PathLike | Mapping[str, DataFrame]
 
@@ -47,6 +47,28 @@ def has_table(spark: SparkSession, source: Source, name: str) -> bool:
     return exists(spark, table_path(source, name))
 
 
+def require_separate(spark: SparkSession, source: Source, target: str) -> None:
+    """Refuse a warehouse ``target`` whose tables would be written over what ``source`` reads."""
+    if isinstance(source, Mapping):
+        read = [place for rows in source.values() for place in read_locations(rows)]
+    else:
+        read = [table_path(source, name) for name in TABLES]
+    read = [f"{qualified(spark, place)}/" for place in read]
+    for written in (f"{qualified(spark, table_path(target, name))}/" for name in TABLES):
+        if any(place.startswith(written) or written.startswith(place) for place in read):
+            raise ValueError(f"The target must differ from the warehouse that is read: {target}")
+
+
+def fingerprint(spark: SparkSession, source: Source, name: str) -> str:
+    """A text that changes when the table does. Of a stored table only the file listing is read."""
+    if isinstance(source, Mapping):
+        rows = source[name]
+    else:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        rows = listing.load(table_path(source, name)).drop("content")
+    return "{}:{}".format(*rows.selectExpr("count(*)", "sum(xxhash64(*) * 1BD)").first())
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A table kept as CSV with a header row. A wrong header or a malformed row is an error."""
     return spark.read.csv(

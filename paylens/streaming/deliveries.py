@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from paylens.runtime import new_work_folder
 from paylens.schema import RAW_FILES
+from paylens.sources.files import exists, make_folder, read_text, write_text
 from paylens.sources.warehouse import Source, read_table, table_path
 
 
@@ -66,23 +66,55 @@ class StreamingTable(ABC):
         return spark.read.schema(schema).parquet(self.path).selectExpr(*schema.names)
 
     def backfill(self, spark: SparkSession, source: Source, batches: int = 3) -> DataFrame:
-        """Stream a stored delivery log into the table in several batches, and return the table."""
-        inbox, files = _as_inbox(spark, source, batches)
+        """Stream a stored delivery log into the table in several batches, and return the table.
+
+        Calling it again resumes after a stop, and takes in what the log has gained since.
+        """
+        inbox = self._inbox_for(spark, source, batches)
+        files = len(spark.read.schema(RAW_FILES.ddl).parquet(inbox).inputFiles())
         deliveries = read_delivery_stream(spark, inbox, math.ceil(files / batches))
         self.start(deliveries).awaitTermination()
         return self.read(spark)
 
+    def _inbox_for(self, spark: SparkSession, source: Source, batches: int) -> str:
+        """A folder that holds the log in enough files for ``batches``, the same on every call.
+
+        A batch takes whole files, so a log with too few is split into an inbox of the job's own,
+        which only ever gains the deliveries that it lacks. A large log is read in place.
+        """
+        log, inbox = read_table(spark, source, RAW_FILES.name), f"{self.folder}/inbox"
+        if not isinstance(source, Mapping) and not exists(spark, inbox):
+            began_in_place = exists(spark, f"{self.folder}/checkpoint")
+            if began_in_place or len(log.inputFiles()) >= max(batches, 2):
+                return table_path(source, RAW_FILES.name)
+        make_folder(spark, inbox)
+        copied = spark.read.schema(RAW_FILES.ddl).parquet(inbox)
+        lacking = log.join(copied, "delivery_id", "left_anti") if copied.inputFiles() else log
+        rows = lacking.count()
+        if rows or not copied.inputFiles():
+            rows_per_file = math.ceil(rows / (batches * spark.sparkContext.defaultParallelism))
+            lacking.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+        return inbox
+
+
+class BucketedTable(StreamingTable):
+    """A table that is dealt into buckets by the hash of ``bucket_key``, so that it changes in part.
+
+    The number of ``buckets`` is that of the shuffle partitions unless it is given. It is recorded
+    when the first batch runs, and holds for the life of the folder.
+    """
+
+    bucket_key: str
 
-def _as_inbox(spark: SparkSession, source: Source, batches: int) -> tuple[str, int]:
-    """A folder that holds the delivery log in enough files for ``batches``, and their number.
+    def __init__(self, folder: str, buckets: int | None = None) -> None:
+        super().__init__(folder)
+        self._buckets = buckets
 
-    A batch takes whole files, so a log with too few is split first. A large one is read in place.
-    """
-    log = read_table(spark, source, RAW_FILES.name)
-    files = 0 if isinstance(source, Mapping) else len(log.inputFiles())
-    if files >= batches:
-        return table_path(source, RAW_FILES.name), files
-    inbox = new_work_folder(spark, "inbox")
-    rows_per_file = math.ceil(log.count() / (batches * spark.sparkContext.defaultParallelism))
-    log.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    return inbox, len(spark.read.schema(RAW_FILES.ddl).parquet(inbox).inputFiles())
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``bucket``."""
+        spark, record = rows.sparkSession, f"{self.folder}/buckets"
+        buckets = read_text(spark, record)
+        if not buckets:
+            buckets = str(self._buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+            write_text(spark, record, buckets)
+        return rows.selectExpr("*", f"int(pmod(xxhash64({self.bucket_key}), {buckets})) AS bucket")

@@ -2,129 +2,134 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
+from itertools import product
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.ingest.documents import current_versions, in_sections, parse, with_path_keys
+from paylens.ingest.documents import current_versions, in_pieces, in_sections, parse, with_path_keys
 from paylens.ingest.feeds import FEEDS
 from paylens.ingest.flatten import flatten
-from paylens.operators.ranking import per_group
-from paylens.operators.totals import stack, sums
-from paylens.runtime import cached, new_work_folder
-from paylens.schema import MONEY_TOTAL, PERIOD, STATE_PERIOD
-from paylens.sources.tables import replace_years, write_by_year
+from paylens.operators.skew import filter_by_keys
+from paylens.operators.totals import stack, sum_by, sums
+from paylens.runtime import cached, new_work_folder, pin_and_measure
+from paylens.schema import MONEY_TOTAL, PERIOD
+from paylens.sources.staging import StagedTable
 from paylens.sources.warehouse import Source
-from paylens.streaming.deliveries import StreamingTable
+from paylens.streaming.deliveries import BucketedTable
 
 _VERSION = ("path", "delivery_id", "modified_at")
-_JOURNAL_DDL = (
-    "path string, delivery_id bigint, modified_at timestamp, status string, reason string, "
-    "batch bigint"
-)
+_VERSION_DDL = "path string, delivery_id bigint, modified_at timestamp"
 
 
-class JournalledTable(StreamingTable):
-    """A table derived from the current version of every file that feeds one fact.
+class CurrentFact(BucketedTable):
+    """The rows of every file's current version for one fact, with their path and delivery.
 
-    A batch is first written to its own folder of a journal: a header row per delivery, whatever its
-    status, and the fact rows of each path's newest one. The years that the batch touched are then
-    rebuilt from the journal. Both steps replace their output and neither reads the table, so
-    repeating a batch repairs a stop at any point. A header without rows is what lets a corrupt or
-    empty version withdraw the figures of an older one.
-
-    Every so many batches the current versions are gathered into a snapshot. A batch reads only the
-    last snapshot and the journal since, so its cost does not grow with the age of the stream.
+    Beside its rows, each bucket keeps the ``versions`` that they came from. A batch compares its
+    newest deliveries with those, and rewrites only the buckets in which a newer one wins. A version
+    without rows is what lets a corrupt or empty file withdraw the figures of an older one. Rows and
+    versions change in one staged step, so a batch that is repeated finds nothing left to do.
     """
 
-    batches_per_snapshot = 25
+    bucket_key = "path"
+    _more_ddl = ""
 
-    def __init__(self, folder: str, fact: str) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: str, fact: str = "map_transaction", buckets: int | None = None):
+        super().__init__(folder, buckets)
         self.feed = FEEDS[fact]
-        self.journal = f"{folder}/journal"
-
-    @abstractmethod
-    def derive(self, current: DataFrame) -> DataFrame:
-        """What the table holds, given the current fact rows of some whole years."""
+        self.ddl = f"path string, delivery_id bigint, {self.feed.fact.ddl}"
+        self.path = f"{folder}/files/kind=rows"
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         return in_sections(deliveries, [self.feed.section]).select(*_VERSION, "content")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse(with_path_keys(batch))) as documents:
-            headers = documents.select(*_VERSION, *STATE_PERIOD, "status", "reason")
-            rows = flatten(current_versions(documents), self.feed.table, *_VERSION)
-            entries = stack([rows, headers]).hint("rebalance")
-            years = write_by_year(entries, f"{self.journal}/batch={batch_id}")
-
-        spark, step = batch.sparkSession, self.batches_per_snapshot
-        snapshot = batch_id - batch_id % step
-        if batch_id == snapshot and snapshot > 0:
-            settled = self._current(spark, range(snapshot - step, snapshot))
-            write_by_year(settled, f"{self.folder}/snapshots/{snapshot}")
-        current = self._current(spark, range(snapshot, batch_id + 1), years)
-        replace_years(self.derive(current.where("status IS NULL")), self.path, years)
+        files = self._files(batch.sparkSession)
+        stored = files.read()
+        with cached(parse(self.with_bucket(with_path_keys(batch)))) as documents:
+            touched = self._record_problems(documents, batch_id)
+            known = stored.where(F.col("bucket").isin(touched)).where("kind = 'versions'")
+            winners, changed = pin_and_measure(
+                _newer(current_versions(documents), known), buckets="collect_set(bucket)"
+            )
+        if not changed["buckets"]:
+            return
+        around = stored.where(F.col("bucket").isin(*changed["buckets"]))
+        kept = filter_by_keys(around, winners.select("path"), "left_anti")
+        rows = flatten(in_pieces(winners), self.feed.table, *_VERSION, "bucket")
+        kinds = self._kinds(
+            stack([kept.where("kind = 'rows'"), rows]),
+            stack([kept.where("kind = 'versions'"), winners.select(*_VERSION, "bucket")]),
+        )
+        content = stack(part.withColumn("kind", F.lit(kind)) for kind, part in kinds.items())
+        files.replace(content.hint("rebalance", *files.keys), product(kinds, changed["buckets"]))
 
     def problem_deliveries(self, spark: SparkSession) -> DataFrame:
         """Every corrupt or empty delivery seen so far, superseded or not, with its reason."""
-        problems = self._reader(spark).parquet(self.journal).where("status != 'ok'")
-        return problems.select(*_VERSION, "status", "reason").distinct()
-
-    def _current(
-        self, spark: SparkSession, batches: range, years: list[int] | None = None
-    ) -> DataFrame:
-        """Each path's newest header and rows in ``batches`` and the snapshot that precedes them."""
-        folders = [f"{self.journal}/batch={batch}" for batch in batches]
-        entries = self._reader(spark).option("basePath", self.journal).parquet(*folders)
-        if batches.start > 0:
-            snapshot = self._reader(spark).parquet(f"{self.folder}/snapshots/{batches.start}")
-            entries = entries.unionByName(snapshot)
-        if years is not None:
-            entries = entries.where(F.col("year").isin(years))
-        # The batch number tells apart the copies of a delivery that came twice.
-        newest_first = [F.desc("modified_at"), F.desc("delivery_id"), "batch"]
-        ranked = entries.withColumn("age", F.rank().over(per_group("path").orderBy(*newest_first)))
-        return ranked.where("age = 1").drop("age")
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.schema(f"{_JOURNAL_DDL}, {self.feed.fact.ddl}")
-
-
-class CurrentFact(JournalledTable):
-    """The rows of every file's current version for one fact, with their path and delivery."""
-
-    def __init__(self, folder: str, fact: str = "map_transaction") -> None:
-        super().__init__(folder, fact)
-        self.ddl = f"path string, delivery_id bigint, {self.feed.fact.ddl}"
+        reader = spark.read.schema(f"{_VERSION_DDL}, status string, reason string")
+        return reader.parquet(f"{self.folder}/problems").drop("batch").distinct()
+
+    def _kinds(self, rows: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
+        """What a bucket stores, given its current rows and versions."""
+        return {"rows": rows, "versions": versions}
 
-    def derive(self, current: DataFrame) -> DataFrame:
-        return current.select("path", "delivery_id", *self.feed.fact.columns)
+    def _files(self, spark: SparkSession) -> StagedTable:
+        ddl = f"{_VERSION_DDL}, {self.feed.fact.ddl}{self._more_ddl}, kind string, bucket int"
+        return StagedTable(spark, f"{self.folder}/files", ddl, ("kind", "bucket"))
 
+    def _record_problems(self, documents: DataFrame, batch_id: int) -> list[int]:
+        """Write the batch's corrupt and empty deliveries, and return the buckets of all of them."""
+        seen = Observation()
+        observed = documents.observe(seen, F.expr("collect_set(bucket) AS buckets"))
+        problems = observed.where("status != 'ok'").select(*_VERSION, "status", "reason")
+        problems.write.parquet(f"{self.folder}/problems/batch={batch_id}", mode="overwrite")
+        return list(seen.get["buckets"])
 
-class NationalTotals(JournalledTable):
-    """Volume, value and reporting states per quarter and category, over all current files."""
 
-    ddl = (
-        f"year int, quarter int, category string, txn_count bigint, txn_amount {MONEY_TOTAL}, "
-        "states bigint"
-    )
+class NationalTotals(CurrentFact):
+    """Volume, value and reporting states per quarter and category, over all current files.
 
-    def __init__(self, folder: str) -> None:
-        super().__init__(folder, "agg_transaction")
+    Each bucket also keeps its own ``sums``. A state lies in one bucket, so all of them add up.
+    """
 
-    def derive(self, current: DataFrame) -> DataFrame:
-        return current.groupBy(*PERIOD, "category").agg(
-            *sums(current, "txn_count", "txn_amount"), F.expr("count(DISTINCT state) AS states")
+    bucket_key = "state"
+    _more_ddl = f", value {MONEY_TOTAL}, states bigint"
+
+    def __init__(self, folder: str, buckets: int | None = None) -> None:
+        super().__init__(folder, "agg_transaction", buckets)
+        self.path = f"{folder}/table"
+        self.ddl = (
+            f"year int, quarter int, category string, txn_count bigint, txn_amount {MONEY_TOTAL}, "
+            "states bigint"
+        )
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        super().publish(batch, batch_id)
+        parts = self._files(batch.sparkSession).read().where("kind = 'sums'")
+        totals = sum_by(parts, [*PERIOD, "category"], "txn_count", "states", txn_amount="value")
+        totals.write.parquet(self.path, mode="overwrite")
+
+    def _kinds(self, rows: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
+        parts = rows.groupBy("bucket", *PERIOD, "category").agg(
+            *sums(rows, "txn_count", value="txn_amount"), F.expr("count(DISTINCT state) AS states")
         )
+        return {**super()._kinds(rows, versions), "sums": parts}
+
+
+def stream_file_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Stream the delivery log into a district transaction table, resuming from ``target``."""
+    return CurrentFact(target or new_work_folder(spark, "district_facts")).backfill(spark, source)
 
 
-def stream_file_ingest(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream the delivery log into a district transaction table that stays current."""
-    return CurrentFact(new_work_folder(spark, "district_facts")).backfill(spark, source)
+def stream_national_totals(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Stream the delivery log into totals that follow corrections, resuming from ``target``."""
+    return NationalTotals(target or new_work_folder(spark, "totals")).backfill(spark, source)
 
 
-def stream_national_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream the delivery log into national totals that follow every correction."""
-    return NationalTotals(new_work_folder(spark, "national_totals")).backfill(spark, source)
+def _newer(documents: DataFrame, versions: DataFrame) -> DataFrame:
+    """The documents that are newer than their path's stored version, or whose path has none."""
+    age = "struct(modified_at, delivery_id)"
+    known = versions.selectExpr("path AS known_path", f"{age} AS known")
+    return documents.join(known, F.expr(f"path = known_path AND {age} <= known"), "left_anti")

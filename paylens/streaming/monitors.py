@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.ingest.documents import SECTIONS, in_sections, parse, with_path_keys
-from paylens.runtime import new_work_folder
+from paylens.ingest.documents import SECTIONS, in_sections, with_path_keys, with_status
+from paylens.runtime import new_work_folder, pin_and_measure
 from paylens.schema import STATE_PERIOD
-from paylens.sources.tables import replace_years
+from paylens.sources.staging import StagedTable
+from paylens.sources.tables import replace_partitions
 from paylens.sources.warehouse import Source
-from paylens.streaming.deliveries import StreamingTable
+from paylens.streaming.deliveries import BucketedTable, StreamingTable
 
 LATE_AFTER_HOURS = 24
 # Not every state sells insurance, so a quarter can be reported without those two sections.
@@ -36,7 +37,7 @@ class DeliveryHealth(StreamingTable):
         delay = "(unix_micros(received_at) - unix_micros(modified_at)) / 3600e6"
         sized = in_sections(deliveries).withColumn("bytes", F.length("content"))
         return (
-            parse(with_path_keys(sized))
+            with_status(with_path_keys(sized))
             .selectExpr("delivery_id", "section", "status", "bytes", f"{day} day", f"{delay} hours")
             .dropDuplicates(["delivery_id"])
             .groupBy("day", "section")
@@ -51,17 +52,20 @@ class DeliveryHealth(StreamingTable):
         )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        replace_years(batch.withColumn("year", F.year("day")), self.path)
+        # The table has a row per day and section, so it is small enough to be written whole.
+        by_year = batch.withColumn("year", F.year("day")).hint("rebalance", "year")
+        replace_partitions(by_year, self.path, ["year"])
 
 
-class PeriodCompleteness(StreamingTable):
+class PeriodCompleteness(BucketedTable):
     """Per state and quarter, the required sections still missing and when the last one came."""
 
     ddl = (
         "state string, year int, quarter int, sections_ready int, missing_sections string, "
         "ready_at timestamp"
     )
-    output_mode = "complete"
+    output_mode = "update"
+    bucket_key = "state"
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
         # A minimum is not moved by repeats or by the order of arrival, so nothing is deduplicated.
@@ -70,7 +74,7 @@ class PeriodCompleteness(StreamingTable):
             for section in REQUIRED_SECTIONS
         )
         return (
-            parse(with_path_keys(in_sections(deliveries)))
+            with_status(with_path_keys(in_sections(deliveries)))
             .groupBy(*STATE_PERIOD)
             .agg(F.expr(f"map({arrivals}) AS arrivals"))
             .selectExpr("*", "map_keys(map_filter(arrivals, (_, at) -> at IS NULL)) AS missing")
@@ -83,14 +87,24 @@ class PeriodCompleteness(StreamingTable):
         )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        replace_years(batch, self.path)
-
-
-def stream_delivery_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream the delivery log into daily counts of usable, empty, corrupt and late files."""
-    return DeliveryHealth(new_work_folder(spark, "delivery_health")).backfill(spark, source)
-
-
-def stream_period_completeness(spark: SparkSession, source: Source) -> DataFrame:
-    """Stream the delivery log into a table of which state-quarters are ready to report."""
-    return PeriodCompleteness(new_work_folder(spark, "completeness")).backfill(spark, source)
+        table = StagedTable(batch.sparkSession, self.path, f"{self.ddl}, bucket int", ["bucket"])
+        stored = table.read()
+        updates, changed = pin_and_measure(self.with_bucket(batch), buckets="collect_set(bucket)")
+        if changed["buckets"]:
+            around = stored.where(F.col("bucket").isin(*changed["buckets"]))
+            content = around.join(updates, list(STATE_PERIOD), "left_anti").unionByName(updates)
+            table.replace(content.hint("rebalance", "bucket"), zip(changed["buckets"]))
+
+
+def stream_delivery_health(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Stream the delivery log into daily counts of files by status, resuming from ``target``."""
+    return DeliveryHealth(target or new_work_folder(spark, "health")).backfill(spark, source)
+
+
+def stream_period_completeness(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Stream the delivery log into which state-quarters are ready, resuming from ``target``."""
+    return PeriodCompleteness(target or new_work_folder(spark, "readiness")).backfill(spark, source)

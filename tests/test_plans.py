@@ -5,10 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from paylens.analytics import districts, national, regions, states, views
-from paylens.ingest import flatten
+from paylens.analytics import districts, national, planning, regions, states, users, views
+from paylens.catalogue.states import latest_quarter_leaders
+from paylens.ingest import audit, flatten
+from paylens.ingest.feeds import FEEDS
 from paylens.operators import skew
 from paylens.operators.periods import PeriodFilter
+from paylens.plans import incremental, load
 from paylens.runtime import scratch_folder, shared_folder
 from paylens.sources.files import exists
 from paylens.sources.tables import write_by_year
@@ -70,13 +73,51 @@ def test_the_top_states_function_keeps_only_the_leaders_per_task(spark, sample,
     assert "TakeOrderedAndProject" in plan_of(spark.sql("SELECT * FROM sp_top_states(2024, 4, 3)"))
 
 
-def test_a_file_is_shuffled_once_and_parsed_once_without_python(spark, sample, plan_of):
+def test_a_file_is_parsed_once_and_only_a_refused_one_reaches_python(spark, sample, plan_of):
     plan = plan_of(flatten.flatten_district_transactions(spark, sample))
 
     assert "StringStartsWith(path,map/transaction/hover/)" in plan
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == plan.count("parseJson") == 1
-    assert plan.count("$.metric[0].amount, StringType") == 1
-    assert "Python" not in plan
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2 and plan.count("REBALANCE") == 1
+    assert plan.count("parseJson") == plan.count("$.metric[0].amount, StringType") == 1
+    assert re.findall(r"read_large_files\(if \((\w+\(\w+)", plan) == ["isnull(document"]
+
+
+@pytest.mark.parametrize(
+    ("module", "step", "job"),
+    [
+        (load, "flatten", load.warehouse_load),
+        (incremental, "flatten", incremental.merge_corrections),
+        (audit, "rejected", audit.rejected_entries),
+    ],
+)
+def test_each_fact_scans_only_its_own_section(spark, odd, monkeypatch, module, step, job):
+    plans = {}
+
+    def recorded(documents, name):
+        rows = getattr(flatten, step)(documents, name)
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return rows
+
+    monkeypatch.setattr(module, step, recorded)
+    job(spark, odd)
+
+    for name, feed in FEEDS.items():
+        assert re.search(rf"PartitionFilters: [^\]]*section#\d+ = {feed.section}\)", plans[name])
+
+
+@pytest.mark.parametrize(
+    "query", [latest_quarter_leaders, users.signup_heavy_states, planning.regional_headroom]
+)
+def test_the_latest_quarter_is_read_from_its_own_year(
+    spark, sample, tmp_path, plan_of, monkeypatch, query
+):
+    for name in ("agg_transaction", "agg_user"):
+        write_by_year(read_table(spark, sample, name), table_path(tmp_path, name))
+    read_table(spark, sample, "dim_state").write.parquet(table_path(tmp_path, "dim_state"))
+    for module in (users, planning):
+        monkeypatch.setattr(module, "pin", lambda rows: rows)
+
+    assert re.search(r"PartitionFilters: .*year#\d+ = \w*Subquery", plan_of(query(spark, tmp_path)))
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -1,6 +1,7 @@
 """Streamed tables after every batch, across restarts, and after a stop in mid-batch."""
 
 import os
+import random
 from datetime import date
 from itertools import count
 
@@ -9,14 +10,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paylens.schema import RAW_FILES
-from paylens.streaming import facts_sql, monitors_sql
+from paylens.sources import staging
+from paylens.streaming import facts, facts_sql, monitors, monitors_sql
 from paylens.streaming.deliveries import read_delivery_stream
 from paylens.streaming.facts import CurrentFact, NationalTotals
 from paylens.streaming.monitors import DeliveryHealth, PeriodCompleteness
-from tests.builders import as_arrow, categories, delivery, districts, file_path
+from tests.builders import (
+    as_arrow,
+    categories,
+    clean_quarter,
+    deliveries_of,
+    delivery,
+    districts,
+    file_path,
+    write_warehouse,
+)
 from tests.comparison import as_tuples, assert_matches_sql, assert_same_rows
 from tests.odd_warehouse import odd_tables
 from tests.settings import session_settings
+from tests.stops import lose_the_table_and_stop
 
 TABLES = {
     CurrentFact: facts_sql.CURRENT_DISTRICT_FACT,
@@ -24,6 +36,12 @@ TABLES = {
     DeliveryHealth: monitors_sql.DELIVERY_HEALTH,
     PeriodCompleteness: monitors_sql.PERIOD_COMPLETENESS,
 }
+JOBS = {
+    CurrentFact: facts.stream_file_ingest,
+    NationalTotals: facts.stream_national_totals,
+    DeliveryHealth: monitors.stream_delivery_health,
+    PeriodCompleteness: monitors.stream_period_completeness,
+}
 
 
 @pytest.fixture
@@ -86,18 +104,49 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(tmp_path, arrive, kin
     assert_matches_sql(arrive(kind(folder), *deliveries[90:200]), TABLES[kind], tmp_path)
 
 
-def test_snapshots_stand_in_for_the_journal_before_them(tmp_path, arrive):
-    table, deliveries = CurrentFact(str(tmp_path / "job")), odd_tables()["raw_files"]
-    table.batches_per_snapshot = 2
-    for batch in range(3):
-        arrive(table, *deliveries[batch::5])
-    for file in tmp_path.glob("job/journal/batch=[01]/*/*.parquet"):
-        file.unlink()
+@pytest.mark.parametrize("kind", TABLES, ids=lambda kind: kind.__name__)
+def test_a_backfill_of_a_single_file_resumes_after_a_stop(spark, tmp_path, monkeypatch, kind):
+    publish = kind.publish
+
+    def stop_in_the_second_batch(table, batch, batch_id):
+        if batch_id == 1:
+            patch.setattr(staging, "replace_partitions", lose_the_table_and_stop)
+            patch.setattr(monitors, "replace_partitions", lose_the_table_and_stop)
+        publish(table, batch, batch_id)
+
+    shuffled = random.Random(0).sample(odd_tables()["raw_files"], len(odd_tables()["raw_files"]))
+    source, target = write_warehouse(tmp_path / "log", raw_files=shuffled), str(tmp_path / "job")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(kind, "publish", stop_in_the_second_batch)
+        JOBS[kind](spark, source, target)
+
+    assert_matches_sql(JOBS[kind](spark, source, target), TABLES[kind], source)
+
+
+def test_a_second_backfill_takes_in_what_the_log_has_gained(spark, tmp_path):
+    deliveries, target = odd_tables()["raw_files"], str(tmp_path / "job")
+    for known in (deliveries[::2], deliveries, deliveries):
+        source = write_warehouse(tmp_path / "log", raw_files=known)
+        assert_matches_sql(JOBS[CurrentFact](spark, source, target), TABLES[CurrentFact], source)
+
+
+@pytest.mark.parametrize("kind", [CurrentFact, NationalTotals, PeriodCompleteness])
+def test_a_batch_of_one_file_rewrites_one_bucket(tmp_path, arrive, kind):
+    def stored_files():
+        files = tmp_path.glob("job/**/bucket=*/*.parquet")
+        return {file for file in files if "_staged" not in file.parts}
+
+    quarters = [file for state in "abcdefgh" for file in deliveries_of(clean_quarter(state))]
+    arrive(kind(str(tmp_path / "job"), buckets=16), *quarters)
+    before = stored_files()
+    section = "map/transaction/hover" if kind is CurrentFact else "aggregated/transaction"
+    correction = delivery(file_path(section), clean_quarter(amount=7)[file_path(section)], hour=1)
 
-    arrive(table, *deliveries[3::5], *deliveries[0::10])
-    rows = arrive(table, *deliveries[4::5])
+    assert_matches_sql(arrive(kind(str(tmp_path / "job")), correction), TABLES[kind], tmp_path)
 
-    assert_matches_sql(rows, TABLES[CurrentFact], tmp_path)
+    assert len({file.parent.name for file in before}) > 4
+    assert len({file.parent.name for file in before ^ stored_files()}) == 1
+    assert len(stored_files()) == len(before)
 
 
 def test_an_inbox_file_with_an_old_timestamp_is_not_ignored(tmp_path, arrive):
