@@ -13,6 +13,16 @@ FROM (SELECT filter_year, filter_quarter, category, sum(txn_amount) AS txn_amoun
       FROM {under_every_filter("agg_transaction")} GROUP BY ALL)
 WINDOW f AS (PARTITION BY filter_year, filter_quarter)"""
 
+CATEGORY_VOLUME_SHARE = f"""
+SELECT *, {rounded_percent("txn_count", "sum(txn_count) OVER f", even=True)} AS pct_volume,
+       {rounded_percent("txn_amount", "sum(txn_amount) OVER f", even=True)} AS pct_value,
+       (rank() OVER (f ORDER BY txn_count DESC))::INT AS volume_rank,
+       (rank() OVER (f ORDER BY txn_amount DESC))::INT AS value_rank
+FROM (SELECT filter_year, filter_quarter, category, sum(txn_count)::BIGINT AS txn_count,
+             sum(txn_amount) AS txn_amount
+      FROM {under_every_filter("agg_transaction")} GROUP BY ALL)
+WINDOW f AS (PARTITION BY filter_year, filter_quarter)"""
+
 CATEGORY_BY_YEAR = """
 FROM agg_transaction SELECT year, category, sum(txn_amount) AS txn_amount GROUP BY ALL"""
 

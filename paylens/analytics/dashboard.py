@@ -9,6 +9,7 @@ from paylens.analytics.users import latest_brand_users, top_states_by_users
 from paylens.functions.arithmetic import Halves, rounded_growth, rounded_percent
 from paylens.operators.periods import FILTER, PeriodFilter
 from paylens.operators.ranking import largest_first
+from paylens.operators.totals import stack
 from paylens.schema import PERIOD
 from paylens.sources.warehouse import Source, read_table
 
@@ -135,3 +136,14 @@ class Dashboard:
     @staticmethod
     def _in_order(leaders: DataFrame) -> DataFrame:
         return leaders.orderBy("position").drop("position", *FILTER)
+
+
+def dashboard_filter_options(spark: SparkSession, source: Source) -> DataFrame:
+    """The years and the quarters that the two period filters offer, each list in rising order."""
+    dashboard = Dashboard(spark, source)
+    choices = zip(PERIOD, (dashboard.available_years(), dashboard.available_quarters()))
+    options = stack(
+        rows.selectExpr(f"'{name}' AS filter_name", f"{name} AS value") for name, rows in choices
+    )
+    position = "row_number() OVER (PARTITION BY filter_name ORDER BY value) AS position"
+    return options.selectExpr("filter_name", position, "value")

@@ -12,7 +12,7 @@ from paylens.operators.ranking import top_n_per_group
 from paylens.operators.skew import broadcast_if_small
 from paylens.operators.totals import overall, stack, sum_by
 from paylens.runtime import pin
-from paylens.schema import PERIOD
+from paylens.schema import MONEY_TOTAL, PERIOD
 from paylens.sources.warehouse import Source, read_table, read_tables
 
 _BY_CALENDAR = "ORDER BY year * 4L + quarter"
@@ -79,6 +79,47 @@ def regional_headroom(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def value_growth_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """Why each state's value changed from one year to the next, in whole rupees.
+
+    ``volume_effect`` is due to more payments at last year's mix and ticket sizes, ``mix_effect`` to
+    their shift between categories, and ``ticket_effect`` to changed ticket sizes. These cover the
+    categories with payments in both years, and ``other_effect`` is the change in the rest.
+    """
+    transactions = read_table(spark, source, "agg_transaction").where("state IS NOT NULL")
+    cells = sum_by(transactions, ["state", "year", "category"], n="txn_count", a="txn_amount")
+    # A cell gives the count n and amount a of its own year, and the earlier m and b of the next.
+    sides = cells.selectExpr(
+        "state",
+        "category",
+        """stack(2, bigint(year), n, a, NULL, NULL,
+                    year + 1L, NULL, NULL, n, a) AS (year, n, a, m, b)""",
+    )
+    comparable = "FILTER (WHERE n > 0 AND m > 0)"
+    change = "coalesce(a, 0) - coalesce(b, 0)"
+    years = (
+        sum_by(sides, ["state", "year", "category"], "n", "a", "m", "b")
+        .groupBy("state", "year")
+        .agg(
+            F.expr("count(a) > 0 AND count(b) > 0 AS in_both_years"),
+            F.expr(f"sum({change}) AS change"),
+            F.expr(f"sum({_paise_at('n', 'b', 'm')}) {comparable} AS at_old_tickets"),
+            *(F.expr(f"sum({name}) {comparable} AS {name}") for name in "namb"),
+        )
+        .where("in_both_years")
+        .withColumn("at_old_mix", F.expr(_paise_at("n", "b", "m")))
+    )
+    return years.selectExpr(
+        "state",
+        "int(year) AS year",
+        f"CAST(change AS {MONEY_TOTAL}) AS amount_change",
+        f"{_whole_rupees('at_old_mix - 100 * b')} AS volume_effect",
+        f"{_whole_rupees('at_old_tickets - at_old_mix')} AS mix_effect",
+        f"{_whole_rupees('100 * a - at_old_tickets')} AS ticket_effect",
+        f"CAST(change - ({change}) AS {MONEY_TOTAL}) AS other_effect",
+    )
+
+
 def category_mix_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's share of value per valid quarter, and the points it moved.
 
@@ -145,3 +186,13 @@ def _quarters_ago(column: str, quarters: int, partition: str = "") -> str:
     """SQL for a series' value exactly that many calendar quarters earlier."""
     frame = f"RANGE BETWEEN {quarters} PRECEDING AND {quarters} PRECEDING"
     return f"max({column}) OVER ({partition} {_BY_CALENDAR} {frame})"
+
+
+def _paise_at(count: str, old_amount: str, old_count: str) -> str:
+    """What ``count`` payments come to at the old ticket size, in paise with six decimals."""
+    return f"try_divide({count} * CAST(100 * {old_amount} AS decimal(38,0)), {old_count})"
+
+
+def _whole_rupees(paise: str) -> str:
+    """Halves away from zero. Four decimals come first, so that thirds can add up to a true half."""
+    return f"coalesce(double(round(round({paise}, 4) / 100)), 0)"

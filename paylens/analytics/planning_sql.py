@@ -71,3 +71,34 @@ SELECT * EXCLUDE (t),
        100 * (adjusted_amount / nullif({_at(-1, "adjusted_amount", "adjusted")}, 0) - 1)
            AS adjusted_qoq_pct
 FROM adjusted this"""
+
+# The exact quotients are taken in whole millionths of a paisa.
+_RUPEE = 10**8
+_AT_OLD_TICKET = f"n * (b * {_RUPEE})::HUGEINT // m"
+
+
+def _rupees(millionths: str) -> str:
+    rounded = f"sign({millionths}) * ((abs({millionths}) + {_RUPEE // 2 + 50}) // {_RUPEE})"
+    return f"coalesce({rounded}, 0)::DOUBLE"
+
+
+VALUE_GROWTH_BRIDGE = f"""
+WITH cells AS (
+    SELECT state, year, category, sum(txn_count) AS volume, sum(txn_amount) AS amount
+    FROM agg_transaction GROUP BY ALL),
+years AS (SELECT state, year, sum(amount) AS amount FROM cells GROUP BY ALL),
+compared AS (
+    SELECT state, year, sum({_AT_OLD_TICKET}) e, sum(n) n, sum(m) m, sum(a) a, sum(b) b
+    FROM (SELECT now.state, now.year, now.volume n, now.amount a, past.volume m, past.amount b
+          FROM cells now JOIN cells past ON now.state = past.state AND now.year = past.year + 1
+                                        AND now.category IS NOT DISTINCT FROM past.category
+          WHERE now.volume > 0 AND past.volume > 0)
+    GROUP BY ALL)
+SELECT state, year, amount_change,
+       {_rupees(f"{_AT_OLD_TICKET} - (b * {_RUPEE})::HUGEINT")} AS volume_effect,
+       {_rupees(f"e - {_AT_OLD_TICKET}")} AS mix_effect,
+       {_rupees(f"(a * {_RUPEE})::HUGEINT - e")} AS ticket_effect,
+       amount_change - coalesce(a - b, 0) AS other_effect
+FROM (SELECT now.state, now.year, now.amount - past.amount AS amount_change
+      FROM years now JOIN years past ON now.state = past.state AND now.year = past.year + 1)
+LEFT JOIN compared USING (state, year)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import Any
 
@@ -61,30 +62,64 @@ ZONE_TREND = """
           FROM agg_transaction WHERE category = :category AND year >= :from_year GROUP BY ALL)
     JOIN dim_state USING (state) GROUP BY ALL"""
 
-
-def create_views(spark: SparkSession, database: str | None = None) -> None:
-    """Create or replace the views: lasting ones in ``database``, or else temporary ones."""
-    kind, prefix = ("VIEW", f"`{database}`.") if database else ("TEMPORARY VIEW", "")
+STATE_PROFILES = """
+    WITH nation AS (
+        SELECT max(struct(year, quarter)) period, max_by(txn_amount, struct(year, quarter)) latest
+        FROM vw_national_quarter),
+    payments AS (
+        SELECT state_display, region, CAST(sum(txn_amount) AS decimal(30,2)) txn_amount,
+               sum(IF(is_latest, txn_amount, NULL)) latest
+        FROM (SELECT *, struct(year, quarter) = (SELECT period FROM nation) is_latest
+              FROM vw_state_txn_summary)
+        GROUP BY ALL)
+    SELECT state_display, region, slugs, avg_ticket, txn_amount,
+           100 * try_divide(double(txn_amount), (SELECT sum(txn_amount) FROM vw_category_share))
+               AS share_pct,
+           100 * try_divide(double(latest), (SELECT latest FROM nation)) AS latest_share_pct,
+           policy_count, premium_amount
+    FROM vw_state_avg_ticket
+    JOIN payments USING (state_display, region)
+    JOIN (SELECT state_display, region, count(*) slugs FROM dim_state GROUP BY ALL)
+        USING (state_display, region)
+    LEFT JOIN vw_insurance_state USING (state_display, region)"""
+
+# Quoted text, a word or a symbol; or else, in group 1, what may follow a statement.
+_TOKEN = re.compile(
+    r"""[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|(--[^\n]*|/\*.*?\*/|;)|\w+|\S""",
+    re.DOTALL,
+)
+
+
+def create_views(spark: SparkSession, database: str) -> None:
+    """Create or replace the views as lasting ones, over the tables of a catalog ``database``."""
+    prefix = f"`{database}`."
     for name, select in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {select.format(prefix=prefix)}")
-
-
-def register_tables(spark: SparkSession, source: Source) -> None:
-    """Expose the tables that the warehouse holds, and ``dim_date``, under their own names."""
-    stored = [name for name in TABLES if has_table(spark, source, name)]
-    for name in stored:
-        read_table(spark, source, name).createOrReplaceTempView(name)
-    if "agg_transaction" in stored and "dim_date" not in stored:
-        calendar_dimension(spark, source).createOrReplaceTempView("dim_date")
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {select.format(prefix=prefix)}")
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Expose the views and table functions for this session, replacing any earlier ones."""
-    for name in ("agg_transaction", "agg_insurance", "dim_state"):
-        read_table(spark, source, name).createOrReplaceTempView(name)
-    create_views(spark)
+    """Expose this warehouse's tables, the views and the table functions to the session's SQL.
+
+    The name of a table that the warehouse lacks is withdrawn, and so are the views over it, so that
+    nothing of a warehouse that was registered earlier shows through.
+    """
+    stored = [name for name in TABLES if has_table(spark, source, name)]
+    tables = {name: read_table(spark, source, name) for name in stored}
+    if "agg_transaction" in tables and "dim_date" not in tables:
+        tables["dim_date"] = calendar_dimension(spark, source)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    lacking = TABLES.keys() - tables.keys()
+    for name, select in VIEWS.items():
+        if lacking.intersection(re.findall(r"{prefix}(\w+)", select)):
+            lacking.add(name)
+        else:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {select.format(prefix='')}")
+    for name in lacking:
+        spark.catalog.dropTempView(name)
     for signature, select in TABLE_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {select}")
+        if not lacking.intersection(re.findall(r"vw_\w+", select)):
+            spark.sql(f"CREATE OR REPLACE TEMP FUNCTION {signature} RETURNS TABLE RETURN {select}")
 
 
 def run_select(
@@ -92,12 +127,13 @@ def run_select(
 ) -> DataFrame:
     """Run an analyst's SELECT over the warehouse, binding ``:name`` markers to ``parameters``.
 
-    Parameters are bound as values and cannot change the statement. The statement is parsed inside
-    parentheses, where only a query is valid, so one that would write or drop something is refused.
+    It may name the tables, the views and the table functions without any set-up. Parameters are
+    bound as values and cannot change the statement. The statement is parsed inside parentheses,
+    where only a query is valid, so one that would write or drop something is refused.
     """
-    register_tables(spark, source)
-    query = statement.strip().rstrip(";")
-    return spark.sql(f"(\n{query}\n)", args=dict(parameters or {}))
+    register_views(spark, source)
+    end = max((token.end() for token in _TOKEN.finditer(statement) if not token[1]), default=0)
+    return spark.sql(f"(\n{statement[:end]}\n)", args=dict(parameters or {}))
 
 
 def analytic_views(spark: SparkSession, source: Source) -> DataFrame:
@@ -106,6 +142,11 @@ def analytic_views(spark: SparkSession, source: Source) -> DataFrame:
     return spark.table("vw_state_txn_summary")
 
 
+def state_profiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Each state's ticket size, shares of value and insurance, by one SELECT over all the views."""
+    return run_select(spark, source, STATE_PROFILES)
+
+
 def zone_trend(
     spark: SparkSession,
     source: Source,

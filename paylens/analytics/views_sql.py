@@ -1,5 +1,8 @@
 """The view and parameter queries in DuckDB SQL, which the tests compare against."""
 
+from paylens.functions.arithmetic_sql import percent, ratio
+from paylens.operators.periods_sql import is_latest_period
+
 STATE_QUARTER_SUMMARY = """
 FROM agg_transaction JOIN dim_state USING (state)
 SELECT state, year, quarter, state_display, region, sum(txn_count)::BIGINT AS txn_count,
@@ -11,3 +14,21 @@ FROM agg_transaction JOIN dim_state USING (state)
 SELECT zone, year, sum(txn_count)::BIGINT AS txn_count, sum(txn_amount) AS txn_amount
 WHERE category = 'Recharge & bill payments' AND year >= 2021
 GROUP BY ALL"""
+
+_LATEST = is_latest_period("agg_transaction")
+_NATION = "SELECT sum(txn_amount) FROM agg_transaction"
+
+STATE_PROFILES = f"""
+SELECT state_display, region, slugs, {ratio("amount", "volume")} AS avg_ticket,
+       amount AS txn_amount, {percent("amount", _NATION)} AS share_pct,
+       {percent("latest", f"{_NATION} WHERE {_LATEST}")} AS latest_share_pct,
+       policy_count, premium_amount
+FROM (SELECT state_display, region, sum(txn_amount) AS amount, sum(txn_count) AS volume,
+             sum(txn_amount) FILTER ({_LATEST}) AS latest
+      FROM agg_transaction JOIN dim_state USING (state) GROUP BY state_display, region)
+JOIN (SELECT state_display, region, count(*) AS slugs FROM dim_state GROUP BY ALL)
+    USING (state_display, region)
+LEFT JOIN (SELECT state_display, region, sum(policy_count)::BIGINT AS policy_count,
+                  sum(premium_amount) AS premium_amount
+           FROM agg_insurance JOIN dim_state USING (state) GROUP BY ALL)
+    USING (state_display, region)"""

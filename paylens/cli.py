@@ -11,20 +11,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylens.analytics.views import register_views, run_select
+from paylens.analytics.views import run_select
 from paylens.ingest.audit import audit_files, quarantine
 from paylens.ingest.dimensions import default_states
 from paylens.ingest.documents import current_documents, read_tree_documents
 from paylens.operators.periods import PeriodFilter
+from paylens.operators.totals import sum_by
 from paylens.plans import incremental, load
 from paylens.plans.catalogue_run import query_catalogue_run
 from paylens.plans.export import database_export
+from paylens.plans.history import revision_history
+from paylens.plans.release import warehouse_quarantine
 from paylens.plans.report import executive_report
 from paylens.quality.gate import log_verdict, quality_gate
 from paylens.runtime import build_session
 from paylens.schema import DIM_STATE, FACTS, PERIOD, RAW_FILES
 from paylens.sources.catalog import Target
-from paylens.sources.warehouse import read_csv_table
+from paylens.sources.jdbc import database_warehouse
+from paylens.sources.warehouse import Source, read_csv_table, table_path
 from paylens.streaming.deliveries import read_delivery_stream
 from paylens.streaming.facts import CurrentFact, NationalTotals
 from paylens.streaming.monitors import DeliveryHealth, PeriodCompleteness
@@ -69,7 +73,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
 
 def _validate(spark: SparkSession, options: Namespace) -> int:
     """Apply the quality gate to a stored warehouse without loading anything."""
-    return 1 if log_verdict(quality_gate(spark, options.warehouse)) else 0
+    return 1 if log_verdict(quality_gate(spark, _source(spark, options))) else 0
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
@@ -85,7 +89,10 @@ def _quarantine(spark: SparkSession, options: Namespace) -> None:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Write the ten facts with the newly delivered state-periods replaced."""
-    _show(incremental.merge(_documents(spark, options), options.warehouse, options.target))
+    totals = incremental.merge(_documents(spark, options), options.warehouse, options.target)
+    counts = [column for column in totals.columns if column not in ("table_name", *PERIOD)]
+    _show(sum_by(totals, ["table_name"], *counts).orderBy("table_name"))
+    print(f"The totals per period are in {table_path(options.target, 'control_totals')}")
 
 
 def _append(spark: SparkSession, options: Namespace) -> None:
@@ -98,14 +105,29 @@ def _summary(spark: SparkSession, options: Namespace) -> None:
     _show(incremental.keep_summary(_documents(spark, options), options.warehouse, options.target))
 
 
+def _release(spark: SparkSession, options: Namespace) -> int:
+    """Write the rows that break no constraint as a new warehouse, and quarantine the others."""
+    totals = warehouse_quarantine(spark, _source(spark, options), options.target)
+    _show(totals.where("row_count > 0").orderBy("table_name", "outcome"))
+    rules = spark.read.parquet(table_path(options.target, "gate"))
+    return 0 if rules.where("NOT passed").isEmpty() else 1
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Write every revision of the delivered state transaction figures with the time it held."""
+    deliveries = spark.read.schema(RAW_FILES.ddl).parquet(options.deliveries)
+    revision_history(spark, {RAW_FILES.name: deliveries}, options.target)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the executive report of a stored warehouse."""
-    executive_report(spark, options.warehouse, options.target).show(vertical=True, truncate=False)
+    headline = executive_report(spark, _source(spark, options), options.target)
+    headline.show(vertical=True, truncate=False)
 
 
 def _catalogue(spark: SparkSession, options: Namespace) -> None:
     """Answer the sixty standing questions and save each answer."""
-    _show(query_catalogue_run(spark, options.warehouse, options.target).orderBy("number"))
+    _show(query_catalogue_run(spark, _source(spark, options), options.target).orderBy("number"))
 
 
 def _export(spark: SparkSession, options: Namespace) -> int:
@@ -117,8 +139,8 @@ def _export(spark: SparkSession, options: Namespace) -> int:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a SELECT over the warehouse's tables, views and table functions."""
-    register_views(spark, options.warehouse)
-    _deliver(run_select(spark, options.warehouse, options.statement, dict(options.set)), options)
+    source = _source(spark, options)
+    _deliver(run_select(spark, source, options.statement, dict(options.set)), options)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -126,7 +148,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     arguments = dict(options.set)
     if "period" in inspect.signature(options.name).parameters and arguments.keys() & set(PERIOD):
         arguments["period"] = PeriodFilter(*(arguments.pop(name, None) for name in PERIOD))
-    _deliver(options.name(spark, options.warehouse, **arguments), options)
+    _deliver(options.name(spark, _source(spark, options), **arguments), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -136,7 +158,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, target, files, loading, query = (ArgumentParser(add_help=False) for _ in range(5))
+    groups = (ArgumentParser(add_help=False) for _ in range(6))
+    warehouse, source, target, files, loading, query = groups
+    either = source.add_mutually_exclusive_group(required=True)
+    either.add_argument("--warehouse", help="folder of the warehouse's tables")
+    either.add_argument("--jdbc", action="store_true", help="read the configured JDBC database")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
     target.add_argument("--target", required=True, help="folder to write the results to")
     origin = files.add_mutually_exclusive_group(required=True)
@@ -160,17 +186,19 @@ def _parser() -> ArgumentParser:
     add(_build, files, loading, warehouse)
     add(_load, files, loading, warehouse)
     add(_refresh, files, loading, warehouse, target)
-    add(_validate, warehouse)
+    add(_validate, source)
     add(_audit, files, target)
     add(_quarantine, files, target)
     add(_merge, files, warehouse, target)
     add(_append, files, warehouse).add_argument("--table", choices=FACTS, default="map_user")
     add(_summary, files, warehouse, target)
-    add(_report, warehouse, target)
-    add(_catalogue, warehouse, target)
+    add(_release, source, target)
+    add(_history, target).add_argument("--deliveries", required=True, help="Parquet log of files")
+    add(_report, source, target)
+    add(_catalogue, source, target)
     add(_export, warehouse)
-    add(_sql, warehouse, query).add_argument("statement", help="a SELECT with :name markers")
-    run = add(_run, warehouse, query)
+    add(_sql, source, query).add_argument("statement", help="a SELECT with :name markers")
+    run = add(_run, source, query)
     run.add_argument("name", type=_analysis, help="such as analytics.states.state_pareto")
     stream = add(_stream, target)
     stream.add_argument("table", choices=_STREAMS)
@@ -202,6 +230,10 @@ def _documents(spark: SparkSession, options: Namespace) -> DataFrame:
     return current_documents(spark.read.schema(RAW_FILES.ddl).parquet(options.deliveries))
 
 
+def _source(spark: SparkSession, options: Namespace) -> Source:
+    return database_warehouse(spark) if options.jdbc else options.warehouse
+
+
 def _states(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.states is None:
         return default_states(spark)

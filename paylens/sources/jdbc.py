@@ -8,13 +8,20 @@ import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylens.runtime import is_single_process
-from paylens.schema import FACTS
+from paylens.schema import COLUMN_TYPES, FACTS, TABLES
 
+# The tables that a database holds. The calendar is derived from them.
+STORED_TABLES = (*FACTS, "dim_state")
+
+# Exported rows are dealt evenly into so many lots, in this extra column, for reading in parallel.
+_LOT, _LOTS = "row_lot", 1 << 20
 _SETTING_PREFIX = "spark.paylens.jdbc."
 _VARIABLE_PREFIX = "PAYLENS_JDBC_"
 _ROWS_PER_TRIP = "10000"
@@ -37,20 +44,42 @@ class Database:
 
     def replace(self, rows: DataFrame, name: str) -> None:
         """Drop and recreate the table ``name``, and fill it from the executors in batches."""
-        writer = rows.write.options(batchsize=_ROWS_PER_TRIP, numPartitions=self.connections)
+        dealt = rows.withColumn(_LOT, F.pmod(F.hash(F.monotonically_increasing_id()), _LOTS))
+        writer = dealt.write.options(batchsize=_ROWS_PER_TRIP, numPartitions=self.connections)
         writer.jdbc(self.url, name, "overwrite", dict(self.options))
 
-    def read(self, spark: SparkSession, name: str, years: range | None = None) -> DataFrame:
-        """All rows of a table. A fact is read in parallel, split over the expected ``years``."""
-        reader = spark.read.options(fetchsize=_ROWS_PER_TRIP)
-        if name in FACTS and years:
-            reader = reader.options(
-                partitionColumn="year",
-                lowerBound=years.start,
-                upperBound=years.stop,
-                numPartitions=min(len(years), self.connections),
-            )
-        return reader.jdbc(self.url, name, properties=dict(self.options))
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """All rows of a table, with its declared types.
+
+        An exported table is split evenly by its lots, whatever its values, and a fact from
+        elsewhere by the remainder of its count. Filters stay in Spark, because a database may
+        compare text without regard to case, accents or trailing spaces.
+        """
+        options = {**self.options, "fetchsize": _ROWS_PER_TRIP, "pushDownPredicate": "false"}
+        read = partial(spark.read.jdbc, self.url, name, properties=options)
+        rows = read()
+        if _LOT in rows.columns:
+            rows = read(column=_LOT, lowerBound=0, upperBound=_LOTS, numPartitions=self.connections)
+        elif name in FACTS:
+            (count,) = (column for column in rows.columns if column.lower() == FACTS[name].count)
+            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+            part = f"COALESCE(ABS(MOD({dialect.quoteIdentifier(count)}, {self.connections})), 0)"
+            rows = read(predicates=[f"{part} = {number}" for number in range(self.connections)])
+        return rows.selectExpr(
+            *(f"CAST({each} AS {COLUMN_TYPES[each]}) AS {each}" for each in TABLES[name].columns)
+        )
+
+    def warehouse(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The database as a source for any analysis, report or check. It is only ever read."""
+        return {name: self.read(spark, name) for name in STORED_TABLES}
+
+
+def database_warehouse(spark: SparkSession) -> dict[str, DataFrame]:
+    """The ``configured_database`` as a warehouse, from its connection settings alone."""
+    database = configured_database(spark)
+    if database is None:
+        raise RuntimeError(f"Set {_SETTING_PREFIX}url or {_VARIABLE_PREFIX}URL to name a database.")
+    return database.warehouse(spark)
 
 
 def configured_database(spark: SparkSession) -> Database | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from fractions import Fraction
 from pathlib import Path
 
@@ -35,6 +36,11 @@ def as_tuples(rows: DataFrame | pa.Table | list) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
+def column_types(table: pa.Table) -> list[tuple[str, str]]:
+    """Each column's name and type, without the precision and time zone that engines choose."""
+    return [(field.name, re.sub(r"\(\d+|\[.*", "", str(field.type))) for field in table.schema]
+
+
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     """Equal rows with equal multiplicity. Doubles may differ in their last few bits."""
     actual, expected = as_tuples(actual), as_tuples(expected)

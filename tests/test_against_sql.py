@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state gives the same columns and rows as DuckDB."""
+"""Every query whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -8,6 +8,8 @@ import pytest
 from paylens.analytics import (
     categories,
     categories_sql,
+    dashboard,
+    dashboard_sql,
     districts,
     districts_sql,
     insurance,
@@ -31,7 +33,18 @@ from paylens.analytics import (
 )
 from paylens.ingest import audit, dimensions, dimensions_sql, flatten, flatten_sql
 from paylens.models import anomalies, anomalies_sql
-from paylens.plans import export, export_sql, incremental, incremental_sql, load, load_sql
+from paylens.plans import (
+    export,
+    export_sql,
+    history,
+    history_sql,
+    incremental,
+    incremental_sql,
+    load,
+    load_sql,
+    release,
+    release_sql,
+)
 from paylens.plans.report import executive_report
 from paylens.quality import (
     constraints,
@@ -42,7 +55,7 @@ from paylens.quality import (
     reconciliation_sql,
 )
 from paylens.streaming import facts, facts_sql, monitors, monitors_sql
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, column_types, run_sql
 
 SQL = {
     load.warehouse_build: load_sql.WAREHOUSE_BUILD,
@@ -54,10 +67,15 @@ SQL = {
     executive_report: report_sql.HEADLINE_FIGURES,
     report.report_rankings: report_sql.REPORT_RANKINGS,
     export.database_export: export_sql.DATABASE_EXPORT,
+    export.database_report: report_sql.REPORT_RANKINGS,
+    release.warehouse_quarantine: release_sql.WAREHOUSE_QUARANTINE,
+    history.revision_history: history_sql.REVISION_HISTORY,
     audit.clean_district_names: flatten_sql.CLEAN_DISTRICT_NAMES,
     audit.rejected_entries: flatten_sql.REJECTED_ENTRIES,
     views.analytic_views: views_sql.STATE_QUARTER_SUMMARY,
     views.zone_trend: views_sql.ZONE_TREND,
+    views.state_profiles: views_sql.STATE_PROFILES,
+    dashboard.dashboard_filter_options: dashboard_sql.FILTER_OPTIONS,
     dimensions.calendar_dimension: dimensions_sql.CALENDAR_DIMENSION,
     flatten.flatten_transactions: flatten_sql.FLATTEN_TRANSACTIONS,
     flatten.flatten_users: flatten_sql.FLATTEN_USERS,
@@ -99,6 +117,7 @@ SQL = {
     states.state_quarterly_growth: states_sql.STATE_QUARTERLY_GROWTH,
     states.state_category_mix: states_sql.STATE_CATEGORY_MIX,
     categories.category_breakdown: categories_sql.CATEGORY_BREAKDOWN,
+    categories.category_volume_share: categories_sql.CATEGORY_VOLUME_SHARE,
     categories.category_share_shift: categories_sql.CATEGORY_SHARE_SHIFT,
     categories.category_pivot: categories_sql.CATEGORY_PIVOT,
     categories.category_yearly_growth: categories_sql.CATEGORY_YEARLY_GROWTH,
@@ -132,6 +151,7 @@ SQL = {
     insurance.insurance_top_districts: insurance_sql.INSURANCE_TOP_DISTRICTS,
     planning.state_growth_targets: planning_sql.STATE_GROWTH_TARGETS,
     planning.regional_headroom: planning_sql.REGIONAL_HEADROOM,
+    planning.value_growth_bridge: planning_sql.VALUE_GROWTH_BRIDGE,
     planning.category_mix_drift: planning_sql.CATEGORY_MIX_DRIFT,
     planning.seasonally_adjusted_trend: planning_sql.SEASONALLY_ADJUSTED_TREND,
     anomalies.district_anomalies: anomalies_sql.DISTRICT_ANOMALIES,
@@ -162,5 +182,5 @@ def results_on(spark, request):
 @pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(results_on, warehouse, query):
     result, expected = results_on(warehouse)[query].result(), run_sql(SQL[query], warehouse)
-    assert result.column_names == expected.column_names
+    assert column_types(result) == column_types(expected)
     assert_same_rows(result, expected)

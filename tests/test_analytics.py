@@ -1,7 +1,7 @@
 """Finer points of the analyses, on a few rows whose answers are worked out by hand."""
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 
 from paylens.analytics import (
     districts,
@@ -208,6 +208,22 @@ def test_any_select_runs_with_bound_parameters(spark, small):
     assert as_tuples(rows) == [("Q4 2022",)]
 
 
+@pytest.mark.parametrize("ending", ["; -- note", " /* ; */ ;;\n", " -- it's; a note\n;"])
+def test_comments_and_semicolons_may_follow_a_select(spark, small, ending):
+    assert as_tuples(views.run_select(spark, small, f"SELECT '; -- a'{ending}")) == [("; -- a",)]
+
+
+def test_views_need_no_set_up_and_show_only_the_given_warehouse(spark, small, empty):
+    session, count = spark.newSession(), "SELECT count(*) FROM vw_insurance_state"
+    counts = [views.run_select(session, source, count) for source in (small, empty)]
+    assert [rows.first()[0] for rows in counts] == [2, 0]
+
+    partial = {"agg_transaction": read_table(session, small, "agg_transaction")}
+    assert views.run_select(session, partial, "SELECT * FROM sp_yoy_growth()").count() == 2
+    with pytest.raises(AnalysisException, match="vw_insurance_state"):
+        views.run_select(session, partial, count)
+
+
 def test_a_parameter_cannot_change_the_statement(spark, small):
     assert views.zone_trend(spark, small, category="x' OR '1' = '1").count() == 0
 

@@ -3,16 +3,22 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from paylens.analytics.views import zone_trend
+from paylens.cli import main
 from paylens.ingest.documents import read_documents
 from paylens.plans import incremental, load
 from paylens.plans.export import compare_copy, database_export
+from paylens.plans.release import warehouse_quarantine
 from paylens.plans.report import executive_report
 from paylens.quality.gate import quality_gate
-from paylens.runtime import unique_name
-from paylens.schema import TABLES
+from paylens.runtime import cached, unique_name
+from paylens.schema import FACTS, TABLES
+from paylens.sources import staging
 from paylens.sources.catalog import Target, catalog_tables, ensure_schema
-from paylens.sources.jdbc import configured_database, open_database
+from paylens.sources.files import move_files
+from paylens.sources.jdbc import configured_database, database_warehouse, open_database
 from paylens.sources.warehouse import read_table
 from tests.builders import (
     categories,
@@ -24,7 +30,8 @@ from tests.builders import (
     write_warehouse,
 )
 from tests.comparison import as_tuples, assert_same_rows
-from tests.settings import session_settings
+from tests.settings import CLUSTER_LIKE, session_settings
+from tests.stops import lose_the_table_and_stop
 
 TRANSACTIONS = "aggregated/transaction"
 
@@ -38,6 +45,11 @@ def _delivered(folder, files):
     return write_warehouse(folder, dim_state=known_states("a"), raw_files=deliveries_of(files))
 
 
+def _frames(spark, folder):
+    names = ("raw_files", "dim_state", *FACTS)
+    return {name: read_table(spark, folder, name) for name in names}
+
+
 def _failed(rules):
     return {rule for (rule,) in as_tuples(rules.where("NOT passed").select("rule"))}
 
@@ -154,10 +166,35 @@ def test_a_merge_replaces_delivered_slices_and_can_be_repeated(spark, tmp_path,
     assert read_table(spark, corrected, "agg_transaction").count() == 6
 
 
-@pytest.mark.parametrize("job", [incremental.merge_corrections, incremental.append_new_periods])
+@pytest.mark.parametrize(
+    "job", [incremental.merge_corrections, incremental.append_new_periods, warehouse_quarantine]
+)
 def test_a_copy_is_never_written_over_its_source(spark, corrected, job):
     with pytest.raises(ValueError, match="must differ"):
         job(spark, corrected, f"file:{corrected}/")
+    with cached(read_table(spark, corrected, "map_user").where("year > 0")) as users:
+        frames = _frames(spark, corrected)
+        for source in (frames, {"raw_files": frames["raw_files"], "map_user": users}):
+            with pytest.raises(ValueError, match="must differ"):
+                job(spark, source, corrected)
+    assert read_table(spark, corrected, "agg_transaction").count() == 6
+
+
+def test_a_merge_saves_its_control_totals(spark, tmp_path, corrected):
+    totals = incremental.merge_corrections(spark, corrected, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "control_totals.parquet")), totals)
+
+
+def test_a_released_warehouse_passes_the_gate_and_needs_no_second_quarantine(spark, odd, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    totals = warehouse_quarantine(spark, odd, first)
+
+    assert _failed(quality_gate(spark, odd))
+    assert not _failed(spark.read.parquet(f"{first}/gate.parquet"))
+    parts = [read_table(spark, folder, "map_user") for folder in (first, f"{first}/quarantine")]
+    assert_same_rows(parts[0].union(parts[1]), read_table(spark, odd, "map_user"))
+    again = warehouse_quarantine(spark, first, second)
+    assert_same_rows(again.where("row_count > 0"), totals.where("outcome = 'kept'"))
 
 
 def test_the_summary_is_updated_inserted_into_and_deleted_from(spark, tmp_path, corrected):
@@ -169,19 +206,51 @@ def test_the_summary_is_updated_inserted_into_and_deleted_from(spark, tmp_path,
         )
 
 
-def test_a_summary_left_half_written_is_rebuilt(spark, tmp_path, corrected, monkeypatch):
-    def stop_while_swapping_files(rows, path, years):
-        for file in Path(path, "year=2024").glob("*.parquet"):
-            file.unlink()
-        raise RuntimeError("stopped")
+def test_a_correction_survives_a_stop_in_a_later_refresh(spark, tmp_path, corrected, monkeypatch):
+    def refresh(quarter, amount):
+        files = _delivered(tmp_path / f"q{quarter}", clean_quarter(quarter=quarter, amount=amount))
+        summary = incremental.keep_summary(read_documents(spark, files), corrected, path)
+        return summary.where("year = 2024").select("quarter", "txn_amount")
 
     path = str(tmp_path / "summary")
-    complete = as_tuples(incremental.rollup_refresh(spark, corrected, path))
+    refresh(1, 111)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(incremental, "replace_years", stop_while_swapping_files)
-        incremental.rollup_refresh(spark, corrected, path)
+        patch.setattr(staging, "replace_partitions", lose_the_table_and_stop)
+        refresh(2, 222)
+
+    assert_same_rows(refresh(2, 222), [(1, 111), (2, 222), (3, 10), (4, 10)])
+
+
+@pytest.mark.parametrize("as_frames", [False, True])
+def test_changed_facts_reach_a_summary_that_is_reused(spark, tmp_path, as_frames):
+    for rows in ([("a", 2020, 1, "c", 1, 10)], [("a", 2021, 1, "c", 1, 20)] * 2):
+        source = write_warehouse(tmp_path / "in", dim_state=known_states("a"), agg_transaction=rows)
+        source = _frames(spark, source) if as_frames else source
+        summary = incremental.rollup_refresh(spark, source, str(tmp_path / "summary"))
+    assert as_tuples(summary.select("year", "txn_amount")) == [(2021, 40)]
 
-    assert_same_rows(incremental.rollup_refresh(spark, corrected, path), complete)
+
+def test_a_hot_slice_spans_files_and_a_stopped_move_is_finished(spark, tmp_path, monkeypatch):
+    def move_one_file_and_stop(spark, origin, pattern, destination):
+        file = next(Path(origin).glob(pattern))
+        move_files(spark, origin, f"*/{file.name}", destination)
+        raise RuntimeError("stopped")
+
+    usage = {f"d{number}": {"appOpens": number} for number in range(4000)}
+    source = _delivered(tmp_path / "in", {file_path("map/user/hover"): {"hoverData": usage}})
+    (tmp_path / "map_user.parquet").mkdir()
+    monkeypatch.setattr("paylens.ingest.documents.LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr("paylens.ingest.documents.PIECE_ENTRIES", 50)
+    small_tasks = {**CLUSTER_LIKE, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    with session_settings(spark, small_tasks):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(staging, "move_files", move_one_file_and_stop)
+            incremental.append_new_slices(read_documents(spark, source), str(tmp_path), "map_user")
+        incremental.append_new_slices(read_documents(spark, source), str(tmp_path), "map_user")
+
+    rows = read_table(spark, tmp_path, "map_user")
+    assert sorted(as_tuples(rows.select("app_opens"))) == list(zip(range(4000)))
+    assert rows.groupBy(F.input_file_name()).count().where("count > 2000").isEmpty()
 
 
 def test_an_append_that_stopped_half_way_is_completed(spark, sample, tmp_path, cluster_like):
@@ -223,6 +292,34 @@ def test_an_export_replaces_the_tables_of_the_configured_database(spark, odd, co
         )
 
 
+@pytest.mark.parametrize("exported", [True, False])
+def test_no_task_reads_most_of_a_table_with_a_stray_year_and_a_hot_state(spark, tmp_path, exported):
+    rows = [("hot", 2024, 1, "X", 0 if exported else number - 9, 1) for number in range(800)]
+    source = write_warehouse(tmp_path, map_transaction=[*rows, ("a", 9999, 1, "X", 1, 1)])
+    stored = read_table(spark, source, "map_transaction")
+    with open_database(spark) as database:
+        if exported:
+            database.replace(stored, "map_transaction")
+        else:
+            stored.write.jdbc(database.url, "map_transaction")
+        read = database.read(spark, "map_transaction")
+
+        assert_same_rows(read, stored)
+        assert read.groupBy(F.spark_partition_id()).count().where("count > 100").isEmpty()
+
+
+def test_the_gate_and_ad_hoc_sql_run_on_an_exported_database(spark, odd):
+    with pytest.raises(RuntimeError, match="name a database"):
+        database_warehouse(spark)
+    with open_database(spark) as database:
+        with session_settings(spark, {"spark.paylens.jdbc.url": database.url}):
+            database_export(spark, odd)
+            warehouse = database_warehouse(spark)
+            assert main(["validate", "--jdbc"]) == 1
+        for analysis in (quality_gate, zone_trend):
+            assert_same_rows(analysis(spark, warehouse), analysis(spark, odd))
+
+
 def test_connection_settings_come_from_the_session_or_the_environment(spark, monkeypatch):
     # These connection details are made up for the test.
     monkeypatch.setenv("PAYLENS_JDBC_URL", "jdbc:example:one")
