@@ -58,6 +58,11 @@ def bounded_runs(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         first = end
 
 
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
     """Several arrays as one binary value, which Spark moves without touching each element."""
     stream = io.BytesIO()

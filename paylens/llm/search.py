@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.arrays import offsets_of, pack, unpack
+from paylens.llm.arrays import narrowed, offsets_of, pack, unpack
 from paylens.llm.batches import Columns, map_groups, map_partitions, map_slices
 from paylens.llm.corpus import whole_text
 from paylens.llm.wand import QueryBlock, Searcher, Shard
@@ -30,6 +30,7 @@ SHARD_DOCS = 4096
 BLOCK_TERMS = 1_000_000
 
 _SHARD_WORDS = 2_500_000
+_TASK_SHARDS = 3
 _WAVE_SHARES = [8.0**-power for power in range(8, -1, -1)]
 _HITS = "query_id long, doc_id long, score double"
 
@@ -81,17 +82,18 @@ class Index:
         weights, counted = pin_and_measure(self._weights(queries), terms="count(*)")
         best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int")
         block_count = max(1, math.ceil(counted["terms"] / block_terms))
-        block = F.pmod(F.xxhash64("query_id"), block_count).alias("block")
-        blocks = pin(map_groups(weights.select("*", block), ["block"], _block, "block long, queries binary"))
+        block = F.pmod(F.xxhash64("query_id"), block_count).cast("int").alias("block")
+        dealt = weights.select("*", block).repartitionById(block_count, "block")
+        blocks = pin(map_groups(dealt, ["block"], _block, "block int, queries binary"))
         scan = partial(_scan, k=k, k1=k1, b=b, mean_length=self.words / max(self.documents, 1))
         ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
 
         for wave in self._waves() if counted["terms"] else ():
             kth = best.where(F.col("rank") == k).groupBy(block)
             floors = kth.agg(F.collect_list(F.struct("query_id", "score")).alias("floors"))
-            asked = blocks.join(floors, "block", "left").drop("block").repartition(block_count)
+            asked = blocks.join(floors, "block", "left").repartitionById(block_count, "block")
             # Every block of queries meets every shard; neither side is broadcast.
-            tiles = wave.join(asked.hint("shuffle_replicate_nl"))
+            tiles = wave.join(asked.drop("block").hint("shuffle_replicate_nl"))
             hits = map_partitions(tiles, scan, _HITS).union(best.drop("rank"))
             best = pin(hits.withColumn("rank", F.row_number().over(ranking)).where(f"rank <= {k}"))
         return best.select("query_id", "rank", "doc_id", "score")
@@ -99,18 +101,19 @@ class Index:
     def _weights(self, queries: DataFrame) -> DataFrame:
         named = queries.select(F.col("query_id").cast("long"), whole_text().alias("text")).dropna()
         texts = named.groupBy("query_id").agg(F.min("text").alias("text")).select("text", "query_id")
-        asked = map_slices(texts, _query_terms, "query_id long, term long, count long")
+        asked = map_slices(texts, _query_terms, "query_id long, term long, count int")
         listed = map_slices(self.shards.select("shard"), _vocabulary, "term long, holders long")
         frequencies = pin(listed.groupBy("term").agg(F.sum("holders").alias("df")))
         rarity = f"ln(1 + ({self.documents} - df + 0.5D) / (df + 0.5D))"
         joined = asked.join(frequencies, "term")
-        return joined.selectExpr("query_id", "term", f"count * {rarity} AS weight")
+        return joined.selectExpr("query_id", "term", "count", f"{rarity} AS rarity")
 
     def _waves(self) -> Iterator[DataFrame]:
         shares = dict(zip(self.wave_ends, _WAVE_SHARES))
-        for after, end in pairwise([-1, *shares]):
-            wave = self.shards.where(f"lot > {after} AND lot <= {end}").select("shard")
-            yield wave.repartition(math.ceil(shares[end] * self.shard_count))
+        for (after, before), (end, share) in pairwise([(-1, 0), *shares.items()]):
+            tasks = math.ceil((share - before) * self.shard_count / _TASK_SHARDS)
+            wave = self.shards.where(f"lot > {after} AND lot <= {end}")
+            yield wave.repartitionById(tasks, F.expr(f"int(lot % {tasks})")).select("shard")
 
 
 def _shards(parts: Iterator[list[pa.Array]], shard_docs: int) -> Iterator[Columns]:
@@ -152,12 +155,14 @@ def _query_terms(texts: pa.Array, query_ids: pa.Array) -> Columns:
     return inverted.doc_ids[inverted.docs], terms, inverted.counts
 
 
-def _block(weights: pa.Table) -> Columns:
-    weights = weights.sort_by([("query_id", "ascending"), ("term", "ascending")])
-    query_ids, sizes = np.unique(weights["query_id"], return_counts=True)
-    terms, places = np.unique(weights["term"], return_inverse=True)
-    block = query_ids, terms, offsets_of(sizes), places.astype(np.int32), np.asarray(weights["weight"])
-    return weights["block"][:1].to_pylist(), [pack(block)]
+def _block(asked: pa.Table) -> Columns:
+    order = np.argsort(asked["query_id"])
+    query_ids, sizes = np.unique(asked["query_id"], return_counts=True)
+    terms, firsts, places = np.unique(asked["term"], return_index=True, return_inverse=True)
+    entries = narrowed(places)[order], narrowed(np.asarray(asked["count"]))[order]
+    rarities = np.asarray(asked["rarity"])[firsts]
+    block = QueryBlock(query_ids, terms, rarities, offsets_of(sizes), *entries)
+    return asked["block"][:1].to_pylist(), [pack(block)]
 
 
 def _scan(parts: Iterator[list[pa.Array]], k: int, **scoring: float) -> Iterator[Columns]:

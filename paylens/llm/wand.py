@@ -12,22 +12,26 @@ the thresholds rise early.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from paylens.llm.arrays import bounded_runs, find, offsets_of, owners_of, ranges, run_starts
+from paylens.llm.arrays import find, narrowed, offsets_of, owners_of, ranges, run_starts
 
 # Scores are rounded, so that equal documents tie whatever order their terms were added in.
 SCORE_DECIMALS = 6
 
-_BLOCK_DOCS, _WINDOW_DOCS = 4, 128
+# A window's documents are dealt to its blocks in turn.
+_BLOCKS, _BLOCK_DOCS = 32, 4
+_WINDOW_DOCS = _BLOCKS * _BLOCK_DOCS
 _LONG_LISTS = 1024
-# Queries advance together while their short postings and score rows fit in this many cells.
-_STEP_CELLS = 1 << 20
-# Bounds are summed in single precision and raised by more than that can lose.
-_BOUND_MARGIN = 1.0001
+_ROW_POSTINGS = 8
+_STEP_QUERIES = 768
+# Sums in single precision are raised by more than they can have lost.
+_ROUGH_MARGIN = 1.0001
 _TIE = 10.0**-SCORE_DECIMALS
 
 
@@ -53,18 +57,19 @@ class Shard(NamedTuple):
         firsts = np.flatnonzero(run_starts(keys))
         terms, docs = np.divmod(keys[firsts], len(order))
         offsets = offsets_of(np.bincount(terms))
-        postings = map(_narrowed, (offsets, docs, np.diff(firsts, append=len(keys))))
+        postings = map(narrowed, (offsets, docs, np.diff(firsts, append=len(keys))))
         return cls(doc_ids[order], lengths[order], np.asarray(coded.dictionary)[by_hash], *postings)
 
 
 class QueryBlock(NamedTuple):
-    """Query i gives ``terms[places[j]]`` the weight ``weights[j]``, for j from ``offsets[i]`` on."""
+    """Query i has ``terms[places[j]]`` ``counts[j]`` times, for j from ``offsets[i]`` on."""
 
     query_ids: np.ndarray
     terms: np.ndarray
+    rarities: np.ndarray  # the inverse document frequency of each term in the whole corpus
     offsets: np.ndarray
     places: np.ndarray
-    weights: np.ndarray
+    counts: np.ndarray
 
 
 class Searcher:
@@ -72,93 +77,101 @@ class Searcher:
 
     def __init__(self, shard: Shard, k1: float, b: float, mean_length: float):
         self._shard = shard
-        self._starts = shard.offsets.astype(np.int64)
-        self._sizes = np.diff(self._starts)
-        self._width = -(-len(shard.doc_ids) // _WINDOW_DOCS) * _WINDOW_DOCS
+        self._windows = -(-len(shard.doc_ids) // _WINDOW_DOCS)
         damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        self._impacts = shard.counts / (shard.counts + damping[shard.docs]) * (k1 + 1)
-
-        self._long = np.argsort(-self._sizes)[:_LONG_LISTS]
-        postings = ranges(self._starts[self._long], self._sizes[self._long])
-        columns = np.repeat(np.arange(len(self._long)), self._sizes[self._long])
-        self._table = np.zeros((self._width, len(self._long)))
-        self._table[shard.docs[postings], columns] = self._impacts[postings]
-        blocks = self._table.reshape(self._width // _BLOCK_DOCS, _BLOCK_DOCS, len(self._long))
-        self._block_maxima = blocks.max(axis=1).astype(np.float32)
+        impacts = shard.counts / (shard.counts + damping[shard.docs]) * (k1 + 1)
+        starts = shard.offsets[:-1].astype(np.int64)
+        sizes = shard.offsets[1:] - starts
+
+        long = np.argsort(-sizes)[:_LONG_LISTS]
+        self._columns = np.full(len(sizes), -1)
+        self._columns[long] = np.arange(len(long))
+        postings = ranges(starts[long], sizes[long])
+        table = np.zeros((self._windows * _WINDOW_DOCS, len(long)))
+        table[shard.docs[postings], np.repeat(self._columns[long], sizes[long])] = impacts[postings]
+        self._table = table.reshape(self._windows, _WINDOW_DOCS, len(long))
+        self._rough_table = self._table.astype(np.float32)
+        self._block_maxima = np.concatenate(_block_maxima(self._rough_table))
+
+        # Short lists are padded to whole rows, because NumPy gathers rows faster than numbers.
+        sizes[long] = 0
+        self._row_offsets = offsets_of(-(-sizes // _ROW_POSTINGS))
+        self._docs = np.zeros((self._row_offsets[-1], _ROW_POSTINGS), shard.docs.dtype)
+        self._impacts = np.zeros(self._docs.shape)
+        slots, postings = ranges(self._row_offsets[:-1] * _ROW_POSTINGS, sizes), ranges(starts, sizes)
+        self._docs.ravel()[slots] = shard.docs[postings]
+        self._impacts.ravel()[slots] = impacts[postings]
         self.windows_scored = self.windows_skipped = 0
 
     def top(self, block: QueryBlock, floors: np.ndarray, k: int) -> Iterator[list[np.ndarray]]:
         """Query ids, document ids and scores: each query's best ``k`` that reach its floor."""
         shared, terms = find(self._shard.terms, block.terms)
-        column_of = np.full(len(self._sizes), -1)
-        column_of[self._long] = np.arange(len(self._long))
-        columns, starts, sizes = np.zeros((3, len(block.terms)), np.int32)
-        columns[:] = -1
-        columns[shared], starts[shared] = column_of[terms], self._starts[terms]
-        sizes[shared] = np.where(column_of[terms] < 0, self._sizes[terms], 0)
-
-        postings = offsets_of(sizes[block.places])[block.offsets]
-        cells = postings + self._width * np.arange(len(postings))
-        for first, end in bounded_runs(cells, _STEP_CELLS):
-            entries = slice(block.offsets[first], block.offsets[end])
-            rows = owners_of(block.offsets[first : end + 1])
-            places, weights = block.places[entries], block.weights[entries]
+        lists = np.tile(np.array([-1, 0, 0], np.int32), (len(block.terms), 1))
+        described = self._columns, self._row_offsets, np.diff(self._row_offsets)
+        lists[shared] = np.column_stack([column[terms] for column in described])
+
+        for first in range(0, len(floors), _STEP_QUERIES):
+            offsets = block.offsets[first : first + _STEP_QUERIES + 1]
+            places = block.places[offsets[0] : offsets[-1]].astype(np.int64)
+            weights = block.rarities[places] * block.counts[offsets[0] : offsets[-1]]
+            columns, first_rows, row_counts = lists.take(places, axis=0).T
             # Terms without a long list fall into the spare last column.
-            long = np.zeros((end - first, len(self._long) + 1))
-            long[rows, columns[places]] = weights
-            short = self._read_short_lists(rows, starts[places], sizes[places], weights)
-            rows, docs, scores = self._walk(long[:, :-1], short, floors[first:end], k)
+            long = np.zeros((len(offsets) - 1, self._table.shape[2] + 1))
+            long[owners_of(offsets), columns] = weights
+            short = self._read_short_lists(first_rows, row_counts, weights, offsets - offsets[0])
+            rows, docs, scores = self._walk(long[:, :-1], short, floors[first:][: len(long)], k)
             yield _best(block.query_ids[first + rows], self._shard.doc_ids[docs], scores, k)
 
     def _read_short_lists(
-        self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray
+        self, first_rows: np.ndarray, counts: np.ndarray, weights: np.ndarray, offsets: np.ndarray
     ) -> np.ndarray:
-        """What the short lists add to the score of each query and document."""
-        shape = rows[-1] + 1, self._width
-        present = np.flatnonzero(sizes)
-        bounds = offsets_of(sizes[present])
-        entries = owners_of(bounds)
-        postings = (starts[present] - bounds[:-1])[entries]
-        postings += np.arange(len(entries))
-        cells, gains = (rows[present] * self._width)[entries], weights[present][entries]
-        cells += self._shard.docs[postings]
-        gains *= self._impacts[postings]
-        return np.bincount(cells, gains, shape[0] * shape[1]).reshape(shape)
+        """What the short lists add to the score of each query, window and document in it."""
+        rows, factors = ranges(first_rows, counts), np.repeat(weights, counts)
+        gains = np.empty((len(offsets) - 1, self._windows * _WINDOW_DOCS))
+        for gain, (first, end) in zip(gains, pairwise(offsets_of(counts)[offsets].tolist())):
+            products = self._impacts.take(rows[first:end], axis=0).ravel()
+            products *= factors[first:end].repeat(_ROW_POSTINGS)
+            docs = self._docs.take(rows[first:end], axis=0).ravel()
+            gain[:] = np.bincount(docs, products, len(gain))
+        return gains.reshape(len(gains), self._windows, _WINDOW_DOCS)
 
     def _walk(
         self, weights: np.ndarray, short: np.ndarray, floors: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pass through the windows, scoring those whose bound reaches a query's threshold."""
-        bounds = short[:, ::_BLOCK_DOCS].astype(np.float32)
-        for member in range(1, _BLOCK_DOCS):
-            np.maximum(bounds, short[:, member::_BLOCK_DOCS], out=bounds)
-        bounds += weights.astype(np.float32) @ self._block_maxima.T
-        bounds = bounds.reshape(len(short), -1, _WINDOW_DOCS // _BLOCK_DOCS).max(axis=2)
-
-        best = np.zeros((len(short), k))
+        """Pass through the windows, scoring those whose bound reaches a query's threshold.
+
+        They are scored in single precision, and again exactly where that comes near the threshold.
+        """
+        rough_weights = weights.astype(np.float32)
+        bounds = (rough_weights @ self._block_maxima.T).reshape(-1, _BLOCKS)
+        bounds += _block_maxima(short.reshape(-1, _WINDOW_DOCS))
+        bounds = bounds.max(axis=1).reshape(len(weights), self._windows) * _ROUGH_MARGIN
+
+        best = np.zeros((len(weights), k))
         needed = np.maximum(floors - _TIE, np.finfo(float).tiny)
-        hits = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for window, bound in enumerate(bounds.T * _BOUND_MARGIN):
-            live = np.flatnonzero(bound >= needed)
+        hits = []
+        for window in range(self._windows):
+            live = np.flatnonzero(bounds[:, window] >= needed)
             self.windows_scored += len(live)
-            self.windows_skipped += len(bound) - len(live)
-            docs = slice(window * _WINDOW_DOCS, (window + 1) * _WINDOW_DOCS)
-            scores = weights[live] @ self._table[docs].T + short[live, docs]
+            self.windows_skipped += len(weights) - len(live)
+            rough = rough_weights[live] @ self._rough_table[window].T + short[live, window]
+            live = live[rough.max(axis=1) * _ROUGH_MARGIN >= needed[live]]
+            scores = weights[live] @ self._table[window].T + short[live, window]
+            best[live] = np.partition(np.hstack([best[live], scores]), -k, axis=1)[:, -k:]
+            needed = np.maximum(needed, best[:, 0] - _TIE)
             rows, columns = np.nonzero(scores >= needed[live, None])
-            if len(rows):
-                hits.append((live[rows], docs.start + columns, scores[rows, columns]))
-                best[live] = np.partition(np.hstack([best[live], scores]), -k, axis=1)[:, -k:]
-                needed = np.maximum(needed, best[:, 0] - _TIE)
+            hits.append((live[rows], window * _WINDOW_DOCS + columns, scores[rows, columns]))
         rows, docs, scores = map(np.concatenate, zip(*hits))
         still = scores >= needed[rows]
         return rows[still], docs[still], scores[still].round(SCORE_DECIMALS)
 
 
+def _block_maxima(windows: np.ndarray) -> np.ndarray:
+    """Reduce the second axis from the documents of a window to its blocks."""
+    return reduce(np.maximum, np.split(windows, _BLOCK_DOCS, axis=1))
+
+
 def _best(queries: np.ndarray, docs: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:
     order = np.lexsort((docs, -scores, queries))
     ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
     return [column[order[ranks < k]] for column in (queries, docs, scores)]
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))

@@ -69,7 +69,7 @@ def test_windows_that_cannot_reach_the_threshold_are_skipped():
     lengths = np.array([9] * 10 + [2] * 1270)
     words = np.array([*[1] * 90, *[1, 2] * 1270])
     searcher = Searcher(Shard.of(np.arange(1280), lengths, words), 1.2, 0.75, lengths.mean())
-    block = QueryBlock(*map(np.array, ([0], [1], [0, 1], [0], [1.0])))
+    block = QueryBlock(*map(np.array, ([0], [1], [1.0], [0, 1], [0], [1])))
 
     ((_, doc_ids, _),) = searcher.top(block, np.zeros(1), 5)
 
