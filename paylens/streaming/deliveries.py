@@ -51,6 +51,7 @@ class StreamingTable(ABC):
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep looking ``every`` so often (``1 minute``)."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        make_folder(deliveries.sparkSession, self.path)
         return (
             self.prepare(deliveries)
             .writeStream.outputMode(self.output_mode)
