@@ -35,18 +35,18 @@ from paylens.llm.words import split_words
 from paylens.runtime import pin, pin_and_measure
 
 MIN_WORDS = 50
-GROUP_DOCS = 512
+GROUP_SIZE = 512
 
 _DOC = "doc struct<doc_id: long, version: long>"
-_SUFFIX = f"key long, {_DOC}, position int, owned long, before binary, after binary"
-_SUFFIX_COLUMNS = ("key", "doc", "position", "owned", "before", "after")
+_SUFFIX = f"key long, {_DOC}, position int, extent int, owned long, before binary, after binary"
+_SUFFIX_COLUMNS = ("key", "doc", "position", "extent", "owned", "before", "after")
 # How many windows share the first longer key. After that each has a key of its own.
 _WINDOWS_PER_KEY = 8
 _COMPARE_BYTES = 4 << 20
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, group_docs: int = GROUP_DOCS
+    docs: DataFrame, min_words: int = MIN_WORDS, group_size: int = GROUP_SIZE
 ) -> DataFrame:
     """Cut the spans that ``repeated_spans`` finds out of ``text``, with the space after each.
 
@@ -54,7 +54,7 @@ def remove_repeated_passages(
     row stays. A null text stays null, and one that repeats as a whole becomes empty.
     """
     span = F.struct("first_word", "end_word", "source_id")
-    found = repeated_spans(docs, min_words, group_docs).groupBy("doc")
+    found = repeated_spans(docs, min_words, group_size).groupBy("doc")
     notes = found.agg(F.sort_array(F.collect_list(span)).alias("spans"))
     noted, note = attach(docs, notes, "40 * size(spans)")
     spans = F.col("spans")
@@ -68,7 +68,7 @@ def remove_repeated_passages(
 
 
 def repeated_spans(
-    docs: DataFrame, min_words: int = MIN_WORDS, group_docs: int = GROUP_DOCS
+    docs: DataFrame, min_words: int = MIN_WORDS, group_size: int = GROUP_SIZE
 ) -> DataFrame:
     """The longest spans covered by runs of ``min_words`` words that an earlier document has too.
 
@@ -76,32 +76,31 @@ def repeated_spans(
     an earlier document with part of the span. Words are the runs between ASCII white space and
     compare exactly. Earlier means a smaller ``doc_id``, null first, so the first occurrence stays.
     Null and short texts have no spans, and exact repeats of a row are one document.
-    ``group_docs``, the most documents compared in one group, does not change the spans.
+    ``group_size``, the number of suffixes beyond which a group is split, does not change the spans.
     """
     windows = Windows(min_words)
     texts = docs.select(whole_text().alias("text"), document_key().alias("doc"))
     anchored = pin(map_slices(texts, partial(_keys, windows), f"{_DOC}, keys array<long>"))
-    anchors = anchored.select("doc", F.explode(F.array_distinct("keys")).alias("key"))
-    holders = pin(anchors.groupBy("key").count().where("count > 1"))
-    shared = anchors.join(holders, "key", "left_semi").groupBy("doc")
+    anchors = anchored.select("doc", F.explode("keys").alias("key"))
+    counts = F.expr("count(*) AS suffixes"), F.expr("min(xxhash64(doc)) < max(xxhash64(doc)) AS shared")
+    sizes = pin(anchors.groupBy("key").agg(*counts).where("shared"))
+    shared = anchors.join(sizes, "key", "left_semi").groupBy("doc")
     notes = shared.agg(F.collect_set("key").alias("keys"))
     noted, note = attach(docs.select("doc_id", "text"), notes, "8 * size(keys)")
     suspects = noted.where(F.col(note).isNotNull()).select(whole_text().alias("text"), f"{note}.*")
     suffixes = map_slices(suspects, partial(_suffixes, windows), _SUFFIX)
-    return _merged(reduce(DataFrame.union, _matches(suffixes, holders, windows, group_docs)))
+    parts = sizes.selectExpr("key", f"ceil(suffixes / {group_size}) AS parts")
+    return _merged(reduce(DataFrame.union, _matches(suffixes, parts, windows, group_size)))
 
 
 def _matches(
-    suffixes: DataFrame, holders: DataFrame, windows: Windows, group_docs: int
+    suffixes: DataFrame, parts: DataFrame, windows: Windows, group_size: int
 ) -> Iterator[DataFrame]:
     """Sort and compare, again and again while split groups leave windows unsettled."""
-    if group_docs < 2:
-        raise ValueError("A group must hold at least two documents.")
-    schema = f"{_SUFFIX}, first_word int, end_word int, source_id long"
+    schema = f"{_SUFFIX}, repeats boolean, first_word int, end_word int, source_id long"
     for stride in chain([_WINDOWS_PER_KEY], repeat(1)):
-        large = holders.where(f"count > {group_docs}")
-        parts = broadcast_if_light(large.selectExpr("key", f"ceil(count / {group_docs}) AS parts"))
-        grouped = suffixes.join(parts, "key", "left").selectExpr(
+        large = broadcast_if_light(parts.where("parts > 1"))
+        grouped = suffixes.join(large, "key", "left").selectExpr(
             "xxhash64(key, pmod(xxhash64(doc, key), parts)) AS group",
             "parts IS NOT NULL AS split",
             *_SUFFIX_COLUMNS,
@@ -109,11 +108,13 @@ def _matches(
         ordered = spread(grouped, "group").sortWithinPartitions("group", "after")
         compared = map_partitions(ordered, partial(_compare, windows), schema, _COMPARE_BYTES)
         compared, left = pin_and_measure(compared, unsettled="count_if(owned != 0)")
-        yield compared.where("end_word > first_word").drop(*set(_SUFFIX_COLUMNS) - {"doc"})
+        yield compared.where("repeats").select("doc", "first_word", "end_word", "source_id")
         if not left["unsettled"]:
             return
         suffixes = _with_longer_keys(compared.where("owned != 0"), windows.slack, stride)
-        holders = suffixes.select("key", "doc").distinct().groupBy("key").count()
+        # At most one document of a part goes on, so having fewer parts than documents must end.
+        needed = f"ceil(least(count(*) / {group_size}, count(DISTINCT doc) / 2)) AS parts"
+        parts = suffixes.groupBy("key").agg(F.expr(needed))
 
 
 def _with_longer_keys(suffixes: DataFrame, slack: int, stride: int) -> DataFrame:
@@ -150,12 +151,13 @@ def _suffixes(windows: Windows, texts: pa.Array, docs: pa.Array, keys: pa.Array)
     owners = np.searchsorted(words.offsets, anchors.positions, "right") - 1
     owned = (2 << anchors.most_left) - (1 << anchors.least_left)
     positions = anchors.positions - words.offsets[owners]
-    return anchors.keys, docs.take(owners), positions, owned, *windows.flanks(words, anchors)
+    flanks = windows.flanks(words, anchors)
+    return anchors.keys, docs.take(owners), positions, anchors.extents, owned, *flanks
 
 
 def _compare(windows: Windows, parts: Iterator[list[pa.Array]]) -> Iterator[Columns]:
     """Each suffix with its match and, if its group was split, with its unsettled windows."""
-    for groups, split, keys, docs, positions, owned, before, after in _whole_groups(parts):
+    for groups, split, keys, docs, positions, extents, owned, before, after in _whole_groups(parts):
         doc_ids = docs.field("doc_id")
         by_age = np.asarray(docs.field("version")), np.asarray(doc_ids.fill_null(-(2**63)))
         order = np.lexsort(by_age)
@@ -165,9 +167,10 @@ def _compare(windows: Windows, parts: Iterator[list[pa.Array]]) -> Iterator[Colu
         found = windows.compare(np.asarray(groups), ranks, np.asarray(owned), before, after)
         unsettled = np.where(split, np.asarray(owned) & ~found.repeated, 0)
         carried = pa.array(np.arange(len(ranks)), mask=unsettled == 0)
-        at = np.asarray(positions)
-        suffix = keys, docs, positions, unsettled, before.take(carried), after.take(carried)
-        yield *suffix, at - found.left, at + found.right, doc_ids.take(found.source)
+        first, last = np.asarray(positions), np.add(positions, extents)
+        flanks = before.take(carried), after.take(carried)
+        match = first - found.left, last + found.right, doc_ids.take(found.source)
+        yield keys, docs, positions, extents, unsettled, *flanks, found.repeated != 0, *match
 
 
 def _whole_groups(parts: Iterator[list[pa.Array]]) -> Iterator[list[pa.Array]]:

@@ -22,6 +22,7 @@ class Anchors(NamedTuple):
     keys: np.ndarray  # the hash of the suffix's first words
     least_left: np.ndarray  # its windows start from least_left to most_left words before it
     most_left: np.ndarray
+    extents: np.ndarray  # how much further on the last of its directly following equals lies
 
 
 class Matches(NamedTuple):
@@ -53,7 +54,11 @@ class Windows:
         return self.words - self.slack
 
     def anchors(self, words: Words) -> Anchors:
-        """The anchors of all windows that lie within one text. A tie goes to the leftmost."""
+        """The anchors of all windows that lie within one text. A tie goes to the leftmost.
+
+        In a text that repeats a few words over and over, nearly every position is an anchor. Those
+        with the same windows as the one before are folded into it.
+        """
         keys = gram_hashes(words.hashes, self.key_words)
         least = keys & ~_POSITION_BITS | np.arange(len(keys), dtype=np.uint64)
         covered = 1
@@ -66,7 +71,14 @@ class Windows:
         firsts = np.flatnonzero(run_starts(chosen))
         positions, windows = chosen[firsts], np.diff(firsts, append=len(chosen))
         most_left = positions - starts[firsts]
-        return Anchors(positions, keys[positions].view(np.int64), most_left - windows + 1, most_left)
+        # These keys cover the first and the last window of an anchor, and so all that lie between.
+        steps = [*range(0, self.slack, self.key_words), self.slack]
+        outer = starts[firsts], starts[firsts] + windows - 1
+        owners = np.searchsorted(words.offsets, positions, "right")
+        differs = run_starts(owners, most_left, windows, *(keys[at + by] for at in outer for by in steps))
+        heads, tails = np.flatnonzero(differs), np.flatnonzero(np.roll(differs, -1))
+        columns = positions, keys[positions].view(np.int64), most_left - windows + 1, most_left
+        return Anchors(*(column[heads] for column in columns), positions[tails] - positions[heads])
 
     def flanks(self, words: Words, anchors: Anchors) -> tuple[pa.Array, pa.Array]:
         """The hashed words of an anchor's windows: those before it, nearest first, and after."""

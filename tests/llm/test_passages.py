@@ -2,9 +2,12 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from paylens.llm.passages import remove_repeated_passages
+from paylens.llm.suffixes import Windows
+from paylens.llm.words import split_words
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, Prose, documents, with_clashing_columns
 
@@ -37,10 +40,10 @@ def borrowing_corpus(min_words: int) -> list[tuple[int, str]]:
     return list(zip(prose.sample(range(-9, 999), len(texts)), texts))
 
 
-@pytest.mark.parametrize("min_words, group_docs", [(50, 512), (50, 3), (7, 4)])
-def test_every_repeat_is_cut_whether_or_not_groups_are_split(spark, min_words, group_docs):
+@pytest.mark.parametrize("min_words, group_size", [(50, 512), (50, 3), (7, 4)])
+def test_every_repeat_is_cut_whether_or_not_groups_are_split(spark, min_words, group_size):
     rows = borrowing_corpus(min_words)
-    cleaned = remove_repeated_passages(documents(spark, rows), min_words, group_docs)
+    cleaned = remove_repeated_passages(documents(spark, rows), min_words, group_size)
     assert_same_rows(cleaned.drop("spans"), brute_force(rows, min_words))
 
 
@@ -57,5 +60,10 @@ def test_spans_name_their_source_and_odd_ids_have_an_order(spark, cluster_like):
     assert cleaned.count() == len(rows)
 
 
+def test_a_text_of_one_repeated_phrase_keeps_only_a_few_suffixes():
+    words = split_words(pa.array(["ha " * 100_000, "ha ho hum " * 100_000]))
+    assert len(Windows(50).anchors(words).positions) <= 6
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
