@@ -49,7 +49,8 @@ class CrowdedSets:
         """Every pair ``(a, b)`` that may be similar and is not in one component of ``found``."""
         postings = pin(with_component(self._postings, found, "doc_id", "component"))
         lists = with_component(self._lists, found, "hub_id", "hub_component")
-        strays = (
+        # Pinned, because Spark splits a hot key only in a join that no other join builds on.
+        strays = pin(
             postings.join(lists, "shingle")
             .where("component != hub_component")
             .where(self._may_link("rest", "size + least_size"))
