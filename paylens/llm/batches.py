@@ -80,14 +80,14 @@ def map_slices(
 def map_groups(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """Turn each group, whose size the caller has bounded, into rows of ``schema``."""
+    """Turn each group into rows of ``schema``. The caller has bounded and spread the groups."""
     prepare_python_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_batch(compute(group), fields)])
 
-    return spread(rows, *keys).groupBy(*keys).applyInArrow(mapped, schema)
+    return rows.groupBy(*keys).applyInArrow(mapped, schema)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -94,7 +94,7 @@ def _graphs(classes: DataFrame, shard_vectors: int) -> DataFrame:
         "*", "int(pmod(digest[0], shards)) AS shard", "digest[1] AS lot"
     )
     schema = "space long, shard int, shards int, members binary, graph binary"
-    return pin(map_groups(dealt, ["space", "shard"], _build, schema))
+    return pin(map_groups(spread(dealt, "space", "shard"), ["space", "shard"], _build, schema))
 
 
 def _build(shard: pa.Table) -> Columns:

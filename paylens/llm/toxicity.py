@@ -128,8 +128,9 @@ def train(
     if not sample.size:
         return ToxicityModel(FeatureSet(np.empty(0, np.uint64)), np.empty(0), -math.inf)
     lenient = replace(learner, l1=learner.l1 / 2)
+    shards = sample.rows.repartitionById(sample.shards, "shard")
     votes = map_groups(
-        sample.rows, ["shard"], lambda shard: _nominate(shard, lenient), "hash long, weight double"
+        shards, ["shard"], lambda shard: _nominate(shard, lenient), "hash long, weight double"
     )
     ranked = votes.groupBy("hash").agg(F.round(F.sum(F.abs("weight")), 6).alias("weight"))
     nominated = ranked.orderBy(F.desc("weight"), "hash").limit(max_features).collect()

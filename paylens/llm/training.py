@@ -21,6 +21,7 @@ class Sample(NamedTuple):
     rows: DataFrame
     size: int
     positives: int
+    shards: int
 
     @property
     def prior(self) -> float:
@@ -52,4 +53,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     )
     shards = math.ceil((totals["bytes"] or 1) / SHARD_BYTES)
     dealt = rows.select("text", "label", "doc_id", F.pmod(F.hash("doc_id"), shards).alias("shard"))
-    return Sample(dealt, totals["size"], totals["positives"])
+    return Sample(dealt, totals["size"], totals["positives"], shards)
