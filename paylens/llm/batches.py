@@ -91,7 +91,7 @@ def map_groups(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into partitions that are not merged, for work that outweighs its bytes."""
+    """Shuffle by ``keys`` into partitions that stay apart, for work that outweighs its bytes."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

@@ -63,14 +63,18 @@ def near_duplicates(
         "array(xxhash64(0, vector), xxhash64(1, vector)) AS digest",
     )
     equal = keyed.where("space IS NOT NULL").groupBy("space", "digest")
-    folded = equal.agg(*map(F.expr, ("min(vec_id) first", "count(*) copies", "first(vector) vector")))
+    folded = equal.agg(
+        F.min("vec_id").alias("first"),
+        F.count("*").alias("copies"),
+        F.first("vector").alias("vector"),
+    )
     classes = pin(folded.withColumn("slot", F.monotonically_increasing_id()))
 
     link = partial(_link_tiles, threshold=threshold, min_recall=min_recall)
     schema = "space long, slot long, links long, a long, b long, beam int, recall double"
     found = pin(map_partitions(_tiles(_graphs(classes, shard_vectors)), link, schema))
     totals = found.groupBy("slot").agg(F.sum("links").alias("links"))
-    audits = found.groupBy("space").agg(F.max("beam").alias("beam"), F.min("recall").alias("recall"))
+    audits = found.groupBy("space").agg(F.expr("max(beam) beam"), F.expr("min(recall) recall"))
     counted = classes.drop("vector").join(totals, "slot", "left")
     rows = pin(keyed.drop("vector").join(counted, ["space", "digest"], "left"))
 
@@ -129,6 +133,6 @@ def _link_tiles(
         search = RangeSearch(Graph(indexed[0], unpack(graph)), indexed[0], threshold)
         links = search.link(asking[0], copies, min_recall)
         rows = np.union1d([0], np.flatnonzero(links.counts))
-        spaces, beams, recalls = ([value] * len(rows) for value in (space, links.beam, links.recall))
+        spaces, beams, recalls = ([each] * len(rows) for each in (space, links.beam, links.recall))
         forest = ids[rows], ids[links.roots[rows]]
         yield spaces, slots[rows], links.counts[rows], *forest, beams, recalls

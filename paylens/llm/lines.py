@@ -53,8 +53,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) ->
     """
     line = F.col("line")
     halves = F.when(F.length(line) >= min_length, _contexts_of_halves(line))
-    marks = pin(_lines(docs).select("place", F.unhex(F.md5(line)).alias("id"), halves.alias("halves")))
-    earliest = marks.groupBy("id").agg(F.min(F.struct("place", "halves")).alias("first"))
+    digest = F.unhex(F.md5(line)).alias("digest")
+    marks = pin(_lines(docs).select("place", digest, halves.alias("halves")))
+    earliest = marks.groupBy("digest").agg(F.min(F.struct("place", "halves")).alias("first"))
     firsts = pin(earliest.select("first.*"))
     copies = marks.select("place").join(firsts.select("place"), "place", "left_anti")
     if max_edits == 0:
@@ -159,7 +160,7 @@ def _near_an_earlier_one(segments: DataFrame, max_edits: int) -> DataFrame:
                 "deletions": F.expr("array_append(deletions, at)"),
             }
         )
-    keyed = variants.selectExpr("xxhash64(context, variant) AS key", "deletions", "place", "segment")
+    keyed = variants.selectExpr("xxhash64(context, variant) key", "deletions", "place", "segment")
     earliest = keyed.groupBy("key", "deletions").agg(F.expr("min(struct(place, segment)) AS other"))
     joined = keyed.join(pin(earliest.drop("deletions")), "key").where("other.place < place")
     return joined.where(F.levenshtein("segment", "other.segment", max_edits) >= 0).select("place")

@@ -108,7 +108,8 @@ def _candidates(
     crowded = shared.where("needed <= 0").select("doc_id") if least else sketches.select("doc_id")
 
     short = shared.where(f"count <= {short_list}").select("value", "doc_id", "needed")
-    paired = short.toDF("value", "a", "needed_a").join(short.toDF("value", "b", "needed_b"), "value")
+    first, second = (short.toDF("value", end, f"needed_{end}") for end in "ab")
+    paired = first.join(second, "value")
     overlaps = paired.where("a < b").groupBy("a", "b")
     enough = overlaps.agg(F.expr("count(*) >= min(greatest(needed_a, needed_b)) AS enough"))
     pairs = _with_both(pin(enough.where("enough").drop("enough")), sketches)

@@ -75,8 +75,9 @@ def pack(
     # The plan has a few patterns per length, so its size is bounded by the capacity.
     dealt = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(table)), "length")
     placed = dealt.where("rank >= first_rank AND rank < end_rank")
+    own_columns = pieces.drop("sequence_id", "offset").columns
     return placed.select(
-        *(F.col("piece")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns),
+        *(F.col("piece")[name].alias(name) for name in own_columns),
         F.expr("first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id"),
         F.expr("first_offset + (rank - first_rank) % per_sequence * length AS offset"),
     )

@@ -77,7 +77,8 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pat
                 last = left % each if filled < sequences else 0
                 left -= filled * each + last
                 partly = int(last > 0)
-                for taken, count in (each, filled), (last, partly), (0, sequences - filled - partly):
+                untouched = sequences - filled - partly
+                for taken, count in (each, filled), (last, partly), (0, untouched):
                     if count:
                         grown = Pattern(lengths + (length,) * taken, count)
                         by_room[room - taken * length].append(grown)
@@ -98,7 +99,7 @@ def slots(patterns: list[Pattern]) -> Iterator[Slots]:
 
 
 def _dominant_set(counts: np.ndarray, length: int) -> tuple[int, ...]:
-    """The set that dominates all others with one piece of ``length``, or none if that is unknown."""
+    """The set that dominates all others around a piece of ``length``, if one is known to."""
     room = len(counts) - 1 - length
     others = counts[: room + 1] - (np.arange(room + 1) == length)
     # No test below looks at more than four pieces of one length.

@@ -82,7 +82,8 @@ def repeated_spans(
     texts = docs.select(whole_text().alias("text"), document_key().alias("doc"))
     anchored = pin(map_slices(texts, partial(_keys, windows), f"{_DOC}, keys array<long>"))
     anchors = anchored.select("doc", F.explode("keys").alias("key"))
-    counts = F.expr("count(*) AS suffixes"), F.expr("min(xxhash64(doc)) < max(xxhash64(doc)) AS shared")
+    in_several = F.min(F.xxhash64("doc")) < F.max(F.xxhash64("doc"))
+    counts = F.count("*").alias("suffixes"), in_several.alias("shared")
     sizes = pin(anchors.groupBy("key").agg(*counts).where("shared"))
     shared = anchors.join(sizes, "key", "left_semi").groupBy("doc")
     notes = shared.agg(F.collect_set("key").alias("keys"))

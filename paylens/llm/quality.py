@@ -167,7 +167,7 @@ def _count_terms(texts: pa.Array) -> np.ndarray:
     owners = owners_of(words.offsets)
     repeats = (~run_starts(words.hashes, owners)).astype(np.uint64)
     before_last = np.maximum(words.ends - 2, words.starts)
-    first, ending, last = (_KINDS[words.data[at]] for at in (words.starts, before_last, words.ends - 1))
+    first, ending, last = _KINDS[words.data[np.stack([words.starts, before_last, words.ends - 1])]]
     forms = combine(first << np.uint64(16) | ending << np.uint64(8) | last, repeats)
     cells = [
         owners * _BUCKETS + (words.hashes.view(np.int64) & (_WORD_BUCKETS - 1)),

@@ -100,7 +100,8 @@ class Index:
 
     def _weights(self, queries: DataFrame) -> DataFrame:
         named = queries.select(F.col("query_id").cast("long"), whole_text().alias("text")).dropna()
-        texts = named.groupBy("query_id").agg(F.min("text").alias("text")).select("text", "query_id")
+        least = named.groupBy("query_id").agg(F.min("text").alias("text"))
+        texts = least.select("text", "query_id")
         asked = map_slices(texts, _query_terms, "query_id long, term long, count int")
         listed = map_slices(self.shards.select("shard"), _vocabulary, "term long, holders long")
         frequencies = pin(listed.groupBy("term").agg(F.sum("holders").alias("df")))

@@ -71,8 +71,9 @@ def candidates_in(text: str, path: str) -> list[Candidate]:
             is_word = rule == "opaque" and not re.search(_LETTER_BESIDE_DIGIT, match[1])
             if not is_word and taken.find(1, start, end) < 0:
                 taken[start:end] = b"\1" * (end - start)
-                around = text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + _CONTEXT_CHARS]
-                found.append(Candidate(rule, match[1], *around, path, start))
+                before = text[max(0, start - _CONTEXT_CHARS) : start]
+                after = text[end : end + _CONTEXT_CHARS]
+                found.append(Candidate(rule, match[1], before, after, path, start))
     return sorted(found, key=lambda candidate: candidate.start)
 
 
@@ -140,7 +141,7 @@ def _recurring(word_sets: Iterable[set[str]]) -> list[str]:
 
 def _log_odds(word_sets: list[set[str]], labels: Sequence[bool]) -> dict[str, float]:
     """How much likelier a secret is beside each recurring word. An unknown word counts as 0."""
-    counts = Counter((word, bool(label)) for words, label in zip(word_sets, labels) for word in words)
+    counts = Counter((word, label) for words, label in zip(word_sets, labels) for word in words)
     base = (sum(labels) + 1) / (len(labels) - sum(labels) + 1)
     return {
         word: math.log((counts[word, True] + 1) / (counts[word, False] + 1) / base)

@@ -19,7 +19,9 @@ _BASE32 = string.ascii_uppercase + "234567"
 _BASE62 = string.ascii_letters + string.digits
 
 # Words for the names of credentials, for harmless random values, for placeholders and for prose.
-_SECRET_NAMES = "password passwd pwd secret token api_key access_key auth_token client_secret".split()
+_SECRET_NAMES = """
+    password passwd pwd secret token api_key access_key auth_token client_secret
+""".split()
 _SECRET_HINTS = "key secret credential login auth private".split()
 _DIGEST_HINTS = "commit sha256 md5 checksum etag revision digest build trace uuid integrity".split()
 _STAND_INS = """

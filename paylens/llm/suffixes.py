@@ -75,7 +75,8 @@ class Windows:
         steps = [*range(0, self.slack, self.key_words), self.slack]
         outer = starts[firsts], starts[firsts] + windows - 1
         owners = np.searchsorted(words.offsets, positions, "right")
-        differs = run_starts(owners, most_left, windows, *(keys[at + by] for at in outer for by in steps))
+        covering = (keys[start + step] for start in outer for step in steps)
+        differs = run_starts(owners, most_left, windows, *covering)
         heads, tails = np.flatnonzero(differs), np.flatnonzero(np.roll(differs, -1))
         columns = positions, keys[positions].view(np.int64), most_left - windows + 1, most_left
         return Anchors(*(column[heads] for column in columns), positions[tails] - positions[heads])

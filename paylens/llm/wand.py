@@ -98,7 +98,8 @@ class Searcher:
         self._row_offsets = offsets_of(-(-sizes // _ROW_POSTINGS))
         self._docs = np.zeros((self._row_offsets[-1], _ROW_POSTINGS), shard.docs.dtype)
         self._impacts = np.zeros(self._docs.shape)
-        slots, postings = ranges(self._row_offsets[:-1] * _ROW_POSTINGS, sizes), ranges(starts, sizes)
+        slots = ranges(self._row_offsets[:-1] * _ROW_POSTINGS, sizes)
+        postings = ranges(starts, sizes)
         self._docs.ravel()[slots] = shard.docs[postings]
         self._impacts.ravel()[slots] = impacts[postings]
         self.windows_scored = self.windows_skipped = 0

@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, Prose, documents, with_clashing_columns
 
 
 def abusive_corpus(size: int) -> list[tuple[str, int]]:
-    """Made-up abuse: one word, two words in a row, or two with one between. Apart they are clean."""
+    """Made-up abuse: one word, two in a row, or two with one between. Apart they are harmless."""
     prose, rows = Prose(3), []
     for number in range(size):
         toxic = number % 3 == 0
@@ -71,9 +71,12 @@ def test_odd_rows_all_get_a_score_that_depends_on_the_text_alone(spark, trained,
     assert classifier.score(docs.limit(0), trained[classifier][0]).collect() == []
 
 
-@pytest.mark.parametrize("classifier, label, unknown", [(toxicity, "toxic", 0), (quality, "quality", 0.5)])
+@pytest.mark.parametrize(
+    "classifier, label, unknown", [(toxicity, "toxic", 0), (quality, "quality", 0.5)]
+)
 def test_training_copes_with_no_examples_and_with_one_label(spark, classifier, label, unknown):
-    docs, labels = frames(spark, [("same words same", 0), ("same again", 0), (None, 0)] * 4, label, 12)
+    rows = [("same words same", 0), ("same again", 0), (None, 0)] * 4
+    docs, labels = frames(spark, rows, label, len(rows))
     untrained = classifier.score(docs, classifier.train(docs, labels.limit(0)))
     assert {row.score for row in untrained.collect()} == {unknown}
     one_sided = classifier.score(docs, classifier.train(with_clashing_columns(docs), labels))

@@ -27,7 +27,8 @@ def test_links_and_groups_equal_brute_force(spark, shard_vectors):
     labels, ids = draw.random(len(vectors)) < 0.1, draw.permutation(len(vectors)).tolist()
     rows = zip(ids, (3 * vectors).tolist(), labels.astype(int).tolist())
 
-    found = embeddings.near_duplicates(spark.createDataFrame(rows, SCHEMA), 0.93, 1.0, shard_vectors)
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = embeddings.near_duplicates(table, min_recall=1.0, shard_vectors=shard_vectors)
 
     linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
     least = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
@@ -40,7 +41,7 @@ def test_odd_vectors_link_with_nothing(spark, cluster_like):
     rows = [(number, vector, 1) for number, vector in enumerate(unusable, 100)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows] + [(None, 0, None, True)]
-    rows += [(None, [1.0, 0.0], 1), (5, [1e300, 0.0], 1), (6, [1e-300, 0.0], 1), (6, [1e-300, 0.0], 1)]
+    rows += [(None, [1.0, 0.0], 1), (5, [1e300, 0.0], 1), *[(6, [1e-300, 0.0], 1)] * 2]
 
     found = embeddings.near_duplicates(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)))
 

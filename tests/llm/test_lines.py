@@ -12,7 +12,9 @@ def within(first: str, second: str, edits: int) -> bool:
         return first == second
     same = next((at for at, (a, b) in enumerate(zip(first, second)) if a != b), None)
     skips = (1, 1), (0, 1), (1, 0)
-    return same is None or any(within(first[same + a :], second[same + b :], edits - 1) for a, b in skips)
+    return same is None or any(
+        within(first[same + a :], second[same + b :], edits - 1) for a, b in skips
+    )
 
 
 def brute_force(rows, max_edits: int, min_length: int) -> list[tuple]:

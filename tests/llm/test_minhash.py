@@ -65,7 +65,7 @@ def test_no_documents_give_no_rows(spark):
 
 def test_copies_and_boilerplate_are_not_paired_up(spark):
     copies = [(doc, [*range(100), -doc]) for doc in range(1, 301)]
-    boilerplate = [(doc, [*range(200, 260), *range(doc * 99, doc * 99 + 15)]) for doc in range(400, 700)]
+    boilerplate = [(n, [*range(200, 260), *range(n * 99, n * 99 + 15)]) for n in range(400, 700)]
     sets = spark.createDataFrame(copies + boilerplate, "doc_id long, shingles array<long>")
     crowd = CrowdedSets(sets, 75)
     assert crowd.hub_pairs().distinct().count() == 299

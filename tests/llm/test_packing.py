@@ -21,7 +21,8 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
         options = []
         for place, length in enumerate(left):
             bins, load = best(left[:place] + left[place + 1 :])
-            options.append((bins, load + length) if load + length <= capacity else (bins + 1, length))
+            fits = load + length <= capacity
+            options.append((bins, load + length) if fits else (bins + 1, length))
         return min(options, default=(0, capacity))
 
     return best(tuple(sorted(lengths)))[0]
@@ -47,9 +48,9 @@ def test_the_reduction_never_costs_a_sequence():
 
 
 def test_the_reduction_finds_a_packing_that_best_fit_misses():
-    histogram = Counter([44, 39, 31, 31, 30, 25])
-    assert len(bins_of(packing_plan.best_fit_decreasing(histogram, 100))) == 3
-    assert len(bins_of(packing_plan.plan(histogram, 100))) <= 3
+    histogram = Counter([10, 8, 8, 7, 3, 3])
+    assert len(bins_of(packing_plan.best_fit_decreasing(histogram, 20))) == 3
+    assert len(bins_of(packing_plan.plan(histogram, 20))) == 2
 
 
 def test_best_fit_on_the_histogram_equals_best_fit_piece_by_piece():

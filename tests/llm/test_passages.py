@@ -33,7 +33,8 @@ def borrowing_corpus(min_words: int) -> list[tuple[int, str]]:
     texts = [*ODD_TEXTS, long, prose.edited(long, 400), *[prose.text(2 * min_words)] * 20]
     for _ in range(90):
         start, length = prose.randrange(2 * min_words), min_words + prose.choice([-1, 0, 1, 30])
-        borrowed = prose.choice([" ", "\n ", "\t"]).join(prose.choice(sources)[start : start + length])
+        words = prose.choice(sources)[start : start + length]
+        borrowed = prose.choice([" ", "\n ", "\t"]).join(words)
         parts = [borrowed, prose.text(prose.randrange(40)), prose.choice([hot, ""])]
         texts.append(" ".join(prose.sample(parts, 3)))
     texts.append(" ".join([prose.text(min_words + 5)] * 3))

@@ -32,7 +32,8 @@ def write_corpus(folder, docs, labels) -> str:
 
 
 def test_near_duplicates_equal_brute_force(spark, sample, rows):
-    assert_same_rows(queries.near_duplicate_documents(spark, sample), test_minhash.brute_force(rows))
+    groups = queries.near_duplicate_documents(spark, sample)
+    assert_same_rows(groups, test_minhash.brute_force(rows))
 
 
 def test_repeated_passages_equal_brute_force(spark, sample, rows):
@@ -63,10 +64,10 @@ def test_token_digests_equal_the_librarys(spark, sample, rows):
     "query, label, fold",
     [(queries.toxicity_scores, "toxic", (4, 2)), (queries.quality_scores, "quality", (3, 1))],
 )
-def test_held_out_labels_are_predicted_and_never_learnt(spark, sample, tmp_path, query, label, fold):
+def test_held_out_labels_are_predicted_but_not_learnt(spark, sample, tmp_path, query, label, fold):
     scores, labels = query(spark, sample), read(spark, sample, "labels")
     held_out = [row.doc_id for row in scores.where("held_out").collect()]
-    assert sorted(held_out) == [n for n in range(1000) if zlib.crc32(b"%d" % n) % fold[0] == fold[1]]
+    assert set(held_out) == {n for n in range(1000) if zlib.crc32(b"%d" % n) % fold[0] == fold[1]}
     judged = scores.where("held_out").join(labels, "doc_id")
     assert judged.selectExpr(f"avg(int(predicted = {label}))").first()[0] > 0.92
 
@@ -83,15 +84,17 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample, rows, tmp_pat
     for table in tables:
         assert table.dtypes == read(spark, sample, "documents").dtypes
         assert table.where("n_chars != length(text)").count() == 0
-    civil, unrepeated, distinct, masked = (dict(t.select("doc_id", "text").collect()) for t in tables)
-    rejected = {row.doc_id for row in queries.toxicity_scores(spark, sample).collect() if row.predicted}
+    texts = (dict(table.select("doc_id", "text").collect()) for table in tables)
+    civil, unrepeated, distinct, masked = texts
+    scores = queries.toxicity_scores(spark, sample).collect()
+    rejected = {row.doc_id for row in scores if row.predicted}
     assert rejected and civil == {doc_id: text for doc_id, text in rows if doc_id not in rejected}
     lines = [line for text in unrepeated.values() for line in text.split("\n")]
     assert all(lines) and len(set(lines)) == len(lines)
     kept = [row[0] for row in test_minhash.brute_force(list(unrepeated.items())) if row[-1]]
     assert distinct == {doc_id: unrepeated[doc_id] for doc_id in kept}
     leaking = {doc_id for doc_id, text in distinct.items() if re.search(CREDENTIAL, text)}
-    assert leaking and leaking == {doc_id for doc_id in distinct if masked[doc_id] != distinct[doc_id]}
+    assert leaking and leaking == {doc for doc in distinct if masked[doc] != distinct[doc]}
 
     library = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
     ids = {doc: np.array([*library.encode(text).ids, 2], "<u4") for doc, text in masked.items()}

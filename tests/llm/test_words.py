@@ -16,7 +16,7 @@ TEXTS = st.lists(st.none() | st.lists(PIECES).map("".join), min_size=1)
 
 
 def spelt(words) -> list[list[str]]:
-    flat = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    flat = [bytes(words.data[start:end]).decode() for start, end in zip(words.starts, words.ends)]
     return [flat[first:end] for first, end in pairwise(words.offsets)]
 
 
