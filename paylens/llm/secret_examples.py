@@ -38,7 +38,8 @@ _SAMPLE_PATHS = "docs/guide.md README.md tests/fixtures.json examples/demo.py ya
 # What stands before a value, the value's alphabet and its length, in the providers' formats.
 _PROVIDERS = [
     ("AKIA", _BASE32, 16),
-    ("ASIA", _BASE32, 16),
+    ("AKIA", string.ascii_uppercase, 16),
+    ("ASIA", string.ascii_uppercase + string.digits, 16),
     ("ghp_", _BASE62, 36),
     ("xoxb-", _BASE62, 40),
     ("sk_live_", _BASE62, 24),
