@@ -40,10 +40,10 @@ class CrowdedSets:
         self._lists = pin(lists.selectExpr("*", "hub.doc_id AS hub_id"))
 
     def hub_pairs(self) -> DataFrame:
-        """Each set with the most typical set of each of its lists, as ``(a, b)``."""
+        """The most typical set ``a`` of each list, with every other set ``b`` of that list."""
         joined = self._postings.join(self._lists, "shingle").where("doc_id != hub_id")
         possible = joined.where(self._may_link("least(rest, hub.rest)", "size + hub.size"))
-        return possible.selectExpr("least(doc_id, hub_id) AS a", "greatest(doc_id, hub_id) AS b")
+        return possible.selectExpr("hub_id AS a", "doc_id AS b")
 
     def open_pairs(self, found: DataFrame) -> DataFrame:
         """Every pair ``(a, b)`` that may be similar and is not in one component of ``found``."""
@@ -60,7 +60,7 @@ class CrowdedSets:
             postings.join(strays, "shingle")
             .where("component != stray.component")
             .where(self._may_link("least(rest, stray.rest)", "size + stray.size"))
-            .selectExpr("least(doc_id, stray.doc_id) AS a", "greatest(doc_id, stray.doc_id) AS b")
+            .selectExpr("stray.doc_id AS a", "doc_id AS b")
         )
 
     def _may_link(self, overlap: str, sizes: str) -> str:

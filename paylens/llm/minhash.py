@@ -140,9 +140,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
-    """Add the arrays of both documents, as ``of_a`` and ``of_b``. No other array is shuffled."""
+    """Add the arrays of both documents, as ``of_a`` and ``of_b``. No other array is shuffled.
+
+    A hub stands in ``a`` and is joined last, when the rows are wide enough for Spark to see the
+    skew and split it.
+    """
     wanted = arrays.join(broadcast_if_light(_ends(pairs).distinct()), "doc_id", "left_semi")
-    return pairs.join(wanted.toDF("a", "of_a"), "a").join(wanted.toDF("b", "of_b"), "b")
+    return pairs.join(wanted.toDF("b", "of_b"), "b").join(wanted.toDF("a", "of_a"), "a")
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
