@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.arrays import narrowed, offsets_of, pack, unpack
-from paylens.llm.batches import Columns, map_groups, map_partitions, map_slices
+from paylens.llm.batches import Columns, map_partitions, map_slices
 from paylens.llm.corpus import whole_text
 from paylens.llm.wand import QueryBlock, Searcher, Shard
 from paylens.llm.words import split_terms
@@ -31,8 +31,9 @@ BLOCK_TERMS = 1_000_000
 
 _SHARD_WORDS = 2_500_000
 _TASK_SHARDS = 3
+_LOW_BITS = (1 << 32) - 1
 _WAVE_SHARES = [8.0**-power for power in range(8, -1, -1)]
-_HITS = "query_id long, doc_id long, score double"
+_HITS = "query_id long, doc_id long, score double, block int"
 
 
 @dataclass(frozen=True)
@@ -82,18 +83,19 @@ class Index:
         weights, counted = pin_and_measure(self._weights(queries), terms="count(*)")
         best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int")
         block_count = max(1, math.ceil(counted["terms"] / block_terms))
-        block = F.pmod(F.xxhash64("query_id"), block_count).cast("int").alias("block")
-        dealt = weights.select("*", block).repartitionById(block_count, "block")
-        blocks = pin(map_groups(dealt, ["block"], _block, "block int, queries binary"))
+        # Queries with the same commonest term, such as those of one language, share most lists.
+        ranged = weights.repartitionByRange(block_count, "topic", "query_id").drop("topic")
+        dealt = ranged.withColumn("block", F.spark_partition_id())
+        blocks = pin(map_partitions(dealt, _block, "block int, queries binary"))
         scan = partial(_scan, k=k, k1=k1, b=b, mean_length=self.words / max(self.documents, 1))
         ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
 
         for wave in self._waves() if counted["terms"] else ():
-            kth = best.where(F.col("rank") == k).groupBy(block)
+            kth = best.where(F.col("rank") == k).groupBy("block")
             floors = kth.agg(F.collect_list(F.struct("query_id", "score")).alias("floors"))
             asked = blocks.join(floors, "block", "left").repartitionById(block_count, "block")
             # Every block of queries meets every shard; neither side is broadcast.
-            tiles = wave.join(asked.drop("block").hint("shuffle_replicate_nl"))
+            tiles = wave.join(asked.hint("shuffle_replicate_nl"))
             hits = map_partitions(tiles, scan, _HITS).union(best.drop("rank"))
             best = pin(hits.withColumn("rank", F.row_number().over(ranking)).where(f"rank <= {k}"))
         return best.select("query_id", "rank", "doc_id", "score")
@@ -102,12 +104,12 @@ class Index:
         named = queries.select(F.col("query_id").cast("long"), whole_text().alias("text")).dropna()
         least = named.groupBy("query_id").agg(F.min("text").alias("text"))
         texts = least.select("text", "query_id")
-        asked = map_slices(texts, _query_terms, "query_id long, term long, count int")
+        asked = map_slices(texts, _query_terms, "query_id long, term long, count int, topic long")
         listed = map_slices(self.shards.select("shard"), _vocabulary, "term long, holders long")
         frequencies = pin(listed.groupBy("term").agg(F.sum("holders").alias("df")))
         rarity = f"ln(1 + ({self.documents} - df + 0.5D) / (df + 0.5D))"
         joined = asked.join(frequencies, "term")
-        return joined.selectExpr("query_id", "term", "count", f"{rarity} AS rarity")
+        return joined.selectExpr("query_id", "term", "count", f"{rarity} AS rarity", "topic")
 
     def _waves(self) -> Iterator[DataFrame]:
         shares = dict(zip(self.wave_ends, _WAVE_SHARES))
@@ -153,24 +155,31 @@ def _vocabulary(packed: pa.Array) -> Columns:
 def _query_terms(texts: pa.Array, query_ids: pa.Array) -> Columns:
     inverted = Shard.of(*_tokenised(texts, query_ids))
     terms = np.repeat(inverted.terms, np.diff(inverted.offsets))
-    return inverted.doc_ids[inverted.docs], terms, inverted.counts
+    commonest = np.zeros(len(texts), np.int64)
+    by_count = inverted.counts.astype(np.int64) << 32 | terms & _LOW_BITS
+    np.maximum.at(commonest, inverted.docs, by_count)
+    topics = commonest[inverted.docs] & _LOW_BITS
+    return inverted.doc_ids[inverted.docs], terms, inverted.counts, topics
 
 
-def _block(asked: pa.Table) -> Columns:
-    order = np.argsort(asked["query_id"])
-    query_ids, sizes = np.unique(asked["query_id"], return_counts=True)
-    terms, firsts, places = np.unique(asked["term"], return_index=True, return_inverse=True)
-    entries = narrowed(places)[order], narrowed(np.asarray(asked["count"]))[order]
-    rarities = np.asarray(asked["rarity"])[firsts]
-    block = QueryBlock(query_ids, terms, rarities, offsets_of(sizes), *entries)
-    return asked["block"][:1].to_pylist(), [pack(block)]
+def _block(parts: Iterator[list[pa.Array]]) -> Iterator[Columns]:
+    """Pack a partition, which holds one block of queries or is empty."""
+    if columns := [np.concatenate(pieces) for pieces in zip(*parts)]:
+        owners, words, counts, rarities, numbers = columns
+        order = np.argsort(owners)
+        query_ids, sizes = np.unique(owners, return_counts=True)
+        terms, firsts, places, askers = np.unique(words, True, True, True)
+        entries = offsets_of(sizes), narrowed(places)[order], narrowed(counts)[order]
+        block = QueryBlock(query_ids, terms, rarities[firsts], narrowed(askers), *entries)
+        yield numbers[:1], [pack(block)]
 
 
 def _scan(parts: Iterator[list[pa.Array]], k: int, **scoring: float) -> Iterator[Columns]:
-    for shard, queries, known in (tile for part in parts for tile in zip(*part)):
+    for shard, number, queries, known in (tile for part in parts for tile in zip(*part)):
         block = QueryBlock(*unpack(queries.as_py()))
         floors = np.zeros(len(block.query_ids))
         if known.is_valid:
             query_ids, scores = map(np.asarray, known.values.flatten())
             floors[np.searchsorted(block.query_ids, query_ids)] = scores
-        yield from Searcher(Shard(*unpack(shard.as_py())), **scoring).top(block, floors, k)
+        for hits in Searcher(Shard(*unpack(shard.as_py())), block, **scoring).top(floors, k):
+            yield *hits, np.full(len(hits[0]), number.as_py())

@@ -27,7 +27,9 @@ SCORE_DECIMALS = 6
 # A window's documents are dealt to its blocks in turn.
 _BLOCKS, _BLOCK_DOCS = 32, 4
 _WINDOW_DOCS = _BLOCKS * _BLOCK_DOCS
-_LONG_LISTS = 1024
+# A list is long if reading it would touch more than this share of all query and document pairs.
+_LONG_SHARE = 2e-3
+_MAX_LONG_LISTS = 1024
 _ROW_POSTINGS = 8
 _STEP_QUERIES = 768
 # Sums in single precision are raised by more than they can have lost.
@@ -67,61 +69,65 @@ class QueryBlock(NamedTuple):
     query_ids: np.ndarray
     terms: np.ndarray
     rarities: np.ndarray  # the inverse document frequency of each term in the whole corpus
+    askers: np.ndarray  # how many of the block's queries have each term
     offsets: np.ndarray
     places: np.ndarray
     counts: np.ndarray
 
 
 class Searcher:
-    """A shard with BM25 impacts under the corpus's mean length, and their block maxima."""
+    """The lists of a shard that a block of queries asks for, as BM25 impacts and block maxima."""
 
-    def __init__(self, shard: Shard, k1: float, b: float, mean_length: float):
-        self._shard = shard
+    def __init__(self, shard: Shard, block: QueryBlock, k1: float, b: float, mean_length: float):
+        self._doc_ids, self._block = shard.doc_ids, block
         self._windows = -(-len(shard.doc_ids) // _WINDOW_DOCS)
         damping = k1 * (1 - b + b * shard.lengths / mean_length)
-        impacts = shard.counts / (shard.counts + damping[shard.docs]) * (k1 + 1)
-        starts = shard.offsets[:-1].astype(np.int64)
-        sizes = shard.offsets[1:] - starts
-
-        long = np.argsort(-sizes)[:_LONG_LISTS]
-        self._columns = np.full(len(sizes), -1)
-        self._columns[long] = np.arange(len(long))
-        postings = ranges(starts[long], sizes[long])
+        shared, terms = find(shard.terms, block.terms)
+        starts, sizes = np.zeros((2, len(block.terms)), np.int64)
+        starts[shared], sizes[shared] = shard.offsets[terms], np.diff(shard.offsets)[terms]
+
+        def postings(lists: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+            places = ranges(starts[lists], sizes[lists])
+            docs, counts = shard.docs[places], shard.counts[places]
+            return docs, counts / (counts + damping.take(docs)) * (k1 + 1)
+
+        shares = sizes * block.askers / (len(shard.doc_ids) * len(block.query_ids))
+        long = np.flatnonzero(shares > _LONG_SHARE)
+        long = long[np.argsort(-shares[long])[:_MAX_LONG_LISTS]]
         table = np.zeros((self._windows * _WINDOW_DOCS, len(long)))
-        table[shard.docs[postings], np.repeat(self._columns[long], sizes[long])] = impacts[postings]
+        docs, impacts = postings(long)
+        table[docs, np.repeat(np.arange(len(long)), sizes[long])] = impacts
         self._table = table.reshape(self._windows, _WINDOW_DOCS, len(long))
         self._rough_table = self._table.astype(np.float32)
         self._block_maxima = np.concatenate(_block_maxima(self._rough_table))
 
         # Short lists are padded to whole rows, because NumPy gathers rows faster than numbers.
         sizes[long] = 0
-        self._row_offsets = offsets_of(-(-sizes // _ROW_POSTINGS))
-        self._docs = np.zeros((self._row_offsets[-1], _ROW_POSTINGS), shard.docs.dtype)
+        rows = offsets_of(-(-sizes // _ROW_POSTINGS))
+        self._docs = np.zeros((rows[-1], _ROW_POSTINGS), shard.docs.dtype)
         self._impacts = np.zeros(self._docs.shape)
-        slots = ranges(self._row_offsets[:-1] * _ROW_POSTINGS, sizes)
-        postings = ranges(starts, sizes)
-        self._docs.ravel()[slots] = shard.docs[postings]
-        self._impacts.ravel()[slots] = impacts[postings]
+        slots = ranges(rows[:-1] * _ROW_POSTINGS, sizes)
+        self._docs.ravel()[slots], self._impacts.ravel()[slots] = postings(slice(None))
+
+        columns = np.full(len(sizes), -1)
+        columns[long] = np.arange(len(long))
+        self._lists = np.column_stack([columns, rows[:-1], np.diff(rows)]).astype(np.int32)
         self.windows_scored = self.windows_skipped = 0
 
-    def top(self, block: QueryBlock, floors: np.ndarray, k: int) -> Iterator[list[np.ndarray]]:
+    def top(self, floors: np.ndarray, k: int) -> Iterator[list[np.ndarray]]:
         """Query ids, document ids and scores: each query's best ``k`` that reach its floor."""
-        shared, terms = find(self._shard.terms, block.terms)
-        lists = np.tile(np.array([-1, 0, 0], np.int32), (len(block.terms), 1))
-        described = self._columns, self._row_offsets, np.diff(self._row_offsets)
-        lists[shared] = np.column_stack([column[terms] for column in described])
-
+        block = self._block
         for first in range(0, len(floors), _STEP_QUERIES):
             offsets = block.offsets[first : first + _STEP_QUERIES + 1]
             places = block.places[offsets[0] : offsets[-1]].astype(np.int64)
             weights = block.rarities[places] * block.counts[offsets[0] : offsets[-1]]
-            columns, first_rows, row_counts = lists.take(places, axis=0).T
+            columns, first_rows, row_counts = self._lists.take(places, axis=0).T
             # Terms without a long list fall into the spare last column.
             long = np.zeros((len(offsets) - 1, self._table.shape[2] + 1))
             long[owners_of(offsets), columns] = weights
             short = self._read_short_lists(first_rows, row_counts, weights, offsets - offsets[0])
             rows, docs, scores = self._walk(long[:, :-1], short, floors[first:][: len(long)], k)
-            yield _best(block.query_ids[first + rows], self._shard.doc_ids[docs], scores, k)
+            yield _best(block.query_ids[first + rows], self._doc_ids[docs], scores, k)
 
     def _read_short_lists(
         self, first_rows: np.ndarray, counts: np.ndarray, weights: np.ndarray, offsets: np.ndarray

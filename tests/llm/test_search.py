@@ -68,10 +68,10 @@ def test_a_corpus_without_words_has_no_hits(spark, rows):
 def test_windows_that_cannot_reach_the_threshold_are_skipped():
     lengths = np.array([9] * 10 + [2] * 1270)
     words = np.array([*[1] * 90, *[1, 2] * 1270])
-    searcher = Searcher(Shard.of(np.arange(1280), lengths, words), 1.2, 0.75, lengths.mean())
-    block = QueryBlock(*map(np.array, ([0], [1], [1.0], [0, 1], [0], [1])))
+    block = QueryBlock(*map(np.array, ([0], [1], [1.0], [1], [0, 1], [0], [1])))
+    searcher = Searcher(Shard.of(np.arange(1280), lengths, words), block, 1.2, 0.75, lengths.mean())
 
-    ((_, doc_ids, _),) = searcher.top(block, np.zeros(1), 5)
+    ((_, doc_ids, _),) = searcher.top(np.zeros(1), 5)
 
     assert doc_ids.tolist() == [0, 1, 2, 3, 4]
     assert (searcher.windows_scored, searcher.windows_skipped) == (1, 9)
