@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -39,14 +41,16 @@ def add_columns(
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 
-    def computed(*arrays: pa.Array) -> pa.Array:
-        parts = [_batch(compute(*part), fields) for part in _slices(arrays, slice_bytes)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for part in _slices(batch.flatten(), slice_bytes):
+                yield _batch(compute(*part), fields).to_struct_array()
+        _return_free_memory()
 
     # The flag only keeps a later filter from running the function a second time.
     function = F.arrow_udf(computed, added).asNondeterministic()
     holder = unique_name("added")
-    held = rows.withColumn(holder, function(*inputs))
+    held = rows.withColumn(holder, function(F.struct(*inputs)))
     return held.withColumns({name: F.col(holder)[name] for name in added.names}).drop(holder)
 
 
@@ -65,7 +69,8 @@ def map_partitions(
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _slices(batch.columns, slice_bytes))
-        return (_batch(columns, fields) for columns in compute(parts))
+        yield from (_batch(columns, fields) for columns in compute(parts))
+        _return_free_memory()
 
     return rows.mapInArrow(mapped, schema)
 
@@ -121,6 +126,13 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _return_free_memory() -> None:
+    """Spark keeps a worker after its task, and allocators would keep all that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _slices(arrays: Sequence[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
     for first, end in bounded_runs(offsets_of(np.maximum(_sizes(arrays[0]), _ROW_BYTES)), limit):
         yield [array[first:end] for array in arrays]
