@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.corpus import attach, document_key
-from paylens.runtime import pin, pin_and_measure, unique_name
+from paylens.runtime import pin, pin_and_measure
 
 _PADDING = " \t\r"
 _BLOCKS, _BLOCK_CHARS = 16, 16
@@ -29,15 +29,19 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20)
     Every row stays. A null text stays null, and one that loses all its lines becomes empty.
     """
     noted, note = _with_line_numbers(docs, repeated_lines(docs, max_edits, min_length))
-    removed, holder = F.col(note)["numbers"], unique_name("lines")
-    lines = F.col(holder)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    rejoined = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    removed = F.col(note)["numbers"]
+
+    def without_removed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As a lambda's argument the text is split once, wherever the optimiser copies the expression.
+    rejoined = F.transform(F.array(F.split("text", "\n")), without_removed)[0]
     results = {
         "text": F.when(removed.isNull(), F.col("text")).otherwise(rejoined),
         "removed_lines": F.coalesce(F.array_size(removed), F.lit(0)),
     }
-    return noted.withColumn(holder, F.split("text", "\n")).withColumns(results).drop(note, holder)
+    return noted.withColumns(results).drop(note)
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> DataFrame:

@@ -80,5 +80,11 @@ def test_null_and_repeated_ids_and_other_columns(spark, cluster_like):
     assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
 
 
+def test_a_text_of_very_many_lines_can_be_cleaned_and_then_filtered(spark):
+    text = "\n".join(map(str, range(100_000)))
+    cleaned = deduplicate_lines(documents(spark, [(1, f"{text}\n7")]))
+    assert cleaned.where("text LIKE '%99999'").collect() == [(1, text, 1)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
