@@ -94,6 +94,19 @@ def decode(rows: DataFrame, tokenizer: str | os.PathLike) -> DataFrame:
     return add_columns(rows, decoded, [F.col("tokens")], "decoded string")
 
 
+def round_trip(docs: DataFrame, tokenizer: str | os.PathLike) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast((Encoder(tokenizer), Spellings(tokenizer)))
+
+    def both_ways(texts: pa.Array) -> Columns:
+        encoder, spellings = shared.value
+        ids, offsets = encoder.encode(texts)
+        return as_buffers(ids, offsets), np.diff(offsets), spellings.decode(ids, offsets)
+
+    schema = "tokens binary, n_tokens long, decoded string"
+    return add_columns(docs, both_ways, [whole_text()], schema, ENCODE_BYTES)
+
+
 class MergeTable:
     """The merges of a vocabulary, as sorted pair keys."""
 
@@ -294,7 +307,8 @@ def _steps(spec: dict) -> list[str]:
 
 
 def _all_tokens(spec: dict) -> dict[str, int]:
-    return spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
+    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    return spec["model"]["vocab"] | added
 
 
 def _read_spec(path: str | os.PathLike) -> dict:

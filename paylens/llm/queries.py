@@ -100,9 +100,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with SHA-256 digests of its ids and of their decoded text."""
-    tokenizer = bpe.tokenizer_file(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(_texts(spark, folder), tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.round_trip(_texts(spark, folder), bpe.tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         F.sha2("tokens", 256).alias("ids_sha256"),

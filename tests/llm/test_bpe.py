@@ -66,7 +66,7 @@ def test_odd_rows_are_encoded_whole_and_keep_their_columns(spark, name):
 
     rows = bpe.decode(bpe.encode(docs, path), path).collect()
 
-    assert len(rows) == len(texts)
+    assert len(rows) == len(texts) and set(rows) == set(bpe.round_trip(docs, path).collect())
     for row in rows:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.tokens, "<u4").tolist() == ids and row.n_tokens == len(ids)
