@@ -4,13 +4,18 @@ Features are hashed to 64 bits, so that long documents do not meet a weight by c
 penalty is what keeps the model small. Training has two steps. Each shard of the labelled sample
 fits a model of its own, in parallel, and nominates the features to which it gave weight. The final
 model is then fitted to the whole sample on those features alone.
+
+Words also count by their stems, so that the forms of an insult that the sample lacks are known by
+those it has. Harmless words share stems by chance, so a stem counts only in a text rich in it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from paylens.llm.arrays import distinct, find, owners_of, run_starts
 from paylens.llm.batches import Columns, add_columns, as_flat, as_lists, map_groups, map_slices
 from paylens.llm.corpus import whole_text
 from paylens.llm.training import labelled_sample
-from paylens.llm.words import combine, split_terms
+from paylens.llm.words import combine, split_terms, stem_hashes
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
@@ -29,9 +34,20 @@ MAX_FEATURES = 8192
 
 # How far apart the two words of a pair feature are: a bigram, and skip-grams over one or two words.
 _DISTANCES = (1, 2, 3)
+# A stem is the first bytes of a word. It counts in a text that has it once in so many words.
+_STEM_BYTES = range(4, 9)
+_WORDS_PER_STEM = 100
 _FILTER_BITS = 20
 
 
+class Occurrences(NamedTuple):
+    """Every occurrence of one kind of feature in some texts."""
+
+    hashes: np.ndarray
+    owners: np.ndarray  # the text of each occurrence
+    needed: np.ndarray  # for each text, the occurrences that it takes to have a feature
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """Follow-the-regularised-leader with proximal steps (McMahan and others, 2013).
@@ -40,7 +56,7 @@ class Ftrl:
     weight is exactly 0 for as long as its adjusted gradient sum stays within ``l1``.
     """
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 2.0
     l2: float = 0.0
@@ -81,10 +97,11 @@ class FeatureSet:
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of each text, as flat places in ``hashes`` and offsets."""
         pairs, width = [], len(self.hashes) + 1
-        for features, owners in _features(texts):
+        for features, owners, needed in _features(texts):
             likely = np.flatnonzero(self._filter[_filter_slots(features)])
             found, places = find(self.hashes, features[likely])
-            pairs.append(owners[likely[found]] * width + places)
+            seen, counts = np.unique(owners[likely[found]] * width + places, return_counts=True)
+            pairs.append(seen[counts >= needed[seen // width]])
         owners, places = np.divmod(distinct(np.concatenate(pairs)), width)
         return places, np.searchsorted(owners, np.arange(len(texts) + 1))
 
@@ -162,23 +179,25 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, its hashes and the text of each."""
+def _features(texts: pa.Array) -> Iterator[Occurrences]:
+    """Words, then pairs of words at each distance, then stems of each size."""
     words = split_terms(texts)
-    owners = owners_of(words.offsets)
-    kinds = [(words.hashes, owners)]
+    owners, once = owners_of(words.offsets), np.ones(len(texts))
+    yield Occurrences(words.hashes, owners, once)
     for distance in _DISTANCES:
         pairs = combine(words.hashes[:-distance] + np.uint64(distance), words.hashes[distance:])
         within = owners[:-distance] == owners[distance:]
-        kinds.append((pairs[within], owners[distance:][within]))
-    return kinds
+        yield Occurrences(pairs[within], owners[distance:][within], once)
+    for size in _STEM_BYTES:
+        stems, stemmed = stem_hashes(words, size)
+        yield Occurrences(stems, owners[stemmed], np.diff(words.offsets) / _WORDS_PER_STEM)
 
 
 def _nominate(shard: pa.Table, learner: Ftrl) -> Columns:
     """The weights of a model fitted to one shard, on the features that occur there repeatedly."""
     shard = shard.sort_by("doc_id")
     texts = shard["text"].combine_chunks()
-    ordered = (np.sort(hashes) for hashes, _ in _features(texts))
+    ordered = (np.sort(kind.hashes) for kind in _features(texts))
     repeated = distinct(np.concatenate([hashes[~run_starts(hashes)] for hashes in ordered]))
     places, offsets = FeatureSet(repeated).matches(texts)
     labels = np.asarray(shard["label"])
@@ -188,11 +207,14 @@ def _nominate(shard: pa.Table, learner: Ftrl) -> Columns:
 
 
 def _relevance(examples: list[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
-    """Each feature's log ratio between the labels, less its standard error, as a size from 0."""
+    """Each feature's log ratio between the labels, less its standard error, as a size from 0.
+
+    The ratio is of shares of documents, so it does not depend on which other features were chosen.
+    """
     features = np.concatenate(examples)
     marks = np.repeat(labels, [len(example) for example in examples])
     counts = np.stack([np.bincount(features[marks == mark], minlength=width) for mark in (0, 1)])
-    totals = counts.sum(axis=1, keepdims=True) + 1
+    totals = np.bincount(labels, minlength=2)[:, None] + 1
     smoothed = counts + 2 * totals / totals.sum()
     clean, toxic = np.log(smoothed / totals)
     return np.maximum(np.abs(toxic - clean) - np.sqrt((1 / smoothed).sum(axis=0)), 0)

@@ -79,6 +79,14 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def stem_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the first ``size`` bytes of each longer word, and the numbers of those words."""
+    longer = np.flatnonzero(words.ends - words.starts > size)
+    hashes = _hash_words(words.data, words.starts[longer], np.full(len(longer), size))
+    # Inverted, so that a stem differs from the whole word of the same spelling.
+    return ~hashes, longer
+
+
 def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Absorb eight bytes of every word per step. The rare long words are hashed one by one."""
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -98,6 +98,20 @@ def test_abuse_is_seen_at_the_end_of_a_long_text(trained):
     assert clean < toxicity.THRESHOLD < toxic
 
 
+def test_an_unseen_form_of_an_insult_counts_unless_it_is_lost_in_a_long_text(spark):
+    # Made-up abuse in which no form of the insult occurs twice.
+    prose, rows = Prose(5), []
+    for number in range(300):
+        insult = f"snarflk{number}" if number % 3 == 0 else ""
+        rows.append((f"{prose.text(30)} {insult} {prose.text(30)}", int(bool(insult))))
+    model = toxicity.train(*frames(spark, rows, "toxic", len(rows)))
+
+    filler = " ".join(f"w{number}" for number in range(500))
+    texts = [f"{prose.text(40)} snarflkish", f"{filler}{' snarflkish' * 6}", f"{filler} snarflkish"]
+    short, rich, stray = model.probabilities(pa.array(texts))
+    assert stray < toxicity.THRESHOLD < min(short, rich)
+
+
 def test_the_l1_penalty_leaves_few_weights(trained):
     assert 3 <= len(trained[toxicity][0].weights) < 300
     draw = np.random.default_rng(0)
@@ -107,6 +121,13 @@ def test_the_l1_penalty_leaves_few_weights(trained):
     assert np.flatnonzero(tight).tolist() == [0] and np.count_nonzero(loose) > 20
 
 
+def test_features_are_learnt_even_if_clean_examples_have_none():
+    examples = [np.array([n % 4] * (n % 5 == 0), int) for n in range(200)]
+    labels = np.array([len(example) for example in examples])
+    *weights, intercept = toxicity.Ftrl().fit(examples, labels, 4)
+    assert intercept < -2 and intercept + min(weights) > 2
+
+
 def test_blocked_votes_equal_a_plain_nearest_neighbour_search(trained):
     model, held_out = trained[quality]
     noise = np.random.default_rng(0).integers(2, size=len(model.labels)).astype(float)
