@@ -20,10 +20,14 @@ from paylens.schema import MONEY_TOTAL, PERIOD
 from paylens.sources.warehouse import Source, read_table
 
 
-def period_totals(transactions: DataFrame) -> DataFrame:
-    """Value, volume and the number of ``fact_rows`` per period: a few dozen rows at any scale."""
-    return transactions.groupBy(*PERIOD).agg(
-        *sums(transactions, "txn_amount", "txn_count"), F.expr("count(*) AS fact_rows")
+def period_totals(transactions: DataFrame, *keys: str) -> DataFrame:
+    """Value, volume and the number of ``fact_rows`` per period: a few dozen rows at any scale.
+
+    Totals that were split by further ``keys`` can be passed in again in place of the facts.
+    """
+    counted = "sum(fact_rows)" if "fact_rows" in transactions.columns else "count(*)"
+    return transactions.groupBy(*PERIOD, *keys).agg(
+        *sums(transactions, "txn_amount", "txn_count"), F.expr(f"{counted} AS fact_rows")
     )
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.analytics import report
+from paylens.analytics.national import period_totals
 from paylens.functions import labels
 from paylens.operators.totals import side_by_side, sum_by
 from paylens.runtime import new_work_folder, pin, run_concurrently
 from paylens.schema import DISTRICT
 from paylens.sources.files import write_text
 from paylens.sources.tables import write_and_reread
-from paylens.sources.warehouse import Source, read_table, table_path
+from paylens.sources.warehouse import Source, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -37,16 +38,16 @@ def executive_report(spark: SparkSession, source: Source, target: str | None = N
     the same figures for people in ``report.md``.
     """
     folder = target or new_work_folder(spark, "report")
-    condensed = _condensed(spark, source)
+    condensed, over_time = _summaries(spark, source)
     parts = {
         "headline": lambda: side_by_side(
-            report.payment_figures(spark, source),
+            report.payment_figures(spark, over_time),
             report.state_concentration(spark, condensed),
             report.insurance_figures(spark, source),
             report.engagement_figures(spark, source),
         ),
         "mix": lambda: side_by_side(
-            report.mix_shift(spark, source), report.top_fifth_of_districts(spark, condensed)
+            report.mix_shift(spark, over_time), report.top_fifth_of_districts(spark, condensed)
         ),
         "rankings": lambda: report.report_rankings(spark, condensed).coalesce(1),
     }
@@ -58,18 +59,17 @@ def executive_report(spark: SparkSession, source: Source, target: str | None = N
     return headline
 
 
-def _condensed(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The warehouse with its two largest inputs summed over time, for the all-time figures."""
-    grains = {"agg_transaction": ("state", "category"), "map_transaction": DISTRICT}
-
-    def read(name: str) -> DataFrame:
-        rows = read_table(spark, source, name)
-        if name in grains:
-            return pin(sum_by(rows, grains[name], "txn_count", "txn_amount"))
-        return rows
-
-    names = [*grains, "agg_insurance", "agg_user_device", "dim_state"]
-    return dict(zip(names, run_concurrently(spark, read, names)))
+def _summaries(spark: SparkSession, source: Source) -> tuple[Source, Source]:
+    """Two small warehouses: with the payments summed over time, and summed over the states."""
+    names = "agg_transaction", "map_transaction", "agg_insurance", "agg_user_device", "dim_state"
+    transactions, districts, *others = read_tables(spark, source, *names)
+    totals = [
+        period_totals(transactions, "category"),
+        sum_by(transactions, ["state", "category"], "txn_count", "txn_amount"),
+        sum_by(districts, DISTRICT, "txn_count", "txn_amount"),
+    ]
+    periods, *all_time = run_concurrently(spark, pin, totals)
+    return dict(zip(names, [*all_time, *others])), {"agg_transaction": periods}
 
 
 def _as_markdown(figures: DataFrame, rankings: DataFrame) -> str:
