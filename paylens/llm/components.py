@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from paylens.llm.hot_keys import HotKeys
 from paylens.runtime import pin, scratch_folder
 from paylens.sources.tables import write_and_reread
 
@@ -23,13 +24,15 @@ def components(links: DataFrame) -> DataFrame:
         ordered = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
         edges = write_and_reread(ordered, f"{folder}/links")
         for step in count():
-            least = edges.groupBy("node").agg(F.min("lower").alias("parent"))
+            size, moves = Observation(), Observation()
+            least = edges.groupBy("node").agg(F.expr("min(lower) parent"), F.expr("count(*) count"))
+            least = least.observe(size, F.expr("sum(count) AS n"))
             parents = write_and_reread(least, f"{folder}/parents_{step}")
-            moves = Observation()
-            moved = _hook_and_skip(edges, parents).observe(moves, F.expr("count_if(moved) AS n"))
+            moved = _hook_and_skip(edges, parents, size.get["n"])
+            moved = moved.observe(moves, F.expr("count_if(moved) AS n"))
             edges = write_and_reread(moved, f"{folder}/edges_{step}").drop("moved")
             if not moves.get["n"]:
-                return pin(parents.withColumnRenamed("parent", "component"))
+                return pin(parents.selectExpr("node", "parent AS component"))
 
 
 def with_component(rows: DataFrame, found: DataFrame, node: str, name: str) -> DataFrame:
@@ -38,11 +41,15 @@ def with_component(rows: DataFrame, found: DataFrame, node: str, name: str) -> D
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _hook_and_skip(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    hooked = edges.join(parents, "node").selectExpr(
+def _hook_and_skip(edges: DataFrame, parents: DataFrame, edge_count: int | None) -> DataFrame:
+    children = parents.groupBy("parent").agg(F.sum("count").alias("count"))
+    hot_nodes = HotKeys(parents, "node", most=edge_count)
+    hot_parents = HotKeys(children, "parent", most=edge_count)
+    parents = parents.drop("count")
+    hooked = hot_nodes.join(edges, parents).selectExpr(
         "if(lower = parent, node, lower) AS node", "parent", "lower != parent AS hooked"
     )
-    skipped = hooked.join(parents.toDF("parent", "grandparent"), "parent", "left")
+    skipped = hot_parents.join(hooked, parents.toDF("parent", "grandparent"), "left")
     return skipped.groupBy("node", F.coalesce("grandparent", "parent").alias("lower")).agg(
         F.expr("any(hooked OR grandparent IS NOT NULL) AS moved")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.components import with_component
+from paylens.llm.hot_keys import pin_counts, sharing
 from paylens.runtime import pin
 
 
@@ -23,9 +24,8 @@ class CrowdedSets:
         self._percent = percent
         sized = sets.selectExpr("*", "hash(shingles) AS version", "bigint(size(shingles)) AS size")
         members = sized.selectExpr("doc_id", "version", "size", "explode(shingles) AS shingle")
-        shared = members.join(pin(members.groupBy("shingle").count().where("count > 1")), "shingle")
         own = Window.partitionBy("doc_id", "version")
-        ranked = shared.select(
+        ranked = sharing(members, "shingle").select(
             "shingle",
             "doc_id",
             "size",
@@ -36,12 +36,13 @@ class CrowdedSets:
         lists = self._postings.groupBy("shingle").agg(
             F.expr("max(struct(typicality, doc_id, size, rest)) AS hub"),
             F.min("size").alias("least_size"),
+            F.count("*").alias("count"),
         )
-        self._lists = pin(lists.selectExpr("*", "hub.doc_id AS hub_id"))
+        self._lists, self._hot = pin_counts(lists.selectExpr("*", "hub.doc_id hub_id"), "shingle")
 
     def hub_pairs(self) -> DataFrame:
         """The most typical set ``a`` of each list, with every other set ``b`` of that list."""
-        joined = self._postings.join(self._lists, "shingle").where("doc_id != hub_id")
+        joined = self._hot.join(self._postings, self._lists).where("doc_id != hub_id")
         possible = joined.where(self._may_link("least(rest, hub.rest)", "size + hub.size"))
         return possible.selectExpr("hub_id AS a", "doc_id AS b")
 
@@ -49,15 +50,14 @@ class CrowdedSets:
         """Every pair ``(a, b)`` that may be similar and is not in one component of ``found``."""
         postings = pin(with_component(self._postings, found, "doc_id", "component"))
         lists = with_component(self._lists, found, "hub_id", "hub_component")
-        # Pinned, because Spark splits a hot key only in a join that no other join builds on.
         strays = pin(
-            postings.join(lists, "shingle")
+            self._hot.join(postings, lists)
             .where("component != hub_component")
             .where(self._may_link("rest", "size + least_size"))
             .select("shingle", F.struct("doc_id", "size", "rest", "component").alias("stray"))
         )
         return (
-            postings.join(strays, "shingle")
+            self._hot.join(postings, strays)
             .where("component != stray.component")
             .where(self._may_link("least(rest, stray.rest)", "size + stray.size"))
             .selectExpr("stray.doc_id AS a", "doc_id AS b")

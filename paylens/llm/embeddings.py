@@ -21,6 +21,7 @@ from paylens.llm.batches import Columns, as_flat, map_groups, map_partitions, sp
 from paylens.llm.components import components, with_component
 from paylens.llm.corpus import broadcast_if_light
 from paylens.llm.hnsw import Graph
+from paylens.llm.hot_keys import pin_counts
 from paylens.llm.shard_links import RangeSearch, unit_rows
 from paylens.runtime import pin
 
@@ -65,10 +66,11 @@ def near_duplicates(
     equal = keyed.where("space IS NOT NULL").groupBy("space", "digest")
     folded = equal.agg(
         F.min("vec_id").alias("first"),
-        F.count("*").alias("copies"),
+        F.count("*").alias("count"),
         F.first("vector").alias("vector"),
     )
-    classes = pin(folded.withColumn("slot", F.monotonically_increasing_id()))
+    numbered = folded.withColumn("slot", F.monotonically_increasing_id())
+    classes, hot = pin_counts(numbered, "space", "digest")
 
     link = partial(_link_tiles, threshold=threshold, min_recall=min_recall)
     schema = "space long, slot long, links long, a long, b long, beam int, recall double"
@@ -76,13 +78,13 @@ def near_duplicates(
     totals = found.groupBy("slot").agg(F.sum("links").alias("links"))
     audits = found.groupBy("space").agg(F.expr("max(beam) beam"), F.expr("min(recall) recall"))
     counted = classes.drop("vector").join(totals, "slot", "left")
-    rows = pin(keyed.drop("vector").join(counted, ["space", "digest"], "left"))
+    rows = pin(hot.join(keyed.drop("vector"), counted, "left"))
 
     connected = components(found.select("a", "b").union(rows.select("first", "vec_id")))
     audited = rows.join(broadcast_if_light(audits), "space", "left")
     return with_component(audited, connected, "vec_id", "component_id").selectExpr(
         "vec_id",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        "coalesce(count - 1, 0) + coalesce(links, 0) AS n_links",
         "component_id",
         "vec_id <=> component_id AS kept",
         "beam",
@@ -104,7 +106,7 @@ def _graphs(classes: DataFrame, shard_vectors: int) -> DataFrame:
 def _build(shard: pa.Table) -> Columns:
     shard = shard.sort_by("lot")
     vectors = unit_rows(as_flat(shard["vector"])[0].reshape(len(shard), -1))
-    members = pack([vectors, *(np.asarray(shard[name]) for name in ("slot", "first", "copies"))])
+    members = pack([vectors, *(np.asarray(shard[name]) for name in ("slot", "first", "count"))])
     place = [shard[name][:1].to_pylist() for name in ("space", "shard", "shards")]
     return *place, [members], [pack(Graph.build(vectors).layers)]
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.corpus import attach, document_key
+from paylens.llm.hot_keys import HotKeys, sharing
 from paylens.runtime import pin, pin_and_measure
 
 _PADDING = " \t\r"
@@ -119,9 +120,7 @@ def _contexts_of_halves(line: Column) -> Column:
 
 
 def _sharing_context(rows: DataFrame) -> DataFrame:
-    """The rows whose ``context`` another row has too."""
-    shared = pin(rows.groupBy("context").count().where("count > 1").drop("count"))
-    return rows.join(shared, "context", "left_semi")
+    return sharing(rows, "context", "left_semi")
 
 
 def _edited_blocks(lines: DataFrame) -> DataFrame:
@@ -165,6 +164,10 @@ def _near_an_earlier_one(segments: DataFrame, max_edits: int) -> DataFrame:
             }
         )
     keyed = variants.selectExpr("xxhash64(context, variant) key", "deletions", "place", "segment")
-    earliest = keyed.groupBy("key", "deletions").agg(F.expr("min(struct(place, segment)) AS other"))
-    joined = keyed.join(pin(earliest.drop("deletions")), "key").where("other.place < place")
+    earliest = keyed.groupBy("key", "deletions").agg(
+        F.expr("min(struct(place, segment)) AS other"), F.count("*").alias("count")
+    )
+    earliest, size = pin_and_measure(earliest.drop("deletions"), most="sum(count)")
+    hot = HotKeys(earliest.groupBy("key").agg(F.sum("count").alias("count")), "key", **size)
+    joined = hot.join(keyed, earliest.drop("count")).where("other.place < place")
     return joined.where(F.levenshtein("segment", "other.segment", max_edits) >= 0).select("place")

@@ -30,6 +30,7 @@ from paylens.llm.batches import Columns, as_lists, map_slices
 from paylens.llm.components import components, with_component
 from paylens.llm.corpus import broadcast_if_light, whole_text
 from paylens.llm.crowded_sets import CrowdedSets
+from paylens.llm.hot_keys import HotKeys, sharing
 from paylens.llm.words import ASCII_LOWER, gram_hashes, split_words
 from paylens.runtime import pin, pin_and_measure
 
@@ -57,11 +58,10 @@ def near_duplicates(
     texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("long"))
     sketch = partial(_sketch, shingle_words=shingle_words, sketch_size=sketch_size)
     schema = "doc_id long, n_shingles long, digest binary, sketch array<long>"
-    sketched = pin(map_slices(texts, sketch, schema))
+    sketched, size = pin_and_measure(map_slices(texts, sketch, schema), most="count(*)")
 
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    equal = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = linkable.join(broadcast_if_light(equal.where("n > 1").drop("n")), "digest", "left")
+    copied = _with_first_copy(linkable, **size)
     originals = copied.where("first IS NULL OR first = doc_id").select("doc_id", "sketch")
 
     candidates, crowded = _candidates(originals, percent, sketch_size, short_list)
@@ -94,6 +94,13 @@ def least_estimate(percent: int, sketch_size: int) -> float:
     return sum(total <= MISS_CHANCE for total in accumulate(chances)) / sketch_size
 
 
+def _with_first_copy(sketched: DataFrame, most: int) -> DataFrame:
+    """Add ``first``, the least id with an equal set, to those of at most ``most`` rows with one."""
+    equal = sketched.groupBy("digest").agg(F.expr("min(doc_id) first"), F.expr("count(*) count"))
+    repeated = broadcast_if_light(equal.where("count > 1"))
+    return HotKeys(repeated, "digest", most=most).join(sketched, repeated.drop("count"), "left")
+
+
 def _candidates(
     sketches: DataFrame, percent: int, sketch_size: int, short_list: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -101,7 +108,7 @@ def _candidates(
     least = least_estimate(percent, sketch_size)
     sized = sketches.selectExpr("*", f"int(floor({least} * size(sketch))) AS needed")
     postings = sized.selectExpr("doc_id", "needed", "explode(sketch) AS value")
-    shared = postings.join(pin(postings.groupBy("value").count().where("count > 1")), "value")
+    shared = sharing(postings, "value")
     in_long_lists = F.count_if(F.col("count") > short_list).over(Window.partitionBy("doc_id"))
     # What a partner must share in short lists, even if it shares all of the long ones.
     shared = pin(shared.withColumn("needed", F.col("needed") - in_long_lists))
@@ -112,7 +119,7 @@ def _candidates(
     paired = first.join(second, "value")
     overlaps = paired.where("a < b").groupBy("a", "b")
     enough = overlaps.agg(F.expr("count(*) >= min(greatest(needed_a, needed_b)) AS enough"))
-    pairs = _with_both(pin(enough.where("enough").drop("enough")), sketches)
+    pairs = _with_both(enough.where("enough").drop("enough"), sketches)
     union = f"slice(sort_array(array_union(of_a, of_b)), 1, {sketch_size})"
     in_both = f"size(array_intersect({union}, array_intersect(of_a, of_b)))"
     plausible = pairs.where(f"{in_both} >= floor({least} * size({union}))")
@@ -135,18 +142,19 @@ def _connect(
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     overlap, sizes = "size(array_intersect(of_a, of_b))", "size(of_a) + size(of_b)"
-    both = _with_both(pin(pairs.distinct()), sets)
+    both = _with_both(pairs.distinct(), sets)
     return both.where(f"{100 + percent}L * {overlap} >= {percent}L * ({sizes})").select("a", "b")
 
 
 def _with_both(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
     """Add the arrays of both documents, as ``of_a`` and ``of_b``. No other array is shuffled.
 
-    A hub stands in ``a`` and is joined last, when the rows are wide enough for Spark to see the
-    skew and split it.
+    A hub stands in ``a``, and its pairs are spread over several tasks.
     """
+    pairs, size = pin_and_measure(pairs, most="count(*)")
+    hubs = HotKeys(pairs.groupBy("a").count(), "a", **size)
     wanted = arrays.join(broadcast_if_light(_ends(pairs).distinct()), "doc_id", "left_semi")
-    return pairs.join(wanted.toDF("b", "of_b"), "b").join(wanted.toDF("a", "of_a"), "a")
+    return hubs.join(pairs.join(wanted.toDF("b", "of_b"), "b"), wanted.toDF("a", "of_a"))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:

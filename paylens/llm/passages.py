@@ -30,6 +30,7 @@ from paylens.llm.batches import (
     spread,
 )
 from paylens.llm.corpus import attach, broadcast_if_light, document_key, whole_text
+from paylens.llm.hot_keys import pin_counts
 from paylens.llm.suffixes import Anchors, Windows
 from paylens.llm.words import split_words
 from paylens.runtime import pin, pin_and_measure
@@ -83,14 +84,14 @@ def repeated_spans(
     anchored = pin(map_slices(texts, partial(_keys, windows), f"{_DOC}, keys array<long>"))
     anchors = anchored.select("doc", F.explode("keys").alias("key"))
     in_several = F.min(F.xxhash64("doc")) < F.max(F.xxhash64("doc"))
-    counts = F.count("*").alias("suffixes"), in_several.alias("shared")
-    sizes = pin(anchors.groupBy("key").agg(*counts).where("shared"))
-    shared = anchors.join(sizes, "key", "left_semi").groupBy("doc")
+    counts = F.count("*").alias("count"), in_several.alias("shared")
+    sizes, hot = pin_counts(anchors.groupBy("key").agg(*counts).where("shared"), "key")
+    shared = hot.join(anchors, sizes, "left_semi").groupBy("doc")
     notes = shared.agg(F.collect_set("key").alias("keys"))
     noted, note = attach(docs.select("doc_id", "text"), notes, "8 * size(keys)")
     suspects = noted.where(F.col(note).isNotNull()).select(whole_text().alias("text"), f"{note}.*")
     suffixes = map_slices(suspects, partial(_suffixes, windows), _SUFFIX)
-    parts = sizes.selectExpr("key", f"ceil(suffixes / {group_size}) AS parts")
+    parts = sizes.selectExpr("key", f"ceil(count / {group_size}) AS parts")
     return _merged(reduce(DataFrame.union, _matches(suffixes, parts, windows, group_size)))
 
 

@@ -2,10 +2,11 @@
 
 import pytest
 
-from paylens.llm import corpus
+from paylens.llm import corpus, hot_keys
 
 
 @pytest.fixture
 def cluster_like(cluster_like: None, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Shuffle every join, even those whose side has been measured as small."""
+    """Shuffle every join, even one with a small side, and salt every key that two rows have."""
+    monkeypatch.setattr(hot_keys, "PART_ROWS", 1)
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)

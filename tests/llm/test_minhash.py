@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from paylens.llm import minhash
+from paylens.llm import hot_keys, minhash
 from paylens.llm.components import components
 from paylens.llm.crowded_sets import CrowdedSets
 from tests.comparison import assert_same_rows
@@ -50,6 +50,12 @@ def test_groups_equal_brute_force_by_either_route(spark, settings):
     assert_same_rows(found, brute_force(rows))
 
 
+def test_groups_equal_brute_force_when_copies_lists_and_hubs_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "PART_ROWS", 10)
+    rows = awkward_corpus()
+    assert_same_rows(minhash.near_duplicates(documents(spark, rows)), brute_force(rows))
+
+
 def test_null_and_repeated_ids(spark, cluster_like):
     first, second = Prose(6).text(50), Prose(7).text(50)
     rows = [(None, first), (1, first), (1, first), (5, first), (5, second), (9, f"{second} more")]
