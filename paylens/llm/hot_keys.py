@@ -29,6 +29,12 @@ class HotKeys:
             hot, counted = pin_and_measure(hot, keys="count(*)")
             self._hot = F.broadcast(hot) if counted["keys"] else None
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot ones if there are any."""
+        if self._hot is None:
+            return rows, None
+        return tuple(rows.join(self._hot, self._keys, how) for how in ("left_anti", "left_semi"))
+
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys, with the result of a plain one.
 
