@@ -1,12 +1,15 @@
 """Each operator applied, with its production settings, to the tables of a corpus folder.
 
 The folder holds ``documents(doc_id, text, lang, source, n_chars)``, ``labels(doc_id, quality,
-toxic)`` for some of them, and ``embeddings(vec_id, embedding, label)``. It may also hold
-``findings``: rows of ``secret_scan.find_candidates`` that were labelled in ``is_secret``.
+toxic)`` for some of them, ``embeddings(vec_id, embedding, label)`` and ``conversations(conv_id,
+turn, role, text)``. It may also hold ``findings``, rows of ``secret_scan.find_candidates`` that
+were labelled in ``is_secret``, and ``pii_examples``, marked texts for ``pii.train``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +20,16 @@ from paylens.llm import (
     minhash,
     packing,
     passages,
+    pii,
     quality,
     secret_scan,
     toxicity,
+    vector_codes,
 )
 from paylens.llm.corpus import read
+from paylens.llm.pii_examples import starter_examples
+from paylens.llm.pii_patterns import FORMATS
+from paylens.llm.prefix_trie import prefix_trie
 from paylens.llm.search import Index
 from paylens.llm.secret_examples import starter_findings
 from paylens.llm.training import in_fold
@@ -52,6 +60,48 @@ def redacted_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.select("doc_id", "n_secrets", "findings", "text")
 
 
+def pii_model(spark: SparkSession, folder: str) -> pii.SpanModel:
+    """The model of personal data, trained on the folder's marked texts or on the starter set."""
+    if has_table(spark, folder, "pii_examples"):
+        return pii.train(read(spark, folder, "pii_examples"))
+    return pii.train(starter_examples(spark))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``spans``, a list of ``kind:start:end``.
+
+    The spans that have a fixed format are also counted by kind and digested in ``base_sha256``.
+    """
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    found = pii.find(_texts(spark, folder), pii_model(spark, folder))
+    return found.selectExpr("*", "filter(spans, s -> s.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in FORMATS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four-byte code in hex, its error and its label's, and the codebooks' digest."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.train(vectors)
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    coded = vector_codes.encode(vectors, codebooks).drop("embedding")
+    return vector_codes.with_group_error(coded, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of the conversations' shared first turns, with the words that each subtree saves."""
+    return prefix_trie(read(spark, folder, "conversations"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best BM25 matches in the corpus for the whole text of every twentieth document."""
     docs = _texts(spark, folder)
