@@ -11,7 +11,7 @@ from paylens.catalogue.questions import CATALOGUE, Question
 from paylens.operators.totals import sum_by
 from paylens.runtime import new_work_folder, run_concurrently, scratch_folder
 from paylens.schema import DISTRICT, FACTS
-from paylens.sources.tables import write_and_reread
+from paylens.sources.tables import write_and_reread, write_table
 from paylens.sources.warehouse import Source, read_table
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def query_catalogue_run(
 
         def save(question: Question) -> None:
             answer = question.answer(spark, sources[question.grain])
-            answer.write.parquet(f"{target}/name={question.name}", mode="overwrite")
+            write_table(answer, f"{target}/name={question.name}", source)
 
         run_concurrently(spark, save, CATALOGUE)
     log.info("Saved %d answers to %s", len(CATALOGUE), target)
@@ -73,7 +73,8 @@ def _manifest(spark: SparkSession, target: str) -> DataFrame:
             "question": [question.text for question in CATALOGUE],
         }
     )
-    saved = spark.read.schema("name string").parquet(target).groupBy("name").count()
+    reader = spark.read.schema("name string").option("basePath", target)
+    saved = reader.parquet(f"{target}/name=*").groupBy("name").count()
     return (
         spark.createDataFrame(questions)
         .join(saved, "name", "left")

@@ -61,7 +61,7 @@ def revision_history(spark: SparkSession, source: Source, target: str | None = N
     """Write the ``revisions`` of the delivery log to the table ``target``, and return it."""
     history = revisions(read_table(spark, source, "raw_files"))
     path = target or new_work_folder(spark, "history")
-    write_by_year(laid_out(history), path)
+    write_by_year(laid_out(history), path, source)
     return read_like(history, path)
 
 

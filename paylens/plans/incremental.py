@@ -17,16 +17,16 @@ from paylens.operators.totals import stack, sum_by, sums
 from paylens.plans.control_totals import control_totals
 from paylens.runtime import cached, new_work_folder, pin, run_concurrently
 from paylens.schema import FACTS, MONEY_TOTAL, PERIOD, STATE_PERIOD
-from paylens.sources.files import has_match, read_text, write_text
+from paylens.sources.files import count_matches, read_text, write_text
+from paylens.sources.overlap import require_separate, require_writable
 from paylens.sources.staging import StagedTable
-from paylens.sources.tables import laid_out, write_and_reread, write_by_year, years_of
+from paylens.sources.tables import laid_out, write_and_reread, write_by_year, write_table, years_of
 from paylens.sources.warehouse import (
     Source,
     fingerprint,
     has_table,
     read_table,
     read_tables,
-    require_separate,
     table_path,
 )
 
@@ -48,7 +48,7 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
     added, with totals taken from the written tables, as saved in its table ``control_totals``.
     """
     spark = documents.sparkSession
-    require_separate(spark, source, target)
+    require_separate(spark, target, source, documents)
 
     def merge_fact(name: str) -> DataFrame:
         stored = read_table(spark, source, name)
@@ -71,8 +71,7 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
     with staged_by_section(documents) as staged:
         tallies = stack(run_concurrently(spark, merge_fact, FACTS))
     if has_table(spark, source, "dim_state"):
-        states = read_table(spark, source, "dim_state")
-        states.write.parquet(table_path(target, "dim_state"), mode="overwrite")
+        write_table(read_table(spark, source, "dim_state"), table_path(target, "dim_state"))
 
     counts, totals = ["stored", "removed", "merged"], ["count_total", "amount_total"]
     outcome = (
@@ -87,7 +86,7 @@ def merge(documents: DataFrame, source: Source, target: str) -> DataFrame:
             *totals,
         )
     )
-    return write_and_reread(outcome, table_path(target, "control_totals"))
+    return write_and_reread(outcome, table_path(target, "control_totals"), documents)
 
 
 def merge_corrections(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -105,7 +104,7 @@ def append_new_slices(documents: DataFrame, folder: str, name: str) -> None:
     if not has_table(spark, folder, name):
         raise FileNotFoundError(f"There is no table to append to at {path}.")
     # Readers would overlook the old files if year folders appeared in an unpartitioned table.
-    partitions = [] if has_match(spark, f"{path}/*.parquet") else ["year"]
+    partitions = [] if count_matches(spark, path, "*.parquet") else ["year"]
     table = StagedTable(spark, path, FACTS[name].ddl, partitions)
     with cached(documents):
         stored = table.read().select(*_SLICE).distinct()
@@ -120,7 +119,7 @@ def append_new_periods(spark: SparkSession, source: Source, target: str | None =
     Returns, per period, the rows before, the rows appended and the resulting user totals.
     """
     name, target = "map_user", target or new_work_folder(spark, "appended")
-    require_separate(spark, source, target)
+    require_separate(spark, target, source)
     stored = read_table(spark, source, name)
     write_by_year(stored, table_path(target, name))
     append_new_slices(read_feed(spark, source, name), target, name)
@@ -151,6 +150,7 @@ def keep_summary(documents: DataFrame, source: Source, path: str) -> DataFrame:
             *_SLICE, "state_display", "region", "txn_count", "txn_amount", f"{refreshed} refreshed"
         )
 
+    require_writable(spark, path, source, documents)
     basis = " ".join(fingerprint(spark, source, name) for name in inputs)
     if read_text(spark, f"{path}/_basis") != basis:
         write_text(spark, f"{path}/_basis", "")

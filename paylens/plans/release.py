@@ -16,8 +16,9 @@ from paylens.quality.constraints import TEXT_WIDTHS
 from paylens.quality.gate import log_verdict, quality_gate
 from paylens.runtime import new_work_folder, pin, run_concurrently
 from paylens.schema import FACTS, Fact
-from paylens.sources.tables import write_and_reread, write_by_year
-from paylens.sources.warehouse import Source, read_table, require_separate, table_path
+from paylens.sources.overlap import require_separate
+from paylens.sources.tables import write_and_reread, write_by_year, write_table
+from paylens.sources.warehouse import Source, read_table, table_path
 
 # A row gets the first of these that applies.
 OUTCOMES = ("null_value", "unknown_state", "bad_quarter", "negative", "too_long", "kept")
@@ -45,9 +46,9 @@ def warehouse_quarantine(
     target = target or new_work_folder(spark, "release")
     quarantine = f"{target}/quarantine"
     for folder in (target, quarantine):
-        require_separate(spark, source, folder)
+        require_separate(spark, folder, source)
     states = read_table(spark, source, "dim_state")
-    states.write.parquet(table_path(target, "dim_state"), mode="overwrite")
+    write_table(states, table_path(target, "dim_state"))
 
     def split(name: str) -> DataFrame:
         judged = with_outcome(read_table(spark, source, name), FACTS[name], states)

@@ -51,9 +51,11 @@ def executive_report(spark: SparkSession, source: Source, target: str | None = N
         ),
         "rankings": lambda: report.report_rankings(spark, condensed).coalesce(1),
     }
-    headline, mix, rankings = run_concurrently(
-        spark, lambda name: write_and_reread(parts[name](), table_path(folder, name)), parts
-    )
+
+    def write(name: str) -> DataFrame:
+        return write_and_reread(parts[name](), table_path(folder, name), source)
+
+    headline, mix, rankings = run_concurrently(spark, write, parts)
     write_text(spark, f"{folder}/report.md", _as_markdown(side_by_side(headline, mix), rankings))
     log.info("Wrote the report to %s", folder)
     return headline

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.runtime import shared_folder, unique_name
 from paylens.schema import COLUMN_TYPES, FACTS, TABLES, Table
 from paylens.sources.files import make_folder, qualified
+from paylens.sources.overlap import require_writable
 from paylens.sources.tables import laid_out
 from paylens.sources.warehouse import table_path
 
@@ -62,6 +63,7 @@ def ensure_schema(spark: SparkSession, target: Target) -> None:
 
 def replace_table(rows: DataFrame, target: Target, name: str) -> None:
     """Make ``rows`` the whole content of a table. No rows leave it empty rather than unchanged."""
+    require_writable(rows.sparkSession, table_path(target.folder, name), rows)
     arranged = laid_out(rows) if name in FACTS else rows
     stored_order = rows.sparkSession.table(target.table(name)).columns
     arranged.selectExpr(*stored_order).write.insertInto(target.table(name), overwrite=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -22,10 +23,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches the glob ``pattern``."""
-    file_system, location = locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many files and folders within ``folder`` match the glob ``pattern``."""
+    return len(_matches(spark, folder, pattern))
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names within ``folder`` that match the glob ``pattern``, in ascending order."""
+    return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -42,10 +53,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def move_files(spark: SparkSession, origin: str, pattern: str, destination: str) -> None:
     """Move the files that match ``pattern`` in ``origin`` to the same places in ``destination``."""
-    file_system, folder = locate(spark, origin)
-    depth = pattern.count("/") + 1
-    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder.toString())
-    for status in file_system.globStatus(locate(spark, f"{literal}/{pattern}")[1]) or ():
+    file_system, depth = locate(spark, origin)[0], pattern.count("/") + 1
+    for status in _matches(spark, origin, pattern):
         within = "/".join(status.getPath().toString().split("/")[-depth:])
         place = locate(spark, f"{destination}/{within}")[1]
         file_system.mkdirs(place.getParent())
@@ -54,14 +63,19 @@ def move_files(spark: SparkSession, origin: str, pattern: str, destination: str)
 
 
 def read_locations(rows: DataFrame) -> list[str]:
-    """The qualified files and folders that ``rows`` are read from, even if they are cached."""
-    leaves, locations = rows._jdf.queryExecution().analyzed().collectLeaves(), []
-    for leaf in map(leaves.apply, range(leaves.size())):
-        relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else None
-        if relation and relation.getClass().getSimpleName() == "HadoopFsRelation":
-            roots = relation.location().rootPaths()
-            locations += [roots.apply(index).toString() for index in range(roots.size())]
-    return locations or [unquote(file) for file in rows.inputFiles()]
+    """The files and folders that ``rows`` are read or streamed from, even if they are cached."""
+    plan, locations = rows._jdf.queryExecution().analyzed(), []
+    for part in (plan, *_items(plan.subqueriesAll())):
+        for leaf in _items(part.collectLeaves()):
+            kind = leaf.nodeName()
+            if kind == "LogicalRelation":
+                if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                    locations += map(str, _items(leaf.relation().location().rootPaths()))
+            elif kind == "StreamingRelation":
+                locations += _items(leaf.dataSource().options().get("path").toList())
+            elif kind in ("DataSourceV2Relation", "HiveTableRelation"):
+                locations += map(unquote, rows.inputFiles())
+    return locations
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -78,3 +92,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(text, "utf-8"))
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = locate(spark, folder)
+    literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", location.toString())
+    return file_system.globStatus(locate(spark, f"{literal}/{pattern}")[1]) or ()
+
+
+def _items(sequence: JavaObject) -> Iterator[JavaObject]:
+    return map(sequence.apply, range(sequence.size()))

@@ -1,4 +1,8 @@
-"""Writing Parquet tables. Those with a row per state and period are partitioned by year."""
+"""Writing Parquet tables. Those with a row per state and period are partitioned by year.
+
+No writer replaces a folder that its rows are read from, that belongs to one of the further inputs
+which it is given as ``reads``, or that holds anything but a table.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from paylens.sources.overlap import Input, require_writable
+
 _PARTS_PER_YEAR = 32
 
 
@@ -23,11 +29,12 @@ def laid_out(rows: DataFrame) -> DataFrame:
     return dealt.hint("rebalance", "year", "_part").drop("_part").sortWithinPartitions(*order)
 
 
-def write_by_year(rows: DataFrame, path: str) -> None:
+def write_by_year(rows: DataFrame, path: str, *reads: Input) -> None:
     """Replace the whole table at ``path``. No rows leave it empty.
 
     Nothing is shuffled, so rows copied from a stored table keep the layout that they had there.
     """
+    require_writable(rows.sparkSession, path, rows, *reads)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="year")
 
@@ -61,7 +68,13 @@ def read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the unpartitioned table at ``path`` and return it as stored."""
+def write_table(rows: DataFrame, path: str, *reads: Input) -> None:
+    """Replace the unpartitioned table at ``path``."""
+    require_writable(rows.sparkSession, path, rows, *reads)
     rows.write.parquet(path, mode="overwrite")
+
+
+def write_and_reread(rows: DataFrame, path: str, *reads: Input) -> DataFrame:
+    """``write_table``, and return the table as stored."""
+    write_table(rows, path, *reads)
     return read_like(rows, path)

@@ -16,8 +16,11 @@ from pyspark.sql.types import StructType
 
 from paylens.schema import RAW_FILES
 from paylens.sources.files import exists, make_folder, read_text, write_text
+from paylens.sources.overlap import Input, require_apart
 from paylens.sources.warehouse import Source, read_table, table_path
 
+_OWN_FOLDERS = ("table", "files", "problems", "checkpoint")
+
 
 def read_delivery_stream(
     spark: SparkSession, inbox: str, files_per_batch: int | None = None
@@ -51,6 +54,7 @@ class StreamingTable(ABC):
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop, or keep looking ``every`` so often (``1 minute``)."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        self._keep_clear_of(deliveries.sparkSession, deliveries)
         make_folder(deliveries.sparkSession, self.path)
         return (
             self.prepare(deliveries)
@@ -71,12 +75,17 @@ class StreamingTable(ABC):
 
         Calling it again resumes after a stop, and takes in what the log has gained since.
         """
+        self._keep_clear_of(spark, source)
         inbox = self._inbox_for(spark, source, batches)
         files = len(spark.read.schema(RAW_FILES.ddl).parquet(inbox).inputFiles())
         deliveries = read_delivery_stream(spark, inbox, math.ceil(files / batches))
         self.start(deliveries).awaitTermination()
         return self.read(spark)
 
+    def _keep_clear_of(self, spark: SparkSession, read: Input) -> None:
+        """Checked before the stream starts, because a batch no longer knows its files."""
+        require_apart(spark, [f"{self.folder}/{name}" for name in _OWN_FOLDERS], read)
+
     def _inbox_for(self, spark: SparkSession, source: Source, batches: int) -> str:
         """A folder that holds the log in enough files for ``batches``, the same on every call.
 

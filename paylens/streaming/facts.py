@@ -15,6 +15,7 @@ from paylens.operators.totals import stack, sum_by, sums
 from paylens.runtime import cached, new_work_folder, pin_and_measure
 from paylens.schema import MONEY_TOTAL, PERIOD
 from paylens.sources.staging import StagedTable
+from paylens.sources.tables import write_table
 from paylens.sources.warehouse import Source
 from paylens.streaming.deliveries import BucketedTable
 
@@ -82,7 +83,7 @@ class CurrentFact(BucketedTable):
         seen = Observation()
         observed = documents.observe(seen, F.expr("collect_set(bucket) AS buckets"))
         problems = observed.where("status != 'ok'").select(*_VERSION, "status", "reason")
-        problems.write.parquet(f"{self.folder}/problems/batch={batch_id}", mode="overwrite")
+        write_table(problems, f"{self.folder}/problems/batch={batch_id}")
         return list(seen.get["buckets"])
 
 
@@ -107,7 +108,7 @@ class NationalTotals(CurrentFact):
         super().publish(batch, batch_id)
         parts = self._files(batch.sparkSession).read().where("kind = 'sums'")
         totals = sum_by(parts, [*PERIOD, "category"], "txn_count", "states", txn_amount="value")
-        totals.write.parquet(self.path, mode="overwrite")
+        write_table(totals, self.path)
 
     def _kinds(self, rows: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
         parts = rows.groupBy("bucket", *PERIOD, "category").agg(
