@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from paylens.ingest.large_files import READING, read_file
+from paylens.ingest.feeds import FEEDS
+from paylens.ingest.large_files import outline, pieces, read_piece
 from paylens.operators.ranking import per_group
 from paylens.runtime import prepare_python_workers, scratch_folder
+from paylens.schema import STATE_PERIOD
 from paylens.sources.file_tree import read_tree
 from paylens.sources.warehouse import Source, read_table
 
@@ -37,8 +40,20 @@ FITS_LAYOUT = f"path RLIKE r'{_LAYOUT}'"
 LARGE_FILE_BYTES = 8 << 20
 PIECE_ENTRIES = 10_000
 
-# Numbers that a variant would round, because it holds them as doubles.
-_INEXACT_NUMBER = r"r'[0-9][eE][+-]?[0-9]{3}|[0-9.]{16}[eE]|[0-9.]{39}'"
+_VERDICT = "status string, reason string"
+_ENTRIES = "array<struct<fact: string, label: string, is_text: boolean, texts: array<string>>>"
+_TEXT = "try_validate_utf8(string(content))"
+# Always true, but not deterministic, so no filter is pushed past the step that holds it. That would
+# have a file parsed several times, and give each route a scan and a shuffle of its own.
+_IN_PLACE = "spark_partition_id() >= 0"
+# A variant holds a number with an exponent, or over 38 digits, as a double. These it would round.
+_INEXACT_NUMBER = r"r'[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][+-]?[0-9]{3})'"
+# The JVM refuses names of over 50,000 characters and more than 1,000 levels. A file that it refuses
+# although it is too short for either is corrupt.
+_MAY_BE_REFUSED = (
+    r"(length(content) > 50000 OR length(content) > 2000"
+    r" AND string(content) RLIKE r'\A(?:[^\[{]*+[\[{]){1000}+')"
+)
 
 
 def in_sections(files: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
@@ -76,6 +91,68 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     return numbered.where("age = 1").drop("age")
 
 
+def route(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split files into the ordinary ones, parsed in the JVM, and those that are left over.
+
+    The former gain ``status``, ``reason`` and the variant ``payload``. Left over is a file that is
+    large, has a number that a variant would round, or is refused by the JVM for its depth or the
+    length of a name. Both parts read ``files``, and share the shuffle that those come from.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    unfit = f"(length(content) > {LARGE_FILE_BYTES} OR string(content) RLIKE {_INEXACT_NUMBER})"
+    is_left_over = f"({unfit} OR {_MAY_BE_REFUSED} AND %s IS NULL) AND {_TEXT} != ''"
+    chosen = f"{_IN_PLACE} AND {is_left_over % f'try_parse_json({_TEXT})'} AS chosen"
+    left_over = files.selectExpr("*", chosen).where("chosen").drop("chosen")
+
+    document = f"IF({_IN_PLACE} AND NOT {unfit}, try_parse_json({_TEXT}), NULL)"
+    # Casting the values to boolean lists an object's members without copying what they hold.
+    members = "try_variant_get(document, '{}', 'map<string, boolean>')".format
+    ordinary = (
+        files.selectExpr("*", f"{document} AS document")
+        .where(f"document IS NOT NULL OR ({is_left_over % 'document'}) IS NOT TRUE")
+        .selectExpr("*", f"{members('$')} AS members")
+        .selectExpr(
+            "*",
+            f"""CASE WHEN members IS NULL THEN 'corrupt'
+                     WHEN size({members("$.data")}) > 0 THEN 'ok'
+                     WHEN size(members) > 0 AND NOT map_contains_key(members, 'data') THEN 'ok'
+                     ELSE 'empty' END AS status""",
+        )
+        .selectExpr(
+            "* EXCEPT (content, document, members)",
+            f"""CASE WHEN status = 'ok' THEN NULL
+                     WHEN status = 'empty' THEN 'no data in the document'
+                     WHEN content IS NULL THEN 'listed but missing'
+                     WHEN length(content) = 0 THEN 'zero bytes'
+                     WHEN {_TEXT} IS NULL THEN 'not UTF-8'
+                     WHEN document IS NULL THEN 'not JSON'
+                     ELSE 'not a JSON object' END AS reason""",
+            """CASE WHEN status = 'ok'
+                    THEN coalesce(try_variant_get(document, '$.data'), document) END AS payload""",
+        )
+    )
+    return ordinary, left_over
+
+
+def map_files(files: DataFrame, read: Callable[[str, str], Iterable[tuple]], ddl: str) -> DataFrame:
+    """Replace ``content`` by the rows that ``read`` gives for a file's text and its section.
+
+    Each row leaves the worker as soon as it is made.
+    """
+    prepare_python_workers(files.sparkSession)
+    kept, added = files.drop("content").schema, StructType.fromDDL(ddl)
+    schema, kinds = StructType([*kept, *added]), to_arrow_schema(added).types
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            text = str(file["content"][0].as_buffer(), "utf-8")
+            for values in read(text, file["section"][0].as_py()):
+                columns = [pa.array([value], kind) for value, kind in zip(values, kinds)]
+                yield pa.record_batch([*file.select(kept.names), *columns], schema.names)
+
+    return files.mapInArrow(mapped, schema)
+
+
 def parse(files: DataFrame) -> DataFrame:
     """Replace ``content`` by a ``status``, the ``reason`` for it, and the payload.
 
@@ -83,22 +160,32 @@ def parse(files: DataFrame) -> DataFrame:
     member if there is one and else the whole object; it is ``empty`` unless that is an object with
     members. Only ``ok`` files have a payload, and only the others have a reason.
 
-    An ordinary file is parsed in the JVM, into the variant ``payload``. One that is large, or that
-    the JVM refuses, has its entries in ``pieces`` instead. Size never decides the status.
+    An ordinary file gives one row, with the variant ``payload``. One that ``route`` leaves over
+    gives a row for each ``piece`` of ``entries``, spread over tasks. Every file has a piece 0.
+    Neither size nor depth decides a status or a figure.
     """
-    kept = [column for column in files.columns if column != "content"]
-    return _parsed(files).select(*kept, "status", "reason", "payload", "reading.pieces")
+    ordinary, left_over = route(files)
+    kind = ArrayType.fromDDL(_ENTRIES)
 
+    def read_pieces(texts: pa.Array, facts: pa.Array) -> pa.Array:
+        given = zip(texts.to_pylist(), facts.to_pylist())
+        entries = [text and read_piece(text, FEEDS[fact]) for text, fact in given]
+        return pa.array(entries, to_arrow_type(kind))
 
-def with_status(files: DataFrame) -> DataFrame:
-    """Add the ``status`` that ``parse`` would give, without gathering any entries."""
-    return _parsed(files, section="string(NULL)").select(*files.columns, "status")
+    ddl = f"{_VERDICT}, piece int, fact string, text string"
+    cut = map_files(left_over, partial(_cut, size=PIECE_ENTRIES), ddl)
+    # The flag only keeps a later filter from having the pieces read a second time.
+    entries = F.arrow_udf(read_pieces, kind).asNondeterministic()("text", "fact")
+    read = cut.hint("rebalance", "path", "piece").withColumn("entries", entries)
+    whole = ordinary.withColumn("piece", F.lit(0))
+    return whole.unionByName(read.drop("fact", "text"), allowMissingColumns=True)
 
 
-def in_pieces(documents: DataFrame) -> DataFrame:
-    """A row for each ``piece`` of ``entries``, spread over tasks. Every file has a piece 0."""
-    cut = documents.selectExpr("* EXCEPT (pieces)", "posexplode_outer(pieces) AS (piece, entries)")
-    return cut.fillna(0, "piece").hint("rebalance", "path", "piece")
+def with_status(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by the ``status`` and ``reason`` of ``parse``, and read no entries."""
+    ordinary, left_over = route(files)
+    judged = map_files(left_over, lambda text, _: [outline(text)[:2]], _VERDICT)
+    return ordinary.drop("payload").unionByName(judged)
 
 
 @contextmanager
@@ -111,11 +198,8 @@ def staged_by_section(documents: DataFrame) -> Iterator[DataFrame]:
 
 
 def current_documents(deliveries: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
-    """The parsed current version of every file, ``in_pieces``.
-
-    An older version never stands in for a bad one.
-    """
-    return in_pieces(parse(current_files(deliveries, sections)))
+    """The parsed current version of every file. An older one never stands in for a bad one."""
+    return parse(current_files(deliveries, sections))
 
 
 def current_files(deliveries: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
@@ -138,69 +222,24 @@ def read_tree_documents(
 ) -> DataFrame:
     """The parsed files of a folder tree, which has one version of each. Sections may be absent."""
     files = read_tree(spark, root, [f"{section}/{STATES_FOLDER}" for section in sections])
-    return in_pieces(parse(with_path_keys(in_sections(files, sections))))
+    # Behind a shuffle, each file is opened only once, and a hot folder is parsed by many tasks.
+    return parse(with_path_keys(in_sections(files, sections).hint("rebalance", "path")))
 
 
 def extract_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered file's current version with its keys, its status and its payload as JSON."""
-    files = current_files(read_table(spark, source, "raw_files"))
-    as_written = "substring(string(content), reading.start + 1, reading.size)"
-    return _parsed(files, unfit=f"string(content) RLIKE {_INEXACT_NUMBER}").selectExpr(
-        "path",
-        "section",
-        "state",
-        "year",
-        "quarter",
-        "delivery_id",
-        "status",
-        f"coalesce(to_json(payload), {as_written}) AS payload",
-    )
-
-
-def _parsed(files: DataFrame, section: str = "section", unfit: str = "false") -> DataFrame:
-    """Add ``status``, ``reason``, ``payload`` and, where there is no variant, the ``reading``.
-
-    ``section`` is SQL for whose entries are wanted, and ``unfit`` for further files to be walked.
-    """
-    text = "try_validate_utf8(string(content))"
-    fits = f"length(content) <= {LARGE_FILE_BYTES} AND NOT {unfit}"
-    left_over = F.expr(f"IF(document IS NULL, {text}, NULL)")
-    # Casting the values to boolean lists an object's members without copying what they hold.
-    members = "try_variant_get(document, '{}', 'map<string, boolean>')".format
-    return (
-        files.selectExpr("*", f"IF({fits}, try_parse_json({text}), NULL) AS document")
-        .withColumn("reading", _file_reader(files.sparkSession)(left_over, F.expr(section)))
-        .selectExpr("*", f"{members('$')} AS members")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN members IS NULL THEN coalesce(reading.status, 'corrupt')
-                     WHEN size({members("$.data")}) > 0 THEN 'ok'
-                     WHEN size(members) > 0 AND NOT map_contains_key(members, 'data') THEN 'ok'
-                     ELSE 'empty' END AS status""",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN status = 'ok' THEN NULL
-                    WHEN status = 'empty' THEN 'no data in the document'
-                    WHEN content IS NULL THEN 'listed but missing'
-                    WHEN length(content) = 0 THEN 'zero bytes'
-                    WHEN document IS NULL THEN coalesce(reading.reason, 'not UTF-8')
-                    ELSE 'not a JSON object' END AS reason""",
-            """CASE WHEN status = 'ok'
-                    THEN coalesce(try_variant_get(document, '$.data'), document) END AS payload""",
-        )
-    )
 
+    def as_written(text: str, section: str) -> list[tuple]:
+        found = outline(text)
+        return [(found.status, text[found.start : found.end] or None)]
 
-def _file_reader(spark: SparkSession) -> Callable[[Column, Column], Column]:
-    """``read_file`` as a column function, which gives null for a null text."""
-    prepare_python_workers(spark)
-    schema, piece_entries = StructType.fromDDL(READING), PIECE_ENTRIES
+    ordinary, left_over = route(current_files(read_table(spark, source, "raw_files")))
+    spelt = ordinary.withColumn("payload", F.to_json("payload")).drop("reason")
+    files = spelt.unionByName(map_files(left_over, as_written, "status string, payload string"))
+    return files.select("path", "section", *STATE_PERIOD, "delivery_id", "status", "payload")
 
-    def read_large_files(texts: pa.Array, sections: pa.Array) -> pa.Array:
-        files = zip(texts.to_pylist(), sections.to_pylist())
-        readings = [read_file(text, of, piece_entries) if text else None for text, of in files]
-        return pa.array(readings, to_arrow_type(schema))
 
-    # The flag only keeps a later filter from having the files read a second time.
-    return F.arrow_udf(read_large_files, schema).asNondeterministic()
+def _cut(text: str, section: str, size: int) -> Iterator[tuple]:
+    found = outline(text, [feed for feed in FEEDS.values() if feed.section == section])
+    for number, piece in enumerate(pieces(text, found, size) if found.ranges else [(None, None)]):
+        yield found.status, found.reason, number, *piece

@@ -43,8 +43,8 @@ def rejected(documents: DataFrame, table: str) -> DataFrame:
     feed = FEEDS[table]
     first_fault = " ".join(
         f"""WHEN {_number(measure)} IS NULL
-            THEN struct('{measure}' AS measure, {_finite(measure, path)} AS text)"""
-        for measure, path in zip(feed.fact.measures, feed.values)
+            THEN struct('{measure}' AS measure, {measure} AS text)"""
+        for measure in feed.fact.measures
     )
     reason = why_not_a_number("fault.text")
     return (
@@ -94,13 +94,20 @@ def _entries(documents: DataFrame, feed: Feed) -> DataFrame:
         .selectExpr("*", f"explode({listed}) AS listed")
         .selectExpr("*", f"explode(IF(listed IS NULL, {container}, {of_piece})) AS {names}")
         .selectExpr("*", *texts)
+        .withColumns(dict(zip(feed.fact.values, map(_as_written, feed.fact.values, feed.values))))
     )
 
 
-def _finite(column: str, path: str) -> str:
-    """SQL for the text in ``column``, with a number that overflowed a double spelt as one again."""
-    is_double = f"schema_of_variant(try_variant_get(entry, '{path}')) = 'DOUBLE'"
-    return f"IF({is_double}, replace({column}, 'Infinity', '1e999'), {column})"
+def _as_written(column: str, path: str) -> Column:
+    """The text in ``column``, without the spurious digits that printing a double can add."""
+    value = f"try_variant_get(entry, '{path}')"
+    is_long_double = f"octet_length({column}) > 16 AND schema_of_variant({value}) = 'DOUBLE'"
+    return F.expr(f"IF({is_long_double}, {_written_digits(value)}, {column})")
+
+
+def _written_digits(value: str) -> str:
+    """A payload holds a number as a double only if it has at most 15 digits, which these are."""
+    return f"format_string('%.14e', double({value}))"
 
 
 def _number(column: str) -> str:
@@ -127,7 +134,8 @@ def _label_in_payload(feed: Feed) -> str:
     # A whole number written with an exponent parses as a double and would print as 560001.0.
     is_double = f"contains({text}, '.') AND schema_of_variant({value}) = 'DOUBLE'"
     is_whole_double = f"{is_double} AND double({value}) % 1 = 0"
-    return f"IF({is_whole_double}, string(try_cast({value} AS decimal(38,0))), {text})"
+    whole = f"string(try_cast({_written_digits(value)} AS decimal(38,0)))"
+    return f"IF({is_whole_double}, {whole}, {text})"
 
 
 def _flatten_deliveries(spark: SparkSession, source: Source, table: str) -> DataFrame:

@@ -1,134 +1,114 @@
-"""Reading the few files that do not fit one variant, entry by entry.
+"""The few files that do not fit one variant: cut into pieces first, and read piece by piece.
 
-Spark's JSON parser refuses a document beyond 128 MiB, very long texts, names and numbers, and
-repeated member names, and it gives a whole file to one task. Such a file is walked here instead. Of
-each entry only the label and the measures are kept, as text, in pieces that other tasks flatten.
+Spark's JSON parser gives a whole file to one task, rounds long numbers, and refuses great depths
+and very long texts and names. For such a file, ``outline`` only checks the syntax and notes the
+range that each entry takes up. The ranges are dealt to other tasks, which ``read_piece`` by piece,
+so no task ever holds the entries of a whole file.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 from functools import cache
-from itertools import batched, chain
 from typing import NamedTuple
 
-from paylens.ingest.feeds import FEEDS, Feed
+import numpy as np
 
-ENTRY = "struct<fact: string, label: string, is_text: boolean, texts: array<string>>"
-READING = f"status string, reason string, start int, size int, pieces array<array<{ENTRY}>>"
+from paylens.ingest.feeds import Feed
+from paylens.ingest.json_cursor import Cursor, Number, storable
 
-_SPACE = re.compile(r"[ \t\n\r]*")
 _MISSING = object()
+_BRACKETS = {"list": "[]", "members": "{}", "object": "[]"}
 # A numeric label beyond this keeps its exponent instead of being spelt out.
 _LARGEST_LABEL = 1e38
 
 
-class _Number(str):
-    """A JSON number as it was written, so that no digit is lost."""
+class Outline(NamedTuple):
+    """A file's status, the range of its payload, and per feed the start and end of each entry."""
 
+    status: str
+    reason: str | None = None
+    start: int = 0
+    end: int = 0
+    ranges: Mapping[Feed, np.ndarray] = {}
 
-class _Payload(NamedTuple):
-    start: int
-    size: int
-    has_members: bool
-    entries: dict[Feed, list[tuple]]
 
+def outline(text: str, feeds: Sequence[Feed] = ()) -> Outline:
+    """Judge a file, and find its payload and the entries of ``feeds``."""
+    cursor = Cursor(text)
+    try:
+        is_object = cursor.peek() == "{"
+        found = _outline_payload(cursor, text, feeds, may_wrap=True)
+    except ValueError:
+        return Outline("corrupt", "not JSON")
+    return found if is_object else Outline("corrupt", "not a JSON object")
 
-class _Cursor:
-    """A place in a JSON text, from which a container can be read one child at a time."""
-
-    def __init__(self, text: str):
-        self._text, self.at = text, 0
-        # Handing NaN and Infinity to int() refuses them, as JSON does.
-        self._decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=int)
-
-    def peek(self) -> str:
-        self.at = _SPACE.match(self._text, self.at).end()
-        return self._text[self.at : self.at + 1]
-
-    def value(self) -> object:
-        self.peek()
-        value, self.at = self._decoder.raw_decode(self._text, self.at)
-        return value
 
-    def children(self) -> Iterator[str | None]:
-        """Stops before each value, for the caller to read, and gives its name if it has one."""
-        closing = "}" if self._take("{[") == "{" else "]"
-        if self.peek() == closing:
-            self._take(closing)
-            return
-        while True:
-            yield self._name() if closing == "}" else None
-            if self._take("," + closing) == closing:
-                return
+def pieces(text: str, found: Outline, size: int) -> Iterator[tuple[str, str]]:
+    """The fact and the JSON text of each piece of up to ``size`` entries."""
+    for feed, ranges in found.ranges.items():
+        opening, closing = _BRACKETS[feed.shape]
+        for first in range(0, max(len(ranges), 1), size):
+            entries = (text[start:end] for start, end in ranges[first : first + size].tolist())
+            yield feed.table, f"{opening}{','.join(entries)}{closing}"
 
-    def _name(self) -> str:
-        self._take('"')
-        name, self.at = json.decoder.scanstring(self._text, self.at)
-        self._take(":")
-        return name
 
-    def _take(self, allowed: str) -> str:
-        found = self.peek()
-        if not found or found not in allowed:
-            raise ValueError(f"Expected one of {allowed} at character {self.at}.")
-        self.at += 1
-        return found
+def read_piece(text: str, feed: Feed) -> list[tuple]:
+    """Of each entry in a piece: its fact, its label, whether that is text, and its measures."""
+    cursor = Cursor(text)
+    entries = [_entry(feed, cursor.value(), name) for name in cursor.children()]
+    return [_entry(feed, _MISSING)] if feed.shape == "object" and not entries else entries
 
 
-def read_file(text: str, section: str | None, piece_entries: int) -> tuple:
-    """A ``READING``: the status, the payload's place in the text, and the section's entries."""
-    cursor = _Cursor(text)
-    feeds = [feed for feed in FEEDS.values() if feed.section == section]
-    try:
-        is_object = cursor.peek() == "{"
-        payload = _read_payload(cursor, feeds, may_wrap=True)
-    except (ValueError, RecursionError):
-        return "corrupt", "not JSON", None, None, None
-    if not is_object:
-        return "corrupt", "not a JSON object", None, None, None
-    if not payload.has_members:
-        return "empty", None, None, None, None
-    pieces = list(batched(chain.from_iterable(payload.entries.values()), piece_entries))
-    return "ok", None, payload.start, payload.size, pieces
-
-
-def _read_payload(cursor: _Cursor, feeds: list[Feed], may_wrap: bool) -> _Payload:
+def _outline_payload(cursor: Cursor, text: str, feeds: Sequence[Feed], may_wrap: bool) -> Outline:
+    empty = Outline("empty", "no data in the document")
     if cursor.peek() != "{":
-        cursor.value()
-        return _Payload(0, 0, False, {})
+        cursor.skip()
+        return empty
     by_member = {_steps(feed.entries)[0]: feed for feed in feeds}
-    entries = {feed: [_entry(feed, _MISSING)] for feed in feeds if feed.shape == "object"}
-    start, has_members, wrapped = cursor.at, False, None
+    ranges = dict.fromkeys(feeds, np.empty((0, 2), np.int64))
+    start, name, wrapped = cursor.at, None, None
     for name in cursor.children():
-        has_members = True
         if may_wrap and name == "data":
-            wrapped = _read_payload(cursor, feeds, may_wrap=False)
+            wrapped = _outline_payload(cursor, text, feeds, may_wrap=False)
         elif name in by_member:
-            entries[by_member[name]] = _read_entries(cursor, by_member[name])
+            ranges[by_member[name]] = _entry_ranges(cursor, text, by_member[name].shape)
         else:
-            cursor.value()
-    return wrapped or _Payload(start, cursor.at - start, has_members, entries)
+            cursor.skip()
+    return wrapped or (empty if name is None else Outline("ok", None, start, cursor.at, ranges))
 
 
-def _read_entries(cursor: _Cursor, feed: Feed) -> list[tuple]:
-    if feed.shape == "list" and cursor.peek() == "[":
-        return [_entry(feed, cursor.value()) for _ in cursor.children()]
-    if feed.shape == "members" and cursor.peek() == "{":
-        named = {name: _entry(feed, cursor.value(), name) for name in cursor.children()}
-        return list(named.values())
-    value = cursor.value()
-    return [_entry(feed, value)] if feed.shape == "object" else []
+def _entry_ranges(cursor: Cursor, text: str, shape: str) -> np.ndarray:
+    """A member's range includes its name. Of members with one name, only the last has a range."""
+    first, start = cursor.peek(), cursor.at
+    if shape == "object" or first != _BRACKETS[shape][0]:
+        cursor.skip()
+        return np.array([[start, cursor.at]] if shape == "object" else [])
+    ends, hashes = array("q", [start]), array("q")
+    for name in cursor.children():
+        cursor.value()
+        cursor.peek()
+        ends.append(cursor.at)
+        hashes.append(hash(name))
+    ranges = np.column_stack([np.asarray(ends)[:-1] + 1, np.asarray(ends)[1:]])
+    if shape == "list":
+        return ranges
+    _, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    kept = counts[places] == 1
+    last = {Cursor(text, ranges[member, 0]).value(): member for member in np.flatnonzero(~kept)}
+    kept[list(last.values())] = True
+    return ranges[kept]
 
 
 def _entry(feed: Feed, value: object, name: str | None = None) -> tuple:
     label = _follow(value, feed.label) if feed.label else name
     texts = [_as_text(_follow(value, path), "0") for path in feed.values]
     is_text = type(label) is str
-    if isinstance(label, _Number) and 1 / _LARGEST_LABEL < abs(float(label)) < _LARGEST_LABEL:
+    if isinstance(label, Number) and 1 / _LARGEST_LABEL < abs(float(label)) < _LARGEST_LABEL:
         label = re.sub(r"\.0*$|(\.\d*?)0+$", r"\1", format(Decimal(label), "f"))
     return feed.table, _as_text(label, feed.missing_label), is_text, texts
 
@@ -154,7 +134,9 @@ def _as_text(value: object, if_missing: str | None) -> str | None:
         return if_missing
     if value is None:
         return None
-    if not isinstance(value, str):
-        value = json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
-    # Half of a surrogate pair is valid in JSON but not in UTF-8.
-    return value.encode(errors="replace").decode()
+    if isinstance(value, str):
+        return storable(value)
+    try:
+        return storable(json.dumps(value, ensure_ascii=False, separators=",:", sort_keys=True))
+    except RecursionError:
+        return "[]"

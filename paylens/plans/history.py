@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.ingest.documents import in_pieces, in_sections, parse, with_path_keys
+from paylens.ingest.documents import in_sections, parse, with_path_keys
 from paylens.ingest.feeds import FEEDS
 from paylens.ingest.flatten import flatten
 from paylens.operators.ranking import per_group
@@ -37,7 +37,7 @@ def revisions(deliveries: DataFrame) -> DataFrame:
         "path", "struct(modified_at, delivery_id) AS version", "content"
     )
     versions = _with_next_version(files.drop("content").distinct(), ["path"])
-    documents = in_pieces(parse(with_path_keys(files.dropDuplicates(["path", "version"]))))
+    documents = parse(with_path_keys(files.dropDuplicates(["path", "version"])))
     rows = flatten(documents, _FACT, "path", "version")
     claims = sum_by(rows, ["path", "version", "category"], *_FIGURES)
     # A version asserts its figures and the next one retracts them. Within a run the two cancel.

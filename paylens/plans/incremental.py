@@ -110,7 +110,7 @@ def append_new_slices(documents: DataFrame, folder: str, name: str) -> None:
         stored = table.read().select(*_SLICE).distinct()
         lacking = delivered_slices(documents, name).join(stored, _SLICE, "left_anti")
         new = filter_by_keys(flatten(documents, name), lacking, "left_semi")
-        table.append(laid_out(new))
+        table.add(laid_out(new))
 
 
 def append_new_periods(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def keep_summary(documents: DataFrame, source: Source, path: str) -> DataFrame:
         delivered = summarise(flatten(documents, "agg_transaction"), refreshed=True)
         if years := years_of(slices):
             stored = table.read().where(F.col("year").isin(years))
-            table.replace(laid_out(replace_slices(stored, slices, delivered)), zip(years))
+            table.add(laid_out(replace_slices(stored, slices, delivered)), replacing=zip(years))
     return table.read()
 
 

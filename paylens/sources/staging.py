@@ -2,7 +2,7 @@
 
 A change is first written beside the table, where readers do not look, and marked as complete. Only
 then is the table touched. The next run finishes a marked change before it does anything else, and
-writes over one that was never marked.
+ignores one that was never marked.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paylens.sources.files import make_folder, move_files, read_text, write_text
-from paylens.sources.tables import replace_partitions
+from paylens.runtime import unique_name
+from paylens.sources.files import locate, make_folder, move_files, read_text, write_text
+from paylens.sources.tables import in_partitions, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -33,41 +34,40 @@ class StagedTable:
         self._finish()
         return self._read(self.path)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Sequence]) -> None:
-        """Make ``rows``, which may come from ``read``, the content of the given partitions."""
-        self._stage(rows, {"replace": list(partitions)})
+    def add(self, rows: DataFrame, replacing: Iterable[Sequence] = ()) -> None:
+        """Add ``rows``, in place of what the partitions ``replacing`` hold: all of it, or nothing.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``: all of them or, if the run stops before they are staged, none."""
-        self._stage(rows, {"append": True})
-
-    def _stage(self, rows: DataFrame, change: dict) -> None:
+        The rows may come from ``read``. Those of other partitions are written only once, since
+        their files are moved into the table.
+        """
         self._finish()
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._staged, mode="overwrite", partitionBy=list(self.keys))
-        write_text(self.spark, self._marker, f"{json.dumps(change)}\n")
+        name, replacing = unique_name("rows"), list(replacing)
+        file_system, staged = locate(self.spark, f"{self._staging}/{name}")
+        file_system.mkdirs(staged)
+        marked = rows.withColumn("replaces", in_partitions(self.keys, replacing))
+        marked.write.parquet(str(staged), mode="append", partitionBy=["replaces", *self.keys])
+        write_text(self.spark, f"{self._staging}/change", f"{json.dumps([name, replacing])}\n")
         self._finish()
+        file_system.delete(staged, True)
 
     def _finish(self) -> None:
-        marker = read_text(self.spark, self._marker) or ""
+        marker = read_text(self.spark, f"{self._staging}/change") or ""
         # A marker that was itself cut short lacks its line end.
         if not marker.endswith("\n"):
             return
-        change = json.loads(marker)
-        if "append" in change:
-            move_files(self.spark, self._staged, "*/" * len(self.keys) + "*.parquet", self.path)
-        else:
-            replace_partitions(self._read(self._staged), self.path, self.keys, change["replace"])
-        write_text(self.spark, self._marker, "")
+        name, replacing = json.loads(marker)
+        if replacing:
+            replacements = f"{self._staging}/{name}/replaces=true"
+            make_folder(self.spark, replacements)
+            replace_partitions(self._read(replacements), self.path, self.keys, replacing)
+        additions = f"{self._staging}/{name}/replaces=false"
+        move_files(self.spark, additions, "*/" * len(self.keys) + "*.parquet", self.path)
+        write_text(self.spark, f"{self._staging}/change", "")
 
     def _read(self, path: str) -> DataFrame:
         schema = StructType.fromDDL(self.ddl)
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     @property
-    def _staged(self) -> str:
-        return f"{self.path}/_staged/rows"
-
-    @property
-    def _marker(self) -> str:
-        return f"{self.path}/_staged/change"
+    def _staging(self) -> str:
+        return f"{self.path}/_staged"

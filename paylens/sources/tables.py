@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paylens.sources.overlap import Input, require_writable
@@ -58,6 +58,12 @@ def replace_partitions(
         rows.drop(*keys).limit(0).write.parquet(f"{path}/{folder}", mode="overwrite")
 
 
+def in_partitions(keys: Sequence[str], partitions: Iterable[Sequence]) -> Column:
+    """Whether a row lies in one of ``partitions``. On a stored table it prunes all the others."""
+    names = ", ".join(f"'{'/'.join(map(str, values))}'" for values in partitions)
+    return F.expr(f"concat_ws('/', {', '.join(keys)}) IN ({names})" if names else "false")
+
+
 def years_of(rows: DataFrame) -> list[int]:
     """The distinct years of ``rows``: a short list of partitions, however large the data."""
     return [row.year for row in rows.select("year").distinct().collect()]

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from paylens.schema import RAW_FILES
+from paylens.schema import PERIOD, RAW_FILES
 from paylens.sources.files import exists, make_folder, read_text, write_text
 from paylens.sources.overlap import Input, require_apart
 from paylens.sources.warehouse import Source, read_table, table_path
 
+PARTS = (*PERIOD, "bucket")
+# An aggregate whose size the calendar and the number of buckets bound.
+PARTS_MET = f"collect_set(struct({', '.join(PARTS)}))"
+
+_USUAL_QUARTERS = 32
 _OWN_FOLDERS = ("table", "files", "problems", "checkpoint")
 
 
@@ -108,10 +113,11 @@ class StreamingTable(ABC):
 
 
 class BucketedTable(StreamingTable):
-    """A table that is dealt into buckets by the hash of ``bucket_key``, so that it changes in part.
+    """A table that is stored in ``PARTS``, so that a batch costs what it changes.
 
-    The number of ``buckets`` is that of the shuffle partitions unless it is given. It is recorded
-    when the first batch runs, and holds for the life of the folder.
+    A part is a quarter's share of one bucket, by the hash of ``bucket_key``. The number of
+    ``buckets`` is recorded when the first batch runs, and holds for the life of the folder. Unless
+    it is given, a table of eight years gets about as many parts as there are shuffle partitions.
     """
 
     bucket_key: str
@@ -125,6 +131,7 @@ class BucketedTable(StreamingTable):
         spark, record = rows.sparkSession, f"{self.folder}/buckets"
         buckets = read_text(spark, record)
         if not buckets:
-            buckets = str(self._buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = str(self._buckets or math.ceil(partitions / _USUAL_QUARTERS))
             write_text(spark, record, buckets)
         return rows.selectExpr("*", f"int(pmod(xxhash64({self.bucket_key}), {buckets})) AS bucket")

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Sequence
+from operator import call
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.ingest.documents import current_versions, in_pieces, in_sections, parse, with_path_keys
+from paylens.ingest.documents import (
+    current_versions,
+    in_sections,
+    parse,
+    with_path_keys,
+    with_status,
+)
 from paylens.ingest.feeds import FEEDS
 from paylens.ingest.flatten import flatten
 from paylens.operators.skew import filter_by_keys
 from paylens.operators.totals import stack, sum_by, sums
-from paylens.runtime import cached, new_work_folder, pin_and_measure
+from paylens.runtime import new_work_folder, pin_and_measure, run_concurrently
 from paylens.schema import MONEY_TOTAL, PERIOD
 from paylens.sources.staging import StagedTable
-from paylens.sources.tables import write_table
+from paylens.sources.tables import in_partitions, write_table
 from paylens.sources.warehouse import Source
-from paylens.streaming.deliveries import BucketedTable
+from paylens.streaming.deliveries import PARTS, PARTS_MET, BucketedTable
 
 _VERSION = ("path", "delivery_id", "modified_at")
 _VERSION_DDL = "path string, delivery_id bigint, modified_at timestamp"
@@ -26,10 +33,11 @@ _VERSION_DDL = "path string, delivery_id bigint, modified_at timestamp"
 class CurrentFact(BucketedTable):
     """The rows of every file's current version for one fact, with their path and delivery.
 
-    Beside its rows, each bucket keeps the ``versions`` that they came from. A batch compares its
-    newest deliveries with those, and rewrites only the buckets in which a newer one wins. A version
-    without rows is what lets a corrupt or empty file withdraw the figures of an older one. Rows and
-    versions change in one staged step, so a batch that is repeated finds nothing left to do.
+    Beside its rows, each part keeps the ``versions`` that they came from. A batch compares its
+    newest deliveries with those. It appends the rows of new paths, and rewrites only the parts in
+    which a path has a newer version. A version without rows is what lets a corrupt or empty file
+    withdraw the figures of an older one. Rows and versions change in one staged step, so a batch
+    that is repeated finds nothing left to do.
     """
 
     bucket_key = "path"
@@ -45,52 +53,60 @@ class CurrentFact(BucketedTable):
         return in_sections(deliveries, [self.feed.section]).select(*_VERSION, "content")
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        files = self._files(batch.sparkSession)
-        stored = files.read()
-        with cached(parse(self.with_bucket(with_path_keys(batch)))) as documents:
-            touched = self._record_problems(documents, batch_id)
-            known = stored.where(F.col("bucket").isin(touched)).where("kind = 'versions'")
-            winners, changed = pin_and_measure(
-                _newer(current_versions(documents), known), buckets="collect_set(bucket)"
-            )
-        if not changed["buckets"]:
-            return
-        around = stored.where(F.col("bucket").isin(*changed["buckets"]))
-        kept = filter_by_keys(around, winners.select("path"), "left_anti")
-        rows = flatten(in_pieces(winners), self.feed.table, *_VERSION, "bucket")
-        kinds = self._kinds(
-            stack([kept.where("kind = 'rows'"), rows]),
-            stack([kept.where("kind = 'versions'"), winners.select(*_VERSION, "bucket")]),
+        deliveries, met = pin_and_measure(self.with_bucket(with_path_keys(batch)), parts=PARTS_MET)
+        steps = (
+            lambda: self._take_in(deliveries, met["parts"]),
+            lambda: self._record_problems(deliveries, batch_id),
         )
-        content = stack(part.withColumn("kind", F.lit(kind)) for kind, part in kinds.items())
-        files.replace(content.hint("rebalance", *files.keys), product(kinds, changed["buckets"]))
+        run_concurrently(batch.sparkSession, call, steps)
 
     def problem_deliveries(self, spark: SparkSession) -> DataFrame:
         """Every corrupt or empty delivery seen so far, superseded or not, with its reason."""
         reader = spark.read.schema(f"{_VERSION_DDL}, status string, reason string")
         return reader.parquet(f"{self.folder}/problems").drop("batch").distinct()
 
-    def _kinds(self, rows: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
-        """What a bucket stores, given its current rows and versions."""
-        return {"rows": rows, "versions": versions}
+    def _take_in(self, deliveries: DataFrame, parts: Sequence[Sequence]) -> None:
+        files = self._files(deliveries.sparkSession)
+        stored = files.read()
+        known = stored.where(in_partitions(PARTS, parts)).where("kind = 'versions'")
+        winners, changed = pin_and_measure(
+            _newer(current_versions(deliveries), known),
+            parts=PARTS_MET,
+            rewritten=f"collect_set(IF(replaces, struct({', '.join(PARTS)}), NULL))",
+        )
+        if not changed["parts"]:
+            return
+        kept = stored.where(in_partitions(PARTS, changed["parts"]))
+        if changed["rewritten"]:
+            kept = filter_by_keys(kept, winners.where("replaces").select("path"), "left_anti")
+        rows = flatten(parse(winners), self.feed.table, *_VERSION, "bucket")
+        new = {"rows": rows, "versions": winners.select(*_VERSION, *PARTS)}
+        derived = self._derived(kept, rows)
+
+        replaced = [(kind, *part) for kind in new for part in changed["rewritten"]]
+        content = [each.withColumn("kind", F.lit(kind)) for kind, each in (new | derived).items()]
+        content.append(kept.where(in_partitions(files.keys, replaced)))
+        replaced += [(kind, *part) for kind in derived for part in changed["parts"]]
+        files.add(stack(content).hint("rebalance", *files.keys), replaced)
+
+    def _derived(self, kept: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+        """What else the changed parts store, given what they have ``kept`` and their new rows."""
+        return {}
 
     def _files(self, spark: SparkSession) -> StagedTable:
         ddl = f"{_VERSION_DDL}, {self.feed.fact.ddl}{self._more_ddl}, kind string, bucket int"
-        return StagedTable(spark, f"{self.folder}/files", ddl, ("kind", "bucket"))
+        return StagedTable(spark, f"{self.folder}/files", ddl, ("kind", *PARTS))
 
-    def _record_problems(self, documents: DataFrame, batch_id: int) -> list[int]:
-        """Write the batch's corrupt and empty deliveries, and return the buckets of all of them."""
-        seen = Observation()
-        observed = documents.observe(seen, F.expr("collect_set(bucket) AS buckets"))
-        problems = observed.where("status != 'ok'").select(*_VERSION, "status", "reason")
-        write_table(problems, f"{self.folder}/problems/batch={batch_id}")
-        return list(seen.get["buckets"])
+    def _record_problems(self, deliveries: DataFrame, batch_id: int) -> None:
+        problems = with_status(deliveries).where("status != 'ok'")
+        listed = problems.select(*_VERSION, "status", "reason")
+        write_table(listed, f"{self.folder}/problems/batch={batch_id}")
 
 
 class NationalTotals(CurrentFact):
     """Volume, value and reporting states per quarter and category, over all current files.
 
-    Each bucket also keeps its own ``sums``. A state lies in one bucket, so all of them add up.
+    Each part also keeps its own ``sums``. A state lies in one bucket, so all of them add up.
     """
 
     bucket_key = "state"
@@ -110,11 +126,10 @@ class NationalTotals(CurrentFact):
         totals = sum_by(parts, [*PERIOD, "category"], "txn_count", "states", txn_amount="value")
         write_table(totals, self.path)
 
-    def _kinds(self, rows: DataFrame, versions: DataFrame) -> dict[str, DataFrame]:
-        parts = rows.groupBy("bucket", *PERIOD, "category").agg(
-            *sums(rows, "txn_count", value="txn_amount"), F.expr("count(DISTINCT state) AS states")
-        )
-        return {**super()._kinds(rows, versions), "sums": parts}
+    def _derived(self, kept: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
+        current = stack([kept.where("kind = 'rows'"), rows]).groupBy(*PARTS, "category")
+        states = F.expr("count(DISTINCT state) AS states")
+        return {"sums": current.agg(*sums(rows, "txn_count", value="txn_amount"), states)}
 
 
 def stream_file_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -129,8 +144,9 @@ def stream_national_totals(
     return NationalTotals(target or new_work_folder(spark, "totals")).backfill(spark, source)
 
 
-def _newer(documents: DataFrame, versions: DataFrame) -> DataFrame:
-    """The documents that are newer than their path's stored version, or whose path has none."""
+def _newer(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each delivery whose path is new, or that is newer than the version that it ``replaces``."""
     age = "struct(modified_at, delivery_id)"
-    known = versions.selectExpr("path AS known_path", f"{age} AS known")
-    return documents.join(known, F.expr(f"path = known_path AND {age} <= known"), "left_anti")
+    beside = deliveries.join(versions.selectExpr("path", f"{age} AS known"), "path", "left")
+    newer = beside.where(f"known IS NULL OR {age} > known")
+    return newer.selectExpr("* EXCEPT (known)", "known IS NOT NULL AS replaces")

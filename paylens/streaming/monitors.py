@@ -13,9 +13,9 @@ from paylens.ingest.documents import SECTIONS, in_sections, with_path_keys, with
 from paylens.runtime import new_work_folder, pin_and_measure
 from paylens.schema import STATE_PERIOD
 from paylens.sources.staging import StagedTable
-from paylens.sources.tables import replace_partitions
+from paylens.sources.tables import in_partitions, replace_partitions
 from paylens.sources.warehouse import Source
-from paylens.streaming.deliveries import BucketedTable, StreamingTable
+from paylens.streaming.deliveries import PARTS, PARTS_MET, BucketedTable, StreamingTable
 
 LATE_AFTER_HOURS = 24
 # Not every state sells insurance, so a quarter can be reported without those two sections.
@@ -87,13 +87,15 @@ class PeriodCompleteness(BucketedTable):
         )
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        table = StagedTable(batch.sparkSession, self.path, f"{self.ddl}, bucket int", ["bucket"])
-        stored = table.read()
-        updates, changed = pin_and_measure(self.with_bucket(batch), buckets="collect_set(bucket)")
-        if changed["buckets"]:
-            around = stored.where(F.col("bucket").isin(*changed["buckets"]))
-            content = around.join(updates, list(STATE_PERIOD), "left_anti").unionByName(updates)
-            table.replace(content.hint("rebalance", "bucket"), zip(changed["buckets"]))
+        table = StagedTable(batch.sparkSession, self.path, f"{self.ddl}, bucket int", PARTS)
+        stored, keys = table.read(), list(STATE_PERIOD)
+        updates, met = pin_and_measure(self.with_bucket(batch), parts=PARTS_MET)
+        if not met["parts"]:
+            return
+        outdated = stored.where(in_partitions(PARTS, met["parts"])).join(updates, keys, "left_semi")
+        rewritten = outdated.select(*PARTS).distinct().collect()
+        kept = stored.where(in_partitions(PARTS, rewritten)).join(updates, keys, "left_anti")
+        table.add(kept.unionByName(updates).hint("rebalance", *PARTS), rewritten)
 
 
 def stream_delivery_health(

@@ -1,8 +1,12 @@
 """Files that do not fit one variant. All of them, corrupt ones included, are made up."""
 
 import json
+import tracemalloc
+from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paylens.ingest import documents as parsing
@@ -10,6 +14,8 @@ from paylens.ingest.audit import clean_district_names, problem_files, section_co
 from paylens.ingest.documents import SECTIONS, extract_documents, read_documents
 from paylens.ingest.feeds import FEEDS
 from paylens.ingest.flatten import flatten, flatten_district_transactions, rejected
+from paylens.ingest.json_cursor import Cursor
+from paylens.ingest.large_files import outline, pieces
 from paylens.operators.totals import stack
 from paylens.runtime import pin
 from paylens.streaming.facts import stream_file_ingest
@@ -125,3 +131,94 @@ def test_a_hot_file_is_flattened_by_several_tasks(spark, tmp_path, monkeypatch):
 
     sizes = [row["count"] for row in tasks.collect()]
     assert sum(sizes) == 1000 and max(sizes) < 300
+
+
+def _entries_in_files_of_every_size(spark, folder, entries: dict[str, str]):
+    """Each made-up entry in a small file, and in one that padding makes large."""
+    files = {}
+    for quarter, padding in enumerate([0, parsing.LARGE_FILE_BYTES]):
+        for state, entry in entries.items():
+            content = f'{{"hoverDataList": [{entry}]{" " * padding}}}'
+            files[file_path(DISTRICTS, state, quarter=quarter)] = content.encode()
+    return pin(read_documents(spark, write_warehouse(folder, raw_files=deliveries_of(files))))
+
+
+def test_numbers_are_read_exactly_at_any_file_size(spark, tmp_path):
+    spelt = {
+        ("6.9999999999999999999e0", "0"): (6, 0),
+        ("9007199254740993e0", "0"): (9007199254740993, 0),
+        ("282879384806159e3", "1.005E0"): (282879384806159000, Decimal("1.01")),
+        ("0", "1.23456789012345678e15"): (0, Decimal("1234567890123456.78")),
+        (f"0.{'9' * 40}", "4.999999999999e-3"): (0, 0),
+        ("0", "-1e-400"): "negative",
+        ("1e400", "0"): "too_large",
+    }
+    entry = '{{"metric": [{{"count": {}, "amount":{}}}]}}'.format
+    entries = {" ".join(numbers): entry(*numbers) for numbers in spelt}
+
+    documents = _entries_in_files_of_every_size(spark, tmp_path, entries)
+
+    outcomes = [*zip(entries, spelt.values())] * 2
+    assert_same_rows(
+        flatten(documents, "map_transaction").select("state", "txn_count", "txn_amount"),
+        [(state, *outcome) for state, outcome in outcomes if isinstance(outcome, tuple)],
+    )
+    assert_same_rows(
+        rejected(documents, "map_transaction").select("reason"), [("negative",), ("too_large",)] * 2
+    )
+
+
+def test_depth_never_decides_the_status(spark, tmp_path):
+    deep = '[{"a":' * 25_000 + "1" + "}]" * 25_000
+    entry = '{{"name": "oak", "metric": [{{"count": 2, "note": {}}}], "note": {}}}'.format
+    entries = {
+        "in an entry": entry(0, deep),
+        "beside a measure": entry(deep, 0),
+        "beside the list": f'{entry(0, 0)}], "note": [{deep}',
+        "unbalanced": entry(0, deep.replace("1}]", "1]}")),
+    }
+
+    documents = _entries_in_files_of_every_size(spark, tmp_path, entries)
+
+    loaded = flatten(documents, "map_transaction").select("state", "district", "txn_count")
+    assert_same_rows(loaded, [(state, "Oak", 2) for state in list(entries)[:3]] * 2)
+    assert as_tuples(problem_files(documents).select("reason")) == [("not JSON",)] * 2
+
+
+@settings(deadline=None, database=None, max_examples=2000)
+@given(st.lists(st.sampled_from([*"[]{},: 1", '"a"', '"a":', "[1,", "null", "{}"])).map("".join))
+def test_the_explicit_stack_accepts_what_the_decoder_accepts(text):
+    def end_after(read):
+        cursor = Cursor(text)
+        try:
+            read(cursor)
+        except ValueError:
+            return None
+        return cursor.at
+
+    assert end_after(lambda cursor: list(cursor.descendants())) == end_after(Cursor.value)
+
+
+def test_cutting_a_file_takes_far_less_memory_than_its_entries():
+    entry = districts(oak=(1, 10))["hoverDataList"][0]
+    text = json.dumps({"data": {"hoverDataList": [entry] * 20_000, "unused": [entry] * 20_000}})
+
+    tracemalloc.start()
+    cut = sum(1 for _ in pieces(text, outline(text, [FEEDS["map_transaction"]]), 100))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert cut == 200 and peak < len(text) / 3
+
+
+@pytest.mark.parametrize("large_file_bytes", [-1, 1000])
+def test_the_last_of_a_repeated_name_counts(spark, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(parsing, "LARGE_FILE_BYTES", large_file_bytes)
+    monkeypatch.setattr(parsing, "PIECE_ENTRIES", 1)
+    usage = r'{"é": {"appOpens": 1}, "b": {"appOpens": 2}, "\u00e9": {"appOpens": 3}}'
+    content = f'{{"hoverData": {{"c": {{}}}}, "hoverData": {usage}}}'.encode()
+    source = write_warehouse(tmp_path, raw_files=[delivery(file_path("map/user/hover"), content)])
+
+    rows = flatten(read_documents(spark, source), "map_user")
+
+    assert_same_rows(rows.select("district", "app_opens"), [("É", 3), ("B", 2)])

@@ -8,6 +8,7 @@ import pytest
 from paylens.analytics import districts, national, planning, regions, states, users, views
 from paylens.catalogue.states import latest_quarter_leaders
 from paylens.ingest import audit, flatten
+from paylens.ingest.documents import read_tree_documents
 from paylens.ingest.feeds import FEEDS
 from paylens.operators import skew
 from paylens.operators.periods import PeriodFilter
@@ -16,6 +17,8 @@ from paylens.runtime import scratch_folder, shared_folder
 from paylens.sources.files import exists
 from paylens.sources.tables import write_by_year
 from paylens.sources.warehouse import read_table, table_path
+from tests.builders import clean_quarter, write_tree
+from tests.settings import session_settings
 
 
 @pytest.fixture
@@ -73,13 +76,26 @@ def test_the_top_states_function_keeps_only_the_leaders_per_task(spark, sample,
     assert "TakeOrderedAndProject" in plan_of(spark.sql("SELECT * FROM sp_top_states(2024, 4, 3)"))
 
 
-def test_a_file_is_parsed_once_and_only_a_refused_one_reaches_python(spark, sample, plan_of):
-    plan = plan_of(flatten.flatten_district_transactions(spark, sample))
-
-    assert "StringStartsWith(path,map/transaction/hover/)" in plan
-    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2 and plan.count("REBALANCE") == 1
-    assert plan.count("parseJson") == plan.count("$.metric[0].amount, StringType") == 1
-    assert re.findall(r"read_large_files\(if \((\w+\(\w+)", plan) == ["isnull(document"]
+@pytest.mark.parametrize("origin", ["log", "tree"])
+def test_an_ordinary_file_meets_one_shuffle_and_no_python_parser(spark, sample, tmp_path, origin):
+    if origin == "log":
+        rows = flatten.flatten_district_transactions(spark, sample)
+    else:
+        tree = read_tree_documents(spark, write_tree(tmp_path, clean_quarter()))
+        rows = flatten.flatten(tree, "map_transaction")
+    pruning = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    with session_settings(spark, {"spark.sql.adaptive.optimizer.excludedRules": pruning}):
+        rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+    ordinary, _, left_over = plan.partition("ArrowEvalPython")
+    after_the_shuffle, _, before_it = ordinary.partition("Exchange ")
+    assert "Arrow" not in after_the_shuffle and ordinary.count("parseJson") == 1
+    assert ordinary.count("$.metric[0].amount, StringType") == 1
+    assert "ReusedExchange" in left_over and "Scan" not in left_over
+    if origin == "log":
+        assert "Exchange" not in before_it and "Arrow" not in before_it
+        assert "StringStartsWith(path,map/transaction/hover/)" in before_it
 
 
 @pytest.mark.parametrize(

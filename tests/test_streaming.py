@@ -149,6 +149,28 @@ def test_a_batch_of_one_file_rewrites_one_bucket(tmp_path, arrive, kind):
     assert len(stored_files()) == len(before)
 
 
+@pytest.mark.parametrize("kind", [CurrentFact, NationalTotals, PeriodCompleteness])
+def test_new_files_are_appended_and_a_correction_rewrites_only_its_quarter(tmp_path, arrive, kind):
+    def stored_files():
+        files = tmp_path.glob("job/**/bucket=*/*.parquet")
+        return {file for file in files if "kind=sums" not in file.parts}
+
+    def quarters(states, quarter, hour=0):
+        files = [clean_quarter(str(state), quarter=quarter, amount=hour) for state in states]
+        return [file for each in files for file in deliveries_of(each, hour)]
+
+    table = kind(str(tmp_path / "job"), buckets=2)
+    arrive(table, *quarters(range(9), 1), *quarters(range(9), 2))
+    first = stored_files()
+    arrive(table, *quarters(range(9, 109), 2))
+    second = stored_files()
+    assert_matches_sql(arrive(table, *quarters(range(9), 1, hour=1)), TABLES[kind], tmp_path)
+
+    assert first < second and {file.parts[-3] for file in second - first} == {"quarter=2"}
+    assert {file.parts[-3] for file in second ^ stored_files()} == {"quarter=1"}
+    assert not any("_staged" in file.parts for file in stored_files())
+
+
 def test_an_inbox_file_with_an_old_timestamp_is_not_ignored(tmp_path, arrive):
     table = PeriodCompleteness(str(tmp_path / "job"))
     arrive(table, delivery(file_path("top/user", "a"), {}))
