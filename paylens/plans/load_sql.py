@@ -6,15 +6,22 @@ from paylens.plans.control_totals_sql import control_totals
 from paylens.quality.gate_sql import gate_rules
 from paylens.schema import FACTS
 
-_LOADED = {
-    "dim_state": "dim_state",
-    "dim_date": f"({calendar_of('new_agg_transaction')})",
-    **{name: f"new_{name}" for name in FACTS},
-}
 
-WAREHOUSE_LOAD = f"WITH {NEW_FACTS}\n" + "\nUNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count, {control_totals(name)} FROM {table}"
-    for name, table in _LOADED.items()
-)
+def _table_totals(prefix: str) -> str:
+    tables = {
+        "dim_state": "dim_state",
+        "dim_date": f"({calendar_of(f'{prefix}agg_transaction')})",
+        **{name: prefix + name for name in FACTS},
+    }
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, {control_totals(name)} FROM {table}"
+        for name, table in tables.items()
+    )
+
+
+STORED_TOTALS = _table_totals("")
+LOADED_TOTALS = _table_totals("new_")
+
+WAREHOUSE_LOAD = f"WITH {NEW_FACTS}\n{LOADED_TOTALS}"
 
 WAREHOUSE_BUILD = f"WITH {NEW_FACTS}\n{gate_rules('new_')}"

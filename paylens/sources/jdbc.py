@@ -1,27 +1,45 @@
-"""Keeping warehouse tables in a relational database, through Spark's JDBC source."""
+"""Keeping warehouse tables in a relational database, through Spark's JDBC source.
+
+The executors fill a staging table, which is then indexed and takes the live table's name in one
+transaction. Wherever a load stops, readers find the old tables and views, or the new ones.
+"""
 
 from __future__ import annotations
 
 import os
 import shutil
 import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from paylens.runtime import is_single_process
-from paylens.schema import COLUMN_TYPES, FACTS, TABLES
+from paylens.runtime import is_single_process, pin_and_measure, run_concurrently, unique_name
+from paylens.schema import FACTS, PERIOD, TABLES
+from paylens.sources.database_schema import (
+    INDEXES,
+    KEY_BYTES,
+    KEY_COLUMNS,
+    VIEW_TABLES,
+    VIEWS,
+    dialect_of,
+    view_definitions,
+)
 
 # The tables that a database holds. The calendar is derived from them.
 STORED_TABLES = (*FACTS, "dim_state")
 
 # Exported rows are dealt evenly into so many lots, in this extra column, for reading in parallel.
 _LOT, _LOTS = "row_lot", 1 << 20
+_STAGING, _RETIRED = "{}_staging".format, "{}_retired".format
+_FILL_ATTEMPTS = 3
 _SETTING_PREFIX = "spark.paylens.jdbc."
 _VARIABLE_PREFIX = "PAYLENS_JDBC_"
 _ROWS_PER_TRIP = "10000"
@@ -43,43 +61,181 @@ class Database:
     connections: int = 16
 
     def replace(self, rows: DataFrame, name: str) -> None:
-        """Drop and recreate the table ``name``, and fill it from the executors in batches."""
-        dealt = rows.withColumn(_LOT, F.pmod(F.hash(F.monotonically_increasing_id()), _LOTS))
-        writer = dealt.write.options(batchsize=_ROWS_PER_TRIP, numPartitions=self.connections)
-        writer.jdbc(self.url, name, "overwrite", dict(self.options))
+        """Make ``rows`` the content of the table ``name``: all of them, or nothing changes."""
+        self.replace_all(rows.sparkSession, {name: rows})
+
+    def replace_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Create or replace several tables, with their indexes and views, all at one moment.
+
+        What a stopped call has staged is written over by the next. One load at a time may run.
+        """
+        run_concurrently(spark, lambda name: self.stage(tables[name], name), tables)
+        self.swap_in(spark, tables)
+
+    def stage(self, rows: DataFrame, name: str) -> None:
+        """Fill and index the staging table of ``name``, which no reader looks at.
+
+        A text column is a ``VARCHAR``, unless a value is too long for an index. It then has the
+        database's unbounded type, and indexes and views use ``<column>_key`` instead, in which such
+        a value is cut short and ends in its SHA-256.
+        """
+        spark, dialect = rows.sparkSession, dialect_of(self.url)
+        texts = [column for column, kind in rows.dtypes if kind == "string"]
+        dealt, measured = pin_and_measure(
+            rows.withColumn(_LOT, F.pmod(F.hash(F.monotonically_increasing_id()), _LOTS)),
+            size="count(*)",
+            nulls=f"collect_set({_null_columns(texts)})",
+            **{text: f"any(octet_length({text}) > {KEY_BYTES})" for text in texts},
+        )
+        stand_ins = {f"{text}_key": _shortened(text) for text in KEY_COLUMNS if measured.get(text)}
+        keyed = dealt.withColumns(stand_ins)
+        short = [text for text in (*texts, *stand_ins) if not measured.get(text)]
+        types = ", ".join(f"{text} VARCHAR({KEY_BYTES})" for text in short)
+        parts = [keyed] if dialect.takes_null_texts else _by_nulls(keyed, texts, measured["nulls"])
+        self._fill(parts, _STAGING(name), measured["size"], types)
+
+        lots = (_LOT, *(column for column in PERIOD if column in rows.columns))
+        for columns in (lots, *INDEXES.get(name, ())):
+            index = unique_name(f"ix_{name}_{columns[0]}")
+            keys = ", ".join(dialect.key(column, keyed.columns) for column in columns)
+            self.execute(spark, [f"CREATE INDEX {index} ON {_STAGING(name)} ({keys})"])
+
+    def swap_in(self, spark: SparkSession, names: Collection[str]) -> None:
+        """Let the staged tables take the place of the live ones, and recreate the views."""
+        dialect, present = dialect_of(self.url), self.objects(spark)
+        replaced = [name for name in names if name in present]
+        arrivals = [(_STAGING(name), name) for name in names]
+        if dialect.rolls_back_definitions:
+            steps = [f"DROP VIEW {view}" for view in VIEWS if view in present]
+            steps += [f"DROP TABLE {name}" for name in replaced]
+            steps += [dialect.rename.format(*arrival) for arrival in arrivals]
+        else:
+            # Such a database renames several tables at once, and its views follow the names.
+            renames = [*((name, _RETIRED(name)) for name in replaced), *arrivals]
+            clear = f"DROP TABLE IF EXISTS {', '.join(map(_RETIRED, names))}"
+            steps = [clear, f"RENAME TABLE {', '.join(map(' TO '.join, renames))}", clear]
+        if present.union(names).issuperset(VIEW_TABLES):
+            steps += self._view_statements(spark, names)
+        self.execute(spark, steps)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """All rows of a table, with its declared types.
+        """All rows of a table or a view, with their declared types.
 
-        An exported table is split evenly by its lots, whatever its values, and a fact from
-        elsewhere by the remainder of its count. Filters stay in Spark, because a database may
-        compare text without regard to case, accents or trailing spaces.
+        Each connection reads its own range of a table's lots through their index, so together they
+        go through the table once, evenly, whatever its values. A fact from elsewhere is split by
+        the remainder of its count. The database applies filters on numbers, such as a period.
         """
-        options = {**self.options, "fetchsize": _ROWS_PER_TRIP, "pushDownPredicate": "false"}
-        read = partial(spark.read.jdbc, self.url, name, properties=options)
-        rows = read()
-        if _LOT in rows.columns:
-            rows = read(column=_LOT, lowerBound=0, upperBound=_LOTS, numPartitions=self.connections)
+        read = partial(spark.read.jdbc, self.url, properties=self._read_options)
+        rows, dialect, readers = read(name), dialect_of(self.url), self.connections
+        if index := _LOT in rows.columns and self._lot_index(spark, name):
+            # Spark's own ranges also ask for nulls, for which one reader scans the whole index.
+            lot, ends = dialect.quoted(_LOT), [_LOTS * n // readers for n in range(readers + 1)]
+            ranges = [f"{lot} >= {start} AND {lot} < {end}" for start, end in pairwise(ends)]
+            indexed = f"(SELECT * FROM {name} {dialect.index_hint.format(index)}) lots"
+            rows = read(indexed, predicates=ranges)
         elif name in FACTS:
             (count,) = (column for column in rows.columns if column.lower() == FACTS[name].count)
-            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-            part = f"COALESCE(ABS(MOD({dialect.quoteIdentifier(count)}, {self.connections})), 0)"
-            rows = read(predicates=[f"{part} = {number}" for number in range(self.connections)])
-        return rows.selectExpr(
-            *(f"CAST({each} AS {COLUMN_TYPES[each]}) AS {each}" for each in TABLES[name].columns)
-        )
+            part = f"COALESCE(ABS(MOD({dialect.quoted(count)}, {readers})), 0)"
+            rows = read(name, predicates=[f"{part} = {reader}" for reader in range(readers)])
+        declared = StructType.fromDDL(VIEWS.get(name) or TABLES[name].ddl)
+        return rows.selectExpr(*map(_as_declared, declared))
 
     def warehouse(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The database as a source for any analysis, report or check. It is only ever read."""
         return {name: self.read(spark, name) for name in STORED_TABLES}
 
+    def objects(self, spark: SparkSession) -> set[str]:
+        """The names of the database's tables and views, in lower case."""
+        with self._connection(spark) as connection:
+            place = connection.getCatalog(), connection.getSchema()
+            found = connection.getMetaData().getTables(*place, "%", None)
+            return {name.lower() for (name,) in _texts(found, "TABLE_NAME")}
+
+    def indexes(self, spark: SparkSession, name: str) -> dict[str, list[str]]:
+        """The columns of each index of a table."""
+        columns = {}
+        with self._connection(spark) as connection:
+            about, place = connection.getMetaData(), (connection.getCatalog(), None)
+            stored = name.upper() if about.storesUpperCaseIdentifiers() else name
+            found = about.getIndexInfo(*place, stored, False, True)
+            for index, column in _texts(found, "INDEX_NAME", "COLUMN_NAME"):
+                columns.setdefault(index, []).append(column)
+        return columns
+
+    def has_lots(self, spark: SparkSession, name: str) -> bool:
+        """Whether several connections can share one pass over a table."""
+        return self._lot_index(spark, name) is not None
+
+    def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        """Run statements in one transaction."""
+        with self._connection(spark) as connection, closing(connection.createStatement()) as runner:
+            for statement in statements:
+                runner.execute(statement)
+            connection.commit()
+
+    def _fill(self, parts: list[DataFrame], table: str, size: int, column_types: str) -> None:
+        """A task that is lost after its commit is run again, so what arrived is counted."""
+        options = {
+            **self.options,
+            "batchsize": _ROWS_PER_TRIP,
+            "numPartitions": str(self.connections),
+            "createTableOptions": dialect_of(self.url).table_options,
+            **({"createTableColumnTypes": column_types} if column_types else {}),
+        }
+        counted = f"(SELECT COUNT(*) AS arrived FROM {table}) counted"
+        for _ in range(_FILL_ATTEMPTS):
+            for number, rows in enumerate(parts):
+                writer = rows.sortWithinPartitions(_LOT).write
+                writer.jdbc(self.url, table, "append" if number else "overwrite", options)
+            read = rows.sparkSession.read.jdbc(self.url, counted, properties=self._read_options)
+            if read.first()[0] == size:
+                return
+        raise RuntimeError(f"{table} never held exactly the {size} rows that were sent.")
+
+    def _view_statements(self, spark: SparkSession, staged: Collection[str]) -> Iterator[str]:
+        dialect = dialect_of(self.url)
+        read = partial(spark.read.jdbc, self.url, properties=self._read_options)
+        tables = {name: read(_STAGING(name) if name in staged else name) for name in VIEW_TABLES}
+        selects = view_definitions(dialect, {name: rows.columns for name, rows in tables.items()})
+        create = "CREATE VIEW" if dialect.rolls_back_definitions else "CREATE OR REPLACE VIEW"
+        for view, ddl in VIEWS.items():
+            columns = ", ".join(map(dialect.quoted, StructType.fromDDL(ddl).names))
+            yield f"{create} {view} ({columns}) AS {selects[view]}"
+
+    def _lot_index(self, spark: SparkSession, name: str) -> str | None:
+        indexes = self.indexes(spark, name).items()
+        return next((index for index, columns in indexes if columns[0] == _LOT), None)
+
+    @property
+    def _read_options(self) -> dict[str, str]:
+        return {**self.options, "fetchsize": _ROWS_PER_TRIP}
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection opened as Spark opens its own. What is not committed is rolled back."""
+        sql = spark._jvm.org.apache.spark.sql
+        given = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", given)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
 
 def database_warehouse(spark: SparkSession) -> dict[str, DataFrame]:
     """The ``configured_database`` as a warehouse, from its connection settings alone."""
+    return required_database(spark).warehouse(spark)
+
+
+def required_database(spark: SparkSession) -> Database:
+    """The ``configured_database``, for a job that is pointless without one."""
     database = configured_database(spark)
     if database is None:
         raise RuntimeError(f"Set {_SETTING_PREFIX}url or {_VARIABLE_PREFIX}URL to name a database.")
-    return database.warehouse(spark)
+    return database
 
 
 def configured_database(spark: SparkSession) -> Database | None:
@@ -128,3 +284,42 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
 
 def _with_prefix(given: Mapping[str, str], prefix: str) -> dict[str, str]:
     return {name.removeprefix(prefix): given[name] for name in given if name.startswith(prefix)}
+
+
+def _shortened(text: str) -> Column:
+    # A character takes four bytes at most, and a digest 64.
+    short = f"left({text}, {(KEY_BYTES - 64) // 4}) || sha2({text}, 256)"
+    return F.expr(f"IF(octet_length({text}) > {KEY_BYTES}, {short}, {text})")
+
+
+def _null_columns(columns: Iterable[str]) -> str:
+    """SQL for the names of those ``columns`` that are null in a row."""
+    names = [f"IF({column} IS NULL, '{column}', NULL)" for column in columns]
+    return f"concat_ws({', '.join([repr(' '), *names])})"
+
+
+def _by_nulls(rows: DataFrame, texts: Iterable[str], found: Iterable[str]) -> list[DataFrame]:
+    """The rows without a null text, and then the others, each without its null columns."""
+    return [
+        rows.where(f"{_null_columns(texts)} = '{nulls}'").drop(
+            *(f"{column}{suffix}" for column in nulls.split() for suffix in ("", "_key"))
+        )
+        for nulls in sorted({"", *found})
+    ]
+
+
+def _as_declared(column: StructField) -> str:
+    """SQL for a column with its declared type.
+
+    A database may compare text without regard to case, accents or trailing spaces. Text therefore
+    passes through a function that changes nothing, which keeps filters on it in Spark.
+    """
+    if column.dataType == StringType():
+        return f"substring({column.name}, 1) AS {column.name}"
+    return f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}"
+
+
+def _texts(results: JavaObject, *columns: str) -> Iterator[list[str]]:
+    with closing(results):
+        while results.next():
+            yield [results.getString(column) for column in columns]
