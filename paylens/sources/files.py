@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from urllib.parse import unquote
@@ -94,6 +95,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
 
 
+def create_at_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file that must be new. Readers see all of it or no file."""
+    file_system, location = locate(spark, path)
+    draft = f"{location.getParent()}/_draft_{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has just written {path}.")
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     file_system, location = locate(spark, folder)
     literal = re.sub(r"[][*?{}\\]", r"\\\g<0>", location.toString())
