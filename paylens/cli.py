@@ -15,19 +15,25 @@ from paylens.analytics.views import run_select
 from paylens.ingest.audit import audit_files, quarantine
 from paylens.ingest.dimensions import default_states
 from paylens.ingest.documents import current_documents, read_tree_documents
+from paylens.ingest.drift import payload_shapes
 from paylens.operators.periods import PeriodFilter
 from paylens.operators.totals import sum_by
 from paylens.plans import incremental, load
 from paylens.plans.catalogue_run import query_catalogue_run
+from paylens.plans.database import extract_period, load_database, object_totals
 from paylens.plans.export import database_export
 from paylens.plans.history import revision_history
+from paylens.plans.publish import publish, publish_delivered
 from paylens.plans.release import warehouse_quarantine
+from paylens.plans.repair import warehouse_repair
 from paylens.plans.report import executive_report
 from paylens.quality.gate import log_verdict, quality_gate
 from paylens.runtime import build_session
 from paylens.schema import DIM_STATE, FACTS, PERIOD, RAW_FILES
 from paylens.sources.catalog import Target
-from paylens.sources.jdbc import database_warehouse
+from paylens.sources.jdbc import database_warehouse, required_database
+from paylens.sources.releases import Releases
+from paylens.sources.tables import write_and_reread
 from paylens.sources.warehouse import Source, read_csv_table, table_path
 from paylens.streaming.deliveries import read_delivery_stream
 from paylens.streaming.facts import CurrentFact, NationalTotals
@@ -71,6 +77,55 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
     return 0 if outcome.first().published else 1
 
 
+def _publish(spark: SparkSession, options: Namespace) -> int:
+    """Make a stored warehouse, or a full load of delivered files, the target's current release."""
+    if options.warehouse:
+        release = publish(spark, _stored(spark, options), options.target, options.gated)
+    else:
+        documents, states = _documents(spark, options), _states(spark, options)
+        release = publish_delivered(documents, states, options.target, options.gated)
+    return 0 if release else 1
+
+
+def _rollback(spark: SparkSession, options: Namespace) -> None:
+    """Make the release before the target's current one current again."""
+    print(Releases(spark, options.target).roll_back())
+
+
+def _releases(spark: SparkSession, options: Namespace) -> None:
+    """List the target's current release, the earlier ones, and the folders that none needs."""
+    releases = Releases(spark, options.target)
+    for age, folder in enumerate(releases.history()):
+        print("earlier" if age else "current", folder)
+    for folder in releases.unused():
+        print("unused ", folder)
+
+
+def _load_database(spark: SparkSession, options: Namespace) -> int:
+    """Replace the configured database's tables from delivered files, then apply the gate."""
+    database = required_database(spark)
+    rules = load_database(_documents(spark, options), _states(spark, options), database)
+    _show(object_totals(spark, database))
+    return 0 if rules.where("NOT passed").isEmpty() else 1
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Write one year, quarter or period of every fact in the configured database to a folder."""
+    period = PeriodFilter(options.year, options.quarter)
+    _show(extract_period(spark, required_database(spark), options.target, period))
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Write a new warehouse without repeated rows and misspelt states, with one row per key."""
+    _show(warehouse_repair(spark, _source(spark, options), options.target).orderBy("table_name"))
+
+
+def _drift(spark: SparkSession, options: Namespace) -> None:
+    """Write every member and type seen in the delivered documents, and show the newest."""
+    shapes = write_and_reread(payload_shapes(_deliveries(spark, options)), options.target)
+    _show(shapes.orderBy("first_seen", ascending=False))
+
+
 def _validate(spark: SparkSession, options: Namespace) -> int:
     """Apply the quality gate to a stored warehouse without loading anything."""
     return 1 if log_verdict(quality_gate(spark, _source(spark, options))) else 0
@@ -89,7 +144,7 @@ def _quarantine(spark: SparkSession, options: Namespace) -> None:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Write the ten facts with the newly delivered state-periods replaced."""
-    totals = incremental.merge(_documents(spark, options), options.warehouse, options.target)
+    totals = incremental.merge(_documents(spark, options), _stored(spark, options), options.target)
     counts = [column for column in totals.columns if column not in ("table_name", *PERIOD)]
     _show(sum_by(totals, ["table_name"], *counts).orderBy("table_name"))
     print(f"The totals per period are in {table_path(options.target, 'control_totals')}")
@@ -102,7 +157,8 @@ def _append(spark: SparkSession, options: Namespace) -> None:
 
 def _summary(spark: SparkSession, options: Namespace) -> None:
     """Refresh the stored state-by-quarter summary from delivered files, creating it if absent."""
-    _show(incremental.keep_summary(_documents(spark, options), options.warehouse, options.target))
+    documents, source = _documents(spark, options), _stored(spark, options)
+    _show(incremental.keep_summary(documents, source, options.target))
 
 
 def _release(spark: SparkSession, options: Namespace) -> int:
@@ -115,8 +171,7 @@ def _release(spark: SparkSession, options: Namespace) -> int:
 
 def _history(spark: SparkSession, options: Namespace) -> None:
     """Write every revision of the delivered state transaction figures with the time it held."""
-    deliveries = spark.read.schema(RAW_FILES.ddl).parquet(options.deliveries)
-    revision_history(spark, {RAW_FILES.name: deliveries}, options.target)
+    revision_history(spark, {RAW_FILES.name: _deliveries(spark, options)}, options.target)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -132,7 +187,7 @@ def _catalogue(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> int:
     """Publish the warehouse to the configured JDBC database; exit with 1 if any row differs."""
-    tables = database_export(spark, options.warehouse)
+    tables = database_export(spark, _stored(spark, options))
     _show(tables)
     return 0 if tables.where("differing_rows > 0").isEmpty() else 1
 
@@ -158,8 +213,8 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    groups = (ArgumentParser(add_help=False) for _ in range(6))
-    warehouse, source, target, files, loading, query = groups
+    groups = (ArgumentParser(add_help=False) for _ in range(8))
+    warehouse, source, target, files, log, states, loading, query = groups
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--warehouse", help="folder of the warehouse's tables")
     either.add_argument("--jdbc", action="store_true", help="read the configured JDBC database")
@@ -168,7 +223,8 @@ def _parser() -> ArgumentParser:
     origin = files.add_mutually_exclusive_group(required=True)
     origin.add_argument("--deliveries", help="Parquet log of delivered files")
     origin.add_argument("--tree", help="folder tree of JSON files")
-    loading.add_argument("--states", help="dim_state as CSV or Parquet (default: India's states)")
+    log.add_argument("--deliveries", required=True, help="Parquet log of delivered files")
+    states.add_argument("--states", help="dim_state as CSV or Parquet (default: India's states)")
     loading.add_argument("--database", default=Target.database, help="catalog database to fill")
     query.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
     query.add_argument("--output", help=f"write Parquet here instead of showing {_ROWS_SHOWN} rows")
@@ -178,14 +234,27 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *groups: ArgumentParser) -> ArgumentParser:
-        name, text = command.__name__.lstrip("_"), command.__doc__
+        name, text = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         added = commands.add_parser(name, help=text, description=text, parents=list(groups))
         added.set_defaults(command=command)
         return added
 
-    add(_build, files, loading, warehouse)
-    add(_load, files, loading, warehouse)
-    add(_refresh, files, loading, warehouse, target)
+    add(_build, files, states, loading, warehouse)
+    add(_load, files, states, loading, warehouse)
+    add(_refresh, files, states, loading, warehouse, target)
+    publishing = add(_publish, states, target)
+    publishing.add_argument("--gated", action="store_true", help="only if the gate passes")
+    content = publishing.add_mutually_exclusive_group(required=True)
+    for option in ("--warehouse", "--deliveries", "--tree"):
+        content.add_argument(option, help="what to make the release from")
+    add(_rollback, target)
+    add(_releases, target)
+    add(_load_database, files, states)
+    extracting = add(_extract, target)
+    for option in PERIOD:
+        extracting.add_argument(f"--{option}", type=int, help="default: all")
+    add(_repair, source, target)
+    add(_drift, log, target)
     add(_validate, source)
     add(_audit, files, target)
     add(_quarantine, files, target)
@@ -193,7 +262,7 @@ def _parser() -> ArgumentParser:
     add(_append, files, warehouse).add_argument("--table", choices=FACTS, default="map_user")
     add(_summary, files, warehouse, target)
     add(_release, source, target)
-    add(_history, target).add_argument("--deliveries", required=True, help="Parquet log of files")
+    add(_history, log, target)
     add(_report, source, target)
     add(_catalogue, source, target)
     add(_export, warehouse)
@@ -227,11 +296,21 @@ def _parameter(text: str) -> tuple[str, object]:
 def _documents(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.tree:
         return read_tree_documents(spark, options.tree)
-    return current_documents(spark.read.schema(RAW_FILES.ddl).parquet(options.deliveries))
+    return current_documents(_deliveries(spark, options))
+
+
+def _deliveries(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spark.read.schema(RAW_FILES.ddl).parquet(options.deliveries)
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
-    return database_warehouse(spark) if options.jdbc else options.warehouse
+    return database_warehouse(spark) if options.jdbc else _stored(spark, options)
+
+
+def _stored(spark: SparkSession, options: Namespace) -> str:
+    """The warehouse folder, or its current release if releases are published there."""
+    releases = Releases(spark, options.warehouse)
+    return releases.open() if releases.exist() else options.warehouse
 
 
 def _states(spark: SparkSession, options: Namespace) -> DataFrame:

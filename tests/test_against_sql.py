@@ -31,9 +31,11 @@ from paylens.analytics import (
     views,
     views_sql,
 )
-from paylens.ingest import audit, dimensions, dimensions_sql, flatten, flatten_sql
+from paylens.ingest import audit, dimensions, dimensions_sql, drift, drift_sql, flatten, flatten_sql
 from paylens.models import anomalies, anomalies_sql
 from paylens.plans import (
+    database,
+    database_sql,
     export,
     export_sql,
     history,
@@ -44,6 +46,8 @@ from paylens.plans import (
     load_sql,
     release,
     release_sql,
+    repair,
+    repair_sql,
 )
 from paylens.plans.report import executive_report
 from paylens.quality import (
@@ -69,6 +73,9 @@ SQL = {
     export.database_export: export_sql.DATABASE_EXPORT,
     export.database_report: report_sql.REPORT_RANKINGS,
     release.warehouse_quarantine: release_sql.WAREHOUSE_QUARANTINE,
+    database.database_period_extract: database_sql.DATABASE_PERIOD_EXTRACT,
+    repair.warehouse_repair: repair_sql.WAREHOUSE_REPAIR,
+    drift.payload_schema_drift: drift_sql.PAYLOAD_SCHEMA_DRIFT,
     history.revision_history: history_sql.REVISION_HISTORY,
     audit.clean_district_names: flatten_sql.CLEAN_DISTRICT_NAMES,
     audit.rejected_entries: flatten_sql.REJECTED_ENTRIES,

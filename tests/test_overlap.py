@@ -12,7 +12,9 @@ from paylens.operators.totals import overall
 from paylens.plans import incremental, load
 from paylens.plans.catalogue_run import query_catalogue_run
 from paylens.plans.history import revision_history
+from paylens.plans.publish import publish
 from paylens.plans.release import warehouse_quarantine
+from paylens.plans.repair import warehouse_repair
 from paylens.plans.report import executive_report
 from paylens.runtime import pin, unique_name
 from paylens.sources.catalog import Target
@@ -29,6 +31,8 @@ JOBS = (
     incremental.rollup_refresh,
     revision_history,
     warehouse_quarantine,
+    warehouse_repair,
+    publish,
     rejected_entries,
     executive_report,
     query_catalogue_run,
@@ -81,7 +85,7 @@ def test_a_writer_finds_out_by_itself_what_its_rows_are_read_from(spark, tmp_pat
     rows = read_table(spark, source, "agg_transaction").withColumn("states", states)
     before = _contents(source)
 
-    for table in ("agg_transaction.parquet", "agg_transaction.parquet/new", "dim_state.parquet", ""):
+    for table in ("agg_transaction.parquet", "dim_state.parquet", "dim_state.parquet/new", ""):
         for folder in (source, f"file://{source}/../{source.name}/", tmp_path / "link"):
             with pytest.raises(ValueError, match="must differ"):
                 write(rows, f"{folder}/{table}")
