@@ -117,7 +117,7 @@ def train(
         return list(space.embed(texts)), marks, doc_ids
 
     schema = "vector array<double>, label int, doc_id long"
-    examples = map_slices(sample.rows.drop("shard"), embedded, schema).toArrow().sort_by("doc_id")
+    examples = map_slices(sample.rows, embedded, schema).toArrow().sort_by("doc_id")
     vectors = as_flat(examples["vector"])[0].reshape(sample.size, dimensions)
     return QualityModel(space, vectors, np.asarray(examples["label"], float), sample.prior)
 
@@ -128,7 +128,9 @@ def score(
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up.
 
     Whole texts are read. A null or empty one, and any text if there were no examples, scores the
-    smoothed share of good examples. Equal texts score the same. Nothing is shuffled.
+    smoothed share of good examples. Equal texts score the same, and equal examples with opposite
+    labels all vote. Columns of those two names are replaced, no documents give no rows, and nothing
+    is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -1,9 +1,8 @@
 """Toxicity scores from FTRL-proximal logistic regression over hashed n-grams and skip-grams.
 
 Features are hashed to 64 bits, so that long documents do not meet a weight by chance; the L1
-penalty is what keeps the model small. Training has two steps. Each shard of the labelled sample
-fits a model of its own, in parallel, and nominates the features to which it gave weight. The final
-model is then fitted to the whole sample on those features alone.
+penalty is what keeps the model small. Spark counts every feature over the whole labelled sample.
+The learner gets all that recur among the toxic examples and that the two labels use unevenly.
 
 Words also count by their stems, so that the forms of an insult that the sample lacks are known by
 those it has. Harmless words share stems by chance, so a stem counts only in a text rich in it.
@@ -13,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
@@ -23,14 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.arrays import distinct, find, owners_of, run_starts
-from paylens.llm.batches import Columns, add_columns, as_flat, as_lists, map_groups, map_slices
+from paylens.llm.batches import Columns, add_columns, as_flat, as_lists, map_partitions, map_slices
 from paylens.llm.corpus import whole_text
-from paylens.llm.training import labelled_sample
+from paylens.llm.training import Sample, labelled_sample
 from paylens.llm.words import combine, split_terms, stem_hashes
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 8192
 
 # How far apart the two words of a pair feature are: a bigram, and skip-grams over one or two words.
 _DISTANCES = (1, 2, 3)
@@ -68,7 +66,9 @@ class Ftrl:
         An example lists the features it has. They enter scaled by how unevenly the two labels use
         them, which lets a handful of examples single out the words that matter.
         """
-        scales = np.append(_relevance(examples, labels, width), 1.0)
+        marks = np.repeat(labels, [len(example) for example in examples])
+        counts = _counts(np.concatenate(examples), marks, width)
+        scales = np.append(_relevance(counts, np.bincount(labels, minlength=2)), 1.0)
         penalties = np.append(np.full(width, self.l1), 0.0)
         rows = [np.append(example[scales[example] > 0], width) for example in examples]
         sums, squares = np.zeros(width + 1), np.zeros(width + 1)
@@ -134,9 +134,8 @@ def train(
     label: str = "toxic",
     learner: Ftrl = Ftrl(),
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
 ) -> ToxicityModel:
-    """Fit a model of at most ``max_features`` weights to at most ``max_examples`` documents.
+    """Fit a model to at most ``max_examples`` documents. Nothing else is bounded.
 
     Only texts are inputs. ``labelled_sample`` says how null and repeated labels count. Without any
     example, every text scores 0.
@@ -144,33 +143,25 @@ def train(
     sample = labelled_sample(docs, labels, label, max_examples)
     if not sample.size:
         return ToxicityModel(FeatureSet(np.empty(0, np.uint64)), np.empty(0), -math.inf)
-    lenient = replace(learner, l1=learner.l1 / 2)
-    shards = sample.rows.repartitionById(sample.shards, "shard")
-    votes = map_groups(
-        shards, ["shard"], lambda shard: _nominate(shard, lenient), "hash long, weight double"
-    )
-    ranked = votes.groupBy("hash").agg(F.round(F.sum(F.abs("weight")), 6).alias("weight"))
-    nominated = ranked.orderBy(F.desc("weight"), "hash").limit(max_features).collect()
-    hashes = np.sort(np.array([row.hash for row in nominated], np.int64).view(np.uint64))
-    features = FeatureSet(hashes)
+    features = _telling(sample, _recurring(sample.rows.where("label = 1")))
 
     def narrowed(texts: pa.Array, marks: pa.Array, doc_ids: pa.Array) -> Columns:
         return as_lists(*features.matches(texts)), marks, doc_ids
 
     schema = "features array<int>, label int, doc_id long"
-    examples = map_slices(sample.rows.drop("shard"), narrowed, schema).toArrow().sort_by("doc_id")
+    examples = map_slices(sample.rows, narrowed, schema).toArrow().sort_by("doc_id")
     places, offsets = as_flat(examples["features"])
     marks = np.asarray(examples["label"])
-    weights = learner.fit(np.split(places, offsets[1:-1]), marks, len(hashes))
+    weights = learner.fit(np.split(places, offsets[1:-1]), marks, len(features.hashes))
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(FeatureSet(hashes[used]), weights[used], float(weights[-1]))
+    return ToxicityModel(FeatureSet(features.hashes[used]), weights[used], float(weights[-1]))
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up.
 
     Whole texts are read. A null or empty one scores the intercept, and equal texts score the same.
-    Nothing is shuffled.
+    Columns of those two names are replaced, no documents give no rows, and nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = add_columns(
@@ -193,28 +184,54 @@ def _features(texts: pa.Array) -> Iterator[Occurrences]:
         yield Occurrences(stems, owners[stemmed], np.diff(words.offsets) / _WORDS_PER_STEM)
 
 
-def _nominate(shard: pa.Table, learner: Ftrl) -> Columns:
-    """The weights of a model fitted to one shard, on the features that occur there repeatedly."""
-    shard = shard.sort_by("doc_id")
-    texts = shard["text"].combine_chunks()
-    ordered = (np.sort(kind.hashes) for kind in _features(texts))
-    repeated = distinct(np.concatenate([hashes[~run_starts(hashes)] for hashes in ordered]))
-    places, offsets = FeatureSet(repeated).matches(texts)
-    labels = np.asarray(shard["label"])
-    weights = learner.fit(np.split(places, offsets[1:-1]), labels, len(repeated))
-    used = np.flatnonzero(weights[:-1])
-    return repeated[used].view(np.int64), weights[used]
+def _recurring(examples: DataFrame) -> FeatureSet:
+    """The features that at least two of the examples have, however far apart those lie."""
+    counted = map_slices(examples.select("text"), _holders, "hash long, holders int")
+    recurring = counted.groupBy("hash").agg(F.sum("holders").alias("holders")).where("holders > 1")
+    return FeatureSet(np.sort(np.asarray(recurring.select("hash").toArrow()[0]).view(np.uint64)))
+
+
+def _holders(texts: pa.Array) -> Columns:
+    """Every feature of some texts, and how many of them have it."""
+    held = []
+    for features, owners, needed in _features(texts):
+        order = np.argsort(features, kind="stable")
+        firsts = np.flatnonzero(run_starts(features[order], owners[order]))
+        enough = np.diff(firsts, append=len(order)) >= needed[owners[order[firsts]]]
+        held.append(features[order[firsts[enough]]])
+    return np.unique(np.concatenate(held).view(np.int64), return_counts=True)
+
+
+def _telling(sample: Sample, features: FeatureSet) -> FeatureSet:
+    """The features with any relevance. The learner would leave all others at 0."""
+    shared, width = sample.rows.sparkSession.sparkContext.broadcast(features), len(features.hashes)
+
+    def counted(parts: Iterator[list[pa.Array]]) -> Iterator[Columns]:
+        counts = np.zeros((2, width), np.int64)
+        for texts, labels in parts:
+            places, offsets = shared.value.matches(texts)
+            counts += _counts(places, np.repeat(labels, np.diff(offsets)), width)
+        met = np.flatnonzero(counts.any(axis=0))
+        yield met, *counts[:, met]
+
+    schema = "place int, clean long, toxic long"
+    summed = map_partitions(sample.rows.select("text", "label"), counted, schema).groupBy("place")
+    places, *counts = map(np.asarray, summed.sum("clean", "toxic").toArrow().columns)
+    sizes = np.array([sample.size - sample.positives, sample.positives])
+    return FeatureSet(np.sort(features.hashes[places[_relevance(np.stack(counts), sizes) > 0]]))
+
+
+def _counts(features: np.ndarray, labels: np.ndarray, width: int) -> np.ndarray:
+    """How often each feature comes with the label 0, and how often with 1."""
+    return np.stack([np.bincount(features[labels == mark], minlength=width) for mark in (0, 1)])
 
 
-def _relevance(examples: list[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
+def _relevance(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Each feature's log ratio between the labels, less its standard error, as a size from 0.
 
-    The ratio is of shares of documents, so it does not depend on which other features were chosen.
+    The ratio is of shares of the labels' ``sizes``, so it does not depend on any other feature.
     """
-    features = np.concatenate(examples)
-    marks = np.repeat(labels, [len(example) for example in examples])
-    counts = np.stack([np.bincount(features[marks == mark], minlength=width) for mark in (0, 1)])
-    totals = np.bincount(labels, minlength=2)[:, None] + 1
+    totals = sizes[:, None] + 1
     smoothed = counts + 2 * totals / totals.sum()
     clean, toxic = np.log(smoothed / totals)
     return np.maximum(np.abs(toxic - clean) - np.sqrt((1 / smoothed).sum(axis=0)), 0)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +10,13 @@ from pyspark.sql import functions as F
 from paylens.llm.corpus import whole_text
 from paylens.runtime import pin_and_measure
 
-# About as much text as one task trains on at once.
-SHARD_BYTES = 4 << 20
-
 
 class Sample(NamedTuple):
-    """Labelled texts as ``(text, label, doc_id, shard)``, dealt into shards of bounded size."""
+    """Labelled texts as ``(text, label, doc_id)``, their number, and that of label 1."""
 
     rows: DataFrame
     size: int
     positives: int
-    shards: int
 
     @property
     def prior(self) -> float:
@@ -49,8 +44,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
         texts.groupBy("doc_id", "label").agg(F.min(whole_text()).alias("text")),
         size="count(*)",
         positives="count_if(label = 1)",
-        bytes="sum(octet_length(text))",
     )
-    shards = math.ceil((totals["bytes"] or 1) / SHARD_BYTES)
-    dealt = rows.select("text", "label", "doc_id", F.pmod(F.hash("doc_id"), shards).alias("shard"))
-    return Sample(dealt, totals["size"], totals["positives"], shards)
+    return Sample(rows.select("text", "label", "doc_id"), **totals)

@@ -1,5 +1,8 @@
 """Toxicity and quality: held-out accuracy, brute-force votes and odd rows."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -88,7 +91,7 @@ def test_the_sample_is_bounded_and_counts_each_id_once(spark):
     marks = [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (9, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     sample = labelled_sample(docs.withColumn("label", F.lit(1)), labels, "toxic", 10)
-    assert sorted(sample.rows.drop("shard").collect()) == [("", 0, 2), ("a", 1, 1)]
+    assert sorted(sample.rows.collect()) == [("", 0, 2), ("a", 1, 1)]
     assert labelled_sample(docs, labels, "toxic", 1).size == 1
 
 
@@ -137,3 +140,80 @@ def test_blocked_votes_equal_a_plain_nearest_neighbour_search(trained):
         cosines = model.vectors @ vector
         voters = cosines > np.sort(cosines)[-5] - 1e-9
         assert vote == pytest.approx(np.average(noise[voters], weights=cosines[voters]))
+
+
+def test_hundreds_of_rare_insults_are_learnt_wherever_their_examples_lie(spark, cluster_like):
+    # Made-up abuse: each insult is in five of 6,000 labelled documents, and in one more.
+    prose, rows = Prose(6), []
+    insults = ["".join(prose.choices("bcdfghjklqwxz", k=7)) for _ in range(300)]
+    for insult in insults * 5 + [""] * 4500 + insults + [""] * 300:
+        rows.append((f"{prose.text(20)} {insult} {prose.text(20)}", int(bool(insult))))
+
+    model = toxicity.train(*frames(spark, rows, "toxic", 6000))
+
+    flagged = model.probabilities(pa.array([text for text, _ in rows[6000:]])) >= toxicity.THRESHOLD
+    assert flagged[:300].mean() >= 0.95 and flagged[300:].mean() <= 0.01
+
+
+def plain_features(text: str) -> set:
+    words = text.lower().encode().split()
+    pairs = {(a, gap, b) for gap in (1, 2, 3) for a, b in zip(words, words[gap:])}
+    stems = Counter((word[:size],) for word in words for size in range(4, min(len(word), 9)))
+    return {*words, *pairs, *(stem for stem in stems if stems[stem] >= len(words) / 100)}
+
+
+def plain_ftrl(examples: list[set], labels: list[int]) -> dict:
+    """The weight of each feature, and under ``None`` the intercept, one coordinate at a time."""
+    holders = Counter((feature, mark) for row, mark in zip(examples, labels) for feature in row)
+    totals, scales = [labels.count(mark) + 1 for mark in (0, 1)], {None: 1.0}
+    for feature in (feature for (feature, mark), n in holders.items() if mark and n > 1):
+        clean, toxic = (holders[feature, mark] + 2 * totals[mark] / sum(totals) for mark in (0, 1))
+        ratio = abs(math.log(toxic / totals[1] * totals[0] / clean))
+        scales[feature] = max(ratio - math.sqrt(1 / clean + 1 / toxic), 0)
+    z, n, order = Counter(), Counter(), np.random.default_rng(0)
+
+    def weight(feature):
+        shrunk = max(abs(z[feature]) - (2 if feature else 0), 0)
+        return -math.copysign(shrunk, z[feature]) / (1 + math.sqrt(n[feature]))
+
+    for number in np.concatenate([order.permutation(len(labels)) for _ in range(4)]):
+        weights = {each: weight(each) for each in (None, *examples[number]) if each in scales}
+        margin = sum(weights[each] * scales[each] for each in weights)
+        for each in weights:
+            gradient = (1 / (1 + math.exp(-margin)) - labels[number]) * scales[each]
+            step = math.sqrt(n[each] + gradient**2) - math.sqrt(n[each])
+            z[each], n[each] = z[each] + gradient - step * weights[each], n[each] + gradient**2
+    return {feature: weight(feature) * scale for feature, scale in scales.items()}
+
+
+def test_toxicity_scores_equal_a_plain_learner_on_plain_features(trained):
+    texts, labels = map(list, zip(*abusive_corpus(1500)))
+    examples = list(map(plain_features, texts))
+
+    weights = plain_ftrl(examples[:1000], labels[:1000])
+
+    margins = np.array([sum(weights.get(each, 0) for each in (None, *row)) for row in examples])
+    scores = trained[toxicity][0].probabilities(pa.array(texts))
+    assert scores == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-9)
+
+
+def test_quality_scores_equal_plain_votes_in_an_exact_latent_space(spark):
+    # So few examples span fewer directions than the space has, which makes it exact.
+    rows = [(text, number % 2) for number, (text, _) in enumerate(junk_corpus(100))]
+    docs, labels = frames(spark, rows, "quality", 40)
+    model = quality.train(docs, labels)
+
+    scored = quality.score(docs, model).orderBy("doc_id").collect()
+
+    weighted = model.space.weighted(pa.array([text for text, _ in rows]))
+    vectors = weighted @ np.linalg.svd(weighted[:40], full_matrices=False).Vh.T
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row, cosines in zip(scored, vectors @ vectors[:40].T, strict=True):
+        nearest = np.argsort(cosines)[-7:]
+        assert row.score == pytest.approx(np.average(nearest % 2, weights=cosines[nearest]))
+
+
+def test_equal_examples_with_opposite_labels_all_vote(spark):
+    docs, labels = frames(spark, [("all the same", number % 2) for number in range(20)], "q", 20)
+    scored = quality.score(docs, quality.train(docs, labels, "q"))
+    assert {(row.score, row.predicted) for row in scored.collect()} == {(0.5, 1)}
