@@ -4,17 +4,31 @@ Such sets are many copies of one text, or short texts around one boilerplate pas
 up their inverted lists would be quadratic. Here each set is ordered from its rarest shingle on. Two
 similar sets must share a shingle so early in that order that the rest of each could still make up
 their overlap, which sets around boilerplate do not. Copies do, so they are first compared with one
-hub per list, and only sets that this leaves in different components are ever paired.
+hub per list.
+
+That leaves lists whose sets lie in several components, such as those of a form letter. Their sets
+are dealt into blocks, and two blocks that share such a list are compared within one task. No pair
+is ever a row, each lies in just one tile, and only links that connect something leave the task.
 """
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.llm.batches import map_groups, spread
 from paylens.llm.components import with_component
 from paylens.llm.hot_keys import pin_counts, sharing
-from paylens.runtime import pin
+from paylens.llm.set_tiles import connecting_links
+from paylens.runtime import pin, pin_and_measure
+
+# About so many shingles make a block, counted in shares of which every set has at least one.
+BLOCK_SHINGLES = 1 << 20
+_SHARE_SHINGLES = 256
+_TILE = ("low", "high")
 
 
 class CrowdedSets:
@@ -46,22 +60,65 @@ class CrowdedSets:
         possible = joined.where(self._may_link("least(rest, hub.rest)", "size + hub.size"))
         return possible.selectExpr("hub_id AS a", "doc_id AS b")
 
-    def open_pairs(self, found: DataFrame) -> DataFrame:
-        """Every pair ``(a, b)`` that may be similar and is not in one component of ``found``."""
-        postings = pin(with_component(self._postings, found, "doc_id", "component"))
+    def open_links(self, found: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links ``(a, b)`` that connect whatever similar sets ``found`` has left apart."""
+        tiles = self.open_tiles(found)
+        if tiles is None:
+            return found.limit(0).toDF("a", "b")
+        compare = partial(connecting_links, percent=self._percent)
+        members = spread(tiles.join(sets, "doc_id"), *_TILE)
+        return map_groups(members, _TILE, compare, "a long, b long")
+
+    def open_tiles(self, found: DataFrame) -> DataFrame | None:
+        """The sets that each tile of the blocks ``low`` and ``high`` needs, if any list is open.
+
+        Two similar sets of different components share a list in which one at least is a stray,
+        outside the component of the hub.
+        """
+        postings = with_component(self._postings, found, "doc_id", "component")
         lists = with_component(self._lists, found, "hub_id", "hub_component")
-        strays = pin(
-            self._hot.join(postings, lists)
-            .where("component != hub_component")
-            .where(self._may_link("rest", "size + least_size"))
-            .select("shingle", F.struct("doc_id", "size", "rest", "component").alias("stray"))
+        listed = self._hot.join(postings, lists).where(self._may_link("rest", "size + least_size"))
+        members, counted = pin_and_measure(
+            listed.selectExpr(
+                "shingle", "doc_id", "size", "component", "hub", "component != hub_component stray"
+            ),
+            strays="count_if(stray)",
         )
+        if not counted["strays"]:
+            return None
+        members = self._hot.join(members, members.where("stray").select("shingle").distinct())
+        placed = pin(members.drop("hub", "size").join(_blocks(members), "doc_id"))
+
+        met = placed.groupBy("shingle", "block").agg(F.expr("any(stray) AS stray"))
+        blocks = met.groupBy("shingle").agg(
+            F.expr("sort_array(collect_list(block)) AS of_all"),
+            F.expr("sort_array(collect_list(block) FILTER (WHERE stray)) AS of_strays"),
+        )
+        others = "array_distinct(flatten(collect_set(IF(stray, of_all, of_strays)))) AS others"
         return (
-            self._hot.join(postings, strays)
-            .where("component != stray.component")
-            .where(self._may_link("least(rest, stray.rest)", "size + stray.size"))
-            .selectExpr("stray.doc_id AS a", "doc_id AS b")
+            self._hot.join(placed, blocks)
+            .groupBy("doc_id", "component", "block")
+            .agg(F.expr(others))
+            .selectExpr("* EXCEPT (others)", "explode(others) AS other")
+            .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         )
 
     def _may_link(self, overlap: str, sizes: str) -> str:
         return f"{100 + self._percent} * {overlap} >= {self._percent} * ({sizes})"
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Each set's ``block``. Sets around the same hub stay together, so that few blocks meet."""
+    sets, counted = pin_and_measure(
+        members.groupBy("doc_id").agg(
+            F.expr("max(struct(hub.typicality, hub.doc_id)) AS home"),
+            F.expr("any(stray) AS stray"),
+            F.expr(f"ceil(max(size) / {_SHARE_SHINGLES}) AS shares"),
+        ),
+        shares="sum(shares)",
+    )
+    blocks = math.ceil(counted["shares"] * _SHARE_SHINGLES / BLOCK_SHINGLES)
+    weighted = sets.selectExpr("*", "explode(sequence(1, shares)) AS share")
+    dealt = weighted.repartitionByRange(blocks, "home", "stray", "doc_id")
+    numbered = dealt.selectExpr("doc_id", "share", "spark_partition_id() AS block")
+    return pin(numbered.where("share = 1").drop("share"))

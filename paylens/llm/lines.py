@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.llm.corpus import attach, document_key
+from paylens.llm.corpus import attach, broadcast_if_light, document_key
 from paylens.llm.hot_keys import HotKeys, sharing
 from paylens.runtime import pin, pin_and_measure
 
@@ -27,7 +27,8 @@ _SPAN_STEP = 8
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> DataFrame:
     """Remove the lines that ``repeated_lines`` finds from ``text``, and add ``removed_lines``.
 
-    Every row stays. A null text stays null, and one that loses all its lines becomes empty.
+    Every row stays, so no documents give no rows. A null text stays null, and one that loses all
+    its lines becomes empty. A column ``removed_lines`` is replaced, and all others are kept.
     """
     noted, note = _with_line_numbers(docs, repeated_lines(docs, max_edits, min_length))
     removed = F.col(note)["numbers"]
@@ -45,6 +46,22 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20)
     return noted.withColumns(results).drop(note)
 
 
+def fuller_versions(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of each of ``originals`` that ``docs`` holds with lines removed.
+
+    A document of the same id with any line of its own is another text, and does not count. Only the
+    hashes of lines are shuffled.
+    """
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
+    left = docs.select(F.col("doc_id").cast("long"), hashes.alias("left"))
+    whole = originals.select(document_key().alias("doc"), hashes.alias("whole"))
+    beside = whole.join(left, F.col("doc.doc_id") == F.col("doc_id"))
+    cut = beside.where("size(left) < size(whole) AND size(array_except(left, whole)) = 0")
+    wanted = broadcast_if_light(cut.select("doc"))
+    texts = originals.select("doc_id", "text")
+    return texts.join(wanted, document_key() == F.col("doc"), "left_semi")
+
+
 def repeated_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> DataFrame:
     """The ``place`` of every line that has an earlier line within ``max_edits`` character edits.
 

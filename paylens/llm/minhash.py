@@ -32,6 +32,7 @@ from paylens.llm.corpus import broadcast_if_light, whole_text
 from paylens.llm.crowded_sets import CrowdedSets
 from paylens.llm.hot_keys import HotKeys, sharing
 from paylens.llm.words import ASCII_LOWER, gram_hashes, split_words
+from paylens.operators.totals import stack
 from paylens.runtime import pin, pin_and_measure
 
 # The chance that a pair exactly at the threshold has too low an estimate.
@@ -53,7 +54,8 @@ def near_duplicates(
 
     A text without words, or null, is linked with nothing. So is a row without an id, which is kept
     and has no component. Rows that share an id share a component. ``sketch_size`` and
-    ``short_list``, the longest list that is paired up, change the cost and not the result.
+    ``short_list``, the longest list that is paired up, change the cost and not the result. Other
+    columns are ignored, and no documents give no rows.
     """
     texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("long"))
     sketch = partial(_sketch, shingle_words=shingle_words, sketch_size=sketch_size)
@@ -77,9 +79,13 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
-    dropped = near_duplicates(docs, **settings).where("NOT kept").select("doc_id")
+def drop_near_duplicates(docs: DataFrame, *versions: DataFrame, **settings: int) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    ``versions`` are other texts of the same documents. A likeness between any two texts counts.
+    """
+    texts = stack(rows.select("doc_id", "text") for rows in (docs, *versions))
+    dropped = near_duplicates(texts, **settings).where("NOT kept").select("doc_id")
     dropped = broadcast_if_light(dropped)
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
@@ -130,13 +136,18 @@ def _connect(
     copies: DataFrame, candidates: DataFrame, crowded: DataFrame, sets: DataFrame, percent: int
 ) -> DataFrame:
     """The components of all true links, verifying only as many pairs as it takes to know them."""
-    crowd = CrowdedSets(sets.join(crowded, "doc_id", "left_semi"), percent)
-    first_tries = candidates.groupBy("b").agg(F.min("a").alias("a")).unionByName(crowd.hub_pairs())
+    crowd, first_tries = None, candidates.groupBy("b").agg(F.min("a").alias("a"))
+    if not crowded.isEmpty():
+        crowd = CrowdedSets(sets.join(crowded, "doc_id", "left_semi"), percent)
+        first_tries = first_tries.unionByName(crowd.hub_pairs())
     found = components(copies.union(_verified(first_tries, sets, percent)))
 
-    placed = with_component(with_component(candidates, found, "a", "of_a"), found, "b", "of_b")
-    unsettled = placed.where("of_a != of_b").select("a", "b").union(crowd.open_pairs(found))
-    links, counted = pin_and_measure(_verified(unsettled, sets, percent), links="count(*)")
+    untried = candidates.selectExpr("*", "min(a) OVER (PARTITION BY b) AS tried").where("a > tried")
+    placed = with_component(with_component(untried, found, "a", "of_a"), found, "b", "of_b")
+    links = _verified(placed.where("of_a != of_b").select("a", "b"), sets, percent)
+    if crowd:
+        links = links.union(crowd.open_links(found, sets))
+    links, counted = pin_and_measure(links, links="count(*)")
     return components(links.union(found)) if counted["links"] else found
 
 

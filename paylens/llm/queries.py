@@ -165,8 +165,16 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, each with the CRC-32 of its tokens in place of them."""
-    pieces = packing.cut_pieces(docs, bpe.tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    return packing.pack(_pieces(docs).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def token_sequences(docs: DataFrame) -> DataFrame:
+    """The training sequences that the ``packing_manifest`` of ``docs`` describes."""
+    return packing.sequences(packing.pack(_pieces(docs)))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_pieces(docs, bpe.tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

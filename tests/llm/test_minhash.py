@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from paylens.llm import hot_keys, minhash
+from paylens.llm import crowded_sets, hot_keys, minhash
 from paylens.llm.components import components
 from paylens.llm.crowded_sets import CrowdedSets
 from tests.comparison import assert_same_rows
@@ -75,7 +75,34 @@ def test_copies_and_boilerplate_are_not_paired_up(spark):
     sets = spark.createDataFrame(copies + boilerplate, "doc_id long, shingles array<long>")
     crowd = CrowdedSets(sets, 75)
     assert crowd.hub_pairs().distinct().count() == 299
-    assert crowd.open_pairs(components(crowd.hub_pairs())).count() == 0
+    assert crowd.open_tiles(components(crowd.hub_pairs())) is None
+
+
+def form_letters(count: int, slots: int) -> list[tuple[int, str]]:
+    """Letters of 200 words that differ only in slots, each with one of four values."""
+    prose, rows = Prose(8), []
+    words = [f"{word}{place}" for place, word in enumerate(prose.words(200))]
+    for doc_id in range(count):
+        words[5 : 10 * slots : 10] = prose.choices("abcd", k=slots)
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
+@pytest.mark.parametrize("block_shingles", [crowded_sets.BLOCK_SHINGLES, 20_000])
+def test_form_letters_equal_brute_force(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr(crowded_sets, "BLOCK_SHINGLES", block_shingles)
+    rows = form_letters(500, slots=14)
+    expected = brute_force(rows)
+
+    assert 100 < sum(kept for *_, kept in expected) < 400
+    assert_same_rows(minhash.near_duplicates(documents(spark, rows)), expected)
+
+
+def test_a_form_letter_is_shuffled_once_per_block_and_not_once_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(crowded_sets, "BLOCK_SHINGLES", 256 * 250)
+    rows = [(doc_id, list(map(hash, shingles(text)))) for doc_id, text in form_letters(1000, 20)]
+    crowd = CrowdedSets(spark.createDataFrame(rows, "doc_id long, shingles array<long>"), 75)
+    assert crowd.open_tiles(spark.createDataFrame([], "node long, component long")).count() <= 4000
 
 
 def test_a_larger_sketch_allows_a_stricter_filter():

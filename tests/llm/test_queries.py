@@ -14,8 +14,8 @@ from paylens.llm import queries
 from paylens.llm.bpe import tokenizer_file
 from paylens.llm.corpus import read
 from tests.comparison import assert_same_rows
-from tests.llm import test_minhash, test_passages, test_search
-from tests.llm.corpora import ODD_TEXTS, Prose, documents, with_clashing_columns
+from tests.llm import test_classifiers, test_minhash, test_passages, test_search
+from tests.llm.corpora import ODD_TEXTS, Prose, documents, smallest_reachable, with_clashing_columns
 
 CREDENTIAL = r'AKIA[A-Z0-9]{16}|password=[0-9a-f]{18}|token = "[0-9a-f]{40}'
 
@@ -91,8 +91,10 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample, rows, tmp_pat
     assert rejected and civil == {doc_id: text for doc_id, text in rows if doc_id not in rejected}
     lines = [line for text in unrepeated.values() for line in text.split("\n")]
     assert all(lines) and len(set(lines)) == len(lines)
-    kept = [row[0] for row in test_minhash.brute_force(list(unrepeated.items())) if row[-1]]
-    assert distinct == {doc_id: unrepeated[doc_id] for doc_id in kept}
+    groups = [test_minhash.brute_force(list(texts.items())) for texts in (unrepeated, civil)]
+    least = smallest_reachable(civil, [(row[0], row[2]) for rows in groups for row in rows])
+    assert distinct == {doc: text for doc, text in unrepeated.items() if least[doc] == doc}
+    assert len(distinct) < sum(kept for *_, kept in groups[0])
     leaking = {doc_id for doc_id, text in distinct.items() if re.search(CREDENTIAL, text)}
     assert leaking and leaking == {doc for doc in distinct if masked[doc] != distinct[doc]}
 
@@ -116,6 +118,34 @@ def test_stages_take_odd_rows_and_keep_other_columns(spark, tmp_path):
     assert pieces.where("piece = 0").count() == last.count()
 
 
+def test_each_stage_reads_long_texts_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch):
+    # The abuse and the password are made up for the test.
+    prose, examples = Prose(14), test_classifiers.abusive_corpus(300)
+    long, other = ("\n".join(f"w{n} x{n} {c}{n}z{c}" for n in range(30_000)) for c in "ab")
+    odd = [*ODD_TEXTS, f"{long}\npassword=9f3a61c07be24d58a1", f"{long}\n{prose.text(9)}"]
+    texts = [*(text for text, _ in examples), *odd, f"{other} zorg"]
+    marks = [(number, mark) for number, (_, mark) in enumerate(examples)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
+    folder = write_corpus(tmp_path, documents(spark, enumerate(texts)), labels)
+    target, stages = str(tmp_path / "out"), corpus_pipeline.STAGES
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(corpus_pipeline, "STAGES", [*stages[:3], (stages[3][0], lambda *_: 1 / 0)])
+        corpus_pipeline.run(spark, folder, target)
+    finished = [(name, None) for name, _ in stages[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, *stages[3:]])
+    pieces = corpus_pipeline.run(spark, folder, target).collect()
+    corpus_pipeline.write_sequences(spark, target)
+
+    kept = spark.read.parquet(f"{target}/secret_scan").where(f"doc_id >= {len(examples)}")
+    assert_same_rows(kept.select("text"), list(zip([*ODD_TEXTS, f"{long}\npassword=[REDACTED]"])))
+    sequences = spark.read.parquet(f"{target}/sequences")
+    tokens = dict(sequences.select("sequence_id", "tokens").collect())
+    for piece in pieces:
+        ids = tokens[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample, tmp_path):
     tables = (read(spark, sample, name).limit(0) for name in ("documents", "labels"))
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, *tables)).collect() == []
