@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paylens.llm.arrays import offsets_of
+from paylens.llm.arrays import distinct, offsets_of, ranges
 from paylens.llm.batches import Columns, add_columns, as_buffers, as_bytes, as_flat, as_lists
 from paylens.llm.corpus import whole_text
 
@@ -31,6 +31,7 @@ ENCODE_BYTES = 4 << 20
 
 _NO_MERGE = np.iinfo(np.int32).max
 _MERGE_WORDS = 8192
+_LONG_WORD, _SEGMENT = 512, 32
 # A worker keeps the ids of the first chunks it meets, which include the frequent ones.
 _REMEMBERED_TOKENS = 1_500_000
 
@@ -66,7 +67,8 @@ def encode(docs: DataFrame, tokenizer: str | os.PathLike) -> DataFrame:
 
     The ids are little-endian unsigned 32-bit integers, which ``np.frombuffer(tokens, "<u4")``
     reads without a copy. A null or empty text has none. No special tokens are added, but one that
-    is spelt out in a text gets its own id. Repeated rows stay, and nothing is shuffled.
+    is spelt out in a text gets its own id. Repeated rows stay, and nothing is shuffled. Columns of
+    those two names are replaced, and no documents give no rows.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 
@@ -81,7 +83,7 @@ def decode(rows: DataFrame, tokenizer: str | os.PathLike) -> DataFrame:
     """Add ``decoded``, the text of ``tokens`` with special tokens spelt out.
 
     Ids outside the vocabulary are skipped, and null gives the empty text. A tokenizer without a
-    decoder gives its tokens, separated by spaces.
+    decoder gives its tokens, separated by spaces. A column ``decoded`` is replaced.
     """
     spellings = rows.sparkSession.sparkContext.broadcast(Spellings(tokenizer))
 
@@ -126,16 +128,44 @@ class MergeTable:
         self._merged = merged.astype(np.int32)
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge every word as far as it goes. Takes and returns flat symbols with word offsets."""
+        """Merge every word as far as it goes. Takes and returns flat symbols with word offsets.
+
+        A very long word would take thousands of rounds, so it is merged in segments. That gives the
+        whole word's tokens exactly if the two tokens at each seam stay apart when merged as a word
+        of their own. A seam that fails is removed, with twice as many after it on each new try.
+        """
+        sizes = np.diff(offsets)
+        cuts = np.where(sizes > _LONG_WORD, sizes // _SEGMENT - 1, 0)
+        seams = np.repeat(offsets[:-1], cuts) + _SEGMENT * ranges(np.ones_like(cuts), cuts)
+        tokens = self._merge_words(symbols, np.sort(np.concatenate([offsets, seams])))
+        for tries in count():
+            starts = np.flatnonzero(tokens >= 0)
+            failed = self._failing(seams, symbols, np.append(starts, len(symbols)))
+            if not failed.any():
+                return tokens[starts], np.searchsorted(starts, offsets)
+            numbers = np.arange(len(seams))
+            stays = numbers - np.maximum.accumulate(np.where(failed, numbers, -np.inf)) >= 2**tries
+            bounds = np.sort(np.concatenate([offsets, seams[stays]]))
+            joined = distinct(np.searchsorted(bounds, seams[~stays])) - 1
+            seams, sizes = seams[stays], np.diff(bounds)[joined]
+            places = ranges(bounds[joined], sizes)
+            tokens[places] = self._merge_words(symbols[places], offsets_of(sizes))
+
+    def _failing(self, seams: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        after = np.searchsorted(starts, seams)
+        firsts, sizes = starts[after - 1], starts[after + 1] - starts[after - 1]
+        offsets = offsets_of(sizes)
+        tokens = self._merge_words(symbols[ranges(firsts, sizes)], offsets)
+        return tokens[offsets[:-1] + seams - firsts] < 0
+
+    def _merge_words(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         words = len(offsets) - 1
         closed = np.insert(symbols.astype(np.int32), offsets[1:], self.word_end)
         bounds = offsets + np.arange(words + 1)
         for first in range(0, words, _MERGE_WORDS):
             part = closed[bounds[first] : bounds[min(first + _MERGE_WORDS, words)]]
             part[:] = self._merge_rounds(part.copy())
-        closed = closed[closed >= 0]
-        ends = closed == self.word_end
-        return closed[~ends], np.append(0, np.flatnonzero(ends) - np.arange(words))
+        return closed[closed != self.word_end]
 
     def _merge_rounds(self, symbols: np.ndarray) -> np.ndarray:
         """Each final token at the place of its first symbol, and -1 at the other places."""

@@ -34,7 +34,8 @@ def cut_pieces(
 
     Only a document beyond ``capacity`` is cut, and only its first piece may be shorter than that.
     ``tokens`` holds little-endian unsigned 32-bit ids. A null or empty text gives ``end_id`` alone.
-    Every row gives its own pieces, whether or not its id is null or repeated.
+    Every row gives its own pieces, whether or not its id is null or repeated. Other columns are
+    left behind.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 
@@ -61,6 +62,7 @@ def pack(
 
     Every ``length`` must lie from 1 to ``capacity``. The ``order`` columns decide which of the
     pieces of one length goes where; repeated rows get places of their own. No rows give no rows.
+    Columns of the two added names are replaced.
     """
     held = pin(pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece")))
     inside = F.when(F.col("length").between(1, capacity), F.col("length"))

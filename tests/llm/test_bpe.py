@@ -3,6 +3,8 @@
 import json
 from functools import cache
 from itertools import pairwise
+from string import ascii_lowercase
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,26 @@ def test_any_texts_get_the_librarys_ids_and_decoding(name, texts):
     assert spellings.decode(ids, offsets).to_pylist() == library.decode_batch(expected, False)
 
 
+@both_tokenizers
+@settings(deadline=None, database=None, max_examples=300)
+@given(parts=st.lists(st.sampled_from(["a", "aaaaaaa", "the", "ing", "ab", "é", "inter", "s"])))
+def test_a_word_gets_the_same_ids_however_it_is_cut_into_segments(name, parts):
+    (encoder, _, library), word = loaded(name), "".join(parts)
+    with patch.multiple(bpe, _LONG_WORD=6, _SEGMENT=3):
+        ids, _ = encoder.encode(pa.array([word]))
+    assert ids.tolist() == library.encode(word, add_special_tokens=False).ids
+
+
+@both_tokenizers
+def test_an_unbroken_word_of_a_megabyte_is_encoded_exactly(name):
+    encoder, _, library = loaded(name)
+    prose = Prose(2)
+    letters = prose.choices(ascii_lowercase, k=500_000)
+    word = "".join([*prose.words(80_000), "a" * 100_001, *letters])
+    ids, _ = encoder.encode(pa.array([word]))
+    assert ids.tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 @both_tokenizers
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(name):
     _, spellings, library = loaded(name)
