@@ -21,7 +21,7 @@ from paylens.llm.batches import Columns, as_flat, map_groups, map_partitions, sp
 from paylens.llm.components import components, with_component
 from paylens.llm.corpus import broadcast_if_light
 from paylens.llm.hnsw import Graph
-from paylens.llm.hot_keys import pin_counts
+from paylens.llm.hot_keys import HotKeys, pin_counts
 from paylens.llm.shard_links import RangeSearch, unit_rows
 from paylens.runtime import pin
 
@@ -52,18 +52,19 @@ def near_duplicates(
 
     A row is linked with nothing if its id, label or vector is null, or the vector is empty, zero
     or has a null or non-finite component. Vectors of different lengths are not compared. Repeated
-    rows link like any equal vectors, and rows that share an id share a component.
+    rows link like any equal vectors, and rows that share an id share a component. Other columns are
+    ignored, and no vectors give no rows.
     """
     typed = embeddings.selectExpr(
         "bigint(vec_id) AS vec_id", "label", "cast(embedding AS array<double>) AS vector"
     )
-    keyed = typed.selectExpr(
-        "vec_id",
-        "vector",
-        f"if({_LINKABLE}, xxhash64(label, size(vector)), NULL) AS space",
+    # A row that links with nothing gets a space of its own, so that such rows make no hot key.
+    keyed = typed.selectExpr("*", f"{_LINKABLE} AS linkable").selectExpr(
+        "* EXCEPT (label)",
+        "if(linkable, xxhash64(label, size(vector)), xxhash64(vec_id, 'alone')) AS space",
         "array(xxhash64(0, vector), xxhash64(1, vector)) AS digest",
     )
-    equal = keyed.where("space IS NOT NULL").groupBy("space", "digest")
+    equal = keyed.where("linkable").groupBy("space", "digest")
     folded = equal.agg(
         F.min("vec_id").alias("first"),
         F.count("*").alias("count"),
@@ -71,17 +72,18 @@ def near_duplicates(
     )
     numbered = folded.withColumn("slot", F.monotonically_increasing_id())
     classes, hot = pin_counts(numbered, "space", "digest")
+    shards, hot_spaces = _shards_per_space(classes, shard_vectors)
 
     link = partial(_link_tiles, threshold=threshold, min_recall=min_recall)
     schema = "space long, slot long, links long, a long, b long, beam int, recall double"
-    found = pin(map_partitions(_tiles(_graphs(classes, shard_vectors)), link, schema))
+    found = pin(map_partitions(_tiles(_graphs(hot_spaces.join(classes, shards))), link, schema))
     totals = found.groupBy("slot").agg(F.sum("links").alias("links"))
     audits = found.groupBy("space").agg(F.expr("max(beam) beam"), F.expr("min(recall) recall"))
     counted = classes.drop("vector").join(totals, "slot", "left")
-    rows = pin(hot.join(keyed.drop("vector"), counted, "left"))
+    rows = pin(hot.join(keyed.drop("vector", "linkable"), counted, "left"))
 
     connected = components(found.select("a", "b").union(rows.select("first", "vec_id")))
-    audited = rows.join(broadcast_if_light(audits), "space", "left")
+    audited = hot_spaces.join(rows, broadcast_if_light(audits), "left")
     return with_component(audited, connected, "vec_id", "component_id").selectExpr(
         "vec_id",
         "coalesce(count - 1, 0) + coalesce(links, 0) AS n_links",
@@ -92,13 +94,17 @@ def near_duplicates(
     )
 
 
-def _graphs(classes: DataFrame, shard_vectors: int) -> DataFrame:
-    """One row per shard, with its packed members and graph."""
+def _shards_per_space(classes: DataFrame, shard_vectors: int) -> tuple[DataFrame, HotKeys]:
+    """How many ``shards`` each space needs, and the spaces with very many rows."""
     needed = f"greatest(count(*) / {shard_vectors}, sum(size(vector)) / {_SHARD_COMPONENTS})"
-    shards = classes.groupBy("space").agg(F.expr(f"int(ceil({needed})) AS shards"))
-    dealt = classes.join(broadcast_if_light(shards), "space").selectExpr(
-        "*", "int(pmod(digest[0], shards)) AS shard", "digest[1] AS lot"
-    )
+    sizes = F.expr(f"int(ceil({needed})) AS shards"), F.sum("count").alias("count")
+    spaces, hot = pin_counts(classes.groupBy("space").agg(*sizes), "space")
+    return broadcast_if_light(spaces.drop("count")), hot
+
+
+def _graphs(classes: DataFrame) -> DataFrame:
+    """One row per shard, with its packed members and graph."""
+    dealt = classes.selectExpr("*", "int(pmod(digest[0], shards)) AS shard", "digest[1] AS lot")
     schema = "space long, shard int, shards int, members binary, graph binary"
     return pin(map_groups(spread(dealt, "space", "shard"), ["space", "shard"], _build, schema))
 

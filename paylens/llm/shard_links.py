@@ -73,15 +73,22 @@ class RangeSearch:
             beam *= 2
 
     def link(self, queries: np.ndarray, weights: np.ndarray, min_recall: float) -> Links:
-        """Search for all queries. If they are the members themselves, each pair counts once."""
+        """Search for all queries.
+
+        If they are the members themselves, a pair counts once, whichever of the two found it.
+        """
         beam, recall = self.audited_beam(queries, min_recall)
         size = len(self.members)
         counts, roots = np.zeros(len(weights), np.int64), np.arange(len(weights))
         if queries is self.members:
             roots[size:] -= size
+        found = np.zeros((size, -(-size // 8)), np.uint8)
         for first in range(0, len(queries), _BATCH):
             marks = self.linked(queries[first : first + _BATCH], beam)
             if queries is self.members:
+                found[first : first + _BATCH] = np.packbits(marks, axis=1)
+                finders = found[:, first // 8 : (first + _BATCH) // 8]
+                marks |= np.unpackbits(finders.T.copy(), axis=0, count=len(marks)).view(bool)
                 marks = np.tril(marks, first - 1)
             askers, nodes = np.divmod(np.flatnonzero(marks), size)
             askers += size + first

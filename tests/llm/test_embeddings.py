@@ -1,6 +1,7 @@
 """Embedding groups and graph recall against all cosines."""
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -18,8 +19,10 @@ def near_copies(draw: np.random.Generator, vectors: np.ndarray, noise: float) ->
     return unit_rows(vectors + noise * unit_rows(draw.normal(size=vectors.shape)))
 
 
-@pytest.mark.parametrize("shard_vectors", [16_384, 300])
-def test_links_and_groups_equal_brute_force(spark, shard_vectors):
+@pytest.mark.parametrize(
+    "settings", [{}, {"min_recall": 1.0}, {"min_recall": 1.0, "shard_vectors": 300}]
+)
+def test_links_and_groups_equal_brute_force(spark, settings):
     draw = np.random.default_rng(0)
     base = unit_rows(draw.normal(size=(600, 24)))
     steps = [base, near_copies(draw, base[:150], 0.38), near_copies(draw, base[[0] * 300], 0.1)]
@@ -28,7 +31,7 @@ def test_links_and_groups_equal_brute_force(spark, shard_vectors):
     rows = zip(ids, (3 * vectors).tolist(), labels.astype(int).tolist())
 
     table = spark.createDataFrame(rows, SCHEMA)
-    found = embeddings.near_duplicates(table, min_recall=1.0, shard_vectors=shard_vectors)
+    found = embeddings.near_duplicates(table, **settings)
 
     linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
     least = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
@@ -67,3 +70,14 @@ def test_audits_widen_the_beam_of_a_poor_graph_until_recall_holds():
         assert links.recall >= 0.99 and links.counts[4000:].mean() >= 0.97
         beams.append(links.beam)
     assert beams[0] <= 4 * FIRST_BEAM < beams[1]
+
+
+@pytest.mark.parametrize("only_answer", [3, 290])
+def test_a_pair_counts_once_even_if_only_one_of_the_two_finds_it(only_answer):
+    members = unit_rows(np.random.default_rng(2).normal(size=(301, 64)))
+    members[290] = members[3]
+    graph = SimpleNamespace(search=lambda queries, beam: np.full((len(queries), 1), only_answer))
+
+    links = RangeSearch(graph, members, 0.93).link(members, np.ones(602, np.int64), 0)
+
+    assert np.flatnonzero(links.counts).tolist() == [3, 301 + 290] and links.roots[290] == 3
