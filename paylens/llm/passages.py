@@ -52,7 +52,8 @@ def remove_repeated_passages(
     """Cut the spans that ``repeated_spans`` finds out of ``text``, with the space after each.
 
     Adds ``spans``, as ``(first_word, end_word, source_id)`` in order, and ``removed_words``. Every
-    row stays. A null text stays null, and one that repeats as a whole becomes empty.
+    row stays, so no documents give no rows. A null text stays null, and one that repeats as a whole
+    becomes empty. Columns of the two added names are replaced.
     """
     span = F.struct("first_word", "end_word", "source_id")
     found = repeated_spans(docs, min_words, group_size).groupBy("doc")

@@ -39,7 +39,7 @@ _CONTEXT_CHARS = 60
 _WORDS_BEFORE, _WORDS_AFTER = 3, 2
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[^\W\d_][^\W\d_A-Z]*")
 _WORD_LETTERS = range(12, 2, -1)
-_MIN_SIGHTINGS, _MAX_WORDS = 5, 20_000
+_MIN_SIGHTINGS = 5
 
 
 class Candidate(NamedTuple):
@@ -61,6 +61,10 @@ class Candidate(NamedTuple):
         """The words before the value, nearest first, and then those after it."""
         return _words(self.before)[::-1][:_WORDS_BEFORE] + _words(self.after)[:_WORDS_AFTER]
 
+    def path_words(self) -> list[str]:
+        """The words of the path, last first. A name without a folder or an extension has none."""
+        return _words(self.path)[::-1] if re.search(r"[/\\.]", self.path) else []
+
 
 def candidates_in(text: str, path: str) -> list[Candidate]:
     """The candidates of a text in order, none overlapping another."""
@@ -89,12 +93,15 @@ class Lexicon:
     def learn(
         cls, candidates: Sequence[Candidate], labels: Sequence[bool], words: Iterable[str] = ()
     ) -> Lexicon:
-        """The dictionary holds ``words`` and the words that recur in the findings."""
-        seen = (set(_words(f"{c.before} {c.value} {c.after} {c.path}")) for c in candidates)
+        """The dictionary holds ``words`` and those that recur in findings, outside of secrets."""
+        seen = (
+            set(_words(f"{each.before} {'' if is_secret else each.value} {each.after} {each.path}"))
+            for each, is_secret in zip(candidates, labels)
+        )
         return cls(
             frozenset([*_recurring(seen), *map(str.lower, words)]),
             _log_odds([set(candidate.neighbours()) for candidate in candidates], labels),
-            _log_odds([set(_words(candidate.path)) for candidate in candidates], labels),
+            _log_odds([set(candidate.path_words()) for candidate in candidates], labels),
         )
 
     def features(self, candidate: Candidate) -> list[float]:
@@ -104,7 +111,7 @@ class Lexicon:
             len(value),
             *_character_features(value),
             self.coverage(value),
-            *_summary(self.path_odds, _words(candidate.path)[::-1]),
+            *_summary(self.path_odds, candidate.path_words()),
             *_summary(self.neighbour_odds, candidate.neighbours()),
             *(candidate.rule == rule for rule in RULES),
         ]
@@ -135,8 +142,8 @@ def _words(text: str) -> list[str]:
 
 
 def _recurring(word_sets: Iterable[set[str]]) -> list[str]:
-    counts = Counter(word for words in word_sets for word in sorted(words))
-    return [word for word, count in counts.most_common(_MAX_WORDS) if count >= _MIN_SIGHTINGS]
+    counts = Counter(word for words in word_sets for word in words)
+    return [word for word, count in counts.items() if count >= _MIN_SIGHTINGS]
 
 
 def _log_odds(word_sets: list[set[str]], labels: Sequence[bool]) -> dict[str, float]:

@@ -1,11 +1,13 @@
 """Labelled findings to start from, for a team that has not yet labelled findings of its own.
 
-Every value here is made up. Secrets are random draws in public formats. The others are what a
-pattern takes for a secret: placeholders, pointers to settings, checksums and identifiers.
+Every value here is made up. Secrets are random draws in public formats, and passwords of the kind
+that people choose. The others are what a pattern takes for a secret: placeholders, pointers to
+settings, checksums, names, links, encoded data and public identifiers.
 """
 
 from __future__ import annotations
 
+import base64
 import random
 import string
 
@@ -32,6 +34,16 @@ _PROSE = """
     the and with for this that from use set then when server client user account service request
     file report version release table index data page handler manager response update config
 """.split()
+_CODE = """
+    self this env environ process settings config options args params request form data input vault
+""".split()
+_ID_HINTS = """
+    order invoice tracking parcel shipment booking ticket serial reference receipt transaction
+    customer product catalog batch case record document device job event number code
+""".split()
+_LINK_PARTS = """
+    www docs drive video watch channel playlist share view edit item post album track static images
+""".split()
 _LIVE_PATHS = "deploy/.env config/production.yml src/settings.py infra/main.tf home/.netrc".split()
 _SAMPLE_PATHS = "docs/guide.md README.md tests/fixtures.json examples/demo.py yarn.lock".split()
 
@@ -50,12 +62,12 @@ _CARRIERS = [
     '{name} = "{value}"',
     "{name}: {value}",
     '"{name}": "{value}"',
-    "postgres://app:{value}@db.example.com/main",
+    "{scheme}://{user}:{value}@{host}/main",
     "Authorization: Bearer {value}",
 ]
 
 
-def starter_findings(spark: SparkSession, snippets: int = 4000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, snippets: int = 6000, seed: int = 0) -> DataFrame:
     """The candidates of made-up snippets, half of them secrets, labelled in ``is_secret``."""
     writer, rows = _Writer(seed), []
     for number in range(snippets):
@@ -68,8 +80,10 @@ def starter_findings(spark: SparkSession, snippets: int = 4000, seed: int = 0) -
 class _Writer(random.Random):
     def snippet(self, is_secret: bool) -> tuple[str, str]:
         """A text with one finding, and a path that leans the same way but does not give it away."""
-        real = self._provider_key, self._credential, self._credential, self._loose_key, self._block
-        harmless = self._sample_key, self._placeholder, self._placeholder, self._digest, self._name
+        real = [self._provider_key, self._loose_key, self._block]
+        real += [self._credential, self._password] * 2
+        harmless = [self._sample_key, self._pointer, self._digest, self._name, self._encoded]
+        harmless += [self._placeholder, self._link, self._public_id] * 2
         finding = self.choice(real if is_secret else harmless)()
         paths = _LIVE_PATHS if is_secret == (self.random() < 0.75) else _SAMPLE_PATHS
         path = self.choice(["", self.choice(paths)])
@@ -85,7 +99,49 @@ class _Writer(random.Random):
 
     def _carried(self, value: str) -> str:
         name = self.choice([str.lower, str.upper])(self.choice(_SECRET_NAMES))
-        return self.choice(_CARRIERS).format(name=name, value=value)
+        return self.choice(_CARRIERS).format(
+            name=self.choice(["", "", f"{self._word()}_"]) + name,
+            value=value,
+            scheme=self.choice(["postgres", "mysql", "redis", "mongodb", "amqp", "ftp"]),
+            user=self.choice(["app", "admin", "root", "user", self._word()]),
+            host=self.choice(["db", "localhost", "db.example.com", self._word()]),
+        )
+
+    def _word(self) -> str:
+        """Something that can be pronounced, and that stands for a word of any language."""
+        sounds = ("bcdfghlmnprstw", 1, 2), ("aeiouy", 1), ("lnrst", 0, 1)
+        return "".join(self._draw(*sound) for sound in sounds * self.randint(1, 3))
+
+    def _password(self) -> str:
+        case, glue = self.choice([str.lower, str.title]), self.choice(["", "", "", "-", "_"])
+        words = glue.join(case(self._word()) for _ in range(self.choice([1, 1, 2, 3, 4])))
+        disguised = words.translate(str.maketrans("aeios", "@310$"))
+        ending = self.choice(["", "123", self._draw(string.digits, 1, 4)]) + self._draw("!#*", 0, 1)
+        return self._carried(self.choice([words, words, words, disguised]) + ending)
+
+    def _pointer(self) -> str:
+        name = self.choice([str.lower, str.upper])(self.choice(_SECRET_NAMES))
+        owner = ".".join(self.sample(_CODE, self.randint(1, 2)))
+        forms = [f"{owner}.{name}", f"{owner}.get(", f"{owner}[", f"${name}", f"{{{{{name}}}}}"]
+        return self._carried(self.choice([*forms, f"${{{self._word()}_{name}}}".upper()]))
+
+    def _link(self) -> str:
+        host = f"{self.choice(_LINK_PARTS)}.{self._word()}.{self.choice(['com', 'org', 'net'])}"
+        folders = "/".join(self.sample([*_LINK_PARTS, *"dpsv", self._word()], self.randint(1, 3)))
+        name = self._draw(self.choice([_HEX, _BASE62, _BASE62 + "-_"]), 16, 48)
+        ending = self.choice(["", "", ".png", f"/{self.choice(_LINK_PARTS)}"])
+        return f"https://{host}/{folders}{self.choice(['/', '/', '?id=', '?list='])}{name}{ending}"
+
+    def _encoded(self) -> str:
+        data = base64.b64encode(self.randbytes(self.randint(24, 400))).decode()
+        kind = self.choice(["image/png", "image/jpeg", "font/woff", "application/pdf"])
+        return self.choice([f"data:{kind};base64,", "base64 ", "content: ", "sha512-"]) + data
+
+    def _public_id(self) -> str:
+        alphabet = self.choice([_BASE62, _BASE32, string.digits * 6 + string.ascii_uppercase])
+        hint = self.choice([*_ID_HINTS, self._word(), self._word(), self._word()])
+        opening = self.choice([" ", " id ", " number: ", "_id=", f" {hint[:3]}_", " #", " is "])
+        return hint + opening + self._draw(alphabet, 20, 32)
 
     def _provider_key(self) -> str:
         prefix, alphabet, length = self.choice(_PROVIDERS)

@@ -84,7 +84,9 @@ def scan(
 
     ``findings`` lists every candidate with its character span in the original text, its rule, its
     score, and whether that reached ``threshold``. The values are not repeated there. The column
-    ``path`` may be null or absent. Every row stays, and a null or empty text stays as it is.
+    ``path`` may be null, absent or no path, and is then unknown. Every row stays, so no documents
+    give no rows, and a null or empty text stays as it is. Columns of the two added names are
+    replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
