@@ -1,8 +1,9 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to clean ones and their places in training sequences, in five stages.
 
 Each stage takes a session, the documents that the one before it kept, and the corpus folder. Its
 result is written to shared storage and read back, so a lost executor costs one stage's tasks at
-most. The operators' docstrings say what becomes of null, empty and repeated rows.
+most. Every stage reads whole texts and gives no rows for no documents. All but the last keep every
+column, whatever its name, and nulls in it.
 """
 
 from __future__ import annotations
@@ -13,32 +14,53 @@ from pyspark.sql import functions as F
 from paylens.llm import lines, minhash, queries, secret_scan, toxicity
 from paylens.llm.corpus import read
 from paylens.runtime import new_work_folder
+from paylens.sources.files import read_text, write_text
+from paylens.sources.overlap import require_apart
+from paylens.sources.tables import write_table
+from paylens.sources.warehouse import fingerprint, has_table
+
+_INPUTS = ("documents", "labels", "findings")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the model trained on the folder's labels does not reject."""
+    """Keep the documents that the model trained on the folder's labels does not reject.
+
+    A null or empty text has no sign of abuse. Equal texts and repeated rows share one verdict.
+    """
     scored = toxicity.score(_wrapped(docs), queries.toxicity_model(spark, folder))
     return scored.where("predicted = 0").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove repeated lines, and the documents that had nothing else."""
+    """Remove repeated lines, and the documents that had nothing else.
+
+    A line stays where the id is smallest. Null and blank texts stay, as do repeats of a row.
+    """
     cleaned = lines.deduplicate_lines(_wrapped(docs))
     return _rewritten(cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return minhash.drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of near copies.
+
+    The lines that a near copy has lost are the very ones that made it one, so documents are also
+    compared as the folder holds them. Rows without words or an id stay, and rows that share an id
+    stay or go together.
+    """
+    originals = lines.fuller_versions(docs, read(spark, folder, "documents"))
+    return minhash.drop_near_duplicates(docs, originals)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Mask credentials. Every document stays."""
+    """Mask credentials. Every row stays, repeated or not, and so does a null or empty text."""
     return _rewritten(secret_scan.scan(_wrapped(docs), queries.secret_model(spark, folder)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and say where each piece lies in the training sequences."""
+    """Tokenise the documents and say where each piece lies in the training sequences.
+
+    A null or empty text is the end token alone, and repeated rows get places of their own.
+    """
     return queries.packing_manifest(docs)
 
 
@@ -55,17 +77,29 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply the stages to the documents of the corpus folder ``sf_dir``; return the last result.
 
     Each result stays as a Parquet table, named after its stage, under ``target``. That is a new
-    folder on shared storage unless one is given, and it must not hold such tables yet.
+    folder on shared storage unless one is given. Running again on the same target skips the stages
+    that were finished, unless the folder's tables have changed since.
     """
     target = target or new_work_folder(spark, "corpus")
-    docs = read(spark, sf_dir, "documents")
+    inputs = {name: read(spark, sf_dir, name) for name in _INPUTS if has_table(spark, sf_dir, name)}
+    require_apart(spark, [f"{target}/{name}" for name, _ in STAGES], inputs)
+    basis = " ".join(fingerprint(spark, sf_dir, name) for name in inputs)
+    docs, resuming = read(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{target}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{target}/{name}")
+        resuming = resuming and read_text(spark, f"{target}/{name}/_basis") == basis
+        if not resuming:
+            write_table(stage(spark, docs, sf_dir), f"{target}/{name}")
+            write_text(spark, f"{target}/{name}/_basis", basis)
+        docs = spark.read.parquet(f"{target}/{name}")
     return docs
 
 
+def write_sequences(spark: SparkSession, target: str) -> None:
+    """Write the token ``sequences`` of a finished ``run`` beside their manifest."""
+    docs = spark.read.parquet(f"{target}/{STAGES[-2][0]}")
+    write_table(queries.token_sequences(docs), f"{target}/sequences")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole ``row``, whose columns they then cannot replace."""
     inputs = [name for name in ("doc_id", "text", "source") if name in docs.columns]
