@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from paylens.llm.arrays import narrowed, offsets_of, pack, unpack
 from paylens.llm.batches import Columns, map_partitions, map_slices
 from paylens.llm.corpus import whole_text
+from paylens.llm.hot_keys import HotKeys
 from paylens.llm.wand import QueryBlock, Searcher, Shard
 from paylens.llm.words import split_terms
 from paylens.runtime import pin, pin_and_measure
@@ -51,7 +52,8 @@ class Index:
         """Index every whole text by its lower-cased runs of letters and digits.
 
         A null or empty text is a document of length 0. Rows without an id are left out. Repeated
-        rows are documents of their own, and are each returned.
+        rows are documents of their own, and are each returned. Other columns are ignored, and an
+        index of no documents finds nothing.
         """
         texts = docs.select(whole_text().alias("text"), F.col("doc_id").cast("long")).dropna()
         schema = "shard binary, documents long, words long"
@@ -108,7 +110,8 @@ class Index:
         listed = map_slices(self.shards.select("shard"), _vocabulary, "term long, holders long")
         frequencies = pin(listed.groupBy("term").agg(F.sum("holders").alias("df")))
         rarity = f"ln(1 + ({self.documents} - df + 0.5D) / (df + 0.5D))"
-        joined = asked.join(frequencies, "term")
+        common = HotKeys(asked.groupBy("term").count(), "term", most=queries.count())
+        joined = common.join(asked, frequencies)
         return joined.selectExpr("query_id", "term", "count", f"{rarity} AS rarity", "topic")
 
     def _waves(self) -> Iterator[DataFrame]:

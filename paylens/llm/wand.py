@@ -4,9 +4,10 @@ WAND scores a document only if the sum of its terms' upper bounds reaches the k-
 far, and block-max WAND (Ding and Suel, 2011) takes those bounds from the block of the posting list
 that the document lies in. Here that test is made for a window of documents and many queries at
 once, in place of moving cursors one posting at a time. Short lists are read whole, since their
-postings are their own tightest bounds. Long lists, which hold nearly all postings, are read only
-in windows that pass. Documents are numbered longest first, which makes the blocks tight and lets
-the thresholds rise early.
+postings are their own tightest bounds. For long lists the index stores block maxima and skip
+pointers, and a window's postings are decoded only once a query that has the term passes the test
+there. Documents are numbered longest first, which makes the blocks tight and lets the thresholds
+rise early.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ _WINDOW_DOCS = _BLOCKS * _BLOCK_DOCS
 # A list is long if reading it would touch more than this share of all query and document pairs.
 _LONG_SHARE = 2e-3
 _MAX_LONG_LISTS = 1024
+# Only a term that one document in so many holds gets block maxima, each of one byte.
+_FREQUENT = 48
+_COUNTLESS = 255
 _ROW_POSTINGS = 8
 _STEP_QUERIES = 768
 # Sums in single precision are raised by more than they can have lost.
@@ -38,7 +42,11 @@ _TIE = 10.0**-SCORE_DECIMALS
 
 
 class Shard(NamedTuple):
-    """Term i occurs ``counts[j]`` times in document ``docs[j]``, for j from ``offsets[i]`` on."""
+    """Term i occurs ``counts[j]`` times in document ``docs[j]``, for j from ``offsets[i]`` on.
+
+    For the term ``frequent[f]``, window w starts at ``skips[w, f]`` postings into its list, and no
+    document of block b has it more than ``peaks[w, b, f]`` times.
+    """
 
     doc_ids: np.ndarray
     lengths: np.ndarray
@@ -46,6 +54,9 @@ class Shard(NamedTuple):
     offsets: np.ndarray
     docs: np.ndarray
     counts: np.ndarray
+    frequent: np.ndarray
+    skips: np.ndarray
+    peaks: np.ndarray
 
     @classmethod
     def of(cls, doc_ids: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> Shard:
@@ -59,8 +70,9 @@ class Shard(NamedTuple):
         firsts = np.flatnonzero(run_starts(keys))
         terms, docs = np.divmod(keys[firsts], len(order))
         offsets = offsets_of(np.bincount(terms))
-        postings = map(narrowed, (offsets, docs, np.diff(firsts, append=len(keys))))
-        return cls(doc_ids[order], lengths[order], np.asarray(coded.dictionary)[by_hash], *postings)
+        postings = offsets, docs, np.diff(firsts, append=len(keys))
+        lists = map(narrowed, (*postings, *_blocks_of_lists(*postings, len(order))))
+        return cls(doc_ids[order], lengths[order], np.asarray(coded.dictionary)[by_hash], *lists)
 
 
 class QueryBlock(NamedTuple):
@@ -76,30 +88,26 @@ class QueryBlock(NamedTuple):
 
 
 class Searcher:
-    """The lists of a shard that a block of queries asks for, as BM25 impacts and block maxima."""
+    """The lists of a shard that a block of queries asks for, decoded as far as they are needed."""
 
     def __init__(self, shard: Shard, block: QueryBlock, k1: float, b: float, mean_length: float):
-        self._doc_ids, self._block = shard.doc_ids, block
-        self._windows = -(-len(shard.doc_ids) // _WINDOW_DOCS)
-        damping = k1 * (1 - b + b * shard.lengths / mean_length)
+        self._shard, self._block, self._k1 = shard, block, k1
+        self._windows = len(shard.peaks)
+        self._damping = k1 * (1 - b + b * shard.lengths / mean_length)
+        self.windows_scored = self.windows_skipped = self.postings_decoded = 0
         shared, terms = find(shard.terms, block.terms)
         starts, sizes = np.zeros((2, len(block.terms)), np.int64)
         starts[shared], sizes[shared] = shard.offsets[terms], np.diff(shard.offsets)[terms]
 
-        def postings(lists: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-            places = ranges(starts[lists], sizes[lists])
-            docs, counts = shard.docs[places], shard.counts[places]
-            return docs, counts / (counts + damping.take(docs)) * (k1 + 1)
-
-        shares = sizes * block.askers / (len(shard.doc_ids) * len(block.query_ids))
-        long = np.flatnonzero(shares > _LONG_SHARE)
-        long = long[np.argsort(-shares[long])[:_MAX_LONG_LISTS]]
-        table = np.zeros((self._windows * _WINDOW_DOCS, len(long)))
-        docs, impacts = postings(long)
-        table[docs, np.repeat(np.arange(len(long)), sizes[long])] = impacts
-        self._table = table.reshape(self._windows, _WINDOW_DOCS, len(long))
-        self._rough_table = self._table.astype(np.float32)
-        self._block_maxima = np.concatenate(_block_maxima(self._rough_table))
+        asked, stored = find(shard.frequent, terms)
+        shares = (sizes * block.askers)[shared[asked]] / len(shard.doc_ids) / len(block.query_ids)
+        chosen = np.argsort(-shares)[: min(np.count_nonzero(shares > _LONG_SHARE), _MAX_LONG_LISTS)]
+        long, stored = shared[asked[chosen]], stored[chosen]
+        self._skips = starts[long] + shard.skips[:, stored]
+        self._block_maxima = self._greatest_impacts(shard.peaks.take(stored, axis=2))
+        self._table = np.zeros((self._windows, _WINDOW_DOCS, len(long)))
+        self._rough_table = np.zeros(self._table.shape, np.float32)
+        self._is_decoded = np.zeros((self._windows, len(long)), bool)
 
         # Short lists are padded to whole rows, because NumPy gathers rows faster than numbers.
         sizes[long] = 0
@@ -107,12 +115,11 @@ class Searcher:
         self._docs = np.zeros((rows[-1], _ROW_POSTINGS), shard.docs.dtype)
         self._impacts = np.zeros(self._docs.shape)
         slots = ranges(rows[:-1] * _ROW_POSTINGS, sizes)
-        self._docs.ravel()[slots], self._impacts.ravel()[slots] = postings(slice(None))
+        self._docs.ravel()[slots], self._impacts.ravel()[slots] = self._decode(starts, sizes)
 
         columns = np.full(len(sizes), -1)
         columns[long] = np.arange(len(long))
         self._lists = np.column_stack([columns, rows[:-1], np.diff(rows)]).astype(np.int32)
-        self.windows_scored = self.windows_skipped = 0
 
     def top(self, floors: np.ndarray, k: int) -> Iterator[list[np.ndarray]]:
         """Query ids, document ids and scores: each query's best ``k`` that reach its floor."""
@@ -127,7 +134,31 @@ class Searcher:
             long[owners_of(offsets), columns] = weights
             short = self._read_short_lists(first_rows, row_counts, weights, offsets - offsets[0])
             rows, docs, scores = self._walk(long[:, :-1], short, floors[first:][: len(long)], k)
-            yield _best(block.query_ids[first + rows], self._doc_ids[docs], scores, k)
+            yield _best(block.query_ids[first + rows], self._shard.doc_ids[docs], scores, k)
+
+    def _greatest_impacts(self, peaks: np.ndarray) -> np.ndarray:
+        """Per block and long list, the impact of the greatest count in the shortest document."""
+        padded = np.pad(self._damping, (0, -len(self._damping) % _WINDOW_DOCS), "edge")
+        least = -_block_maxima(-padded.astype(np.float32).reshape(self._windows, -1, 1))
+        saturation = np.where(peaks == _COUNTLESS, 1, peaks / np.maximum(peaks + least, 1))
+        return np.concatenate(saturation * np.float32(self._k1 + 1))
+
+    def _decode(self, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and BM25 impacts of some runs of postings."""
+        places = ranges(starts, sizes)
+        self.postings_decoded += len(places)
+        docs, counts = self._shard.docs[places], self._shard.counts[places]
+        return docs, counts / (counts + self._damping.take(docs)) * (self._k1 + 1)
+
+    def _decode_window(self, window: int, weights: np.ndarray) -> None:
+        """Decode the window of each long list that a row of ``weights`` is the first to need."""
+        lists = np.flatnonzero(~self._is_decoded[window] & (weights.sum(axis=0) > 0))
+        starts, ends = self._skips[window : window + 2, lists]
+        docs, impacts = self._decode(starts, ends - starts)
+        rows = (docs % _WINDOW_DOCS).astype(np.int64)
+        cells = rows * weights.shape[1] + np.repeat(lists, ends - starts)
+        self._table[window].ravel()[cells] = self._rough_table[window].ravel()[cells] = impacts
+        self._is_decoded[window, lists] = True
 
     def _read_short_lists(
         self, first_rows: np.ndarray, counts: np.ndarray, weights: np.ndarray, offsets: np.ndarray
@@ -161,7 +192,9 @@ class Searcher:
             live = np.flatnonzero(bounds[:, window] >= needed)
             self.windows_scored += len(live)
             self.windows_skipped += len(weights) - len(live)
-            rough = rough_weights[live] @ self._rough_table[window].T + short[live, window]
+            asking = rough_weights[live]
+            self._decode_window(window, asking)
+            rough = asking @ self._rough_table[window].T + short[live, window]
             live = live[rough.max(axis=1) * _ROUGH_MARGIN >= needed[live]]
             scores = weights[live] @ self._table[window].T + short[live, window]
             best[live] = np.partition(np.hstack([best[live], scores]), -k, axis=1)[:, -k:]
@@ -173,6 +206,20 @@ class Searcher:
         return rows[still], docs[still], scores[still].round(SCORE_DECIMALS)
 
 
+def _blocks_of_lists(
+    offsets: np.ndarray, docs: np.ndarray, counts: np.ndarray, documents: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's ``frequent`` terms, with their ``skips`` and ``peaks``."""
+    sizes, windows = np.diff(offsets), -(-documents // _WINDOW_DOCS)
+    frequent = np.flatnonzero((sizes * _FREQUENT >= documents) & (sizes > 1))
+    places, owners = ranges(offsets[frequent], sizes[frequent]), offsets_of(sizes[frequent])
+    table = np.zeros((windows * _WINDOW_DOCS, len(frequent)), np.uint8)
+    table[docs[places], owners_of(owners)] = np.minimum(counts[places], _COUNTLESS)
+    table = table.reshape(windows, _WINDOW_DOCS, len(frequent))
+    skips = np.pad(np.count_nonzero(table, axis=1).cumsum(axis=0), ((1, 0), (0, 0)))
+    return frequent, skips, _block_maxima(table)
+
+
 def _block_maxima(windows: np.ndarray) -> np.ndarray:
     """Reduce the second axis from the documents of a window to its blocks."""
     return reduce(np.maximum, np.split(windows, _BLOCK_DOCS, axis=1))

@@ -75,3 +75,15 @@ def test_windows_that_cannot_reach_the_threshold_are_skipped():
 
     assert doc_ids.tolist() == [0, 1, 2, 3, 4]
     assert (searcher.windows_scored, searcher.windows_skipped) == (1, 9)
+    assert searcher.postings_decoded == 128
+
+
+def test_the_postings_of_a_pruned_window_are_never_decoded():
+    lengths = np.array([300] * 10 + [2] * 1270)
+    shard = Shard.of(np.arange(1280), lengths, np.array([*[1] * 3000, *[1, 2] * 1270]))
+    block = QueryBlock(*map(np.array, ([0], [1], [1.0], [1], [0, 1], [0], [1])))
+    first_window_only = shard._replace(docs=shard.docs[:128], counts=shard.counts[:128])
+
+    ((_, doc_ids, _),) = Searcher(first_window_only, block, 1.2, 0.75, 4.3).top(np.zeros(1), 5)
+
+    assert doc_ids.tolist() == [0, 1, 2, 3, 4]
