@@ -58,8 +58,9 @@ def coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
 def unknown_states(spark: SparkSession, source: Source) -> DataFrame:
     """The slugs that the facts use but ``dim_state`` lacks: what to repair when the gate fails.
 
-    ``likely_state`` is the known slug with the same words, ignoring case, punctuation and ``&`` for
-    ``and``, or failing that the same words but for a last one. It is null unless exactly one fits,
+    The ``candidates`` are the known slugs with the ``same`` words, ignoring case, punctuation and
+    ``&`` for ``and``, or failing that those with the most of its first words, to which it only adds
+    ``extra_words``; ``match_kind`` says which. ``likely_state`` is null unless exactly one fits,
     which sets misspellings apart from states that are missing from the dimension.
     """
     states = read_table(spark, source, "dim_state")
@@ -73,17 +74,23 @@ def unknown_states(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("state")
         .agg(F.expr("count(*) AS fact_rows"), F.expr("count(DISTINCT table_name) AS tables"))
         .join(states, "state", "left_anti")
-        .selectExpr("*", f"array_join({words}, ' ') AS words")
-        .selectExpr("*", "regexp_replace(words, ' [^ ]+$', '') AS stem")
+        .selectExpr("*", f"{words} AS own")
+        .selectExpr("*", "explode(sequence(least(1, size(own)), size(own))) AS kept")
+        .selectExpr("*", "array_join(slice(own, 1, kept), ' ') AS words")
     )
-    slugs = F.expr("struct(count(*) AS slugs, min(state) AS state)")
-    known = states.groupBy(F.expr(f"array_join({words}, ' ')")).agg(slugs)
+    known = states.groupBy(F.expr(f"array_join({words}, ' ') AS words")).agg(
+        F.expr("count(*) AS slugs"), F.expr("min(state) AS slug")
+    )
+    fit = "struct(kept, IF(kept = size(own), 'same', 'extra_words') AS kind, slugs, slug)"
     return (
-        unknown.join(known.toDF("words", "same"), "words", "left")
-        .join(known.toDF("stem", "shorter"), "stem", "left")
-        .withColumn("fit", F.coalesce("same", "shorter"))
+        unknown.join(known, "words", "left")
+        .groupBy("state", "fact_rows", "tables")
+        .agg(F.expr(f"max({fit}) FILTER (WHERE slugs > 0) AS fit"))
         .selectExpr(
-            "state", "fact_rows", "tables", "IF(fit.slugs = 1, fit.state, NULL) AS likely_state"
+            "* EXCEPT (fit)",
+            "IF(fit.slugs = 1, fit.slug, NULL) AS likely_state",
+            "fit.kind AS match_kind",
+            "coalesce(fit.slugs, 0) AS candidates",
         )
     )
 

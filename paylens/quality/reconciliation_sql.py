@@ -26,12 +26,13 @@ WITH known AS (SELECT state, {_WORDS} AS words FROM dim_state),
 strangers AS (
     SELECT state, count(*) AS fact_rows, count(DISTINCT source) AS tables, {_WORDS} AS words
     FROM ({_MENTIONS}) ANTI JOIN dim_state USING (state) WHERE state IS NOT NULL GROUP BY state)
-SELECT state, fact_rows, tables, if(len(fits) = 1, fits[1], NULL) AS likely_state
-FROM (SELECT *, coalesce(
-          (SELECT list(state) FROM known WHERE known.words = s.words),
-          (SELECT list(state) FROM known
-           WHERE known.words = s.words[:greatest(len(s.words) - 1, 1)])
-      ) AS fits FROM strangers s)"""
+SELECT s.state, fact_rows, tables, if(count(*) = 1, min(known.state), NULL) AS likely_state,
+       CASE WHEN known.words = s.words THEN 'same'
+            WHEN known.words IS NOT NULL THEN 'extra_words' END AS match_kind,
+       count(known.state) AS candidates
+FROM strangers s LEFT JOIN known ON known.words = s.words[:greatest(len(known.words), 1)]
+GROUP BY s.state, fact_rows, tables, s.words, known.words
+QUALIFY row_number() OVER (PARTITION BY s.state ORDER BY len(known.words) DESC) = 1"""
 
 _LAYER = """(
     SELECT state, year, quarter, sum(txn_count)::BIGINT AS {layer}_count,

@@ -100,6 +100,7 @@ def test_misspelt_states_are_matched_only_when_one_fits(spark, tmp_path):
         "oak-and-ash-ut": "oak-&-ash",
         "elm north": "elm-north",
         "elm old": "elm",
+        "elm-north-union-territory": "elm-north",
         "Fir Top": None,
         "yew": None,
     }
