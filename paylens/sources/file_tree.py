@@ -6,7 +6,9 @@ file and hides names that start with ``_`` or ``.``. An ingest audit can afford
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.sources.files import exists, qualified
 
 _BATCH_BYTES = 32 * 1024 * 1024
+_BATCH_NAMES = 10_000
 
 
 def open_tree(spark: SparkSession, root: str) -> fs.SubTreeFileSystem:
@@ -50,11 +53,19 @@ def read_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFra
         for batch in batches:
             yield from batch.column("folder").to_pylist()
 
+    def subfolders(folder: str) -> Iterator[str]:
+        """On a mount the names are streamed, where a listing would look up every single one."""
+        if isinstance(tree.base_fs, fs.LocalFileSystem):
+            with os.scandir(tree.base_path + folder) as entries:
+                yield from (f"{folder}/{entry.name}" for entry in entries if entry.is_dir())
+        else:
+            yield from find(folder, fs.FileType.Directory, recursive=False)
+
     def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in names_in(batches):
             if tree.get_file_info(folder).type == fs.FileType.Directory:
-                subfolders = find(folder, fs.FileType.Directory, recursive=False)
-                yield pa.record_batch({"folder": pa.array(subfolders, pa.string())})
+                for names in batched(subfolders(folder), _BATCH_NAMES):
+                    yield pa.record_batch({"folder": pa.array(names, pa.string())})
 
     def read(path: str) -> bytes | None:
         try:
