@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from paylens.ingest.feeds import FEEDS
+from paylens.ingest.json_numbers import has_inexact_number, replace_inexact_numbers
 from paylens.ingest.large_files import outline, pieces, read_piece
 from paylens.operators.ranking import per_group
 from paylens.runtime import prepare_python_workers, scratch_folder
@@ -46,8 +47,6 @@ _TEXT = "try_validate_utf8(string(content))"
 # Always true, but not deterministic, so no filter is pushed past the step that holds it. That would
 # have a file parsed several times, and give each route a scan and a shuffle of its own.
 _IN_PLACE = "spark_partition_id() >= 0"
-# A variant holds a number with an exponent, or over 38 digits, as a double. These it would round.
-_INEXACT_NUMBER = r"r'[:,\[]\s*+-?(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][+-]?[0-9]{3})'"
 # The JVM refuses names of over 50,000 characters and more than 1,000 levels. A file that it refuses
 # although it is too short for either is corrupt.
 _MAY_BE_REFUSED = (
@@ -91,25 +90,35 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     return numbered.where("age = 1").drop("age")
 
 
-def route(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def route(files: DataFrame, inexact_as: str | None = "0") -> tuple[DataFrame, DataFrame]:
     """Split files into the ordinary ones, parsed in the JVM, and those that are left over.
 
     The former gain ``status``, ``reason`` and the variant ``payload``. Left over is a file that is
-    large, has a number that a variant would round, or is refused by the JVM for its depth or the
-    length of a name. Both parts read ``files``, and share the shuffle that those come from.
+    large, or that the JVM refuses for its depth or the length of a name. Both parts read ``files``,
+    and share the shuffle that those come from.
+
+    A number that a variant would round is replaced by ``inexact_as``, in which ``{}`` stands for
+    it. Without a replacement, its file is left over too.
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    unfit = f"(length(content) > {LARGE_FILE_BYTES} OR string(content) RLIKE {_INEXACT_NUMBER})"
-    is_left_over = f"({unfit} OR {_MAY_BE_REFUSED} AND %s IS NULL) AND {_TEXT} != ''"
-    chosen = f"{_IN_PLACE} AND {is_left_over % f'try_parse_json({_TEXT})'} AS chosen"
+    unfit, text = f"length(content) > {LARGE_FILE_BYTES}", _TEXT
+    if inexact_as is None:
+        unfit += f" OR {has_inexact_number(_TEXT)}"
+    else:
+        text = replace_inexact_numbers(_TEXT, inexact_as)
+
+    def is_left_over(document: str) -> str:
+        return f"(({unfit} OR {_MAY_BE_REFUSED} AND {document} IS NULL) AND {_TEXT} != '')"
+
+    chosen = f"{_IN_PLACE} AND {is_left_over(f'try_parse_json({text})')} AS chosen"
     left_over = files.selectExpr("*", chosen).where("chosen").drop("chosen")
 
-    document = f"IF({_IN_PLACE} AND NOT {unfit}, try_parse_json({_TEXT}), NULL)"
+    document = f"IF({_IN_PLACE} AND NOT ({unfit}), try_parse_json({text}), NULL)"
     # Casting the values to boolean lists an object's members without copying what they hold.
     members = "try_variant_get(document, '{}', 'map<string, boolean>')".format
     ordinary = (
         files.selectExpr("*", f"{document} AS document")
-        .where(f"document IS NOT NULL OR ({is_left_over % 'document'}) IS NOT TRUE")
+        .where(f"document IS NOT NULL OR {is_left_over('document')} IS NOT TRUE")
         .selectExpr("*", f"{members('$')} AS members")
         .selectExpr(
             "*",
@@ -164,7 +173,8 @@ def parse(files: DataFrame) -> DataFrame:
     gives a row for each ``piece`` of ``entries``, spread over tasks. Every file has a piece 0.
     Neither size nor depth decides a status or a figure.
     """
-    ordinary, left_over = route(files)
+    # Numeric text is read as its number, digit for digit.
+    ordinary, left_over = route(files, inexact_as='"{}"')
     kind = ArrayType.fromDDL(_ENTRIES)
 
     def read_pieces(texts: pa.Array, facts: pa.Array) -> pa.Array:
@@ -233,7 +243,7 @@ def extract_documents(spark: SparkSession, source: Source) -> DataFrame:
         found = outline(text)
         return [(found.status, text[found.start : found.end] or None)]
 
-    ordinary, left_over = route(current_files(read_table(spark, source, "raw_files")))
+    ordinary, left_over = route(current_files(read_table(spark, source, "raw_files")), None)
     spelt = ordinary.withColumn("payload", F.to_json("payload")).drop("reason")
     files = spelt.unionByName(map_files(left_over, as_written, "status string, payload string"))
     return files.select("path", "section", *STATE_PERIOD, "delivery_id", "status", "payload")

@@ -1,9 +1,9 @@
 """The few files that do not fit one variant: cut into pieces first, and read piece by piece.
 
-Spark's JSON parser gives a whole file to one task, rounds long numbers, and refuses great depths
-and very long texts and names. For such a file, ``outline`` only checks the syntax and notes the
-range that each entry takes up. The ranges are dealt to other tasks, which ``read_piece`` by piece,
-so no task ever holds the entries of a whole file.
+Spark's JSON parser gives a whole file to one task, and refuses great depths and very long texts and
+names. For such a file, ``outline`` only checks the syntax and notes the range that each entry takes
+up. The ranges are dealt to other tasks, which ``read_piece`` by piece, so no task ever holds the
+entries of a whole file.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import numpy as np
 
 from paylens.ingest.feeds import Feed
 from paylens.ingest.json_cursor import Cursor, Number, storable
+from paylens.ingest.json_numbers import INEXACT
 
 _MISSING = object()
 _BRACKETS = {"list": "[]", "members": "{}", "object": "[]"}
@@ -107,6 +108,9 @@ def _entry_ranges(cursor: Cursor, text: str, shape: str) -> np.ndarray:
 def _entry(feed: Feed, value: object, name: str | None = None) -> tuple:
     label = _follow(value, feed.label) if feed.label else name
     texts = [_as_text(_follow(value, path), "0") for path in feed.values]
+    # A label that is such a number reaches a variant as text, and so it does here.
+    if isinstance(label, Number) and re.match(INEXACT, label):
+        label = str(label)
     is_text = type(label) is str
     if isinstance(label, Number) and 1 / _LARGEST_LABEL < abs(float(label)) < _LARGEST_LABEL:
         label = re.sub(r"\.0*$|(\.\d*?)0+$", r"\1", format(Decimal(label), "f"))

@@ -64,7 +64,7 @@ class StreamingTable(ABC):
         return (
             self.prepare(deliveries)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.publish)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -87,6 +87,12 @@ class StreamingTable(ABC):
         self.start(deliveries).awaitTermination()
         return self.read(spark)
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A small batch costs its files rather than its bytes, so it should not end up in one task.
+        # The session is the stream's own copy.
+        batch.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+        self.publish(batch, batch_id)
+
     def _keep_clear_of(self, spark: SparkSession, read: Input) -> None:
         """Checked before the stream starts, because a batch no longer knows its files."""
         require_apart(spark, [f"{self.folder}/{name}" for name in _OWN_FOLDERS], read)

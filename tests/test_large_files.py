@@ -158,6 +158,7 @@ def test_numbers_are_read_exactly_at_any_file_size(spark, tmp_path):
 
     documents = _entries_in_files_of_every_size(spark, tmp_path, entries)
 
+    assert documents.where("payload IS NOT NULL").count() == len(entries)
     outcomes = [*zip(entries, spelt.values())] * 2
     assert_same_rows(
         flatten(documents, "map_transaction").select("state", "txn_count", "txn_amount"),
@@ -168,6 +169,21 @@ def test_numbers_are_read_exactly_at_any_file_size(spark, tmp_path):
     )
 
 
+def test_what_only_looks_like_a_long_number_is_left_as_it_is(spark, tmp_path):
+    entries = {
+        "in a text": r'{"name": "a\\\": 1e400, \\", "metric": [{"count": 1e-400}]}',
+        "as a label": '{"name": 1e400}',
+        "as a name": '{1e400: 1, "name": "oak"}',
+        "malformed": '{"name": "oak", "note": 01e400}',
+    }
+
+    documents = _entries_in_files_of_every_size(spark, tmp_path, entries)
+
+    loaded = flatten(documents, "map_transaction").select("district")
+    assert_same_rows(loaded, [('A\\": 1E400, \\',), ("1E400",)] * 2)
+    assert as_tuples(problem_files(documents).select("reason")) == [("not JSON",)] * 4
+
+
 def test_depth_never_decides_the_status(spark, tmp_path):
     deep = '[{"a":' * 25_000 + "1" + "}]" * 25_000
     entry = '{{"name": "oak", "metric": [{{"count": 2, "note": {}}}], "note": {}}}'.format
