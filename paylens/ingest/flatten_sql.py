@@ -56,7 +56,9 @@ def flattened(table: str, *file_columns: str) -> str:
     feed = FEEDS[table]
     label = [f"{_label(feed)} AS {feed.fact.label}"] if feed.fact.label else []
     values = [f"{_typed(column)} AS {column}" for column in feed.fact.values]
-    accepted = " AND ".join(f"{_number(measure)} >= 0" for measure in feed.fact.measures)
+    accepted = " AND ".join(
+        f"{_number(each)} >= 0 AND {_typed(each)} IS NOT NULL" for each in feed.fact.measures
+    )
     return f"""SELECT {", ".join([*file_columns, "state, year, quarter", *label, *values])}
                FROM (FROM {_entries(feed)} WHERE {accepted})"""
 
@@ -84,7 +86,8 @@ def _rejected(feed: Feed) -> str:
     faults = ", ".join(
         f"""CASE WHEN json_type({measure}) = 'NULL' THEN ['{measure}', 'null']
                  WHEN {_number(measure)} IS NULL THEN ['{measure}', 'not_numeric']
-                 WHEN {_number(measure)} < 0 THEN ['{measure}', 'negative'] END"""
+                 WHEN {_number(measure)} < 0 THEN ['{measure}', 'negative']
+                 WHEN {_typed(measure)} IS NULL THEN ['{measure}', 'too_large'] END"""
         for measure in feed.fact.measures
     )
     return f"""SELECT '{feed.table}' AS table_name, path, {_label(feed)} AS label,

@@ -19,20 +19,22 @@ from paylens.sources.warehouse import Source, table_path
 Input = Source | DataFrame
 
 # What Spark leaves in a table's folder: part files, partition folders and hidden bookkeeping.
-_TABLE_ENTRIES = "{part-*,*=*,_*,.*}"
+_TABLE_ENTRIES = "part-*,*=*,_*,.*"
 
 
 def require_writable(spark: SparkSession, path: str, *reads: Input) -> None:
     """Refuse to replace ``path`` if it overlaps what is read, or holds anything but a table."""
     require_apart(spark, [path], *reads)
-    if is_file(spark, path) or (
-        count_matches(spark, path, "*") > count_matches(spark, path, _TABLE_ENTRIES)
-    ):
-        raise ValueError(f"The target must be new, empty or a table that Spark wrote: {path}")
+    # What is named like a table may have been written by another tool, even as a single file.
+    is_named_so = path.rstrip("/").endswith(".parquet")
+    expected = f"{{{_TABLE_ENTRIES}{',*.parquet' * is_named_so}}}"
+    has_others = count_matches(spark, path, "*") > count_matches(spark, path, expected)
+    if has_others or (is_file(spark, path) and not is_named_so):
+        raise ValueError(f"The target must be new, empty or a table: {path}")
 
 
 def require_separate(spark: SparkSession, folder: str, *reads: Input) -> None:
-    """Check all tables of a new warehouse at once, so that none is replaced before one is refused."""
+    """Check all tables of a new warehouse at once, so that none is replaced before a refusal."""
     require_apart(spark, [table_path(folder, name) for name in TABLES], *reads)
 
 

@@ -103,6 +103,9 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path, source):
             write_table(rows, str(path))
     for write in (write_table, write_by_year, write_table):
         write(rows, str(tmp_path / "table"))
+    write_tree(tmp_path, {"foreign.parquet/data_0.parquet": b""})
+    for table in ("foreign.parquet", "flat/map_user.parquet"):
+        write_table(rows, str(tmp_path / table))
 
 
 @pytest.mark.parametrize("target", [".", "..", "top", "top/user/country/india/state/a/2024"])
