@@ -6,8 +6,13 @@ import json
 import re
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
-_SPACE = re.compile(r"[ \t\n\r]*")
+from paylens.ingest.json_numbers import NUMBER
+
+_SPACE = re.compile(r"[ \t\n\r]*+")
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_SCALAR = rf"{_STRING}|{NUMBER}|true|false|null"
 _CLOSING = {"{": "}", "[": "]"}
 # No label or measure lies deeper than this within its entry.
 _KEPT_LEVELS = 3
@@ -40,10 +45,28 @@ class Cursor:
         return value
 
     def skip(self) -> None:
-        """Check the next value and pass over it, holding one of its children at a time."""
-        for _ in self.children() if self.peek() in _CLOSING else [None]:
+        """Check the next value and pass over it."""
+        if self.peek() in _CLOSING:
+            deque(self.skipped_children(), maxlen=0)
+        else:
             self.value()
 
+    def skipped_children(self) -> Iterator[tuple[str | None, int]]:
+        """Pass over a container, giving each child's name and the place of the mark that ends it.
+
+        A pattern checks the usual child, several times faster than it could be decoded.
+        """
+        closing = _CLOSING[self._take("{[")]
+        mark = self._take(closing) if self.peek() == closing else ","
+        usual_child, text = _child_pattern(closing).match, self._text
+        while mark == ",":
+            if found := usual_child(text, self.at):
+                name = json.decoder.scanstring(text, found.start(1) + 1)[0] if found[1] else None
+                mark, self.at = found[2], found.end()
+            else:
+                name, _, mark = self._name(closing), self.value(), self._take("," + closing)
+            yield name, self.at - 1
+
     def children(self) -> Iterator[str | None]:
         """Stops before each value, for the caller to read, and gives its name if it has one."""
         closing = _CLOSING[self._take("{[")]
@@ -104,3 +127,15 @@ class Cursor:
 def storable(text: str) -> str:
     """``text`` with ``?`` for half of a surrogate pair, which JSON allows and UTF-8 does not."""
     return text.encode(errors="replace").decode()
+
+
+@cache
+def _child_pattern(closing: str) -> re.Pattern:
+    """A name if one is due, a value of a few levels, and the comma or bracket after it."""
+    gap, value = _SPACE.pattern, _SCALAR
+    for _ in range(_KEPT_LEVELS):
+        members = rf"\{{{gap}(?:{_STRING}{gap}:{gap}(?>{value}){gap}(?:,{gap}(?!\}})|(?=\}})))*+\}}"
+        elements = rf"\[{gap}(?:(?>{value}){gap}(?:,{gap}(?!\])|(?=\])))*+\]"
+        value = f"{members}|{elements}|{_SCALAR}"
+    name = f"({_STRING}){gap}:{gap}" if closing == "}" else "()"
+    return re.compile(rf"{gap}{name}(?>{value}){gap}([,\{closing}])")

@@ -7,11 +7,11 @@ digits and a short exponent, so any number with more has to be dealt with before
 from __future__ import annotations
 
 INEXACT = r"-?(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][+-]?[0-9]{3})"
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _STRING = r'"(?:(?>[^"\\]+)|\\.)*+"'
 _HARMLESS = rf'(?>[^"0-9-]+)|{_STRING}|(?!{INEXACT})[0-9-][0-9.eE+-]*+'
-_UP_TO_THE_NEXT = rf"r'\G((?:{_HARMLESS})*+)({_NUMBER})(?=\s*+[,\]}}])'"
+_UP_TO_THE_NEXT = rf"r'\G((?:{_HARMLESS})*+)({NUMBER})(?=\s*+[,\]}}])'"
 # Most files have no exponent and no long run of digits anywhere, which is far quicker to see.
 _PLAIN = r"r'\A(?:(?>\D*)\d{1,18}+(?![0-9eE]))*+(?>\D*)\z'"
 

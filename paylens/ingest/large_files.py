@@ -90,10 +90,8 @@ def _entry_ranges(cursor: Cursor, text: str, shape: str) -> np.ndarray:
         cursor.skip()
         return np.array([[start, cursor.at]] if shape == "object" else [])
     ends, hashes = array("q", [start]), array("q")
-    for name in cursor.children():
-        cursor.value()
-        cursor.peek()
-        ends.append(cursor.at)
+    for name, end in cursor.skipped_children():
+        ends.append(end)
         hashes.append(hash(name))
     ranges = np.column_stack([np.asarray(ends)[:-1] + 1, np.asarray(ends)[1:]])
     if shape == "list":

@@ -201,9 +201,21 @@ def test_depth_never_decides_the_status(spark, tmp_path):
     assert as_tuples(problem_files(documents).select("reason")) == [("not JSON",)] * 2
 
 
-@settings(deadline=None, database=None, max_examples=2000)
-@given(st.lists(st.sampled_from([*"[]{},: 1", '"a"', '"a":', "[1,", "null", "{}"])).map("".join))
-def test_the_explicit_stack_accepts_what_the_decoder_accepts(text):
+@st.composite
+def nearly_json(draw) -> str:
+    """A JSON text that may have been spoilt in one place."""
+    leaves, names = st.sampled_from([0, -1.5e30, None, True, '\\"é\n']), st.sampled_from(["", "a"])
+    values = st.recursive(
+        leaves, lambda part: st.lists(part, max_size=2) | st.dictionaries(names, part), max_leaves=9
+    )
+    text = json.dumps([draw(values)], indent=draw(st.sampled_from([None, 1])))
+    place, lost = draw(st.integers(0, len(text))), draw(st.integers(0, 1))
+    return text[:place] + draw(st.sampled_from(["", *'[]{},:"\\0e.\t'])) + text[place + lost :]
+
+
+@settings(deadline=None, database=None, max_examples=1500)
+@given(nearly_json())
+def test_walking_and_skipping_accept_what_the_decoder_accepts(text):
     def end_after(read):
         cursor = Cursor(text)
         try:
@@ -213,6 +225,7 @@ def test_the_explicit_stack_accepts_what_the_decoder_accepts(text):
         return cursor.at
 
     assert end_after(lambda cursor: list(cursor.descendants())) == end_after(Cursor.value)
+    assert end_after(Cursor.skip) == end_after(Cursor.value)
 
 
 def test_cutting_a_file_takes_far_less_memory_than_its_entries():
