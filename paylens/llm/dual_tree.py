@@ -114,7 +114,7 @@ def _surviving_pairs(points: Tree, entries: Tree) -> tuple[np.ndarray, np.ndarra
 
     The frontier stays sorted by point node, and of a pair the wider node is split first.
     """
-    point_widths, entry_widths = ((tree.highs - tree.lows).sum(axis=1) for tree in (points, entries))
+    point_widths, entry_widths = ((of.highs - of.lows).sum(axis=1) for of in (points, entries))
     nodes, rivals, settled = np.array([0]), np.array([0]), []
     while len(nodes):
         possible = _least_excess(points, nodes, entries, rivals) <= 0

@@ -94,8 +94,8 @@ def numbered(turns: DataFrame, *ties: str) -> DataFrame:
     ordinary = ordinary.withColumn("position", F.row_number().over(in_order).cast("long"))
     if long is None:
         return ordinary
-    apart = pin(long.selectExpr("*", "int(turn IS NULL) _early", "monotonically_increasing_id() _n"))
-    ranked = rank_all(apart, "_early", ["turn", *ties, "_n"], within=["conv_id"])
+    apart = long.selectExpr("*", "int(turn IS NULL) _early", "monotonically_increasing_id() _n")
+    ranked = rank_all(pin(apart), "_early", ["turn", *ties, "_n"], within=["conv_id"])
     return ordinary.unionByName(ranked.select(*ordinary.columns))
 
 

@@ -47,7 +47,8 @@ def expectations(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarra
         opened[:, at] = _log_sum(forward[:, at, :, None] + entering, axis=1)
         starts = np.arange(max(0, at + 1 - longest), at + 1)
         forward[:, at + 1, 0] = _log_sum(forward[:, at], axis=1)
-        forward[:, at + 1, 1:] = _log_sum(opened[:, starts] + scores[:, starts, at - starts], axis=1)
+        ending = opened[:, starts] + scores[:, starts, at - starts]
+        forward[:, at + 1, 1:] = _log_sum(ending, axis=1)
 
     backward = np.full_like(forward, -np.inf)
     backward[:, size] = 0

@@ -77,7 +77,7 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
 def test_sequences_hold_every_document_whole(spark, cluster_like):
     prose = Prose(2)
     texts = [*ODD_TEXTS, *(prose.text(prose.randint(1, 40)) for _ in range(200)), *["hot"] * 150]
-    texts += [" a" * 63, " a" * 64, prose.text(20_000)]
+    texts += [" a" * 63, " a" * 64, prose.text(20_000), "".join(prose.words(20_000))]
     path = tokenizer_file(PACKING_TOKENIZER)
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
 

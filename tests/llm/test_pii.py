@@ -84,7 +84,9 @@ def model(spark):
     return pii.train(starter_examples(spark))
 
 
-@given(st.lists(st.sampled_from([*"a_@.+-( 0é", "b.c", "1.", "256", "4242", "4242 4242"]), max_size=30))
+@given(
+    st.lists(st.sampled_from([*"a_@.+-( 0é", "b.c", "1.", "256", "4242", "4242 4242"]), max_size=30)
+)
 @settings(max_examples=500, deadline=None)
 def test_formats_equal_the_plain_patterns(parts):
     text = "".join(parts)
@@ -92,7 +94,10 @@ def test_formats_equal_the_plain_patterns(parts):
 
 
 def test_formats_are_checked_and_a_failed_match_is_not_retried():
-    text = "a@b.c_d@e.f 🙂 1.2.3.256 001.2.3.0004 4242-4242-4242-4242, 4242424242424242 1 +1 (017) 555-7713"
+    text = (
+        "a@b.c_d@e.f 🙂 1.2.3.256 001.2.3.0004 "
+        "4242-4242-4242-4242, 4242424242424242 1 +1 (017) 555-7713"
+    )
     found = pattern_spans(pa.array([text]))[0]
     assert found == plain_spans(text)
     assert [span.kind for span in found] == ["email", "email", "ip", "phone"]
@@ -107,7 +112,8 @@ def test_the_dynamic_programmes_equal_listing_every_cutting(seed):
     whole = sum(np.exp(score) for score, _ in listed)
     for score, entities in listed:
         for entity, following in zip(entities, [*entities[1:], None]):
-            chances[entity.start, entity.end - entity.start - 1, entity.kind] += np.exp(score) / whole
+            place = entity.start, entity.end - entity.start - 1, entity.kind
+            chances[place] += np.exp(score) / whole
             if following and following.start == entity.end:
                 pairs[entity.kind, following.kind] += np.exp(score) / whole
     useful = [
@@ -131,7 +137,8 @@ def test_the_bound_loses_no_useful_span(model, monkeypatch):
         for end in range(start + 1, start + LONGEST + 1):
             if tokens.is_border[start:end].any():
                 break
-            parts = first[:, start], last[:, end - 1], inside[:, start:end], whole[:, end - start - 1]
+            edges = first[:, start], last[:, end - 1]
+            parts = *edges, inside[:, start:end], whole[:, end - start - 1]
             scores = model.weights[np.concatenate(parts, axis=None)].sum(axis=0)
             for kind in np.flatnonzero(scores > least_useful_scores(model.transitions)):
                 expected[start, end, kind] = scores[kind]

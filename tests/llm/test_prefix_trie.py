@@ -20,7 +20,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 def in_order(rows) -> dict[int, list[tuple]]:
     def key(row):
         _, turn, role, text = row
-        return turn is not None, turn, hashlib.sha256(f"{len(role)}:{role}:{text}".encode()).digest()
+        digest = hashlib.sha256(f"{len(role)}:{role}:{text}".encode()).digest()
+        return turn is not None, turn, digest
 
     conversations = defaultdict(list)
     filled = [(c, turn, role or "", text or "") for c, turn, role, text in rows if c is not None]
@@ -79,7 +80,7 @@ def test_odd_rows_have_their_defined_places(spark):
 
 def test_long_conversations_and_large_families_are_split(spark, cluster_like, monkeypatch):
     monkeypatch.setattr(hot_keys, "PART_ROWS", 5)
-    long = [(c, turn // 2 or None, "user", f"t{turn % 7}") for c in (70, 71) for turn in range(c - 30)]
+    long = [(c, n // 2 or None, "user", f"t{n % 7}") for c in (70, 71) for n in range(c - 30)]
     rows = [*branching(40, 2), *long, *[(72, 1, "bot", "again")] * 20]
     rows += [(conv_id, 0, "user", f"own {conv_id}") for conv_id in range(80, 100)]
     trie = prefix_trie(spark.createDataFrame(rows, TURNS))

@@ -23,7 +23,8 @@ def distances(points, entries):
 
 
 def brute_force(rows) -> list[tuple]:
-    sound = [row for row in rows if row[1] and all(x is not None and math.isfinite(x) for x in row[1])]
+    filled = [row for row in rows if row[1] and None not in row[1]]
+    sound = [row for row in filled if all(map(math.isfinite, row[1]))]
     sound.sort(key=lambda row: (row[0] is None, row[0], row[1]))
     whole = np.floor(np.array([row[1] for row in sound], np.float32).astype(float) * 1024)
     codes, errors, components = [], 0, []
@@ -36,7 +37,8 @@ def brute_force(rows) -> list[tuple]:
         codes.append(distances(points, entries).argmin(axis=1))
         errors += distances(points, entries).min(axis=1)
         components += entries.ravel().tolist()
-    digest, by_label = hashlib.sha256(",".join(map(str, components)).encode()).hexdigest(), Counter()
+    digest = hashlib.sha256(",".join(map(str, components)).encode()).hexdigest()
+    by_label = Counter()
     for row, error in zip(sound, errors):
         by_label[row[2]] += error
     return [
