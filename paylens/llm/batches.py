@@ -45,7 +45,7 @@ def add_columns(
         for batch in batches:
             for part in _slices(batch.flatten(), slice_bytes):
                 yield _batch(compute(*part), fields).to_struct_array()
-        _return_free_memory()
+        return_free_memory()
 
     # The flag only keeps a later filter from running the function a second time.
     function = F.arrow_udf(computed, added).asNondeterministic()
@@ -70,7 +70,7 @@ def map_partitions(
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _slices(batch.columns, slice_bytes))
         yield from (_batch(columns, fields) for columns in compute(parts))
-        _return_free_memory()
+        return_free_memory()
 
     return rows.mapInArrow(mapped, schema)
 
@@ -126,8 +126,8 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _return_free_memory() -> None:
-    """Spark keeps a worker after its task, and allocators would keep all that it ever needed."""
+def return_free_memory() -> None:
+    """A Python process outlives its task, and allocators would keep all that it ever needed."""
     pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":
         ctypes.CDLL(None).malloc_trim(0)

@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.arrays import distinct, find, owners_of, run_starts
-from paylens.llm.batches import Columns, add_columns, as_flat, as_lists, map_partitions, map_slices
+from paylens.llm.batches import (
+    Columns,
+    add_columns,
+    as_lists,
+    map_partitions,
+    map_slices,
+    return_free_memory,
+)
 from paylens.llm.corpus import whole_text
 from paylens.llm.training import Sample, labelled_sample
 from paylens.llm.words import combine, split_terms, stem_hashes
@@ -66,16 +73,16 @@ class Ftrl:
         An example lists the features it has. They enter scaled by how unevenly the two labels use
         them, which lets a handful of examples single out the words that matter.
         """
-        marks = np.repeat(labels, [len(example) for example in examples])
-        counts = _counts(np.concatenate(examples), marks, width)
+        counts = np.zeros((2, width), np.int64)
+        for example, label in zip(examples, labels):
+            counts[label, example] += 1
         scales = np.append(_relevance(counts, np.bincount(labels, minlength=2)), 1.0)
         penalties = np.append(np.full(width, self.l1), 0.0)
-        rows = [np.append(example[scales[example] > 0], width) for example in examples]
         sums, squares = np.zeros(width + 1), np.zeros(width + 1)
         shuffle = np.random.default_rng(0)
         for _ in range(self.epochs):
-            for example in shuffle.permutation(len(rows)):
-                row = rows[example]
+            for example in shuffle.permutation(len(examples)):
+                row = np.append(examples[example], width)
                 before = squares[row]
                 weights = self._weights(sums[row], before, penalties[row])
                 gradients = (_sigmoid(weights @ scales[row]) - labels[example]) * scales[row]
@@ -143,18 +150,9 @@ def train(
     sample = labelled_sample(docs, labels, label, max_examples)
     if not sample.size:
         return ToxicityModel(FeatureSet(np.empty(0, np.uint64)), np.empty(0), -math.inf)
-    features = _telling(sample, _recurring(sample.rows.where("label = 1")))
-
-    def narrowed(texts: pa.Array, marks: pa.Array, doc_ids: pa.Array) -> Columns:
-        return as_lists(*features.matches(texts)), marks, doc_ids
-
-    schema = "features array<int>, label int, doc_id long"
-    examples = map_slices(sample.rows, narrowed, schema).toArrow().sort_by("doc_id")
-    places, offsets = as_flat(examples["features"])
-    marks = np.asarray(examples["label"])
-    weights = learner.fit(np.split(places, offsets[1:-1]), marks, len(features.hashes))
-    used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(FeatureSet(features.hashes[used]), weights[used], float(weights[-1]))
+    model = _fitted(sample, _telling(sample, _recurring(sample.rows.where("label = 1"))), learner)
+    return_free_memory()
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -210,7 +208,7 @@ def _telling(sample: Sample, features: FeatureSet) -> FeatureSet:
         counts = np.zeros((2, width), np.int64)
         for texts, labels in parts:
             places, offsets = shared.value.matches(texts)
-            counts += _counts(places, np.repeat(labels, np.diff(offsets)), width)
+            np.add.at(counts, (np.repeat(labels, np.diff(offsets)), places), 1)
         met = np.flatnonzero(counts.any(axis=0))
         yield met, *counts[:, met]
 
@@ -221,9 +219,19 @@ def _telling(sample: Sample, features: FeatureSet) -> FeatureSet:
     return FeatureSet(np.sort(features.hashes[places[_relevance(np.stack(counts), sizes) > 0]]))
 
 
-def _counts(features: np.ndarray, labels: np.ndarray, width: int) -> np.ndarray:
-    """How often each feature comes with the label 0, and how often with 1."""
-    return np.stack([np.bincount(features[labels == mark], minlength=width) for mark in (0, 1)])
+def _fitted(sample: Sample, features: FeatureSet, learner: Ftrl) -> ToxicityModel:
+    """The learner is sequential, so it is sent each example as the numbers of its features."""
+    shared = sample.rows.sparkSession.sparkContext.broadcast(features)
+
+    def narrowed(texts: pa.Array, marks: pa.Array, doc_ids: pa.Array) -> Columns:
+        return as_lists(*shared.value.matches(texts)), marks, doc_ids
+
+    rows = map_slices(sample.rows, narrowed, "places array<int>, label int, doc_id long").toArrow()
+    order = np.argsort(np.asarray(rows["doc_id"]))
+    examples = [rows["places"][row].values.to_numpy() for row in order]
+    weights = learner.fit(examples, np.asarray(rows["label"])[order], len(features.hashes))
+    used = np.flatnonzero(weights[:-1])
+    return ToxicityModel(FeatureSet(features.hashes[used]), weights[used], float(weights[-1]))
 
 
 def _relevance(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
