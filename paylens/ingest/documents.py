@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from paylens.ingest.feeds import FEEDS
+from paylens.ingest.byte_ranges import parse_by_ranges
+from paylens.ingest.feeds import FEEDS, feeds_of
 from paylens.ingest.json_numbers import has_inexact_number, replace_inexact_numbers
-from paylens.ingest.large_files import outline, pieces, read_piece
+from paylens.ingest.large_files import ENTRIES, outline, pieces, read_piece
 from paylens.operators.ranking import per_group
-from paylens.runtime import prepare_python_workers, scratch_folder
+from paylens.runtime import pin_and_measure, prepare_python_workers, scratch_folder
 from paylens.schema import STATE_PERIOD
-from paylens.sources.file_tree import read_tree
+from paylens.sources.file_tree import list_tree, open_tree, read_files
 from paylens.sources.warehouse import Source, read_table
 
 # A file lies at <section>/country/india/state/<state>/<year>/<quarter>.json.
@@ -42,7 +43,6 @@ LARGE_FILE_BYTES = 8 << 20
 PIECE_ENTRIES = 10_000
 
 _VERDICT = "status string, reason string"
-_ENTRIES = "array<struct<fact: string, label: string, is_text: boolean, texts: array<string>>>"
 _TEXT = "try_validate_utf8(string(content))"
 # Always true, but not deterministic, so no filter is pushed past the step that holds it. That would
 # have a file parsed several times, and give each route a scan and a shuffle of its own.
@@ -175,7 +175,7 @@ def parse(files: DataFrame) -> DataFrame:
     """
     # Numeric text is read as its number, digit for digit.
     ordinary, left_over = route(files, inexact_as='"{}"')
-    kind = ArrayType.fromDDL(_ENTRIES)
+    kind = ArrayType.fromDDL(ENTRIES)
 
     def read_pieces(texts: pa.Array, facts: pa.Array) -> pa.Array:
         given = zip(texts.to_pylist(), facts.to_pylist())
@@ -228,12 +228,27 @@ def read_documents(
 
 
 def read_tree_documents(
-    spark: SparkSession, root: str, sections: Sequence[str] = SECTIONS
+    spark: SparkSession,
+    root: str,
+    sections: Sequence[str] = SECTIONS,
+    range_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
-    """The parsed files of a folder tree, which has one version of each. Sections may be absent."""
-    files = read_tree(spark, root, [f"{section}/{STATES_FOLDER}" for section in sections])
-    # Behind a shuffle, each file is opened only once, and a hot folder is parsed by many tasks.
-    return parse(with_path_keys(in_sections(files, sections).hint("rebalance", "path")))
+    """The parsed files of a folder tree, which has one version of each. Sections may be absent.
+
+    The tree is listed once, now, and stray files are never opened. A file of more than
+    ``range_bytes`` is read by ranges of that size, in many tasks. That changes no result.
+    """
+    tree = open_tree(spark, root)
+    found = list_tree(spark, tree, [f"{section}/{STATES_FOLDER}" for section in sections])
+    is_large = f"size > {range_bytes}"
+    listed, counted = pin_and_measure(in_sections(found, sections), large=f"count_if({is_large})")
+    # Behind a shuffle, each file is opened only once, although ``parse`` has two routes.
+    files = read_files(listed.where(f"NOT {is_large}"), tree).hint("rebalance", "path")
+    documents = parse(with_path_keys(files))
+    if not counted["large"]:
+        return documents
+    cut = parse_by_ranges(with_path_keys(listed.where(is_large)), tree, range_bytes, PIECE_ENTRIES)
+    return documents.unionByName(with_path_keys(cut), allowMissingColumns=True)
 
 
 def extract_documents(spark: SparkSession, source: Source) -> DataFrame:
@@ -250,6 +265,6 @@ def extract_documents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _cut(text: str, section: str, size: int) -> Iterator[tuple]:
-    found = outline(text, [feed for feed in FEEDS.values() if feed.section == section])
+    found = outline(text, feeds_of(section))
     for number, piece in enumerate(pieces(text, found, size) if found.ranges else [(None, None)]):
         yield found.status, found.reason, number, *piece

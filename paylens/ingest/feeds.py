@@ -28,6 +28,11 @@ class Feed:
     def fact(self) -> Fact:
         return FACTS[self.table]
 
+    @property
+    def member(self) -> str:
+        """The name of the payload's member that holds the entries."""
+        return self.entries.removeprefix("$.")
+
     @property
     def missing_label(self) -> str | None:
         """The label of an entry that has none: empty for a place, and else null."""
@@ -63,3 +68,8 @@ FEEDS = {
         Feed("top_user_pincode", "top/user", "$.pincodes", "$.name", ("$.registeredUsers",)),
     )
 }
+
+
+def feeds_of(section: str) -> list[Feed]:
+    """The one or two feeds that the files of ``section`` serve."""
+    return [feed for feed in FEEDS.values() if feed.section == section]

@@ -22,20 +22,28 @@ from paylens.ingest.feeds import Feed
 from paylens.ingest.json_cursor import Cursor, Number, storable
 from paylens.ingest.json_numbers import INEXACT
 
+BRACKETS = {"list": "[]", "members": "{}", "object": "[]"}
+# The type of what ``read_piece`` returns.
+ENTRIES = "array<struct<fact: string, label: string, is_text: boolean, texts: array<string>>>"
+
 _MISSING = object()
-_BRACKETS = {"list": "[]", "members": "{}", "object": "[]"}
 # A numeric label beyond this keeps its exponent instead of being spelt out.
 _LARGEST_LABEL = 1e38
 
 
 class Outline(NamedTuple):
-    """A file's status, the range of its payload, and per feed the start and end of each entry."""
+    """A file's status, the range of its payload, and per feed the start and end of each entry.
+
+    It also says where the value of ``data`` and the feeds' containers start, if they are there.
+    """
 
     status: str
     reason: str | None = None
     start: int = 0
     end: int = 0
     ranges: Mapping[Feed, np.ndarray] = {}
+    containers_at: Mapping[Feed, int] = {}
+    data_at: int = -1
 
 
 def outline(text: str, feeds: Sequence[Feed] = ()) -> Outline:
@@ -52,7 +60,7 @@ def outline(text: str, feeds: Sequence[Feed] = ()) -> Outline:
 def pieces(text: str, found: Outline, size: int) -> Iterator[tuple[str, str]]:
     """The fact and the JSON text of each piece of up to ``size`` entries."""
     for feed, ranges in found.ranges.items():
-        opening, closing = _BRACKETS[feed.shape]
+        opening, closing = BRACKETS[feed.shape]
         for first in range(0, max(len(ranges), 1), size):
             entries = (text[start:end] for start, end in ranges[first : first + size].tolist())
             yield feed.table, f"{opening}{','.join(entries)}{closing}"
@@ -70,23 +78,26 @@ def _outline_payload(cursor: Cursor, text: str, feeds: Sequence[Feed], may_wrap:
     if cursor.peek() != "{":
         cursor.skip()
         return empty
-    by_member = {_steps(feed.entries)[0]: feed for feed in feeds}
+    by_member = {feed.member: feed for feed in feeds}
     ranges = dict.fromkeys(feeds, np.empty((0, 2), np.int64))
-    start, name, wrapped = cursor.at, None, None
+    start, name, wrapped, containers_at = cursor.at, None, None, {}
     for name in cursor.children():
         if may_wrap and name == "data":
-            wrapped = _outline_payload(cursor, text, feeds, may_wrap=False)
+            at = cursor.at
+            wrapped = _outline_payload(cursor, text, feeds, may_wrap=False)._replace(data_at=at)
         elif name in by_member:
+            containers_at[by_member[name]] = cursor.at
             ranges[by_member[name]] = _entry_ranges(cursor, text, by_member[name].shape)
         else:
             cursor.skip()
-    return wrapped or (empty if name is None else Outline("ok", None, start, cursor.at, ranges))
+    bare = empty if name is None else Outline("ok", None, start, cursor.at, ranges, containers_at)
+    return wrapped or bare
 
 
 def _entry_ranges(cursor: Cursor, text: str, shape: str) -> np.ndarray:
     """A member's range includes its name. Of members with one name, only the last has a range."""
     first, start = cursor.peek(), cursor.at
-    if shape == "object" or first != _BRACKETS[shape][0]:
+    if shape == "object" or first != BRACKETS[shape][0]:
         cursor.skip()
         return np.array([[start, cursor.at]] if shape == "object" else [])
     ends, hashes = array("q", [start]), array("q")

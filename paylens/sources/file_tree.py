@@ -19,13 +19,17 @@ from paylens.sources.files import exists, qualified
 
 _BATCH_BYTES = 32 * 1024 * 1024
 _BATCH_NAMES = 10_000
+_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
 
 
 def open_tree(spark: SparkSession, root: str) -> fs.SubTreeFileSystem:
     """The folder ``root`` as a file system that can be sent to tasks.
 
-    It must lie on a mount that all executors share, or in a store that ``pyarrow.fs`` supports.
+    It must lie on a mount that all executors share, or in a store that ``pyarrow.fs`` supports. A
+    missing ``root`` is an error, so that a mistyped path cannot empty a warehouse.
     """
+    if not exists(spark, root):
+        raise FileNotFoundError(f"There is no folder tree at {root}.")
     scheme, _, place = qualified(spark, root).partition(":")
     if scheme == "file":
         return fs.SubTreeFileSystem(place, fs.LocalFileSystem())
@@ -33,21 +37,17 @@ def open_tree(spark: SparkSession, root: str) -> fs.SubTreeFileSystem:
     return fs.SubTreeFileSystem(base, store)
 
 
-def read_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The ``path`` within ``root`` and the ``content`` of all files in subfolders of ``folders``.
+def list_tree(spark: SparkSession, tree: fs.SubTreeFileSystem, folders: Sequence[str]) -> DataFrame:
+    """The ``path``, ``size`` and ``modified_ns`` of all files in subfolders of ``folders``.
 
-    The subfolders are spread over the cluster, and each task walks and reads its own share. One of
-    ``folders`` that does not exist gives no rows, and a file that vanishes after listing has null
-    content. A missing ``root`` is an error, so that a mistyped path cannot empty a warehouse.
+    The subfolders are spread over the cluster, and each task walks its own share. One of
+    ``folders`` that does not exist gives no rows.
     """
-    if not exists(spark, root):
-        raise FileNotFoundError(f"There is no folder tree at {root}.")
-    tree = open_tree(spark, root)
 
     # These helpers are nested so that they travel with the task: executors need no installation.
-    def find(folder: str, kind: fs.FileType, recursive: bool) -> list[str]:
+    def find(folder: str, kind: fs.FileType, recursive: bool) -> list[fs.FileInfo]:
         selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-        return [found.path for found in tree.get_file_info(selector) if found.type == kind]
+        return [found for found in tree.get_file_info(selector) if found.type == kind]
 
     def names_in(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
         for batch in batches:
@@ -59,7 +59,7 @@ def read_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFra
             with os.scandir(tree.base_path + folder) as entries:
                 yield from (f"{folder}/{entry.name}" for entry in entries if entry.is_dir())
         else:
-            yield from find(folder, fs.FileType.Directory, recursive=False)
+            yield from (each.path for each in find(folder, fs.FileType.Directory, recursive=False))
 
     def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in names_in(batches):
@@ -67,6 +67,26 @@ def read_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFra
                 for names in batched(subfolders(folder), _BATCH_NAMES):
                     yield pa.record_batch({"folder": pa.array(names, pa.string())})
 
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (
+            (file.path, file.size, file.mtime_ns)
+            for folder in names_in(batches)
+            for file in find(folder, fs.FileType.File, recursive=True)
+        )
+        for rows in batched(files, _BATCH_NAMES):
+            yield pa.record_batch(list(zip(*rows)), _LISTING)
+
+    tops = spark.createDataFrame(pa.table({"folder": list(folders)}))
+    below = spread(tops.mapInArrow(list_subfolders, "folder string"))
+    return below.mapInArrow(list_files, "path string, size long, modified_ns long")
+
+
+def read_files(listed: DataFrame, tree: fs.FileSystem) -> DataFrame:
+    """The ``path`` and ``content`` of the ``listed`` files. One that has vanished has null content.
+
+    The files are dealt out one by one, so those of a heavy folder are read by many tasks.
+    """
+
     def read(path: str) -> bytes | None:
         try:
             with tree.open_input_stream(path, compression=None) as stream:
@@ -78,24 +98,24 @@ def read_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFra
         paths, contents = pa.array(files, pa.string()), pa.array(files.values(), pa.binary())
         return pa.record_batch({"path": paths, "content": contents})
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, size = {}, 0
-        for folder in names_in(batches):
-            for path in find(folder, fs.FileType.File, recursive=True):
-                files[path] = read(path)
-                size += len(path) + len(files[path] or b"")
-                if size >= _BATCH_BYTES:
-                    yield as_batch(files)
-                    files, size = {}, 0
+        for path in (path for batch in batches for path in batch.column("path").to_pylist()):
+            files[path] = read(path)
+            size += len(path) + len(files[path] or b"")
+            if size >= _BATCH_BYTES:
+                yield as_batch(files)
+                files, size = {}, 0
         yield as_batch(files)
 
+    return spread(listed.select("path")).mapInArrow(read_all, "path string, content binary")
+
+
+def spread(places: DataFrame) -> DataFrame:
+    """Deal rows that only name work, such as folders, files or byte ranges, evenly to tasks."""
+    spark = places.sparkSession
     # A fixed count, because adaptive coalescing would gauge the work by the size of the names.
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    return (
-        spark.createDataFrame(pa.table({"folder": list(folders)}))
-        .mapInArrow(list_subfolders, "folder string")
-        .repartition(tasks, "folder")
-        .mapInArrow(read_files, "path string, content binary")
-    )
+    return places.repartition(tasks)
