@@ -45,12 +45,16 @@ _STREAMS = {
     "delivery-health": DeliveryHealth,
     "completeness": PeriodCompleteness,
 }
+_INVENTORY_HELP = "Parquet table of the paths within --tree to read, in place of listing it"
 _ROWS_SHOWN = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "inventory", None) and not options.tree:
+        parser.error("--inventory goes with --tree")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("paylens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
@@ -223,6 +227,7 @@ def _parser() -> ArgumentParser:
     origin = files.add_mutually_exclusive_group(required=True)
     origin.add_argument("--deliveries", help="Parquet log of delivered files")
     origin.add_argument("--tree", help="folder tree of JSON files")
+    files.add_argument("--inventory", help=_INVENTORY_HELP)
     log.add_argument("--deliveries", required=True, help="Parquet log of delivered files")
     states.add_argument("--states", help="dim_state as CSV or Parquet (default: India's states)")
     loading.add_argument("--database", default=Target.database, help="catalog database to fill")
@@ -247,6 +252,7 @@ def _parser() -> ArgumentParser:
     content = publishing.add_mutually_exclusive_group(required=True)
     for option in ("--warehouse", "--deliveries", "--tree"):
         content.add_argument(option, help="what to make the release from")
+    publishing.add_argument("--inventory", help=_INVENTORY_HELP)
     add(_rollback, target)
     add(_releases, target)
     add(_load_database, files, states)
@@ -295,7 +301,8 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _documents(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.tree:
-        return read_tree_documents(spark, options.tree)
+        inventory = spark.read.parquet(options.inventory) if options.inventory else None
+        return read_tree_documents(spark, options.tree, inventory=inventory)
     return current_documents(_deliveries(spark, options))
 
 

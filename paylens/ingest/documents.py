@@ -19,7 +19,7 @@ from paylens.ingest.large_files import ENTRIES, outline, pieces, read_piece
 from paylens.operators.ranking import per_group
 from paylens.runtime import pin_and_measure, prepare_python_workers, scratch_folder
 from paylens.schema import STATE_PERIOD
-from paylens.sources.file_tree import list_tree, open_tree, read_files
+from paylens.sources.file_tree import list_tree, look_up, open_tree, read_files
 from paylens.sources.warehouse import Source, read_table
 
 # A file lies at <section>/country/india/state/<state>/<year>/<quarter>.json.
@@ -232,16 +232,26 @@ def read_tree_documents(
     root: str,
     sections: Sequence[str] = SECTIONS,
     range_bytes: int = LARGE_FILE_BYTES,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """The parsed files of a folder tree, which has one version of each. Sections may be absent.
 
     The tree is listed once, now, and stray files are never opened. A file of more than
     ``range_bytes`` is read by ranges of that size, in many tasks. That changes no result.
+
+    Given an ``inventory`` with each file's ``path`` within ``root``, no folder is listed and only
+    those files are read. If none of them is there, that is an error rather than an empty load.
     """
     tree = open_tree(spark, root)
-    found = list_tree(spark, tree, [f"{section}/{STATES_FOLDER}" for section in sections])
+    if inventory is None:
+        folders = [f"{section}/{STATES_FOLDER}" for section in sections]
+        found = in_sections(list_tree(spark, tree, folders), sections)
+    else:
+        found = look_up(in_sections(inventory, sections), tree)
     is_large = f"size > {range_bytes}"
-    listed, counted = pin_and_measure(in_sections(found, sections), large=f"count_if({is_large})")
+    listed, counted = pin_and_measure(found, large=f"count_if({is_large})", bytes="sum(size)")
+    if inventory is not None and not counted["bytes"]:
+        raise FileNotFoundError(f"The inventory names no delivered file within {root}.")
     # Behind a shuffle, each file is opened only once, although ``parse`` has two routes.
     files = read_files(listed.where(f"NOT {is_large}"), tree).hint("rebalance", "path")
     documents = parse(with_path_keys(files))

@@ -14,12 +14,15 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from paylens.sources.files import exists, qualified
 
 _BATCH_BYTES = 32 * 1024 * 1024
 _BATCH_NAMES = 10_000
 _LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
+# An empty, "." or ".." part, or a NUL, means that a path cannot be that of a file inside a folder.
+STAYS_INSIDE = r"path NOT RLIKE r'(\A|/)\.{0,2}(/|\z)|\x00'"
 
 
 def open_tree(spark: SparkSession, root: str) -> fs.SubTreeFileSystem:
@@ -78,7 +81,29 @@ def list_tree(spark: SparkSession, tree: fs.SubTreeFileSystem, folders: Sequence
 
     tops = spark.createDataFrame(pa.table({"folder": list(folders)}))
     below = spread(tops.mapInArrow(list_subfolders, "folder string"))
-    return below.mapInArrow(list_files, "path string, size long, modified_ns long")
+    return below.mapInArrow(list_files, from_arrow_schema(_LISTING))
+
+
+def look_up(inventory: DataFrame, tree: fs.FileSystem) -> DataFrame:
+    """What ``list_tree`` gives, for the files that the column ``path`` of ``inventory`` names.
+
+    No folder is listed: each task looks up its own share of the paths. A repeated path counts once.
+    Nulls, folders and paths that lead out of the tree are dropped. A file that is not there keeps
+    its row, with size 0, so that an audit can report it.
+    """
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for paths in (batch.column("path").to_pylist() for batch in batches):
+            rows = [
+                (path, found.size or 0, found.mtime_ns)
+                for path, found in zip(paths, tree.get_file_info(paths))
+                if found.type != fs.FileType.Directory
+            ]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), _LISTING)
+
+    paths = inventory.select("path").where(STAYS_INSIDE).distinct()
+    return spread(paths).mapInArrow(described, from_arrow_schema(_LISTING))
 
 
 def read_files(listed: DataFrame, tree: fs.FileSystem) -> DataFrame:

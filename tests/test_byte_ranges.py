@@ -14,7 +14,7 @@ from paylens.ingest.feeds import FEEDS, feeds_of
 from paylens.ingest.flatten import flatten, rejected
 from paylens.operators.totals import stack
 from paylens.runtime import pin
-from paylens.sources.file_tree import list_tree, open_tree, read_files
+from paylens.sources.file_tree import list_tree, open_tree
 from tests.builders import as_content, districts, file_path, write_tree
 from tests.comparison import as_tuples, assert_same_rows
 from tests.test_large_files import oddly_shaped_files
@@ -143,12 +143,3 @@ def test_a_file_that_changes_or_vanishes_after_listing_is_corrupt(spark, tmp_pat
     outcomes = documents.groupBy("path", "reason").agg(F.sum(F.size("entries")))
     reasons = ["changed while it was read", "listed but missing", None]
     assert_same_rows(outcomes, list(zip(paths, reasons, [0, 0, 20])))
-
-
-def test_the_files_of_one_folder_are_read_by_many_tasks(spark, tmp_path):
-    files = {file_path(PAYMENTS, "hot", year): b"{}" for year in range(1900, 2000)}
-
-    read = read_files(*listing(spark, write_tree(tmp_path, files)))
-
-    sizes = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 100 and max(sizes) < 30

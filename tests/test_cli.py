@@ -60,6 +60,22 @@ def test_a_merged_warehouse_is_complete(spark, built, tmp_path):
     assert read_table(spark, tmp_path / "merged", "map_user").count() == 2
 
 
+def test_an_inventory_stands_in_for_listing_the_tree(spark, tmp_path):
+    named, inventory = clean_quarter("goa"), str(tmp_path / "inventory")
+    tree = write_tree(tmp_path / "tree", named | clean_quarter("bihar"))
+    spark.createDataFrame([(path,) for path in named], "path string").write.parquet(inventory)
+
+    assert _run("audit", tree=tree, inventory=inventory, target=tmp_path / "audit") == 0
+
+    counts = spark.read.parquet(str(tmp_path / "audit/section_counts"))
+    assert as_tuples(counts.select("files_seen", "files_ok")) == [(1, 1)] * 8
+
+
+def test_an_inventory_without_a_tree_is_a_usage_error(tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        _run("audit", deliveries=tmp_path / "log", inventory=tmp_path / "paths", target=tmp_path)
+
+
 def test_sql_binds_its_parameters(built, capsys):
     statement = "SELECT * FROM sp_top_states(2024, 1, 3) WHERE state_display = :name"
     assert _run("sql", statement, warehouse=built, set="name=Goa") == 0
