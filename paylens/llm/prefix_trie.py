@@ -52,8 +52,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     columns are ignored. ``conversations(conv_id)`` may add some that have no turns. Without any
     conversation there is no node.
     """
-    ids = stack(rows.select("conv_id") for rows in (turns, conversations) if rows is not None)
-    prefixes = pin(_prefixes(turns).unionByName(_roots(ids), allowMissingColumns=True))
+    said = pin(_said(turns))
+    ids = stack(rows.select("conv_id") for rows in (said, conversations) if rows is not None)
+    prefixes = pin(_prefixes(said).unionByName(_roots(ids), allowMissingColumns=True))
     members = prefixes.groupBy("prefix", "shorter", "words").agg(
         F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS n_convs")
     )
@@ -65,7 +66,10 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     linked = pin(families.join(nodes, parents, "left").drop("shorter"))
     totals = subtree_totals(linked, n_leaves="n_children = 0", saved_tokens="(n_convs - 1) * words")
 
-    ends = prefixes.groupBy("conv_id").agg(F.max("prefix").alias("prefix"))
+    # Field by field, because the maximum of a struct would have the rows sorted.
+    halves = (F.max_by(f"prefix.{half}", "prefix.depth").alias(half) for half in _HALVES)
+    deepest = F.struct(F.max("prefix.depth").alias("depth"), *halves)
+    ends = prefixes.groupBy("conv_id").agg(deepest.alias("prefix"))
     return (
         linked.join(totals, "node")
         .join(_digests_of_ids(ends), "prefix", "left")
@@ -87,9 +91,15 @@ def numbered(turns: DataFrame, *ties: str) -> DataFrame:
 
     A very long conversation is sorted by several tasks.
     """
-    lengths = turns.groupBy("conv_id").count()
-    longest = lengths.selectExpr("max(count)").first()[0]
-    ordinary, long = HotKeys(lengths, "conv_id", most=longest).split(turns)
+    return _numbered(turns, _most_turns(turns), *ties)
+
+
+def _most_turns(turns: DataFrame) -> int:
+    return turns.groupBy("conv_id").count().selectExpr("max(count)").first()[0] or 0
+
+
+def _numbered(turns: DataFrame, longest: int, *ties: str) -> DataFrame:
+    ordinary, long = HotKeys(turns.groupBy("conv_id").count(), "conv_id", most=longest).split(turns)
     in_order = Window.partitionBy("conv_id").orderBy("turn", *ties)
     ordinary = ordinary.withColumn("position", F.row_number().over(in_order).cast("long"))
     if long is None:
@@ -99,16 +109,21 @@ def numbered(turns: DataFrame, *ties: str) -> DataFrame:
     return ordinary.unionByName(ranked.select(*ordinary.columns))
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """Per turn, the ``prefix`` that it ends, the one turn ``shorter`` one, and its ``words``."""
+def _said(turns: DataFrame) -> DataFrame:
+    """Each turn with a ``digest`` and its number of ``words`` in place of its role and text."""
     role, text = whole_text("role"), whole_text("text")
-    said = turns.where("conv_id IS NOT NULL").select(
+    return turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"),
         "turn",
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
         F.regexp_count(text, F.lit(_WORD)).alias("words"),
     )
-    steps = numbered(pin(said), "digest").selectExpr(
+
+
+def _prefixes(said: DataFrame) -> DataFrame:
+    """Per turn, the ``prefix`` that it ends, the one turn ``shorter`` one, and its ``words``."""
+    longest = _most_turns(said)
+    steps = _numbered(said, longest, "digest").selectExpr(
         "conv_id",
         "words",
         "position AS depth",
@@ -116,24 +131,30 @@ def _prefixes(turns: DataFrame) -> DataFrame:
         "xxhash64(position, substr(digest, 1, 16)) AS low",
         "xxhash64(position, substr(digest, 17)) AS high",
     )
-    # The running XOR is taken block by block, and every full block hands its own to the later ones.
+    within = "PARTITION BY conv_id, block ORDER BY depth ROWS UNBOUNDED PRECEDING"
+    running = steps.selectExpr("*", *(f"bit_xor({h}) OVER ({within}) all_{h}" for h in _HALVES))
+    if longest > hot_keys.PART_ROWS:
+        running = running.join(_earlier_blocks(steps), ["conv_id", "block"], "left").withColumns(
+            {f"all_{h}": F.expr(f"all_{h} ^ coalesce(before_{h}, 0)") for h in _HALVES}
+        )
+    return running.selectExpr(
+        "conv_id",
+        "words",
+        "struct(depth, all_low AS low, all_high AS high) AS prefix",
+        "struct(depth - 1 AS depth, all_low ^ low AS low, all_high ^ high AS high) AS shorter",
+    )
+
+
+def _earlier_blocks(steps: DataFrame) -> DataFrame:
+    """The running XOR is taken block by block, and every full block hands its own to later ones."""
     blocks = steps.groupBy("conv_id", "block").agg(
         F.count("*").alias("size"), *(F.bit_xor(half).alias(half) for half in _HALVES)
     )
-    earlier = blocks.where(f"size = {hot_keys.PART_ROWS}").selectExpr(
+    return blocks.where(f"size = {hot_keys.PART_ROWS}").selectExpr(
         "conv_id",
         "block + 1 AS block",
         *(f"bit_xor({h}) OVER (PARTITION BY conv_id ORDER BY block) before_{h}" for h in _HALVES),
     )
-    within = "PARTITION BY conv_id, block ORDER BY depth ROWS UNBOUNDED PRECEDING"
-    running = steps.selectExpr("*", *(f"bit_xor({h}) OVER ({within}) own_{h}" for h in _HALVES))
-    low, high = (f"own_{half} ^ coalesce(before_{half}, 0)" for half in _HALVES)
-    return running.join(earlier, ["conv_id", "block"], "left").selectExpr(
-        "conv_id",
-        "words",
-        f"struct(depth, {low} AS low, {high} AS high) AS prefix",
-        f"struct(depth - 1 AS depth, {low} ^ low AS low, {high} ^ high AS high) AS shorter",
-    )
 
 
 def _roots(ids: DataFrame) -> DataFrame:
@@ -148,7 +169,7 @@ def _digests_of_ids(ends: DataFrame) -> DataFrame:
     is sequential, so their chunks of text then stream through one hash, which holds none of them.
     """
     prefix = ends.schema["prefix"].dataType.simpleString()
-    in_order = pin(ends).orderBy("prefix.low", "prefix", "conv_id")
+    in_order = ends.orderBy("prefix.low", "prefix", "conv_id")
     chunks = map_slices(in_order, _spelt_out, f"text binary, prefix {prefix}, first long")
     streams = chunks.repartition("prefix").sortWithinPartitions("prefix.low", "prefix", "first")
     return map_partitions(streams, _digested, f"prefix {prefix}, digest string")

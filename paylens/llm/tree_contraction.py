@@ -51,15 +51,10 @@ def _contract(live: DataFrame, held: Sequence[str], folder: str) -> list[DataFra
     for number in count():
         leaves = live.where("n_children = 0")
         raked = _rake(live.where("n_children > 0"), leaves, held)
-        marked = raked.withColumn("leaves_now", _is_spliced(number))
-        spliced = marked.where("leaves_now")
-        after = stack(
-            [
-                _compress(marked.where("NOT leaves_now"), spliced, held),
-                spliced,
-                leaves.selectExpr("node", *held, "true AS leaves_now"),
-            ]
-        )
+        marked = raked.withColumn("leaves_now", F.when(_is_spliced(number), True))
+        # No neighbour of a spliced node is spliced, so it gets no message and passes unchanged.
+        compressed = _compress(marked, marked.where("leaves_now"), held)
+        after = stack([compressed, leaves.selectExpr("node", *held, "true AS leaves_now")])
         left = Observation()
         counts = "count_if(leaves_now IS NULL) AS nodes", "count_if(node = parent) AS cycles"
         after = write_and_reread(after.observe(left, *map(F.expr, counts)), f"{folder}/{number}")
@@ -85,7 +80,7 @@ def _is_spliced(round_number: int) -> Column:
     return in_chain & (node < parent) & (node < child)
 
 
-def _compress(staying: DataFrame, spliced: DataFrame, held: Sequence[str]) -> DataFrame:
+def _compress(nodes: DataFrame, spliced: DataFrame, held: Sequence[str]) -> DataFrame:
     """The parent of a spliced node takes what that holds, and adopts its child."""
     messages = spliced.selectExpr("*", "explode(array(true, false)) AS upwards").selectExpr(
         "IF(upwards, parent, child) AS node",
@@ -94,7 +89,7 @@ def _compress(staying: DataFrame, spliced: DataFrame, held: Sequence[str]) -> Da
         "IF(upwards, NULL, parent) AS adopter",
         *(f"IF(upwards, {name}, 0) AS {name}" for name in held),
     )
-    return _deliver(staying, messages, held)
+    return _deliver(nodes, messages, held)
 
 
 def _deliver(nodes: DataFrame, messages: DataFrame, held: Sequence[str]) -> DataFrame:
@@ -104,13 +99,14 @@ def _deliver(nodes: DataFrame, messages: DataFrame, held: Sequence[str]) -> Data
         F.expr("max(adopter) AS adopter"),
         *(F.expr(f"sum({name}) AS more_{name}") for name in held),
     )
-    return nodes.join(summed, "node", "left").selectExpr(
-        "node",
-        "coalesce(adopter, parent) AS parent",
-        "n_children - coalesce(lost, 0) AS n_children",
-        "child ^ coalesce(toggled, 0) AS child",
-        *(f"{name} + coalesce(more_{name}, 0) AS {name}" for name in held),
-    )
+    updated = {
+        "parent": "coalesce(adopter, parent)",
+        "n_children": "n_children - coalesce(lost, 0)",
+        "child": "child ^ coalesce(toggled, 0)",
+        **{name: f"{name} + coalesce(more_{name}, 0)" for name in held},
+    }
+    columns = (f"{updated.get(name, name)} AS {name}" for name in nodes.columns)
+    return nodes.join(summed, "node", "left").selectExpr(*columns)
 
 
 def _expand(rounds: list[DataFrame], held: Sequence[str]) -> DataFrame:
