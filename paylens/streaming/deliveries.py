@@ -38,6 +38,17 @@ def read_delivery_stream(
     return reader.parquet(inbox)
 
 
+def gathered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each partition of a table together, so that it is written as few files.
+
+    A stream with state runs without adaptive execution, and then a rebalance is ignored: every task
+    would write a file into every partition.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", *keys)
+    return rows.repartition(*keys)
+
+
 class StreamingTable(ABC):
     """A Parquet table under ``folder`` that is updated after each batch of deliveries."""
 

@@ -24,7 +24,7 @@ from paylens.schema import MONEY_TOTAL, PERIOD
 from paylens.sources.staging import StagedTable
 from paylens.sources.tables import in_partitions, write_table
 from paylens.sources.warehouse import Source
-from paylens.streaming.deliveries import PARTS, PARTS_MET, BucketedTable
+from paylens.streaming.deliveries import PARTS, PARTS_MET, BucketedTable, gathered
 
 _VERSION = ("path", "delivery_id", "modified_at")
 _VERSION_DDL = "path string, delivery_id bigint, modified_at timestamp"
@@ -87,7 +87,7 @@ class CurrentFact(BucketedTable):
         content = [each.withColumn("kind", F.lit(kind)) for kind, each in (new | derived).items()]
         content.append(kept.where(in_partitions(files.keys, replaced)))
         replaced += [(kind, *part) for kind in derived for part in changed["parts"]]
-        files.add(stack(content).hint("rebalance", *files.keys), replaced)
+        files.add(gathered(stack(content), *files.keys), replaced)
 
     def _derived(self, kept: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
         """What else the changed parts store, given what they have ``kept`` and their new rows."""

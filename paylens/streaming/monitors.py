@@ -15,7 +15,7 @@ from paylens.schema import STATE_PERIOD
 from paylens.sources.staging import StagedTable
 from paylens.sources.tables import in_partitions, replace_partitions
 from paylens.sources.warehouse import Source
-from paylens.streaming.deliveries import PARTS, PARTS_MET, BucketedTable, StreamingTable
+from paylens.streaming.deliveries import PARTS, PARTS_MET, BucketedTable, StreamingTable, gathered
 
 LATE_AFTER_HOURS = 24
 # Not every state sells insurance, so a quarter can be reported without those two sections.
@@ -53,7 +53,7 @@ class DeliveryHealth(StreamingTable):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         # The table has a row per day and section, so it is small enough to be written whole.
-        by_year = batch.withColumn("year", F.year("day")).hint("rebalance", "year")
+        by_year = gathered(batch.withColumn("year", F.year("day")), "year")
         replace_partitions(by_year, self.path, ["year"])
 
 
@@ -95,7 +95,7 @@ class PeriodCompleteness(BucketedTable):
         outdated = stored.where(in_partitions(PARTS, met["parts"])).join(updates, keys, "left_semi")
         rewritten = outdated.select(*PARTS).distinct().collect()
         kept = stored.where(in_partitions(PARTS, rewritten)).join(updates, keys, "left_anti")
-        table.add(kept.unionByName(updates).hint("rebalance", *PARTS), rewritten)
+        table.add(gathered(kept.unionByName(updates), *PARTS), rewritten)
 
 
 def stream_delivery_health(

@@ -191,3 +191,15 @@ def test_days_are_utc_whatever_the_session_says(spark, tmp_path, arrive):
 def test_a_backfill_runs_in_several_batches(spark, odd, tmp_path):
     NationalTotals(str(tmp_path)).backfill(spark, odd, batches=3)
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+
+
+@pytest.mark.parametrize("kind", TABLES, ids=lambda kind: kind.__name__)
+def test_a_small_batch_writes_one_file_per_partition(spark, tmp_path, arrive, kind):
+    table = kind(str(tmp_path / "job"))
+    quarters = [file for state in range(30) for file in deliveries_of(clean_quarter(str(state)))]
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_matches_sql(arrive(table, *quarters), TABLES[kind], tmp_path)
+
+    folders = [os.path.dirname(file) for file in table.read(spark).inputFiles()]
+    assert folders and len(folders) == len(set(folders))
