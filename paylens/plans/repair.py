@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.ingest.dimensions import calendar_dimension
-from paylens.operators.skew import broadcast_if_small
+from paylens.operators.skew import broadcast_if_small, clustered_parts
 from paylens.operators.totals import stack, sum_by
 from paylens.plans.control_totals import control_totals
 from paylens.quality.reconciliation import unknown_states
-from paylens.runtime import new_work_folder, pin_and_measure, run_concurrently
-from paylens.schema import COLUMN_TYPES, FACTS, Fact
+from paylens.runtime import new_work_folder, run_concurrently
+from paylens.schema import COLUMN_TYPES, FACTS, PERIOD, Fact
 from paylens.sources.overlap import require_separate
-from paylens.sources.tables import laid_out, write_and_reread, write_by_year, write_table
+from paylens.sources.tables import write_and_reread, write_by_year, write_table
 from paylens.sources.warehouse import Source, read_table, table_path
 
+# A task holds about so many rows while it groups and sorts them, however large the fact is.
+TASK_ROWS = 250_000
+
 # What became of a fact's rows, from the columns that ``repaired`` adds.
 _ACCOUNT = {
     "rows_read": "sum(stored_rows)",
@@ -37,24 +42,33 @@ def repaired(rows: DataFrame, fact: Fact, corrections: DataFrame) -> DataFrame:
     First, rows that are equal in every column become one. Then states are corrected. Last, rows
     that share a key are summed, a device's percentage too. Nulls equal each other throughout, and
     labels, bad quarters and negative measures stay. A sum too large for its column is an error.
+
+    One shuffle, by the corrected state, serves all three steps. Only a hot state needs two.
     """
-    distinct = rows.groupBy(*fact.columns).agg(F.count("*").alias("copies"))
-    corrected = distinct.join(corrections, F.col("state") == F.col("old_state"), "left")
+    # The old spelling travels along, so rows that differ only in it are not taken for repeats.
+    corrected = (
+        rows.join(corrections, F.col("state") == F.col("old_state"), "left")
+        .withColumn("state", F.coalesce("new_state", "state"))
+        .select(*fact.columns, "old_state")
+    )
+    tasks = max(1, math.ceil(rows.count() / TASK_ROWS))
 
     def total(column: str) -> str:
         fitted = f"try_cast(sum({column}) AS {COLUMN_TYPES[column]})"
         too_large = f"raise_error('A sum of {fact.name}.{column} is too large for the column.')"
         return f"IF(sum({column}) IS NULL, NULL, coalesce({fitted}, {too_large})) AS {column}"
 
-    return (
-        corrected.withColumn("state", F.coalesce("new_state", "state"))
+    return stack(
+        part.groupBy(*part.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy(*fact.key)
         .agg(
             *(F.expr(total(column)) for column in fact.values),
             F.expr("sum(copies) AS stored_rows"),
             F.expr("count(*) AS distinct_rows"),
-            F.expr("count(new_state) AS corrected_rows"),
+            F.expr("count(old_state) AS corrected_rows"),
         )
+        for part in clustered_parts(corrected, ["state"], tasks)
     )
 
 
@@ -72,14 +86,15 @@ def warehouse_repair(spark: SparkSession, source: Source, target: str | None = N
     write_table(corrections, table_path(target, "corrections"))
 
     def repair(name: str) -> DataFrame:
-        fact = FACTS[name]
+        fact, account = FACTS[name], Observation()
         merged = repaired(read_table(spark, source, name), fact, corrections)
-        merged, account = pin_and_measure(merged, **_ACCOUNT)
-        write_by_year(laid_out(merged.select(*fact.columns)), table_path(target, name))
+        fates = [F.expr(sql).alias(fate) for fate, sql in _ACCOUNT.items()]
+        rows = merged.observe(account, *fates).select(*fact.columns)
+        write_by_year(rows.sortWithinPartitions(*PERIOD, "state"), table_path(target, name))
         written = read_table(spark, target, name).withColumn("size", F.lit(1))
         return sum_by(written, ["state"], "size", *fact.measures).select(
             F.lit(name).alias("table_name"),
-            *(F.expr(f"{count or 0}L AS {fate}") for fate, count in account.items()),
+            *(F.expr(f"{count or 0}L AS {fate}") for fate, count in account.get.items()),
             F.expr("coalesce(sum(size), 0) AS rows_written"),
             F.expr("count(state) AS states"),
             *control_totals(name),

@@ -5,6 +5,8 @@ from decimal import Decimal
 import pytest
 
 from paylens.cli import main
+from paylens.operators import skew
+from paylens.plans import repair
 from paylens.plans.repair import repaired, state_corrections, warehouse_repair
 from paylens.quality.constraints import key_uniqueness_check
 from paylens.schema import FACTS
@@ -62,3 +64,25 @@ def test_a_repaired_warehouse_has_unique_keys_and_needs_no_second_repair(spark,
     assert_same_rows(read_table(spark, second, "map_user"), read_table(spark, first, "map_user"))
     corrections = spark.read.parquet(str(first / "corrections.parquet"))
     assert as_tuples(corrections.select("old_state", "new_state")) == [("S1", "s1")]
+
+
+def test_rows_are_shuffled_once_into_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repair, "TASK_ROWS", 2)
+    merged = _repaired_devices(spark, tmp_path, [(f"s{n}", "Acme", n, None) for n in range(22)])
+
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert merged.rdd.getNumPartitions() == 11
+
+
+def test_a_state_that_is_hot_only_with_its_misspellings_stays_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
+    hot = [(state, "Acme", 1, None) for state in ("oak-&-elm", "Oak and Elm", None, None)] * 2
+    assert_same_rows(
+        _repaired_devices(spark, tmp_path, [*hot, ("twin-a", "Acme", 5, None)]),
+        [
+            ("oak-&-elm", "Acme", 2, None, 4, 2, 1),
+            (None, "Acme", 1, None, 4, 1, 0),
+            ("twin-a", "Acme", 5, None, 1, 1, 0),
+        ],
+    )
