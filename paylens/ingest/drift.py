@@ -6,6 +6,7 @@ each appears as a path and type with a late ``first_seen``, or an early ``last_s
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -16,13 +17,18 @@ from pyspark.sql import functions as F
 from paylens.ingest.documents import in_sections, map_files, route, with_path_keys
 from paylens.ingest.json_cursor import Cursor, storable
 from paylens.ingest.large_files import outline
+from paylens.operators.skew import clustered_parts
 from paylens.operators.totals import stack, sum_by
 from paylens.runtime import pin
 from paylens.sources.warehouse import Source, read_table
 
 # So many levels of a payload are unnested in the JVM, which is one more than any section uses.
 LEVELS = 6
+# A task counts the values of about so many bytes of files, however long the log is.
+TASK_BYTES = 32 << 20
 
+# What a file counts as at least, so that a task's share of tiny files is bounded as well.
+_FILE_BYTES = 1024
 # The members of this object are named after districts, which are data and not format.
 _DISTRICTS = "$.hoverData"
 _DELIVERY = ("delivery_id", "section", "modified_at")
@@ -43,18 +49,20 @@ def payload_shapes(deliveries: DataFrame) -> DataFrame:
     have any, superseded ones included and repeats once. Their least and greatest ``modified_at``
     are ``first_seen`` and ``last_seen``.
 
-    Files are unnested where they are read, and only a few counts per delivery are shuffled.
+    A task holds the counts of all its deliveries, which compress too well for Spark to size tasks
+    by them. So the number of tasks follows the bytes of the files themselves.
     """
     files = with_path_keys(in_sections(deliveries)).select(*_DELIVERY, "content")
-    ordinary, left_over = route(files)
-    walked = map_files(left_over, _shapes_of_file, f"shapes {_SHAPES}")
-    shapes = stack([_unnested(ordinary), walked.selectExpr(*_DELIVERY, "inline(shapes)")])
+    tasks = _tasks_for(files)
+    ordinary = [route(part)[0] for part in clustered_parts(files, ["delivery_id"], tasks)]
+    walked = map_files(route(files)[1], _shapes_of_file, f"shapes {_SHAPES}")
+    shapes = stack([*map(_unnested, ordinary), walked.selectExpr(*_DELIVERY, "inline(shapes)")])
 
-    # Every copy of a delivery has been counted, which spares the contents a shuffle.
+    # Every copy of a delivery has been counted, which spares the contents a sort.
     repeated = files.groupBy("delivery_id").agg(F.count("*").alias("copies")).where("copies > 1")
     keys = [*_DELIVERY, "member_path", "json_type"]
     return (
-        sum_by(shapes.repartition("delivery_id"), keys, "occurrences")
+        sum_by(shapes.repartition(tasks, "delivery_id"), keys, "occurrences")
         .join(repeated, "delivery_id", "left")
         .groupBy("section", "member_path", "json_type")
         .agg(
@@ -71,6 +79,12 @@ def payload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     return payload_shapes(read_table(spark, source, "raw_files"))
 
 
+def _tasks_for(files: DataFrame) -> int:
+    (size,) = files.selectExpr(f"sum(greatest(length(content), {_FILE_BYTES}))").first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil((size or 0) / TASK_BYTES))
+
+
 def _unnested(documents: DataFrame) -> DataFrame:
     """The values of variant payloads, counted by path and type.
 

@@ -8,8 +8,10 @@ from random import Random
 import pytest
 
 from paylens.cli import main
-from paylens.ingest import documents
+from paylens.ingest import documents, drift
 from paylens.ingest.drift import LEVELS, payload_schema_drift
+from paylens.operators import skew
+from paylens.runtime import pin
 from tests.builders import START, delivery, file_path, write_warehouse
 from tests.comparison import assert_same_rows
 
@@ -69,3 +71,23 @@ def test_a_renamed_member_shows_in_when_it_was_seen(spark, tmp_path):
             ("$.app_opens", "string", 1, 1, hours[2], hours[2]),
         ],
     )
+
+
+def test_a_task_counts_a_bounded_share_of_the_log(spark, tmp_path, monkeypatch):
+    def pin_and_note(counts):
+        pinned = pin(counts)
+        held = pinned.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        shares.extend(row["count"] for row in held.collect())
+        return pinned
+
+    shares = []
+    monkeypatch.setattr(drift, "pin", pin_and_note)
+    monkeypatch.setattr(drift, "TASK_BYTES", 10 << 10)
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 5)
+    files = [delivery(PATH, {"appOpens": number}) for number in range(200)]
+    source = write_warehouse(tmp_path, raw_files=[*files, *files[:1] * 9, files[1]])
+
+    shapes = payload_schema_drift(spark, source).drop("section", "first_seen", "last_seen")
+
+    assert_same_rows(shapes, [("$.appOpens", "number", 200, 200)])
+    assert sum(shares) == 200 and max(shares) <= 30
