@@ -45,6 +45,7 @@ def repaired(rows: DataFrame, fact: Fact, corrections: DataFrame) -> DataFrame:
 
     One shuffle, by the corrected state, serves all three steps. Only a hot state needs two.
     """
+    corrections = broadcast_if_small(corrections)
     # The old spelling travels along, so rows that differ only in it are not taken for repeats.
     corrected = (
         rows.join(corrections, F.col("state") == F.col("old_state"), "left")
