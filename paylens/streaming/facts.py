@@ -124,7 +124,8 @@ class NationalTotals(CurrentFact):
         super().publish(batch, batch_id)
         parts = self._files(batch.sparkSession).read().where("kind = 'sums'")
         totals = sum_by(parts, [*PERIOD, "category"], "txn_count", "states", txn_amount="value")
-        write_table(totals, self.path)
+        # The table has only a row per quarter and category, so one file holds it.
+        write_table(totals.repartition(1), self.path)
 
     def _derived(self, kept: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
         current = stack([kept.where("kind = 'rows'"), rows]).groupBy(*PARTS, "category")
