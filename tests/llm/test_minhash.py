@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from paylens.llm import crowded_sets, hot_keys, minhash
+from paylens.llm.batches import spread
 from paylens.llm.components import components
 from paylens.llm.crowded_sets import CrowdedSets
 from paylens.runtime import pin
@@ -108,6 +109,39 @@ def test_a_form_letter_is_shuffled_once_per_block_and_not_once_per_pair(spark, m
     assert crowd.open_tiles(spark.createDataFrame([], "node long, component long")).count() <= 4000
 
 
+def test_a_large_group_of_near_copies_is_not_sent_to_all_of_its_blocks(spark, monkeypatch):
+    def counted(members, *keys):
+        sent.append(members.count())
+        return spread(members, *keys)
+
+    sent, letters = [], form_letters(1200, slots=9)
+    monkeypatch.setattr(crowded_sets, "BLOCK_SHINGLES", 256 * 60)
+    monkeypatch.setattr(crowded_sets, "spread", counted)
+    rows = [(doc_id, list(map(hash, shingles(text)))) for doc_id, text in letters]
+    sets = pin(spark.createDataFrame(rows, "doc_id long, shingles array<long>"))
+    unlinked = spark.createDataFrame([], "node long, component long")
+
+    found = components(CrowdedSets(sets, 75).open_links(unlinked, sets))
+
+    assert_same_rows(found, [(doc, to) for doc, _, to, kept in brute_force(letters) if not kept])
+    # Meeting all twenty blocks would send each set twenty times.
+    assert sum(sent) <= 5 * len(letters)
+
+
+def test_blocks_are_full_however_many_partitions_hold_the_sets(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr(crowded_sets, "BLOCK_SHINGLES", 256 * 2000)
+    members = spark.range(2500).selectExpr(
+        "id % 7 AS shingle",
+        "id AS doc_id",
+        "id AS component",
+        "500L AS size",
+        "named_struct('typicality', 1D, 'doc_id', id % 7) AS hub",
+        "true AS stray",
+    )
+    sizes = crowded_sets._in_blocks(members).groupBy("block").count()
+    assert_same_rows(sizes, [(0, 1000), (1, 1000), (2, 500)])
+
+
 def test_a_larger_sketch_allows_a_stricter_filter():
     assert 0 == minhash.least_estimate(75, 8) < minhash.least_estimate(75, 64)
     assert minhash.least_estimate(75, 64) < minhash.least_estimate(75, 512) < 0.75
